@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -45,3 +45,12 @@ def lane(count: int | Column, *columns: ColumnOrName) -> Column:
 def draw(*columns: ColumnOrName) -> Column:
     """A repeatable number in [0, 1) that depends only on the columns and looks random."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, whatever is done with it later.
+
+    The optimizer copies a projected expression into every filter that mentions it. It does not look
+    through a generator, so a one-element ``explode`` keeps, say, a JSON parse from being repeated.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import epoch_ms
+from trailmark.jobs.resets import reset_users
 from trailmark.operators.envelopes import EVENT_KEY, assignment_events, conversion_events
 from trailmark.operators.experiments import (
     ASSIGNMENT,
@@ -35,27 +36,31 @@ class AttributionReport:
 
 
 class ExperimentLedger:
-    """The stored ``assignments`` and credited ``conversions``. Rows are only ever added."""
+    """The stored ``assignments`` and credited ``conversions``, under one folder. A stored row never changes."""
 
-    def __init__(self, spark: SparkSession, path: str, events: RawEvents, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
-        self.events = events
         self.assignments = UserTable(spark, f"{path}/assignments", ASSIGNMENT, buckets)
         self.conversions = UserTable(spark, f"{path}/conversions", CONVERSION, buckets)
 
-    def assign(self, attributes: DataFrame, experiments: DataFrame, on_phones: DataFrame, as_of: datetime) -> None:
+    def assign(
+        self, attributes: DataFrame, experiments: DataFrame, on_phones: DataFrame, as_of: datetime, events: RawEvents
+    ) -> None:
         """Take over the variants stored ``on_phones``, and assign every other eligible player.
 
-        The actions are derived from the table, so repeating a run with the same ``as_of`` writes
-        those that an interruption held back, and none twice.
+        Each new assignment is recorded in ``events``. Those are derived from the table, so repeating a
+        run with the same ``as_of`` writes the ones that an interruption held back, and none twice.
         """
         self.assignments.insert_missing(sticky_assignments(attributes, experiments, on_phones, as_of), USER_TEST)
         made = self.assignments.read().where(F.col("is_new") & (F.col("assignment_timestamp") == epoch_ms(as_of)))
         with_phone = made.join(attributes.select("user_id", "device_id", "platform", "app_version"), "user_id", "left")
-        self.events.insert_missing(assignment_events(with_phone), EVENT_KEY)
+        events.insert_missing(assignment_events(with_phone), EVENT_KEY)
 
-    def attribute(self, calls: DataFrame, assignments: DataFrame | None = None) -> AttributionReport:
-        """Credit each call, once, to the variant that its user held then; by default in this ledger."""
+    def attribute(self, calls: DataFrame, events: RawEvents, assignments: DataFrame | None = None) -> AttributionReport:
+        """Credit each call, once, to the variant that its user held then, and record that in ``events``.
+
+        ``assignments`` has one row per user and test; by default it is this ledger's.
+        """
         matched = match_conversions(calls.distinct(), self.assignments.read() if assignments is None else assignments)
         counts = Observation()
         observed = matched.observe(
@@ -68,8 +73,12 @@ class ExperimentLedger:
             run_together(
                 self.spark,
                 lambda: self.conversions.insert_missing(credited, ["conversion_id"]),
-                lambda: self.events.insert_missing(conversion_events(credited), EVENT_KEY),
+                lambda: events.insert_missing(conversion_events(credited), EVENT_KEY),
             )
         report = AttributionReport(**counts.get)
         log.info("conversion calls: %s", report)
         return report
+
+    def reset(self, requests: DataFrame) -> None:
+        """Remove the assignments of users who asked for it, so that they can be assigned afresh."""
+        reset_users(self.assignments, requests, "assignment_timestamp")

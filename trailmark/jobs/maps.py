@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.functions.clock import SECOND_MS
 from trailmark.functions.geo import GAME_ZOOM
+from trailmark.jobs.resets import reset_users
 from trailmark.operators.admission import admit_fixes
 from trailmark.operators.coverage import (
     COVERAGE_KEY,
@@ -78,5 +80,12 @@ class PlayerMaps:
             self.spark, lambda: self.upsert(snapshot_tiles(saved)), lambda: self._uncover(center_pyramid(saved))
         )
 
+    def reset(self, requests: DataFrame) -> None:
+        """Clear the maps of users who asked for it, keeping what they explored after asking."""
+        reset_users(self.tiles, requests, "first_ms")
+        reset_users(self.coverage, requests, F.col("date") * SECOND_MS)
+        # A cleared key at a coarse zoom may also lie above a tile that stays.
+        self._uncover(tile_pyramid(self.tiles.read().join(requests, "user_id", "left_semi")))
+
     def _uncover(self, keys: DataFrame) -> None:
         self.coverage.insert_missing(keys, ["user_id", "level_xy"])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.functions.columns import or_default
+from trailmark.functions.columns import or_default, with_column_once
 from trailmark.functions.parsing import (
     STRICT_JSON,
     json_integer,
@@ -16,7 +16,6 @@ from trailmark.functions.parsing import (
     json_object,
     json_string,
 )
-from trailmark.operators.joins import with_costly_column
 from trailmark.schemas import ENVELOPE, EXPLORATION
 
 ACCEPTED = "accepted"
@@ -48,10 +47,10 @@ def decode_pings(records: DataFrame) -> DataFrame:
     and rejected if a required field is absent or of the wrong type; ``reason`` names the first
     such field. Only accepted records carry values. Works on streams too.
     """
-    parsed = with_costly_column(records, "document", json_object("payload"))
+    parsed = with_column_once(records, "document", json_object("payload"))
     values = F.struct(*[read("document", path).alias(name) for name, (read, path) in _PING_FIELDS.items()])
     is_exploration = F.try_variant_get("document", "$.event_type", "string") == EXPLORATION
-    typed = with_costly_column(parsed, "ping", F.when(is_exploration, values))
+    typed = with_column_once(parsed, "ping", F.when(is_exploration, values))
 
     required = [name for name in PING_FIELDS if name not in _OPTIONAL_FIELDS]
     first_gap = F.coalesce(*[F.when(F.isnull(f"ping.{name}"), name) for name in required])
@@ -107,10 +106,10 @@ def unpack_event_batches(uploads: DataFrame) -> DataFrame:
     """
     elements = F.try_variant_get(json_object("body"), "$.events", "array<variant>")
     envelope = F.from_json("body", "batch_id string, app_version string, events array<string>", STRICT_JSON)
-    checked = with_costly_column(
+    checked = with_column_once(
         uploads, "is_object", F.transform(elements, lambda element: F.to_json(element).startswith("{"))
     )
-    opened = with_costly_column(checked, "envelope", F.when(F.isnotnull("is_object"), envelope))
+    opened = with_column_once(checked, "envelope", F.when(F.isnotnull("is_object"), envelope))
     status = F.when(F.isnull("is_object"), MALFORMED).when(F.size("is_object") == 0, EMPTY).otherwise(ACCEPTED)
     unpacked = opened.select(
         "upload_id",
@@ -122,7 +121,7 @@ def unpack_event_batches(uploads: DataFrame) -> DataFrame:
         F.expr("zip_with(envelope.events, is_object, (text, wanted) -> if(wanted, text, NULL))").alias("texts"),
     ).select("*", F.posexplode_outer("texts").alias("position", "text"))
     event = F.from_json("text", ENVELOPE, STRICT_JSON)
-    return with_costly_column(unpacked.drop("texts"), "event", event).select(
+    return with_column_once(unpacked.drop("texts"), "event", event).select(
         "upload_id",
         or_default("position", -1).alias("position"),
         "received_at",

@@ -4,15 +4,13 @@ One pass over the trajectory measures everything that the rules read. Batch, inc
 streaming detection all call ``fraud_alerts``, so there is one definition of each rule.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import named
-from trailmark.functions.geo import Point, coincide
 from trailmark.operators.movement import BY_USER, gap_variance, is_jump, speeding_score, with_step
 from trailmark.operators.timeline import RECENT_ROWS, Rate, Timeline
 
@@ -105,35 +103,32 @@ class ServerRules:
         }
 
 
+def _with_last_step(pings: DataFrame, window: WindowSpec) -> DataFrame:
+    return with_step(pings.withColumn("previous_event_id", F.lag("event_id").over(window)), window)
+
+
+def _with_patterns(pings: DataFrame, window: WindowSpec, rules: ServerRules) -> DataFrame:
+    """The last step, and figures on the earlier pings. The timing leaves out the gap to this ping."""
+    places = range(1, rules.history + 1)
+    lags = {f"_{axis}_{back}": F.lag(axis, back).over(window) for back in places for axis in ("latitude", "longitude")}
+    repeats = " + ".join(
+        f"if(abs(_latitude_{back} - latitude) < {rules.identical_degrees!r}D"
+        f" AND abs(_longitude_{back} - longitude) < {rules.identical_degrees!r}D, 1, 0)"
+        for back in places
+    )
+    enough = F.lag("event_id", rules.min_history).over(window).isNotNull()
+    earlier_gaps = window.rowsBetween(1 - rules.history, -1)
+    timing = {"average_interval_ms": F.avg("gap_ms").over(earlier_gaps), "timing_variance": gap_variance(earlier_gaps)}
+    stepped = _with_last_step(pings.withColumns({**lags, "has_history": enough}), window)
+    return stepped.withColumn("identical_count", F.expr(repeats)).drop(*lags).withColumns(timing)
+
+
 def measure_pings(pings: DataFrame, rules: ServerRules = ServerRules(), timeline: Timeline = BY_USER) -> DataFrame:
-    """Add what the rules read: the last step, the update rate, and patterns in the earlier pings.
+    """Add what the rules read: the last step, patterns in the earlier pings, and the update rate.
 
-    Flagged pings stay in the history. The timing figures describe the gaps among the earlier pings
-    and leave out the gap to this one. The update rate follows the timeline's clock.
+    Flagged pings stay in the history. The update rate follows the timeline's clock.
     """
-
-    def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        here = Point.of()
-        repeats = [
-            F.when(coincide(here.earlier(window, back), here, rules.identical_degrees), 1).otherwise(0)
-            for back in range(1, rules.history + 1)
-        ]
-        compared = rows.withColumns(
-            {
-                "previous_event_id": F.lag(timeline.tiebreak).over(window),
-                "has_history": F.lag(timeline.tiebreak, rules.min_history).over(window).isNotNull(),
-                "identical_count": reduce(operator.add, repeats),
-            }
-        )
-        earlier_gaps = window.rowsBetween(1 - rules.history, -1)
-        return with_step(compared, window).withColumns(
-            {
-                "average_interval_ms": F.avg("gap_ms").over(earlier_gaps),
-                "timing_variance": gap_variance(earlier_gaps),
-            }
-        )
-
-    measured = timeline.look_back(pings, rules.history, measure, UPDATE_MINUTE)
+    measured = timeline.look_back(pings, rules.history, partial(_with_patterns, rules=rules), UPDATE_MINUTE)
     return measured.withColumnRenamed(RECENT_ROWS, "updates_per_minute")
 
 
@@ -145,14 +140,15 @@ def score_pings(pings: DataFrame, rules: ServerRules = ServerRules(), timeline:
 def rule_alerts(
     pings: DataFrame, alert_type: str, rules: ServerRules = ServerRules(), timeline: Timeline = BY_USER
 ) -> DataFrame:
-    """The pings that one rule flags, with ``risk_score``. Spark prunes the other rules' measures."""
-    scored = measure_pings(pings, rules, timeline).withColumn("risk_score", rules.scores()[alert_type])
-    return scored.where(F.isnotnull("risk_score"))
-
-
-def poor_accuracy(pings: DataFrame, rules: ServerRules = ServerRules()) -> DataFrame:
-    """The pings with a weak signal. This rule needs no history, and so no shuffle."""
-    return pings.withColumn("risk_score", rules.scores()[POOR_ACCURACY]).where(F.isnotnull("risk_score"))
+    """The pings that one rule flags, with ``risk_score``. Only what that rule reads is measured."""
+    if alert_type in (IMPOSSIBLE_SPEED, TELEPORTATION):
+        pings = timeline.look_back(pings, 1, _with_last_step)
+    elif alert_type in (IDENTICAL_COORDINATES, ROBOTIC_TIMING):
+        pings = timeline.look_back(pings, rules.history, partial(_with_patterns, rules=rules))
+    elif alert_type == RAPID_UPDATES:
+        counted = timeline.look_back(pings, 0, lambda rows, _: rows, UPDATE_MINUTE)
+        pings = counted.withColumnRenamed(RECENT_ROWS, "updates_per_minute")
+    return pings.withColumn("risk_score", rules.scores()[alert_type]).where(F.isnotnull("risk_score"))
 
 
 def fraud_alerts(pings: DataFrame, rules: ServerRules = ServerRules(), timeline: Timeline = BY_USER) -> DataFrame:

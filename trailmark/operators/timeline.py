@@ -2,32 +2,37 @@
 
 A plain ``Window.partitionBy("user_id")`` sorts all of a user's rows in one task, and signed-out
 play puts a large share of the game under one user. A ``Timeline`` instead cuts every long history
-into pieces of similar size, gives each piece a copy of the few earlier rows that it looks back
-on, runs the window per piece, and drops the copies again.
+into pieces of similar size that overlap a little, runs the window per piece, and drops the overlap.
 
-The cuts are chosen from a sample, as a range partitioner chooses them, and they fall on the full
-sort key, so even a flood of rows with one timestamp is split. They decide only where work is
-done: any cuts give the result of the plain window.
+The cuts are rows of a sample, as a range partitioner's are, and they fall on the full sort key, so
+even a flood of rows with one timestamp is split. A piece's overlap begins ``depth`` sampled rows
+before its cut. Sampled rows are real rows, so the overlap always holds the ``depth`` rows that the
+piece looks back on: the sample decides where the work is done, never what comes out.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmark.functions.columns import draw, floor_div
+from trailmark.functions.columns import draw, floor_div, named, with_column_once
 from trailmark.sources.scratch import materialize
 
+# The fewest rows that a piece should have. Pieces grow beyond it so that their number stays bounded.
 PIECE_ROWS_SETTING = "spark.trailmark.timeline.pieceRows"
 DEFAULT_PIECE_ROWS = 20_000
 
 WEIGHT = "row_weight"
 RECENT_ROWS = "recent_rows"
 
-_SAMPLES_PER_PIECE = 16
-_PIECES_PER_PARTITION = 16
+_PIECES_PER_PARTITION = 8
+_MAX_PIECES = 16_384
+# Sampled rows per piece: enough to judge its size, and so many per row of depth that a tenth overlaps.
+_MIN_SAMPLES = 32
+_SAMPLES_PER_DEPTH = 10
 _LAST_ID = 2**63 - 1
+_CUT_ARRAYS = ("_start_times", "_start_ids", "_overlap_times", "_overlap_ids")
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -42,7 +47,10 @@ class Rate:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and ordered by ``time``, then ``tiebreak``, none of which is null."""
+    """Rows grouped by ``keys`` and ordered by the integers ``time``, then ``tiebreak``; none is null.
+
+    Looking back runs one small job at once, to see whether any key is long.
+    """
 
     keys: tuple[str, ...]
     time: str = "timestamp"
@@ -51,34 +59,39 @@ class Timeline:
     def look_back(self, rows: DataFrame, depth: int, compute: Compute, rate: Rate | None = None) -> DataFrame:
         """Apply ``compute(rows, window)``, whose values may depend on up to ``depth`` earlier rows.
 
-        ``compute`` adds columns and keeps those it gets. With a ``rate`` it also finds the column
+        ``compute`` adds columns and keeps those it gets. With a ``rate`` the result also has
         ``recent_rows``: how many earlier rows lie in the row's period, however many that is. A row
         counts as its ``row_weight`` if that column is present, as in the output of ``context``.
         """
-        if rate and WEIGHT not in rows.columns:
-            return self.look_back(rows.withColumn(WEIGHT, F.lit(1)), depth, compute, rate).drop(WEIGHT)
-        cuts = self._cuts(rows)
-        if cuts is None:
-            return self._over(rows, compute, rate)
-        long_rows = self._with_piece(rows.join(cuts.points, list(self.keys)), cuts).drop("_cuts")
-        copies = self._pass_on(self._by_piece().context(long_rows, depth, rate), depth, rate)
-        own = self._with_piece(rows.join(cuts.points, list(self.keys), "left"), cuts).drop("_cuts")
-        pieces = own.withColumn("_own", F.lit(True)).unionByName(copies.withColumn("_own", F.lit(False)))
-        return self._over_pieces(pieces.select(*rows.columns, "_piece", "_own"), compute, rate)
+        cuts = _Cuts.choose(self, rows, depth)
+        pieces = cuts.overlapping(rows) if cuts else rows.withColumn("_own", F.lit(True))
+        group = Window.partitionBy(*self.keys, *(["_piece"] if cuts else []))
+        if rate is None:
+            return _own_rows(compute(pieces, group.orderBy(self.time, self.tiebreak)))
+
+        # The bucket leads both orders, so one sort serves both. The count is a difference of two
+        # running totals, which needs no buffer however many rows the period holds.
+        window = group.orderBy("_bucket", self.time, self.tiebreak)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        expired = group.orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -rate.earlier_buckets - 1)
+        recent = F.zeroifnull(F.sum("_count").over(earlier)) - F.zeroifnull(F.sum("_count").over(expired))
+        bucketed = pieces.withColumns(
+            {"_bucket": floor_div(self.time, rate.bucket_ms), "_count": F.when(F.col("_own"), _weight(rows))}
+        )
+        result = compute(bucketed.withColumn(RECENT_ROWS, recent), window)
+        if cuts:
+            inherited = result.join(cuts.inherited_counts(rows, rate), [*self.keys, "_piece", "_bucket"], "left")
+            total = F.col(RECENT_ROWS) + F.zeroifnull("_inherited")
+            result = inherited.withColumn(RECENT_ROWS, total).select(result.columns)
+        return _own_rows(result).drop("_bucket", "_count")
 
     def look_back_in_time(self, rows: DataFrame, span_ms: int, compute: Compute) -> DataFrame:
         """Like ``look_back``, for values that depend on every row up to ``span_ms`` older."""
-        cuts = self._cuts(rows)
+        cuts = _Cuts.choose(self, rows, depth=0)
         if cuts is None:
-            return self._over(rows, compute)
-        horizon = self._position(F.col(self.time) + span_ms, F.lit(_LAST_ID))
-        located = self._with_piece(rows.join(cuts.points, list(self.keys), "left"), cuts, "_home")
-        pieces = (
-            self._with_piece(located, cuts, "_reach", horizon)
-            .select(*rows.columns, "_home", F.explode(F.sequence("_home", "_reach")).alias("_piece"))
-            .withColumn("_own", F.col("_piece") == F.col("_home"))
-        )
-        return self._over_pieces(pieces.drop("_home"), compute)
+            return compute(rows, Window.partitionBy(*self.keys).orderBy(self.time, self.tiebreak))
+        window = Window.partitionBy(*self.keys, "_piece").orderBy(self.time, self.tiebreak)
+        return _own_rows(compute(cuts.overlapping(rows, span_ms), window))
 
     def latest(self, rows: DataFrame, count: int) -> DataFrame:
         """Each key's last ``count`` rows. Spark applies the limit before the shuffle as well."""
@@ -97,10 +110,9 @@ class Timeline:
             return tail
         order = [self.time, self.tiebreak]
         fields = order + [name for name in rows.columns if name not in (*self.keys, *order, WEIGHT)]
-        weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
         buckets = (
             rows.groupBy(*self.keys, floor_div(self.time, rate.bucket_ms))
-            .agg(F.min(F.struct(*fields)).alias("first"), F.sum(weight).alias(WEIGHT))
+            .agg(F.min(F.struct(*fields)).alias("first"), F.sum(_weight(rows)).alias(WEIGHT))
             .select(*self.keys, "first.*", WEIGHT)
         )
         counted = self.latest(buckets, rate.earlier_buckets + 1)
@@ -109,106 +121,120 @@ class Timeline:
 
     def long_keys(self, rows: DataFrame) -> DataFrame | None:
         """The keys with too many rows for one task, few enough to broadcast; None if there are none."""
-        sampler = _Sampler(self, rows)
-        keys = sampler.long_keys()
-        return F.broadcast(materialize(keys.drop("count"))) if sampler.samples_of(keys) else None
+        census = _Census(self, rows)
+        return F.broadcast(materialize(census.long_keys.drop("count"))) if census.long_rows else None
 
-    def _by_piece(self) -> "Timeline":
-        return replace(self, keys=(*self.keys, "_piece"))
 
-    def _position(self, time: Column | None = None, tiebreak: Column | None = None) -> Column:
-        time = F.col(self.time) if time is None else time
-        tiebreak = F.col(self.tiebreak) if tiebreak is None else tiebreak
-        return F.struct(time.cast("long").alias("time"), tiebreak.cast("long").alias("tiebreak"))
+def _own_rows(pieces: DataFrame) -> DataFrame:
+    return pieces.where("_own").drop("_piece", "_own")
 
-    def _over(self, rows: DataFrame, compute: Compute, rate: Rate | None = None) -> DataFrame:
-        group = Window.partitionBy(*self.keys)
-        if rate is None:
-            return compute(rows, group.orderBy(self.time, self.tiebreak))
-        # The bucket leads both orders, so one sort serves both. The count is a difference of two
-        # running totals, which needs no buffer however many rows the period holds.
-        window = group.orderBy("_bucket", self.time, self.tiebreak)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        expired = group.orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -rate.earlier_buckets - 1)
-        recent = F.zeroifnull(F.sum(WEIGHT).over(earlier)) - F.zeroifnull(F.sum(WEIGHT).over(expired))
-        counted = rows.withColumn("_bucket", floor_div(self.time, rate.bucket_ms))
-        return compute(counted.withColumn(RECENT_ROWS, recent), window).drop("_bucket")
 
-    def _over_pieces(self, pieces: DataFrame, compute: Compute, rate: Rate | None = None) -> DataFrame:
-        return self._by_piece()._over(pieces, compute, rate).where("_own").drop("_piece", "_own")
+def _weight(rows: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
 
-    def _cuts(self, rows: DataFrame) -> "_Cuts | None":
-        sampler = _Sampler(self, rows)
-        samples = sampler.samples_of(sampler.long_keys())
-        if not samples:
-            return None
-        # Thinned so that the long keys' sample, which is sorted per key, has a fixed size.
-        sample = sampler.sample(thinning=min(1.0, sampler.max_pieces * sampler.per_piece / samples))
-        in_order = Window.partitionBy(*self.keys).orderBy(self.time, self.tiebreak)
-        most = 2 * min(sampler.max_pieces, samples // sampler.per_piece + 1)
-        points = (
-            sample.withColumn("_rank", F.row_number().over(in_order))
-            .where(F.col("_rank") % sampler.per_piece == 0)
-            .limit(2 * sampler.max_pieces)
-            .groupBy(*self.keys)
-            .agg(F.slice(F.sort_array(F.collect_set(self._position())), 1, most).alias("_cuts"))
-        )
-        return _Cuts(F.broadcast(materialize(points)), most)
 
-    def _with_piece(
-        self, rows: DataFrame, cuts: "_Cuts", name: str = "_piece", position: Column | None = None
-    ) -> DataFrame:
-        """Number each row by the cuts at or before its position, found by binary search."""
-        position = self._position() if position is None else position
-        rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(cuts.most_per_key.bit_length())):
-            further = F.col(name) + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return rows
+class _Census:
+    """From a small sample: the ``long_keys``, which fill two pieces or more, and about how many rows they hold."""
 
-    def _pass_on(self, context: DataFrame, depth: int, rate: Rate | None) -> DataFrame:
-        """Copy each piece's context to the next piece, and further where that one is too short."""
-        by_key = Window.partitionBy(*self.keys)
-        following = by_key.orderBy(self.time, self.tiebreak).rowsBetween(Window.unboundedPreceding, depth)
-        reach = F.max("_piece").over(following)
-        if rate:
-            by_bucket = by_key.orderBy(floor_div(self.time, rate.bucket_ms))
-            period = by_bucket.rangeBetween(Window.unboundedPreceding, rate.earlier_buckets)
-            reach = F.greatest(reach, F.max("_piece").over(period))
-        targets = F.sequence(F.col("_piece") + 1, F.col("_reach") + 1)
-        return context.withColumn("_reach", reach).withColumn("_piece", F.explode(targets)).drop("_reach")
+    def __init__(self, timeline: Timeline, rows: DataFrame):
+        settings = rows.sparkSession.conf
+        self.min_piece_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        self.max_pieces = min(_PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+        fraction = min(1.0, _MIN_SAMPLES / self.min_piece_rows)
+        counts = rows.where(draw(timeline.tiebreak) < fraction).groupBy(*timeline.keys).count()
+        long_ones = counts.where(F.col("count") >= 2 * self.min_piece_rows * fraction)
+        self.long_keys = long_ones.orderBy(F.desc("count")).limit(self.max_pieces)
+        self.long_rows = sum(row["count"] for row in self.long_keys.select("count").collect()) / fraction
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted positions at which each long key is cut, and a bound on their number per key."""
+    """Per long key, sorted arrays of the time and id at which each later piece starts, and its overlap does."""
 
+    timeline: Timeline
     points: DataFrame
-    most_per_key: int
+    most: int
 
+    @classmethod
+    def choose(cls, timeline: Timeline, rows: DataFrame, depth: int) -> "_Cuts | None":
+        census = _Census(timeline, rows)
+        if not census.long_rows:
+            return None
+        samples_per_piece = max(min(_MIN_SAMPLES, census.min_piece_rows), _SAMPLES_PER_DEPTH * depth)
+        piece_rows = max(census.min_piece_rows, census.long_rows / census.max_pieces, depth + 1)
+        samples_per_piece = min(samples_per_piece, int(piece_rows))
+        # Twice the expected number. Losing cuts beyond it would only make some pieces longer.
+        most = 2 * int(census.long_rows / piece_rows) + 2
+
+        keys = list(timeline.keys)
+        in_order = Window.partitionBy(keys).orderBy(timeline.time, timeline.tiebreak)
+        order = [timeline.time, timeline.tiebreak]
+        fields = [*map(F.col, order), *[F.lag(name, depth).over(in_order) for name in order]]
+        points = (
+            rows.where(draw(timeline.tiebreak) < samples_per_piece / piece_rows)
+            .select(
+                *keys,
+                *named(dict(zip(_CUT_ARRAYS, fields))),
+                F.row_number().over(in_order).alias("rank"),
+                F.count("*").over(Window.partitionBy(keys)).alias("samples"),
+            )
+            .where(f"rank % {samples_per_piece} = 0 AND samples >= {2 * samples_per_piece}")
+            .orderBy(F.desc("samples"))
+            .limit(most)
+            .groupBy(keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*_CUT_ARRAYS))).alias("cuts"))
+            .select(*keys, *[f"cuts.{name}" for name in _CUT_ARRAYS])
+        )
+        return cls(timeline, F.broadcast(materialize(points)), most)
 
-class _Sampler:
-    """Estimates how long the keys' histories are, from a few sampled rows per piece."""
+    def overlapping(self, rows: DataFrame, span_ms: int | None = None) -> DataFrame:
+        """Each row in its own ``_piece``, and again, not as ``_own``, in every later piece that needs it.
 
-    def __init__(self, timeline: Timeline, rows: DataFrame):
-        spark = rows.sparkSession
-        piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        self.timeline = timeline
-        self.rows = rows.select(*timeline.keys, timeline.time, timeline.tiebreak)
-        self.per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
-        self.fraction = self.per_piece / piece_rows
-        self.max_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def sample(self, thinning: float = 1.0) -> DataFrame:
-        return self.rows.where(draw(self.timeline.tiebreak) < self.fraction * thinning)
-
-    def long_keys(self) -> DataFrame:
-        """The keys that fill two pieces or more, longest first, with their sampled ``count``."""
-        counts = self.sample().groupBy(*self.timeline.keys).count()
-        long_ones = counts.where(F.col("count") >= 2 * self.per_piece)
-        return long_ones.orderBy(F.desc("count")).limit(self.max_pieces)
-
-    @staticmethod
-    def samples_of(keys: DataFrame) -> int:
-        return sum(row["count"] for row in keys.select("count").collect())
+        Without ``span_ms`` that is the next piece at most, since an overlap is shorter than a piece.
+        """
+        placed = self._placed(rows, "left")
+        if span_ms is None:
+            in_overlap = _at_or_before("_overlap", "_home", self.timeline.time, self.timeline.tiebreak)
+            placed = placed.withColumn("_reach", F.expr(f"_home + if({in_overlap}, 1, 0)"))
+        else:
+            placed = self._search(placed, "_reach", f"{self.timeline.time} + {span_ms}", str(_LAST_ID))
+        copies = placed.select(*rows.columns, "_home", F.explode(F.sequence("_home", "_reach")).alias("_piece"))
+        return copies.withColumn("_own", F.col("_piece") == F.col("_home")).drop("_home")
+
+    def inherited_counts(self, rows: DataFrame, rate: Rate) -> DataFrame:
+        """Per piece and bucket, how many rows of earlier pieces lie in that bucket's period.
+
+        Only the buckets around a cut appear, so this is a few rows per piece and can be broadcast.
+        """
+        keys = self.timeline.keys
+        bucket = floor_div(self.timeline.time, rate.bucket_ms)
+        near_cut = bucket + rate.earlier_buckets >= floor_div(F.get("_start_times", "_home"), rate.bucket_ms)
+        periods = F.sequence(F.col("_bucket"), F.col("_bucket") + rate.earlier_buckets)
+        counts = (
+            self._placed(rows, "inner")
+            .where(near_cut)
+            .groupBy(*keys, "_home", bucket.alias("_bucket"))
+            .agg(F.sum(_weight(rows)).alias("rows"))
+            .withColumn("_bucket", F.explode(periods))
+        )
+        so_far = F.sum("rows").over(Window.partitionBy(*keys, "_bucket").orderBy("_home"))
+        inherited = counts.select(*keys, (F.col("_home") + 1).alias("_piece"), "_bucket", so_far.alias("_inherited"))
+        return F.broadcast(inherited.distinct())
+
+    def _placed(self, rows: DataFrame, how: str) -> DataFrame:
+        with_cuts = rows.join(self.points, list(self.timeline.keys), how)
+        return self._search(with_cuts, "_home", self.timeline.time, self.timeline.tiebreak)
+
+    def _search(self, rows: DataFrame, name: str, time: str, tiebreak: str) -> DataFrame:
+        """Add the number of cuts at or before a position, by a binary search with one column per step."""
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(self.most.bit_length())):
+            passed = _at_or_before("_start", f"{name} + {(1 << bit) - 1}", time, tiebreak)
+            rows = with_column_once(rows, name, F.expr(f"{name} + if({passed}, {1 << bit}, 0)"))
+        return rows
+
+
+def _at_or_before(arrays: str, index: str, time: str, tiebreak: str) -> str:
+    """SQL for: the cut with this index is at or before the position. Null if there is no such cut."""
+    cut_time, cut_id = f"get({arrays}_times, {index})", f"get({arrays}_ids, {index})"
+    return f"{cut_time} < {time} OR {cut_time} = {time} AND {cut_id} <= {tiebreak}"

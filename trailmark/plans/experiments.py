@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.jobs.experiments import ExperimentLedger
 from trailmark.operators import experiment_stats, experiments
-from trailmark.plans.common import AS_OF, read_events
+from trailmark.plans.common import AS_OF, new_raw_folders, read_events
 from trailmark.sources.inputs import read_input, read_inputs
-from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import new_folder
 
 # The settings that experiments can change, and what a player outside any experiment gets.
@@ -20,8 +19,7 @@ def _held(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_ledger(spark: SparkSession) -> ExperimentLedger:
-    folder = new_folder(spark, "experiments")
-    return ExperimentLedger(spark, folder, RawEvents(spark, f"{folder}/events"))
+    return ExperimentLedger(spark, new_folder(spark, "experiments"))
 
 
 def user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def assign_experiments(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """Run the assignment job, and list the stored assignments."""
     ledger = _new_ledger(spark)
     definitions, stored = read_inputs(spark, data_dir, "experiments", "stored_assignments")
-    ledger.assign(user_attributes(spark, data_dir), definitions, stored, as_of)
+    ledger.assign(user_attributes(spark, data_dir), definitions, stored, as_of, new_raw_folders(spark))
     return ledger.assignments.read().drop("config")
 
 
@@ -72,7 +70,7 @@ def resolve_feature_flags(spark: SparkSession, data_dir: str, as_of: datetime =
 def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the attribution job, and list the credited conversions."""
     ledger = _new_ledger(spark)
-    ledger.attribute(read_input(spark, data_dir, "conversion_calls"), _held(spark, data_dir))
+    ledger.attribute(read_input(spark, data_dir, "conversion_calls"), new_raw_folders(spark), _held(spark, data_dir))
     return ledger.conversions.read()
 
 

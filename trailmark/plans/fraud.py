@@ -52,7 +52,7 @@ def rapid_location_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poor_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings whose position is too uncertain to trust."""
-    return server_rules.poor_accuracy(read_pings(spark, data_dir)).select(*_PING, "accuracy", "risk_score")
+    return _flagged(spark, data_dir, server_rules.POOR_ACCURACY, "accuracy")
 
 
 def identical_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

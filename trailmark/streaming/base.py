@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, ways to run, and a clock for quiet streams."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -61,7 +63,7 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark).lower()}
-        with _defaults(self.spark, _STATE_SETTINGS | idle_batches):
+        with _STARTING, _defaults(self.spark, _STATE_SETTINGS | idle_batches):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
 

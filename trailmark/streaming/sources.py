@@ -1,13 +1,15 @@
 """Streams to read from: a folder that files are added to, a Kafka topic, or a stored table replayed."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmark.functions.clock import SECOND_MS
+from trailmark.schemas import STREAM_RECORDS
 from trailmark.sources.files import Location, writer_of
 from trailmark.sources.scratch import new_folder
 
@@ -33,10 +35,20 @@ def as_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_records(spark: SparkSession, options: Mapping[str, str], max_records: int = 1_000_000) -> DataFrame:
-    """Every shard of one topic as stream records. Needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", max_records)
-    return as_records(reader.options(**options).load())
+def record_stream(spark: SparkSession, source: str, max_records: int = 1_000_000) -> DataFrame:
+    """Every shard of the event stream, from a folder of Parquet files or from ``kafka://servers/topic``.
+
+    Kafka needs Spark's connector on the class path, and is read ``max_records`` at a time.
+    """
+    address = urlsplit(source)
+    if address.scheme != "kafka":
+        return folder_stream(spark, source, STREAM_RECORDS)
+    options = {
+        "kafka.bootstrap.servers": address.netloc,
+        "subscribe": address.path.lstrip("/"),
+        "maxOffsetsPerTrigger": max_records,
+    }
+    return as_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def replay(rows: DataFrame, order: Sequence[str], batches: int = 3, rows_per_file: int = 1_000_000) -> DataFrame:
