@@ -74,11 +74,11 @@ class Timeline:
         window = group.orderBy("_bucket", self.time, self.tiebreak)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         expired = group.orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -rate.earlier_buckets - 1)
-        recent = F.zeroifnull(F.sum("_count").over(earlier)) - F.zeroifnull(F.sum("_count").over(expired))
         bucketed = pieces.withColumns(
             {"_bucket": floor_div(self.time, rate.bucket_ms), "_count": F.when(F.col("_own"), _weight(rows))}
         )
-        result = compute(bucketed.withColumn(RECENT_ROWS, recent), window)
+        result = compute(bucketed.withColumn(RECENT_ROWS, F.sum("_count").over(earlier)), window)
+        result = result.withColumn(RECENT_ROWS, F.zeroifnull(RECENT_ROWS) - F.zeroifnull(F.sum("_count").over(expired)))
         if cuts:
             inherited = result.join(cuts.inherited_counts(rows, rate), [*self.keys, "_piece", "_bucket"], "left")
             total = F.col(RECENT_ROWS) + F.zeroifnull("_inherited")
