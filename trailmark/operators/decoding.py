@@ -69,6 +69,11 @@ def decode_pings(records: DataFrame) -> DataFrame:
     )
 
 
+def without_good_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded records, far smaller to store: only those that ``undecodable`` picks keep their payload."""
+    return decoded.withColumn("payload", F.when(F.col("status").isin(MALFORMED, REJECTED), F.col("payload")))
+
+
 def accepted_pings(decoded: DataFrame) -> DataFrame:
     """Accepted records as the fraud rules take them: the record's id is the ``event_id``."""
     return decoded.where(F.col("status") == ACCEPTED).selectExpr(

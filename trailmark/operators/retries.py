@@ -20,19 +20,19 @@ def retry_count() -> Column:
 
 
 def fingerprint() -> Column:
-    """SHA-256 of an event's content, so that 32 bytes are shuffled however large the event is.
+    """An event's time and 128 bits of hash of its content: 24 bytes to shuffle, however large it is.
 
     A null struct equals one of nulls, null metadata equals empty metadata, and the order of
-    metadata entries doesn't matter. Adding zero makes -0.0 and 0.0 the same text.
+    metadata entries doesn't matter. Spark's hash skips nulls, so where they are is hashed too.
     """
-    entries = F.map_entries(F.map_filter("metadata", lambda key, _: key != RETRY_KEY))
-    content = F.struct(
-        "timestamp",
-        F.array("event_type", "user_id", "session_id", *[f"device_info.{name}" for name in DEVICE_INFO.names]),
-        F.array(*[F.col(f"location.{name}") + 0.0 for name in LOCATION.names]),
-        F.sort_array(F.coalesce(entries, F.array())),
+    fields = ["event_type", "user_id", "session_id"]
+    fields += [f"device_info.{name}" for name in DEVICE_INFO.names] + [f"location.{name}" for name in LOCATION.names]
+    entries = F.expr(
+        f"transform(sort_array(filter(map_entries(metadata), entry -> entry.key != '{RETRY_KEY}')),"
+        " entry -> (entry.key, entry.value, entry.value IS NULL))"
     )
-    return F.unhex(F.sha2(F.to_json(content), 256))
+    content = F.struct(*fields, *[F.isnull(name) for name in fields], entries)
+    return F.array("timestamp", *[F.xxhash64(F.lit(seed), content) for seed in (1, 2)])
 
 
 def dedupe_retried_events(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import draw, floor_div, named, with_column_once
+from trailmark.session import estimated_bytes
 from trailmark.sources.scratch import materialize
 
 # The fewest rows that a piece should have. Pieces grow beyond it so that their number stays bounded.
@@ -31,6 +32,7 @@ _MAX_PIECES = 16_384
 # Sampled rows per piece: enough to judge its size, and so many per row of depth that a tenth overlaps.
 _MIN_SAMPLES = 32
 _SAMPLES_PER_DEPTH = 10
+_BYTES_PER_ROW = 100
 _LAST_ID = 2**63 - 1
 _CUT_ARRAYS = ("_start_times", "_start_ids", "_overlap_times", "_overlap_ids")
 
@@ -49,7 +51,7 @@ class Rate:
 class Timeline:
     """Rows grouped by ``keys`` and ordered by the integers ``time``, then ``tiebreak``; none is null.
 
-    Looking back runs one small job at once, to see whether any key is long.
+    Unless the rows are few, looking back runs a small job at once, to see whether any key is long.
     """
 
     keys: tuple[str, ...]
@@ -121,8 +123,8 @@ class Timeline:
 
     def long_keys(self, rows: DataFrame) -> DataFrame | None:
         """The keys with too many rows for one task, few enough to broadcast; None if there are none."""
-        census = _Census(self, rows)
-        return F.broadcast(materialize(census.long_keys.drop("count"))) if census.long_rows else None
+        census = _Census.take(self, rows)
+        return census.long_keys if census else None
 
 
 def _own_rows(pieces: DataFrame) -> DataFrame:
@@ -133,18 +135,31 @@ def _weight(rows: DataFrame) -> Column:
     return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
 
 
+@dataclass(frozen=True)
 class _Census:
-    """From a small sample: the ``long_keys``, which fill two pieces or more, and about how many rows they hold."""
+    """The keys that fill two pieces or more, how long their pieces should be, and about how many there are."""
+
+    long_keys: DataFrame
+    piece_rows: int
+    pieces: int
 
-    def __init__(self, timeline: Timeline, rows: DataFrame):
-        settings = rows.sparkSession.conf
-        self.min_piece_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        self.max_pieces = min(_PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
-        fraction = min(1.0, _MIN_SAMPLES / self.min_piece_rows)
+    @classmethod
+    def take(cls, timeline: Timeline, rows: DataFrame) -> "_Census | None":
+        """Count a small sample. Only the longest keys are listed; any other is shorter than their pieces."""
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        if estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
+            return None
+        max_pieces = min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+        fraction = min(1.0, _MIN_SAMPLES / min_rows)
         counts = rows.where(draw(timeline.tiebreak) < fraction).groupBy(*timeline.keys).count()
-        long_ones = counts.where(F.col("count") >= 2 * self.min_piece_rows * fraction)
-        self.long_keys = long_ones.orderBy(F.desc("count")).limit(self.max_pieces)
-        self.long_rows = sum(row["count"] for row in self.long_keys.select("count").collect()) / fraction
+        longest = counts.where(F.col("count") >= 2 * min_rows * fraction).orderBy(F.desc("count")).limit(max_pieces)
+        found = longest.toArrow()
+        if not found:
+            return None
+        long_rows = int(sum(found["count"].to_pylist()) / fraction)
+        piece_rows = max(min_rows, long_rows // max_pieces)
+        return cls(F.broadcast(spark.createDataFrame(found).drop("count")), piece_rows, long_rows // piece_rows)
 
 
 @dataclass(frozen=True)
@@ -157,29 +172,22 @@ class _Cuts:
 
     @classmethod
     def choose(cls, timeline: Timeline, rows: DataFrame, depth: int) -> "_Cuts | None":
-        census = _Census(timeline, rows)
-        if not census.long_rows:
+        census = _Census.take(timeline, rows)
+        if census is None:
             return None
-        samples_per_piece = max(min(_MIN_SAMPLES, census.min_piece_rows), _SAMPLES_PER_DEPTH * depth)
-        piece_rows = max(census.min_piece_rows, census.long_rows / census.max_pieces, depth + 1)
-        samples_per_piece = min(samples_per_piece, int(piece_rows))
+        piece_rows = max(census.piece_rows, depth + 1)
+        samples_per_piece = min(max(_MIN_SAMPLES, _SAMPLES_PER_DEPTH * depth), piece_rows)
         # Twice the expected number. Losing cuts beyond it would only make some pieces longer.
-        most = 2 * int(census.long_rows / piece_rows) + 2
+        most = 2 * census.pieces
 
-        keys = list(timeline.keys)
-        in_order = Window.partitionBy(keys).orderBy(timeline.time, timeline.tiebreak)
-        order = [timeline.time, timeline.tiebreak]
+        keys, order = list(timeline.keys), [timeline.time, timeline.tiebreak]
+        in_order = Window.partitionBy(keys).orderBy(order)
         fields = [*map(F.col, order), *[F.lag(name, depth).over(in_order) for name in order]]
         points = (
             rows.where(draw(timeline.tiebreak) < samples_per_piece / piece_rows)
-            .select(
-                *keys,
-                *named(dict(zip(_CUT_ARRAYS, fields))),
-                F.row_number().over(in_order).alias("rank"),
-                F.count("*").over(Window.partitionBy(keys)).alias("samples"),
-            )
-            .where(f"rank % {samples_per_piece} = 0 AND samples >= {2 * samples_per_piece}")
-            .orderBy(F.desc("samples"))
+            .join(census.long_keys, keys, "left_semi")
+            .select(*keys, *named(dict(zip(_CUT_ARRAYS, fields))), F.row_number().over(in_order).alias("rank"))
+            .where(F.col("rank") % samples_per_piece == 0)
             .limit(most)
             .groupBy(keys)
             .agg(F.sort_array(F.collect_list(F.struct(*_CUT_ARRAYS))).alias("cuts"))

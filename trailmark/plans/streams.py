@@ -41,7 +41,7 @@ def _closing_time(records: DataFrame) -> int:
 
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stream record, put the bad ones into quarantine, and list each one's outcome."""
-    decoded = materialize(decoding.decode_pings(_records(spark, data_dir)))
+    decoded = materialize(decoding.without_good_payloads(decoding.decode_pings(_records(spark, data_dir))))
     decoding.undecodable(decoded).write.parquet(f"{new_folder(spark, 'decoding')}/quarantine")
     return decoded.select("record_id", "status", "reason", *decoding.PING_FIELDS)
 

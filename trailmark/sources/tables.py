@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from trailmark.functions.clock import DAY_PARTS, Interval, day_of
 from trailmark.functions.columns import lane
 from trailmark.schemas import INT, record
+from trailmark.session import estimated_bytes
 from trailmark.sources.files import Location, OwnFolder, writer_of
 
 _SMALL_WRITE_BYTES = 32 << 20
@@ -91,8 +92,7 @@ class Table:
         """
         if not self.partition_by:
             return rows
-        estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if estimated_bytes <= _SMALL_WRITE_BYTES:
+        if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 

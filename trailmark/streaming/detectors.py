@@ -16,7 +16,7 @@ from trailmark.functions.clock import MINUTE_MS
 from trailmark.jobs.fraud_scan import PING_POINT, FraudScan
 from trailmark.operators.alerts import PUBLISHED_ALERT, format_alerts
 from trailmark.operators.cooldown import SERIES, Cooldown, apply_cooldown
-from trailmark.operators.decoding import MALFORMED, REJECTED, accepted_pings, decode_pings, undecodable
+from trailmark.operators.decoding import accepted_pings, decode_pings, undecodable, without_good_payloads
 from trailmark.operators.movement import BY_ARRIVAL
 from trailmark.operators.server_rules import UPDATE_MINUTE, ServerRules, fraud_alerts
 from trailmark.operators.timeline import Timeline
@@ -43,8 +43,7 @@ class _Detector(StreamJob):
         """The batch's records, parsed once, and the latest arrival time among them and the clock's ticks."""
         latest = Observation()
         timed = records.observe(latest, F.unix_millis(F.max("arrived_at")).alias("ms"))
-        payload = F.when(F.col("status").isin(MALFORMED, REJECTED), F.col("payload"))
-        decoded = decode_pings(timed.where(F.isnotnull("record_id"))).withColumn("payload", payload)
+        decoded = without_good_payloads(decode_pings(timed.where(F.isnotnull("record_id"))))
         with staged(decoded, self.spark) as rows:
             yield rows, latest.get["ms"]
 

@@ -15,6 +15,7 @@ from trailmark.sources.scratch import new_folder
 
 # A record's id is its offset followed by this many bits of shard number.
 _SHARD_BITS = 16
+_MIN_ROWS_PER_FILE = 5_000
 
 
 def folder_stream(
@@ -51,7 +52,7 @@ def record_stream(spark: SparkSession, source: str, max_records: int = 1_000_000
     return as_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 3, rows_per_file: int = 1_000_000) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], batches: int = 2, rows_per_file: int = 1_000_000) -> DataFrame:
     """A stored table as a stream in the given order, to back-test a job or to rebuild its state.
 
     The table is cut into consecutive ranges, one file each. A batch takes at most one file per core,
@@ -60,7 +61,8 @@ def replay(rows: DataFrame, order: Sequence[str], batches: int = 3, rows_per_fil
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     path = f"{new_folder(spark, 'replay')}/files"
-    ranges = max(batches * cores, math.ceil(rows.count() / rows_per_file))
+    count = rows.count()
+    ranges = max(batches, min(batches * cores, count // _MIN_ROWS_PER_FILE), math.ceil(count / rows_per_file))
     writer_of(rows.repartitionByRange(ranges, *order)).save(path)
     # The file source goes by modification time, which is made to follow the files' numbers.
     files = sorted(Location(spark, path).glob("part-*"), key=lambda name: int(name.split("-")[1]))
