@@ -50,7 +50,9 @@ def _close(one: object, other: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both have the same rows, in any order, up to rounding errors."""
-    actual, expected = (_ordered(side.collect() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = (
+        _ordered(side.collect() if isinstance(side, DataFrame) else side) for side in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

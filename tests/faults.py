@@ -8,7 +8,9 @@ import pytest
 
 
 @contextmanager
-def crash_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
+def crash_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
     """Expect the block to fail at the calls of the method that ``when`` picks: before them, or ``after``."""
     original = getattr(owner, method)
 

@@ -106,13 +106,18 @@ def _events(rng: random.Random) -> list[dict]:
         events.append(event)
         for attempt in range(_rarely(rng, 0, 1, 2, 3, 3, 30)):
             delay = rng.choice([0, 0, DAY_MS, DAY_MS + 1, 20 * HOUR_MS]) if attempt < 3 else 0
-            entries = {"retry_count": rng.choice(["1", "3", "x", None]), **dict(reversed((event["metadata"] or {}).items()))}
+            entries = {
+                "retry_count": rng.choice(["1", "3", "x", None]), **dict(reversed((event["metadata"] or {}).items()))
+            }
             events.append(event | {"received_ms": events[-1]["received_ms"] + delay, "metadata": entries})
     for link in range(60):
         device = {"device_id": f"chain{(link + 1) // 2}"}
         events.append({"received_ms": _EVENING, "user_id": f"farm{link // 2}", "device_info": device})
     rng.shuffle(events)
-    return [event | {"event_id": number - 50, "received_at": moment(event["received_ms"])} for number, event in enumerate(events)]
+    return [
+        event | {"event_id": number - 50, "received_at": moment(event["received_ms"])}
+        for number, event in enumerate(events)
+    ]
 
 
 def _sent(rng: random.Random, event: dict) -> dict:
@@ -149,9 +154,20 @@ def _experiments() -> list[dict]:
     changes = [
         {"test_name": "fog", "status": "paused"},
         {"test_name": "fog", "targeting_rules": []},
-        {"test_name": "été🧭", "traffic_allocation": 0.57, "start_date": "soon", "end_date": "2024-03-03T07:00:00-05:00"},
-        {"test_name": "odd rules", "targeting_rules": [rule("x", "not_equals"), rule("level", "not_equals", s="0", n=0.0)]},
-        {"test_name": "levels", "targeting_rules": [rule("level", "less_than", n=5.0), rule("user_id", "contains", s="")]},
+        {
+            "test_name": "été🧭",
+            "traffic_allocation": 0.57,
+            "start_date": "soon",
+            "end_date": "2024-03-03T07:00:00-05:00",
+        },
+        {
+            "test_name": "odd rules",
+            "targeting_rules": [rule("x", "not_equals"), rule("level", "not_equals", s="0", n=0.0)],
+        },
+        {
+            "test_name": "levels",
+            "targeting_rules": [rule("level", "less_than", n=5.0), rule("user_id", "contains", s="")],
+        },
         {"test_name": "null rule", "targeting_rules": [None]},
         {"test_name": "ended", "end_date": "2024-03-03"},
         {"test_name": "no variants", "variants": []},
@@ -189,19 +205,29 @@ def write_rough_tables(folder: Path, seed: int) -> None:
     ]
     bodies = [
         {"batch_id": rng.choice(["1", None]), "events": _rarely(rng, batch, None, "none"), "app_version": "3.4.0"}
-        for batch in ([_rarely(rng, _sent(rng, event), None, 7, "{}") for event in events[at : at + at % 7]] for at in range(90))
+        for batch in (
+            [_rarely(rng, _sent(rng, event), None, 7, "{}") for event in events[at : at + at % 7]] for at in range(90)
+        )
     ]
     tables = {
         "game_events": events,
         "stream_records": [
             (number, f"shard-{number % 3}", event["received_at"])
-            + (_damaged(rng, json.dumps(_sent(rng, event), indent=_rarely(rng, None, 1), ensure_ascii=number % 2 == 0)),)
+            + (
+                _damaged(
+                    rng, json.dumps(_sent(rng, event), indent=_rarely(rng, None, 1), ensure_ascii=number % 2 == 0)
+                ),
+            )
             for number, event in enumerate(events)
         ],
-        "upload_batches": [(at, moment(_EVENING + at * HOUR_MS), _damaged(rng, json.dumps(body))) for at, body in enumerate(bodies)],
+        "upload_batches": [
+            (at, moment(_EVENING + at * HOUR_MS), _damaged(rng, json.dumps(body))) for at, body in enumerate(bodies)
+        ],
         "gps_fixes": fixes + rng.sample(fixes, 50) + fixes[:1] * 400,
         "saved_tiles": _saved_tiles(rng),
-        "blocked_regions": [(1, "edge", -33.9, -33.899, 151.2, 151.2), (2, None, 0.5, 90.0, 100.0, 180.0), (3, "x", 5.0, -5.0, 0.0, 1.0)],
+        "blocked_regions": [
+            (1, "edge", -33.9, -33.899, 151.2, 151.2), (2, None, 0.5, 90.0, 100.0, 180.0), (3, "x", 5.0, -5.0, 0.0, 1.0)
+        ],
         "players": [
             (user, rng.choice([None, 0, 5]), "2024-01-01", "ios", None, rng.choice(["shared", "gone", None]))
             + (rng.choice([True, True, None, False]), rng.choice([0, 1, None]))

@@ -56,4 +56,6 @@ def test_the_plan_publishes_what_a_recursive_query_does(spark, cramped, data_dir
         for row in published.collect():
             message = json.loads(row["message"])
             assert row["alert_type"] in row["subject"] and message["details"]
-            assert all(message[name] == row[name] for name in ("alert_type", "user_id", "risk_score", "timestamp", "severity"))
+            assert all(
+                message[name] == row[name] for name in ("alert_type", "user_id", "risk_score", "timestamp", "severity")
+            )

@@ -42,7 +42,9 @@ def test_each_record_gets_a_status_and_the_first_failing_field(spark):
     }
     decoded = decode_pings(frame(spark, STREAM_RECORDS, [{"payload": text} for text in cases])).collect()
     assert {row["payload"]: (row["status"], row["reason"]) for row in decoded} == cases
-    assert all((row["longitude"] is not None) == (row["status"] == "accepted") and row["speed"] is None for row in decoded)
+    assert all(
+        (row["longitude"] is not None) == (row["status"] == "accepted") and row["speed"] is None for row in decoded
+    )
 
 
 def test_every_upload_is_accounted_for(spark):
@@ -52,7 +54,9 @@ def test_every_upload_is_accounted_for(spark):
         '{"events":null,"batch_id":"b"}',
         '{"batch_id":"b","events":[{}',
     ]
-    unpacked = unpack_event_batches(frame(spark, UPLOAD_BATCHES, [(at, moment(0), body) for at, body in enumerate(bodies)]))
+    unpacked = unpack_event_batches(
+        frame(spark, UPLOAD_BATCHES, [(at, moment(0), body) for at, body in enumerate(bodies)])
+    )
     assert_same_rows(
         unpacked.select("upload_id", "position", "status", "batch_id", "user_id", "timestamp", "body"),
         [
@@ -95,7 +99,9 @@ def test_a_session_needs_exploration_and_a_null_key_matches_no_action(spark):
         return event(number, DAY_START + offset, session_id=session, event_type=ACTION, metadata={"action_type": name})
 
     rows = [event(number, session_id=session) for number, session in enumerate(["busy", "quiet", "untyped", None])]
-    rows += [action(12, "busy", "b"), action(11, "busy", ""), action(13, "busy", None, 10**6), action(10, "busy", "b", 10**7)]
+    rows += [
+        action(12, "busy", "b"), action(11, "busy", ""), action(13, "busy", None, 10**6), action(10, "busy", "b", 10**7)
+    ]
     rows += [action(14, "untyped", None), action(15, None, "a"), action(16, "actions only", "a")]
     assert_same_rows(
         sessions_of(spark, rows).select("session_id", "total_actions", "unique_action_types", "action_sequence"),
@@ -121,7 +127,9 @@ def test_the_stored_tables_declare_what_the_operators_produce(spark):
 
 def test_built_events_get_defaults_and_the_callers_metadata_wins(spark):
     rows = frame(spark, record(timestamp=LONG, user_id=STRING), [(5, None)])
-    contents = envelopes.lifecycle_event("crash", {"stack": F.lit("…")}), envelopes.action_event("a", {"action_type": F.lit("b")})
+    contents = envelopes.lifecycle_event("crash", {"stack": F.lit("…")}), envelopes.action_event(
+        "a", {"action_type": F.lit("b")}
+    )
     built = envelopes.build_events(rows, ["timestamp"], *contents)
     assert built.schema.simpleString() == GAME_EVENTS.simpleString()
     assert len(set(column(built, "event_id"))) == 2

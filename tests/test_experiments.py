@@ -36,9 +36,15 @@ def test_targeting_is_strict_about_types(spark):
 
 
 def test_variants_end_where_their_weights_run_out(spark):
-    variants = [{"variant_id": name, "traffic_weight": weight} for name, weight in (("a", 0.4), ("none", None), ("b", 0.4))]
-    hashes = frame(spark, EXPERIMENTS, [{"variants": variants}]).withColumn("hash", F.explode(F.lit([399, 400, 799, 1800])))
-    picked = hashes.withColumn("id", experiments.pick_variant(F.col("hash"), experiments.variant_limits())["variant_id"])
+    variants = [
+        {"variant_id": name, "traffic_weight": weight} for name, weight in (("a", 0.4), ("none", None), ("b", 0.4))
+    ]
+    hashes = frame(spark, EXPERIMENTS, [{"variants": variants}]).withColumn(
+        "hash", F.explode(F.lit([399, 400, 799, 1800]))
+    )
+    picked = hashes.withColumn(
+        "id", experiments.pick_variant(F.col("hash"), experiments.variant_limits())["variant_id"]
+    )
     assert column(picked, "id", order="hash") == ["a", "b", "b", None]
 
 
@@ -59,20 +65,34 @@ def test_the_last_definition_decides_and_both_ends_are_live(spark):
     ]
     fields = ("test_name", "status", "start_date", "end_date")
     definitions = frame(spark, EXPERIMENTS, [dict(zip(fields, row), list_position=at) for at, row in enumerate(listed)])
-    assert column(experiments.active_experiments(definitions, datetime(2024, 3, 3)), "test_name") == ["ends now", "starts now"]
+    live = experiments.active_experiments(definitions, datetime(2024, 3, 3))
+    assert column(live, "test_name") == ["ends now", "starts now"]
 
 
 def test_a_conversion_needs_an_assignment_made_in_time(spark):
     held = frame(spark, experiments.ASSIGNMENT, [("ann", "t", "v1", "treatment", 10)])
-    calls = [(1, "ann", "t", "m", 5.0, 9), (2, "ann", "t", "m", None, 10), (3, "ann", "t", "m", 0.0, 11), (4, "ann", "T", "m", 5.0, 11)]
-    credited = experiments.credited_conversions(experiments.match_conversions(frame(spark, CONVERSION_CALLS, calls), held))
+    calls = [
+        (1, "ann", "t", "m", 5.0, 9),
+        (2, "ann", "t", "m", None, 10),
+        (3, "ann", "t", "m", 0.0, 11),
+        (4, "ann", "T", "m", 5.0, 11),
+    ]
+    credited = experiments.credited_conversions(
+        experiments.match_conversions(frame(spark, CONVERSION_CALLS, calls), held)
+    )
     assert_same_rows(credited.select("conversion_id", "value"), [(2, 1.0), (3, 0.0)])
 
 
 def test_lift_and_significance_of_a_worked_example(spark):
     held = [(f"{name}{number}", "t", name, name, 0) for name in ("control", "new") for number in range(100)]
-    calls = [(0, f"{name}{number}", "t", "m", None, 1) for name, count in (("control", 20), ("new", 30)) for number in range(count)]
+    calls = [
+        (0, f"{name}{number}", "t", "m", None, 1)
+        for name, count in (("control", 20), ("new", 30))
+        for number in range(count)
+    ]
     definition = frame(spark, EXPERIMENTS, [{"list_position": 0, "test_name": "t", "primary_metric": "m"}])
-    lift = experiment_lift(frame(spark, experiments.ASSIGNMENT, held), definition, frame(spark, CONVERSION_CALLS, calls))
+    lift = experiment_lift(
+        frame(spark, experiments.ASSIGNMENT, held), definition, frame(spark, CONVERSION_CALLS, calls)
+    )
     assert column(lift, "lift", order="variant_name") == [None, pytest.approx(0.5)]
     assert column(lift, "z_score", order="variant_name") == [None, pytest.approx(1.632993)]

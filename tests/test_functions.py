@@ -40,7 +40,9 @@ def test_numbers_are_finite_decimals(spark):
 def test_only_one_complete_object_is_a_json_object(spark):
     # The broken texts are made up for the test.
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\r\n']
-    broken = ["", "null", "42", "[{}]", '{"a":1', "{}{}", "{} x", "{},1", "{}]", "{'a':1}", '{"a":NaN}', '{"a":01}', None]
+    broken = [
+        "", "null", "42", "[{}]", '{"a":1', "{}{}", "{} x", "{},1", "{}]", "{'a':1}", '{"a":NaN}', '{"a":01}', None
+    ]
     assert_maps(spark, STRING, json_object("x").isNotNull(), dict.fromkeys(valid, True) | dict.fromkeys(broken, False))
 
 
@@ -98,7 +100,9 @@ def test_no_distance_without_a_position(spark):
 
 def test_tiles_run_off_the_map_at_the_poles(spark):
     tile = F.struct(*named(tile_of(Point(F.col("x"), F.lit(-122.4194)))))
-    cases = {37.7749: (20964, 50662), 90.0: (20964, -37761), -90.0: (20964, 168832), 0.0: (20964, 65536), None: (20964, None)}
+    cases = {
+        37.7749: (20964, 50662), 90.0: (20964, -37761), -90.0: (20964, 168832), 0.0: (20964, 65536), None: (20964, None)
+    }
     assert_maps(spark, DOUBLE, tile, cases)
 
 
@@ -118,5 +122,6 @@ def test_joined_hash_is_the_hash_of_the_joined_text(spark):
 
 
 def test_draw_is_even(spark):
-    low, high, quarter = spark.range(20_000).agg(F.min(draw("id")), F.max(draw("id")), F.count_if(draw("id") < 0.25)).first()
+    drawn = draw("id")
+    low, high, quarter = spark.range(20_000).agg(F.min(drawn), F.max(drawn), F.count_if(drawn < 0.25)).first()
     assert 0 <= low and high < 1 and quarter == pytest.approx(5000, abs=250)

@@ -47,25 +47,38 @@ def test_components_match_a_plain_merge(cramped, edges):
 
 
 def test_rings_follow_chains_but_not_placeholders(spark):
-    links = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("c", "3"), ("1", "a"), ("anonymous", "3"), ("anonymous", "9")]
+    links = [
+        ("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("c", "3"), ("1", "a"), ("anonymous", "3"), ("anonymous", "9")
+    ]
     links += [("x", "9"), ("x", "unknown"), ("a", "unknown"), ("x", ""), ("b", "")]
-    rows = [event(number, user_id=user, device_info={"device_id": device}) for number, (user, device) in enumerate(links)]
+    rows = [
+        event(number, user_id=user, device_info={"device_id": device}) for number, (user, device) in enumerate(links)
+    ]
     rows.append(event(99, user_id="c", device_info=None, event_type=SUSPICIOUS))
     assert_same_rows(account_rings(frame(spark, GAME_EVENTS, rows)), [(user, "a", 3, 3, 1) for user in "abc"])
 
 
 def test_territories_touch_by_edges_within_one_user_and_zoom(spark):
-    tiles = [("ann", 0, 1, 17), ("ann", 1, 1, 17), ("ann", 1, 0, 17), ("ann", 2, 2, 17), ("ann", 1, 2, 15), ("bob", 1, 2, 17)]
+    tiles = [
+        ("ann", 0, 1, 17), ("ann", 1, 1, 17), ("ann", 1, 0, 17), ("ann", 2, 2, 17), ("ann", 1, 2, 15), ("bob", 1, 2, 17)
+    ]
     assert_same_rows(
         explored_territories(frame(spark, SAVED_TILES, tiles * 2)),
-        [("ann", 17, 0, 1, 3, 1, 0, 1), ("ann", 17, 2, 2, 1, 2, 2, 2), ("ann", 15, 1, 2, 1, 1, 2, 2), ("bob", 17, 1, 2, 1, 1, 2, 2)],
+        [
+            ("ann", 17, 0, 1, 3, 1, 0, 1),
+            ("ann", 17, 2, 2, 1, 2, 2, 2),
+            ("ann", 15, 1, 2, 1, 1, 2, 2),
+            ("bob", 17, 1, 2, 1, 1, 2, 2),
+        ],
     )
 
 
 @pytest.mark.parametrize("min_tiles", [1, 3])
 def test_co_travellers_match_comparing_every_pair(spark, min_tiles):
     rng = random.Random(5)
-    visits = [(f"u{rng.randrange(40)}", int(rng.expovariate(0.3)), 0, 17, rng.randrange(-60_000, 180_000)) for _ in range(500)]
+    visits = [
+        (f"u{rng.randrange(40)}", int(rng.expovariate(0.3)), 0, 17, rng.randrange(-60_000, 180_000)) for _ in range(500)
+    ]
     slots: dict[str, set] = {}
     for user, tile, _, _, time in visits:
         slots.setdefault(user, set()).add((tile, time // 60_000 * 60_000))

@@ -27,7 +27,7 @@ from trailmark.sources.history import History
 from trailmark.sources.inputs import read_input, read_inputs
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.tables import Day, UserTable
-from trailmark.sources.warehouse import DAYS, LOCATIONS, Warehouse
+from trailmark.sources.warehouse import DAYS, LOCATIONS, TABLE_NAMES, Warehouse
 
 SATURDAY, SUNDAY, MONDAY = (date(2024, 3, day) for day in (2, 3, 4))
 
@@ -51,7 +51,10 @@ class Lake:
         return column(self.tables.table(LOCATIONS).read(), "event_id")
 
     def files_of(self, day):
-        return {path for path in data_files(self.folder) if {f"day={day.day}", f"date={day}"} & set(path.parts)}
+        """The day's files in the five tables and the feeds."""
+        outputs = [self.folder / "feeds", *[self.folder / "tables" / name for name in TABLE_NAMES]]
+        folders = {f"day={day.day}", f"date={day}"}
+        return {path for output in outputs for path in data_files(output) if folders & set(path.parts)}
 
 
 @pytest.fixture
@@ -87,6 +90,16 @@ def test_backfill_rebuilds_only_days_with_late_events(lake):
     assert lake.stored_ids() == [0, 1, 2], "a rerun replaces the whole day, also an hour for which it has no rows"
 
 
+def test_a_backfill_of_one_folder_keeps_what_earlier_ones_absorbed(lake):
+    lake.run(SATURDAY, SUNDAY, MONDAY)
+    assert backfill_late_events(lake.spark, *lake.paths, [MONDAY]) == []
+    backfill_late_events(lake.spark, *lake.paths, [SUNDAY])
+    very_late = frame(lake.spark, schemas.GAME_EVENTS, [event(20, received=DAY_START + 2 * DAY_MS)])
+    RawEvents(lake.spark, lake.paths[0]).append(very_late)
+    assert backfill_late_events(lake.spark, *lake.paths, [MONDAY]) == [Day.of(SATURDAY)]
+    assert lake.stored_ids() == [0, 1, 2, 10, 20]
+
+
 def test_each_dashboard_refresh_adds_a_complete_set_of_panels(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "tables"))
     rows = [event(0, DAY_START - 90 * DAY_MS), event(1, location={"latitude": 11.0, "longitude": 20.0})]
@@ -102,7 +115,9 @@ def test_uploads_land_once_however_often_they_are_ingested(spark, rough_dir, tmp
     ingest = UploadIngest(spark, str(tmp_path / "raw"), str(tmp_path / "quarantine"))
     for part in (uploads.where("upload_id < 40"), uploads, uploads):
         ingest.run(part)
-    outcomes = ingest.raw.read().select("upload_id", "position").union(ingest.quarantine.read().select("upload_id", "position"))
+    outcomes = ingest.raw.read().select("upload_id", "position").union(
+        ingest.quarantine.read().select("upload_id", "position")
+    )
     assert outcomes.count() == outcomes.distinct().count()
     assert outcomes.select("upload_id").distinct().count() == uploads.count()
     malformed = ingest.quarantine.read().where("status = 'malformed'").select(uploads.columns)
@@ -112,10 +127,14 @@ def test_uploads_land_once_however_often_they_are_ingested(spark, rough_dir, tmp
 class Explorer:
     def __init__(self, spark, folder):
         self.spark = spark
-        self.maps, self.events = PlayerMaps(spark, str(folder / "maps"), buckets=2), RawEvents(spark, str(folder / "raw"))
+        self.maps, self.events = PlayerMaps(
+            spark, str(folder / "maps"), buckets=2
+        ), RawEvents(spark, str(folder / "raw"))
 
     def run(self, *fixes):
-        nothing = [frame(self.spark, schema) for schema in (schemas.PLAYERS, schemas.BLOCKED_REGIONS, schemas.SAVED_TILES)]
+        nothing = [
+            frame(self.spark, schema) for schema in (schemas.PLAYERS, schemas.BLOCKED_REGIONS, schemas.SAVED_TILES)
+        ]
         self.maps.explore(frame(self.spark, schemas.GPS_FIXES, fixes), *nothing, self.events)
 
     def outcomes(self):
@@ -134,7 +153,13 @@ def test_exploration_resumes_without_repeats_and_remembers_earlier_tiles(spark,
     assert column(explorer.maps.tiles.read(), "fix_id") == [1] and explorer.maps.coverage.read().count() == 20
     assert_same_rows(
         explorer.outcomes(),
-        [(1, "location_exploration"), (2, "tile_revisited"), (3, "location_rejected"), (3, "location_spoofing"), (4, "tile_revisited")],
+        [
+            (1, "location_exploration"),
+            (2, "tile_revisited"),
+            (3, "location_rejected"),
+            (3, "location_spoofing"),
+            (4, "tile_revisited"),
+        ],
     )
     written = {row["event_type"]: row for row in explorer.events.read().collect()}
     assert written["user_action"]["location"] is None
@@ -171,11 +196,16 @@ def test_assignments_stick_and_are_recorded_once(spark, data_dir, tmp_path):
     first = ledger.assignments.read().drop("config").collect()
     for _ in range(2):
         ledger.assign(attributes, definitions, stored, noon, events)
-    ledger.assign(attributes, definitions.withColumn("variants", F.reverse("variants")), stored, datetime(2024, 3, 3, 13), events)
+    ledger.assign(
+        attributes, definitions.withColumn("variants", F.reverse("variants")), stored, datetime(2024, 3, 3, 13), events
+    )
 
     assert_same_rows(ledger.assignments.read().drop("config"), first)
     recorded = events.read().where("metadata.action_type = 'ab_test_assignment'")
-    assert_same_rows(recorded.select("user_id", "metadata.test_name", "metadata.variant_id"), [row[:3] for row in first if row["is_new"]])
+    assert_same_rows(
+        recorded.select("user_id", "metadata.test_name", "metadata.variant_id"),
+        [row[:3] for row in first if row["is_new"]],
+    )
     assert ledger.assignments.read().where("is_new AND config IS NULL").isEmpty()
 
 
@@ -189,7 +219,9 @@ def test_conversions_are_credited_once_and_the_rest_is_counted(spark, tmp_path):
         assert ledger.attribute(calls, events) == AttributionReport(credited=1, unassigned=1, too_early=1)
     assert ledger.attribute(calls.limit(0), events) == AttributionReport(0, 0, 0)
     assert column(ledger.conversions.read(), "conversion_id") == [1]
-    assert_same_rows(events.read().select("metadata.action_type", "metadata.variant_name"), [("ab_test_conversion", "treatment")])
+    assert_same_rows(
+        events.read().select("metadata.action_type", "metadata.variant_name"), [("ab_test_conversion", "treatment")]
+    )
 
 
 def test_a_repeated_reset_rewrites_nothing(spark, tmp_path):
@@ -204,10 +236,13 @@ def test_a_repeated_reset_rewrites_nothing(spark, tmp_path):
 
 def test_scanning_in_slices_equals_one_scan_wherever_they_are_cut(spark, rough_dir, tmp_path):
     pings = read_pings(spark, rough_dir)
-    in_floods = fraud_alerts(pings).where("updates_per_minute > 25").select("timestamp", "event_id").orderBy("timestamp").collect()
+    flooding = fraud_alerts(pings).where("updates_per_minute > 25")
+    in_floods = sorted(flooding.select("timestamp", "event_id").collect())
     cuts = [(-(2**62), 0), *in_floods[:: len(in_floods) // 2][:2], (2**62, 0)]
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-        part = pings.where("({}L, {}L) <= (timestamp, event_id) AND (timestamp, event_id) < ({}L, {}L)".format(*start, *end))
+        part = pings.where(
+            "({}L, {}L) <= (timestamp, event_id) AND (timestamp, event_id) < ({}L, {}L)".format(*start, *end)
+        )
         with crash_at(History, "remember", after=number == 1):
             FraudScan(spark, str(tmp_path)).run(part, number)
         FraudScan(spark, str(tmp_path)).run(part, number)

@@ -74,9 +74,12 @@ def test_segments_are_tight_and_repeatable(spark, large_dir):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(groups: np.ndarray) -> np.ndarray:
-        return np.stack([((points - points[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in range(5)], axis=1)
+        return np.stack(
+            [((points - points[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in range(5)], axis=1
+        )
 
-    chosen, by_activity, everyone = users["segment"].to_numpy(), np.arange(len(users)) * 5 // len(users), np.arange(len(users))
+    everyone = np.arange(len(users))
+    chosen, by_activity = users["segment"].to_numpy(), everyone * 5 // len(users)
     assert set(chosen) == set(range(5))
     assert np.mean(distances(chosen).argmin(axis=1) == chosen) > 0.98
     assert distances(chosen)[everyone, chosen].sum() < distances(by_activity)[everyone, by_activity].sum()
@@ -94,7 +97,7 @@ def test_few_distinct_players_use_as_many_segments_as_they_can(spark, profiles):
 def test_cheaters_have_the_unusual_sessions(spark, large_dir):
     sessions = plans.session_anomaly_scores(spark, large_dir)
     users = sessions.groupBy("user_id").agg(F.avg("anomaly_score").alias("score"))
-    labelled = users.join(read_input(spark, large_dir, "players").where("review_label IS NOT NULL"), "user_id").toPandas()
+    labelled = users.join(read_input(spark, large_dir, "players"), "user_id").dropna(subset="review_label").toPandas()
     assert area_under_roc(labelled["score"], labelled["review_label"]) > 0.75
 
     ranked = sessions.toPandas()
@@ -104,7 +107,12 @@ def test_cheaters_have_the_unusual_sessions(spark, large_dir):
 def test_a_metronome_stands_out_among_walkers(spark):
     rng = np.random.default_rng(0)
     rows = [
-        fix(100 * walker + step, 30_000 * step + int(rng.integers(9000)) * bool(walker), 10 + step * 3e-4, session_id=f"s{walker}")
+        fix(
+            100 * walker + step,
+            30_000 * step + int(rng.integers(9000)) * bool(walker),
+            10 + step * 3e-4,
+            session_id=f"s{walker}",
+        )
         for walker in range(30)
         for step in range(12)
     ]

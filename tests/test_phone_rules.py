@@ -57,9 +57,13 @@ def test_each_phone_has_its_own_history(spark):
 def test_signs_of_automation(spark, time, north, signs):
     rows = [fix(step, time(step), 10 + north(step)) for step in range(10)]
     *early, tenth = automation_verdicts(fixes(spark, rows)).orderBy("fix_id").collect()
-    assert {(row["reason"], row["risk_score"], row["perfect_timing"]) for row in early} == {("insufficient_data", 0, None)}
+    assert {(row["reason"], row["risk_score"], row["perfect_timing"]) for row in early} == {
+        ("insufficient_data", 0, None)
+    }
     assert (tenth["perfect_timing"], tenth["unnatural_precision"], tenth["repetitive_movement"]) == signs
-    assert (tenth["reason"], tenth["risk_score"]) == (("automation_detected", 95) if any(signs) else ("human_behavior", 0))
+    assert (tenth["reason"], tenth["risk_score"]) == (
+        ("automation_detected", 95) if any(signs) else ("human_behavior", 0)
+    )
 
 
 def test_a_loop_counts_only_while_it_opens_the_history(spark):

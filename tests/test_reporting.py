@@ -39,7 +39,9 @@ def test_buckets_that_overlap_the_interval_are_all_listed(spark, granularity, bu
 
 
 def test_a_filled_gap_counts_nothing_even_by_its_own_dimension(spark):
-    measures = {"users": Measure("unique", "user_id"), "about": Measure("approx_unique", "user_id"), "last": Measure("max")}
+    measures = {
+        "users": Measure("unique", "user_id"), "about": Measure("approx_unique", "user_id"), "last": Measure("max")
+    }
     series = timeseries(frame(spark, ROW, [(5, "")]), Interval(0, 120_000), ["minute"], measures, ["user_id"])
     assert_same_rows(series, [("minute", 0, "", 1, 1, 5), ("minute", 60_000, "", 0, 0, None)])
 
@@ -67,14 +69,18 @@ def test_panels_show_zeros_when_nothing_happened(spark):
 def test_sketches_are_exact_for_few_users(spark, data_dir, rough_dir):
     for folder in (data_dir, rough_dir):
         assert_matches_sql(dashboard_plans.approx_unique_users(spark, folder), dashboard_sql.EXACT_UNIQUE_USERS, folder)
-        assert_matches_sql(dashboard_plans.rolling_active_users(spark, folder), dashboard_sql.EXACT_ROLLING_USERS, folder)
+        assert_matches_sql(
+            dashboard_plans.rolling_active_users(spark, folder), dashboard_sql.EXACT_ROLLING_USERS, folder
+        )
 
 
 def many_users(spark):
     """100,000 users on each of ten days, half of them new each day."""
     day = F.expr("id div 100000")
     user = F.col("id") % 100_000 + day * 50_000
-    return spark.range(1_000_000).select((day * DAY_MS).alias("timestamp"), user.cast("string").alias("user_id"), F.lit("ios").alias("platform"))
+    return spark.range(1_000_000).select(
+        (day * DAY_MS).alias("timestamp"), user.cast("string").alias("user_id"), F.lit("ios").alias("platform")
+    )
 
 
 def test_estimates_are_close_and_ignore_repeats_and_order(spark):
@@ -105,5 +111,6 @@ def test_percentiles_are_values_close_to_their_rank(spark, data_root):
         assert row["observations"] == len(values)
         for percent in (50, 90, 99):
             value, slack = row[f"p{percent}"], len(values) / 500 + 1
-            first, last = bisect.bisect_left(values, value * (1 - 1e-9)) + 1, bisect.bisect_right(values, value * (1 + 1e-9))
+            first = bisect.bisect_left(values, value * (1 - 1e-9)) + 1
+            last = bisect.bisect_right(values, value * (1 + 1e-9))
             assert first <= last and first - slack <= percent * len(values) / 100 <= last + slack

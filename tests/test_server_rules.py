@@ -96,4 +96,6 @@ def test_a_message_carries_its_own_rules_details(spark):
     }
     about_rate = json.loads(rows["rapid_location_updates"]["message"])
     assert about_rate["location"] is None and about_rate["details"] == {"updates_per_minute": 21, "threshold": 20}
-    assert json.loads(rows["identical_coordinates"]["message"])["details"] == {"identical_count": 10, "coordinate": "1.5,2.5"}
+    assert json.loads(rows["identical_coordinates"]["message"])["details"] == {
+        "identical_count": 10, "coordinate": "1.5,2.5"
+    }

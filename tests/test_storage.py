@@ -42,7 +42,9 @@ def test_a_busy_day_gets_several_array_files_and_can_be_read_alone(spark, tmp_pa
 def test_an_interval_reads_only_its_days(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table(LOCATIONS)
     assert table.read().isEmpty()
-    table.append(location_events(frame(spark, GAME_EVENTS, [event(day, DAY_START + day * DAY_MS) for day in range(-3, 3)])))
+    table.append(
+        location_events(frame(spark, GAME_EVENTS, [event(day, DAY_START + day * DAY_MS) for day in range(-3, 3)]))
+    )
     rows = table.read_interval(Interval(DAY_START - DAY_MS - 1, DAY_START + DAY_MS))
     assert column(rows, "event_id") == [-2, -1, 0] and len(rows.inputFiles()) == 3
 
@@ -67,7 +69,9 @@ def test_a_feed_keeps_to_its_number_of_files_and_replaces_only_its_dates(spark,
 def test_the_catalog_table_sees_later_partitions_and_owns_no_files(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"))
     for hour in range(2):
-        warehouse.table(LOCATIONS).append(location_events(frame(spark, GAME_EVENTS, [event(hour, DAY_START + hour * HOUR_MS)])))
+        warehouse.table(LOCATIONS).append(
+            location_events(frame(spark, GAME_EVENTS, [event(hour, DAY_START + hour * HOUR_MS)]))
+        )
         warehouse.register_location_table("explored")
         assert column(spark.table("explored"), "hour") == ["0", "1"][: hour + 1]
     with pytest.raises(ValueError, match="exists already"):

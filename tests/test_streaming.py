@@ -67,17 +67,23 @@ def run_roughly(spark, rough_dir, tmp_path):
 
 @pytest.mark.parametrize("crash_in", ["alerts", "cooldowns"])
 def test_arrival_order_detector(spark, state, rough_dir, run_roughly, crash_in):
-    job, _ = run_roughly(lambda: ArrivalOrderDetector(spark, state), "stream_records", ["arrived_at", "record_id"], crash_in)
+    job, _ = run_roughly(
+        lambda: ArrivalOrderDetector(spark, state), "stream_records", ["arrived_at", "record_id"], crash_in
+    )
     published = job.alerts.read().withColumnRenamed("event_id", "record_id")
     assert_matches_sql(published.select(published.columns[:8]), streams_sql.REALTIME_FRAUD_DETECTOR, rough_dir)
-    assert all(json.loads(row["message"])["details"] and row["alert_type"] in row["subject"] for row in published.collect())
+    assert all(
+        json.loads(row["message"])["details"] and row["alert_type"] in row["subject"] for row in published.collect()
+    )
     undecodable = f"""SELECT record_id, payload, status, reason FROM ({streams_sql.DECODE_PINGS})
         JOIN stream_records USING (record_id) WHERE status IN ('malformed', 'rejected')"""
     assert_matches_sql(job.quarantine.read().select("record_id", "payload", "status", "reason"), undecodable, rough_dir)
 
 
 def test_event_time_detector(spark, state, rough_dir, run_roughly):
-    job, inbox = run_roughly(lambda: EventTimeDetector(spark, state), "stream_records", ["arrived_at", "record_id"], "waiting")
+    job, inbox = run_roughly(
+        lambda: EventTimeDetector(spark, state), "stream_records", ["arrived_at", "record_id"], "waiting"
+    )
     assert job.alerts.read().count() > 0, "alerts are written before the stream ends"
     job.advance_clock(FAR_FUTURE)
     job.catch_up(inbox.stream)
@@ -88,7 +94,9 @@ def test_event_time_detector(spark, state, rough_dir, run_roughly):
 
 
 def test_retry_filter(spark, state, rough_dir, run_roughly):
-    job, _ = run_roughly(lambda: RetryFilter(spark, state), "game_events", ["received_at", "event_id"], "events", after=True)
+    job, _ = run_roughly(
+        lambda: RetryFilter(spark, state), "game_events", ["received_at", "event_id"], "events", after=True
+    )
     passing = [row[0] for row in connect(rough_dir).sql(streams_sql.STREAM_DEDUPE_RETRIES).fetchall()]
     expected = read_input(spark, rough_dir, "game_events").where(f"event_id IN {tuple(passing)}")
     assert_same_rows(job.passed.read().drop("batch"), expected)
@@ -118,7 +126,8 @@ def test_the_latest_event_that_counts_still_corrects_its_hour(spark, state, tmp_
     happened = DAY_START + HOUR_MS - 1
     now = happened + 7 * DAY_MS
     early = event(1, now + HOUR_MS, received=now)
-    for batch in ([event(0, happened), early], [early], [event(2, happened, now), event(3, happened, now + 1, user_id="bob")]):
+    just_in_time, too_late = event(2, happened, now), event(3, happened, now + 1, user_id="bob")
+    for batch in ([event(0, happened), early], [early], [just_in_time, too_late]):
         inbox.deliver(batch)
         job.catch_up(inbox.stream)
     assert_same_rows(job.table.read().where(f"bucket_ms = {DAY_START}").select("events", "active_users"), [(2, 1)])
@@ -143,7 +152,9 @@ def test_live_tile_visits(spark, state, rough_dir, run_roughly):
 
 def test_live_exploration(spark, state, rough_dir, run_roughly):
     static = read_inputs(spark, rough_dir, "players", "blocked_regions", "saved_tiles")
-    job, _ = run_roughly(lambda: LiveExploration(spark, state, *static), "gps_fixes", ["timestamp", "fix_id"], "rejected")
+    job, _ = run_roughly(
+        lambda: LiveExploration(spark, state, *static), "gps_fixes", ["timestamp", "fix_id"], "rejected"
+    )
     assert_matches_sql(job.tiles.read().drop("device_id", "timestamp"), streams_sql.STREAM_EXPLORE_TILES, rough_dir)
     assert job.rejected.read().agg(F.min("risk_score")).first()[0] > 80 and job.out_of_order.read().isEmpty()
 
@@ -167,7 +178,9 @@ def test_the_archive_keeps_numbers_as_written_and_lands_each_record_once(spark,
     with crash_at(RawEvents, "append_lines", after=True):
         job.catch_up(inbox.stream)
     job.catch_up(inbox.stream)
-    assert_same_rows(job.raw.read().select("event_id", "metadata"), [(0, {"tile_x": "12.70", "tile_y": "1e3"}), (2, None)])
+    assert_same_rows(
+        job.raw.read().select("event_id", "metadata"), [(0, {"tile_x": "12.70", "tile_y": "1e3"}), (2, None)]
+    )
     assert column(job.quarantine.read(), "payload") == [payloads[1]]
 
 
@@ -214,14 +227,18 @@ def test_the_risk_alarm_counts_high_risk_alerts_across_restarts(spark, state, tm
 
 def test_a_replay_delivers_consecutive_ranges_of_bounded_size(spark):
     batches = []
-    stream = replay(spark.range(5000).repartition(3), ["id"], batches=2, rows_per_file=1000 // spark.sparkContext.defaultParallelism)
+    stream = replay(
+        spark.range(5000).repartition(3), ["id"], batches=2, rows_per_file=1000 // spark.sparkContext.defaultParallelism
+    )
     writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(column(rows, "id")))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert sum(batches, []) == list(range(5000)) and max(map(len, batches)) < 1500
 
 
 def test_broker_messages_become_records_with_distinct_ids(spark):
-    shape = schemas.record(offset=schemas.LONG, partition=schemas.INT, timestamp=schemas.TIMESTAMP, value=schemas.BINARY)
+    shape = schemas.record(
+        offset=schemas.LONG, partition=schemas.INT, timestamp=schemas.TIMESTAMP, value=schemas.BINARY
+    )
     records = as_records(frame(spark, shape, [(7, 0, moment(0), "é".encode()), (7, 1, moment(0), None)]))
     assert records.schema.simpleString() == schemas.STREAM_RECORDS.simpleString()
     assert column(records, "payload", order="record_id") == ["é", ""]

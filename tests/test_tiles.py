@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column, fix, frame
 from tests.compare import assert_same_rows
@@ -10,7 +11,9 @@ from trailmark.schemas import BLOCKED_REGIONS, GPS_FIXES, PLAYERS, SAVED_TILES
 
 def test_admission_checks_consent_and_box_edges_and_fills_accuracy(spark):
     players = frame(spark, PLAYERS, [{"user_id": "off", "upload_enabled": False}, {"user_id": "unset"}])
-    regions = frame(spark, BLOCKED_REGIONS, [(1, "wide", -25.0, -10.0, -1e9, 0.0), (2, "inner", -20.0, -15.0, -5.0, 0.0)])
+    regions = frame(
+        spark, BLOCKED_REGIONS, [(1, "wide", -25.0, -10.0, -1e9, 0.0), (2, "inner", -20.0, -15.0, -5.0, 0.0)]
+    )
     fixes = [
         fix(0, 0, accuracy=0.0),
         fix(0, 0, accuracy=0.0),
@@ -37,7 +40,9 @@ def test_the_ninth_tile_within_a_minute_is_too_fast(spark, span_ms, flagged):
 def test_only_a_tile_saved_at_the_games_zoom_prevents_a_first_visit(spark):
     fixes = [fix(2, 5, 0.0, 0.0), fix(1, 5, 0.0, 0.0, device_id="d2"), fix(3, 0, 0.0, 0.0, user_id="bob")]
     saved = frame(spark, SAVED_TILES, [("ann", 65536, 65536, 15), ("bob", 65536, 65536, 17)])
-    visits = exploration.classify_tile_visits(exploration.with_tiles(frame(spark, GPS_FIXES, fixes)), exploration.held_tiles(saved))
+    visits = exploration.classify_tile_visits(
+        exploration.with_tiles(frame(spark, GPS_FIXES, fixes)), exploration.held_tiles(saved)
+    )
     assert column(visits, "visit", order="fix_id") == ["first_visit", "tile_revisited", "tile_revisited"]
 
 
@@ -50,15 +55,18 @@ def test_a_tile_off_the_map_still_has_one_key_per_zoom(spark):
 
 
 def test_every_coverage_key_has_a_parent_that_is_no_younger(spark, data_dir):
-    keys = tiles.tile_pyramid(spark, data_dir).selectExpr(
-        "user_id", "zoom", "date", *[f"bigint(regexp_extract(level_xy, '-(-?[0-9]+)-(.*)', {at})) AS {axis}" for at, axis in ((1, "x"), (2, "y"))]
+    x, y = (F.regexp_extract("level_xy", "-(-?[0-9]+)-(.*)", group).cast("long") for group in (1, 2))
+    keys = tiles.tile_pyramid(spark, data_dir).withColumns({"x": x, "y": y})
+    parents = keys.where("zoom > 2").selectExpr(
+        "user_id", "zoom - 1 AS zoom", "x >> 1 AS x", "y >> 1 AS y", "date AS child_date"
     )
-    parents = keys.where("zoom > 2").selectExpr("user_id", "zoom - 1 AS zoom", "x >> 1 AS x", "y >> 1 AS y", "date AS child_date")
-    assert parents.join(keys, ["user_id", "zoom", "x", "y"], "left").where("date IS NULL OR date > child_date").isEmpty()
+    found = parents.join(keys, ["user_id", "zoom", "x", "y"], "left")
+    assert found.where("date IS NULL OR date > child_date").isEmpty()
 
 
 def test_supplied_centres_give_distinct_keys(spark):
-    saved = [("ann", 0, 0, 17, {"lat": 37.7749, "lng": -122.4194}, ms) for ms in (9000, 4000)] + [("ann", 1, 1, 17, None, 0)]
+    centre = {"lat": 37.7749, "lng": -122.4194}
+    saved = [("ann", 0, 0, 17, centre, 9000), ("ann", 0, 0, 17, centre, 4000), ("ann", 1, 1, 17, None, 0)]
     keys = coverage.center_pyramid(frame(spark, SAVED_TILES, saved))
     assert column(keys, "zoom") == list(range(2, 22))
     assert_same_rows(keys.where("zoom IN (2, 17)"), [("ann", "2-0-1", 2, 4), ("ann", "17-20964-50662", 17, 4)])

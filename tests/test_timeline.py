@@ -58,7 +58,9 @@ def test_looking_back_is_exact_wherever_keys_are_cut(spark, piece_rows, depth):
 def test_looking_back_in_time_reaches_across_several_pieces(cramped):
     def count_recent(pieces, window):
         seen = F.collect_list(F.struct("timestamp", "event_id")).over(window.orderBy("timestamp").rangeBetween(-300, 0))
-        return pieces.withColumn("seen", seen).selectExpr("*", "size(filter(seen, s -> s < (timestamp, event_id))) AS n")
+        return pieces.withColumn("seen", seen).selectExpr(
+            "*", "size(filter(seen, s -> s < (timestamp, event_id))) AS n"
+        )
 
     rows = skewed_rows()
     expected = [(row[2], sum(other[1] >= row[1] - 300 for other in earlier_rows(rows, row))) for row in rows]
@@ -66,6 +68,13 @@ def test_looking_back_in_time_reaches_across_several_pieces(cramped):
     assert_same_rows(result.select("event_id", "n"), expected)
 
 
+@pytest.mark.parametrize("span_ms", [0, 7, 5000])
+def test_counting_recent_rows_includes_earlier_ties(cramped, span_ms):
+    rows = skewed_rows()
+    expected = [(*row, sum(other[1] >= row[1] - span_ms for other in earlier_rows(rows, row))) for row in rows]
+    assert_same_rows(TIMELINE.count_recent(frame(cramped, ROW, rows), span_ms), expected)
+
+
 def test_context_stands_in_for_the_whole_past(cramped):
     rows = skewed_rows()
     past, future = [row for row in rows if row[1:] < (42, 0)], [row for row in rows if row[1:] >= (42, 0)]

@@ -104,9 +104,16 @@ def daily(
 
 
 @_command
-def backfill(spark: SparkSession, raw: str, tables: str, feeds: str | None = None, any_file_count: bool = False) -> None:
-    """Rebuild the days whose events arrived on another day."""
-    backfill_late_events(spark, raw, tables, feeds, _feeds(any_file_count))
+def backfill(
+    spark: SparkSession,
+    raw: str,
+    tables: str,
+    feeds: str | None = None,
+    arrivals: Sequence[date] = (),
+    any_file_count: bool = False,
+) -> None:
+    """Rebuild the days whose events arrived on another day: on one of the arrivals, or on any."""
+    backfill_late_events(spark, raw, tables, feeds, arrivals or None, _feeds(any_file_count))
 
 
 @_command

@@ -1,5 +1,7 @@
 """Typed values out of loosely typed text. Junk gives null; nothing here raises."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def as_number(text: ColumnOrName) -> Column:
 
 
 def finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    """Null for infinities. Unlike a ``when``, this mentions the number, and so parses it, only once."""
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def json_object(text: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """The daily batch job, and the backfill that absorbs what arrived on another day."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,7 +17,7 @@ from trailmark.session import run_together
 from trailmark.sources.feeds import FEEDS, Feed, FeedFiles
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
-from trailmark.sources.tables import Day, days_in
+from trailmark.sources.tables import DatedTable, Day, days_in
 from trailmark.sources.warehouse import ACTIONS, DAYS, EVENT_TABLES, LOCATIONS, SESSIONS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,13 @@ def _on_time() -> Column:
     return utc_date("timestamp") == date_from_parts()
 
 
+def _existing_days(raw: RawEvents, dates: Iterable[date | Day]) -> list[Day]:
+    days = {Day.of(day) for day in dates}
+    if absent := days.difference(raw.days()):
+        raise FileNotFoundError(f"{raw.path} has no folder for {', '.join(map(str, sorted(absent)))}")
+    return sorted(days)
+
+
 def build_days(
     events: DataFrame,
     days: Sequence[Day],
@@ -48,20 +55,21 @@ def build_days(
     The events are read once, however many outputs there are, and the outputs are written side by side.
     """
     spark = warehouse.spark
-    with staged(events) as parsed:
-        tables = {name: flatten(parsed) for name, flatten in EVENT_TABLES.items()}
 
-        def writes_of(names: Iterable[str]) -> list:
-            stores = [partial(warehouse.table(name).replace_days, tables[name], days) for name in names]
-            exported = [feed for feed in feeds if feed_path and feed.table in names]
-            return stores + [partial(FeedFiles(spark, feed_path, feed).export, tables[feed.table], days) for feed in exported]
+    def writes_of(tables: dict[str, DataFrame]) -> Iterator[Callable[[], None]]:
+        for name, rows in tables.items():
+            yield partial(warehouse.table(name).replace_days, rows, days)
+        for feed in feeds:
+            if feed_path and feed.table in tables:
+                yield partial(FeedFiles(spark, feed_path, feed).export, tables[feed.table], days)
 
-        def write_metrics() -> None:
-            with staged(session_metrics(tables[LOCATIONS], tables[ACTIONS])) as sessions:
-                tables.update({SESSIONS: sessions, DAYS: daily_user_metrics(sessions)})
-                run_together(spark, *writes_of([SESSIONS, DAYS]))
+    def write_metrics(locations: DataFrame, actions: DataFrame) -> None:
+        with staged(session_metrics(locations, actions)) as sessions:
+            run_together(spark, *writes_of({SESSIONS: sessions, DAYS: daily_user_metrics(sessions)}))
 
-        run_together(spark, write_metrics, *writes_of(list(EVENT_TABLES)))
+    with staged(events) as parsed:
+        flat = {name: flatten(parsed) for name, flatten in EVENT_TABLES.items()}
+        run_together(spark, partial(write_metrics, flat[LOCATIONS], flat[ACTIONS]), *writes_of(flat))
 
 
 def run_daily_etl(
@@ -79,10 +87,8 @@ def run_daily_etl(
     an older day; ``backfill_late_events`` picks those up. A rerun replaces these dates and no
     others. A date without a folder is an error, so that a wrong path can't empty a day.
     """
-    days = sorted({Day.of(day) for day in dates})
     raw = RawEvents(spark, raw_path)
-    if absent := set(days).difference(raw.days()):
-        raise FileNotFoundError(f"{raw_path} has no folder for {', '.join(map(str, sorted(absent)))}")
+    days = _existing_days(raw, dates)
     counts = Observation()
     events = raw.read_days(days).withColumn("kept", or_default(_on_time(), False))
     events = events.observe(counts, F.count("*").alias("loaded"), F.count_if(~F.col("kept")).alias("left_out"))
@@ -93,15 +99,29 @@ def run_daily_etl(
 
 
 def backfill_late_events(
-    spark: SparkSession, raw_path: str, table_path: str, feed_path: str | None = None, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession,
+    raw_path: str,
+    table_path: str,
+    feed_path: str | None = None,
+    arrivals: Iterable[date | Day] | None = None,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> list[Day]:
-    """Rebuild each day for which another day's folder holds events, and return those days."""
+    """Rebuild each day for which the folders of other days hold events, and return those days.
+
+    ``arrivals`` are the folders to search, by default all. What is found is kept beside the tables,
+    so a nightly run need search only the newest folder and still loses nothing found earlier.
+    """
     raw = RawEvents(spark, raw_path)
+    searched = raw.days() if arrivals is None else _existing_days(raw, arrivals)
+    strays = DatedTable(spark, f"{table_path}/stray_events", raw.schema, DAY_PARTS)
     stored_kinds = F.col("event_type").isin(EXPLORATION, ACTION, SUSPICIOUS)
-    with staged(raw.read().where(stored_kinds & ~_on_time())) as strays:
-        days = days_in(strays.withColumns(day_parts(utc_date("timestamp"))))
-        if days:
-            events = raw.read_days(days).where(_on_time()).unionByName(strays).drop(*DAY_PARTS)
-            build_days(events, days, Warehouse(spark, table_path), feed_path, feeds)
+    strays.replace_days(raw.read_days(searched).where(stored_kinds & ~_on_time()), searched)
+
+    own_day = day_parts(utc_date("timestamp"))
+    days = days_in(strays.read_days(searched).withColumns(own_day))
+    if days:
+        wanted = F.format_string("%04d-%02d-%02d", *own_day.values()).isin([str(day) for day in days])
+        events = raw.read_days(days).where(_on_time()).unionByName(strays.read().where(wanted))
+        build_days(events.drop(*DAY_PARTS), days, Warehouse(spark, table_path), feed_path, feeds)
     log.info("rebuilt %d days with late or early events", len(days))
     return days

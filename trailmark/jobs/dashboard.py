@@ -21,7 +21,9 @@ def refresh_dashboard(warehouse: Warehouse, panel_path: str, as_of: datetime, ho
     """
     spark = warehouse.spark
     interval = Interval.before(as_of, hours=hours)
-    locations, actions, reports = (warehouse.table(name).read_interval(interval) for name in (LOCATIONS, ACTIONS, REPORTS))
+    locations, actions, reports = (
+        warehouse.table(name).read_interval(interval) for name in (LOCATIONS, ACTIONS, REPORTS)
+    )
     panels = {
         "overview_metrics": partial(dashboard.overview_metrics, locations, reports),
         "platform_distribution": partial(dashboard.platform_distribution, locations),

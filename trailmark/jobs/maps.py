@@ -61,13 +61,12 @@ class PlayerMaps:
             candidates = discoveries(judged, held_tiles(saved)).join(winners, USER_TILE, "left")
             with staged(candidates.where("winner IS NULL OR winner.fix_id = fix_id").drop("winner")) as discovered:
                 tiles = discovered_tiles(flag_rapid_exploration(discovered, rules))
+                outcomes = fix_outcomes(judged, discovered)
                 run_together(
                     self.spark,
                     lambda: self.tiles.insert_missing(tiles, TILE_KEY),
                     lambda: self._uncover(tile_pyramid(tiles)),
-                    lambda: events.insert_missing(
-                        exploration_events(fix_outcomes(judged, discovered, rules), rules), EVENT_KEY
-                    ),
+                    lambda: events.insert_missing(exploration_events(outcomes, rules), EVENT_KEY),
                 )
 
     def upsert(self, tiles: DataFrame) -> None:

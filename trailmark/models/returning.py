@@ -54,4 +54,6 @@ def predict_returns(events: DataFrame, cutoff: datetime, horizon_days: int = 3,
         summaries.select("user_id", "asked_on", "active_days", "returned", logistic.feature_array(features))
     )
     chance = logistic.probability(logistic.fit(questions.where("asked_on < 0"), F.col("returned")))
-    return questions.where("asked_on = 0").select("user_id", "active_days", "returned", chance.alias("return_probability"))
+    return questions.where("asked_on = 0").select(
+        "user_id", "active_days", "returned", chance.alias("return_probability")
+    )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.clock import Interval, utc_date
 from trailmark.functions.columns import all_present
+from trailmark.functions.geo import Point, distance_km
 from trailmark.operators.envelopes import CONVERSION_ACTION
 from trailmark.operators.exploration import with_tiles
-from trailmark.operators.movement import BY_USER, movement_steps, pings_of
+from trailmark.operators.movement import movement_steps, pings_of
 from trailmark.operators.reporting import EVENTS, USERS, Measure, filter_events, timeseries, top_n
 
 
@@ -34,13 +35,17 @@ def user_activity(locations: DataFrame, interval: Interval, granularity: str = "
     """Events, active users, tiles and kilometres per bucket.
 
     A user's first step in the interval starts at their last ping before it, so ``locations`` must
-    reach back further. Of those older pings only one per user and task is shuffled.
+    reach back further. Those older pings are read once, and one per user and task is shuffled.
     """
-    pings = pings_of(locations)
-    last_before = BY_USER.latest(pings.where(F.col("timestamp") < interval.start_ms), 1)
-    steps = movement_steps(filter_events(pings, interval).unionByName(last_before))
-    counted = locations.select("timestamp", "user_id", F.lit(1).alias("tile"))
-    rows = counted.unionByName(steps.select("timestamp", "distance_km"), allowMissingColumns=True)
+    pings = pings_of(locations).where(F.col("timestamp") < interval.end_ms)
+    point, inside = F.struct("timestamp", "event_id", "latitude", "longitude"), interval.holds()
+    borders = pings.groupBy("user_id").agg(
+        F.max(F.when(~inside, point)).alias("left"), F.min(F.when(inside, point)).alias("entered")
+    )
+    ends = [Point.of(f"{end}.latitude", f"{end}.longitude") for end in ("left", "entered")]
+    first_steps = borders.select("entered.timestamp", distance_km(*ends).alias("distance_km"))
+    steps = movement_steps(pings.where(inside)).select(first_steps.columns).unionByName(first_steps)
+    rows = locations.select("timestamp", "user_id", F.lit(1).alias("tile")).unionByName(steps, allowMissingColumns=True)
     measures = {
         "events": Measure("count", "tile"),
         "active_users": USERS,

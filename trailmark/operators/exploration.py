@@ -8,6 +8,7 @@ from trailmark.functions.columns import or_default
 from trailmark.functions.geo import GAME_ZOOM, Point, anchor_of, tile_id, tile_of
 from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import RAPID_EXPLORATION_SCORE, PhoneRules, location_verdicts
+from trailmark.operators.timeline import RECENT_ROWS
 
 USER_TILE = ["user_id", "tile_x", "tile_y"]
 
@@ -95,9 +96,9 @@ def discoveries(judged: DataFrame, held: DataFrame) -> DataFrame:
     return first_visits(accepted, held).withColumnRenamed("risk_score", "fraud_score")
 
 
-def fix_outcomes(judged: DataFrame, discovered: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
-    """Add each judged fix's ``outcome`` and, where it explored too fast, the evidence of that."""
-    evidence = rapid_exploration(discovered, rules).select("fix_id", "tiles_per_minute", "recent_tiles")
-    wins = discovered.select("fix_id", F.lit(FIRST_VISIT).alias("outcome")).join(evidence, "fix_id", "left")
-    otherwise = F.when(F.col("rejected"), REJECTION).otherwise(REVISIT)
-    return judged.join(wins, "fix_id", "left").withColumn("outcome", F.coalesce("outcome", otherwise))
+def fix_outcomes(judged: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Add each judged fix's ``outcome`` and, for a discovery, the phone's ``tiles_per_minute`` up to it."""
+    counted = BY_PHONE.count_recent(discovered.select(*BY_PHONE.keys, "timestamp", "fix_id"), MINUTE_MS - 1)
+    wins = counted.select("fix_id", (F.col(RECENT_ROWS) + 1).alias("tiles_per_minute"))
+    outcome = F.when(F.col("rejected"), REJECTION).when(F.isnull("tiles_per_minute"), REVISIT).otherwise(FIRST_VISIT)
+    return judged.join(wins, "fix_id", "left").withColumn("outcome", outcome)

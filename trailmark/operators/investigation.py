@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import MINUTE_MS
-from trailmark.functions.columns import all_present, floor_div
+from trailmark.functions.columns import all_present
 from trailmark.functions.geo import MAX_ZOOM, TILE, Point, tile_of
 from trailmark.operators.alerts import HIGH_SEVERITY
 from trailmark.operators.joins import skew_join
 from trailmark.operators.ranking import top_ranked
 from trailmark.operators.server_rules import ALERT_TYPES, ServerRules
+from trailmark.operators.timeline import OWN_SLICE, SLICE, in_time_slices
 from trailmark.schemas import ANONYMOUS
 
 SPEED_LIMITS_KMH = (30, 50, 80, 120, 200, 500)
 
-_TOLERANCES_PER_SLICE = 15
-
 
 def user_risk_profiles(scored_pings: DataFrame, reports: DataFrame) -> DataFrame:
     """One line per suspect, from the output of ``score_pings`` and the phones' own reports."""
@@ -69,16 +68,13 @@ def phone_server_agreement(reports: DataFrame, alerts: DataFrame, within_ms: int
             F.bool_or(F.isnull("alert_type")).alias("reported"),
         )
     )
-    slice_ms = _TOLERANCES_PER_SLICE * max(within_ms, 1)
-    now = F.col("timestamp")
-    slices = F.sequence(floor_div(now - within_ms, slice_ms), floor_div(now + within_ms, slice_ms))
-    in_slice = Window.partitionBy("user_id", "slice")
+    in_slice = Window.partitionBy("user_id", SLICE)
     forward, backward = in_slice.orderBy("timestamp"), in_slice.orderBy(F.desc("timestamp"))
     up_to_end = F.sum("alerts").over(forward.rangeBetween(Window.unboundedPreceding, within_ms))
     too_early = F.sum("alerts").over(forward.rangeBetween(Window.unboundedPreceding, -within_ms - 1))
     alert = F.when(F.col("alerts") > 0, F.struct("timestamp", "alert_type"))
     answers = (
-        moments.withColumn("slice", F.explode(slices))
+        in_time_slices(moments, "timestamp", within_ms)
         .withColumns(
             {
                 "near_alerts": up_to_end - F.zeroifnull(too_early),
@@ -86,7 +82,7 @@ def phone_server_agreement(reports: DataFrame, alerts: DataFrame, within_ms: int
                 "later": F.last(alert, ignorenulls=True).over(backward),
             }
         )
-        .where(F.col("reported") & (F.col("slice") == floor_div(now, slice_ms)))
+        .where(F.col("reported") & F.col(OWN_SLICE))
     )
     later_is_nearer = F.expr("earlier IS NULL OR later.timestamp - timestamp < timestamp - earlier.timestamp")
     nearest = F.when(F.col("near_alerts") > 0, F.when(later_is_nearer, F.col("later")).otherwise(F.col("earlier")))
@@ -95,7 +91,7 @@ def phone_server_agreement(reports: DataFrame, alerts: DataFrame, within_ms: int
         "timestamp",
         "near_alerts",
         nearest["alert_type"].alias("nearest_alert_type"),
-        (nearest["timestamp"] - now).alias("offset_ms"),
+        (nearest["timestamp"] - F.col("timestamp")).alias("offset_ms"),
     )
     return skew_join(reports, answers, ["user_id", "timestamp"]).select(
         "event_id", "user_id", "suspicious_type", "near_alerts", "nearest_alert_type", "offset_ms"

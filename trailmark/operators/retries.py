@@ -19,7 +19,7 @@ def retry_count() -> Column:
     return as_int(meta(RETRY_KEY))
 
 
-def fingerprint() -> Column:
+def fingerprint() -> dict[str, Column]:
     """An event's time and 128 bits of hash of its content: 24 bytes to shuffle, however large it is.
 
     A null struct equals one of nulls, null metadata equals empty metadata, and the order of
@@ -32,7 +32,7 @@ def fingerprint() -> Column:
         " entry -> (entry.key, entry.value, entry.value IS NULL))"
     )
     content = F.struct(*fields, *[F.isnull(name) for name in fields], entries)
-    return F.array("timestamp", *[F.xxhash64(F.lit(seed), content) for seed in (1, 2)])
+    return {f"_hash_{seed}": F.xxhash64(F.lit(seed), content) for seed in (1, 2)} | {"_sent_ms": F.col("timestamp")}
 
 
 def dedupe_retried_events(events: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def dedupe_retried_events(events: DataFrame) -> DataFrame:
 
     Copies are combined before the shuffle, so an event resent without end is no hot spot.
     """
-    arrival = F.struct("received_at", "event_id")
-    copies = events.withColumns({"fingerprint": fingerprint(), "retries": retry_count()}).groupBy("fingerprint")
+    arrival, identity = F.struct("received_at", "event_id"), fingerprint()
+    copies = events.withColumns({**identity, "retries": retry_count()}).groupBy(*identity)
     return copies.agg(
         *[F.min_by(name, arrival).alias(name) for name in events.columns],
         F.count("*").alias("deliveries"),
         F.zeroifnull(F.max("retries")).alias("max_retry_count"),
-    ).drop("fingerprint")
+    ).drop(*identity)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import draw, floor_div, named, with_column_once
+from trailmark.operators.joins import skew_join
 from trailmark.session import estimated_bytes
 from trailmark.sources.scratch import materialize
 
@@ -26,13 +27,17 @@ DEFAULT_PIECE_ROWS = 20_000
 
 WEIGHT = "row_weight"
 RECENT_ROWS = "recent_rows"
+SLICE = "slice"
+OWN_SLICE = "own_slice"
 
 _PIECES_PER_PARTITION = 8
 _MAX_PIECES = 16_384
 # Sampled rows per piece: enough to judge its size, and so many per row of depth that a tenth overlaps.
 _MIN_SAMPLES = 32
 _SAMPLES_PER_DEPTH = 10
-_BYTES_PER_ROW = 100
+# Files of fewer bytes than this per row of a piece hold a few pieces at most, however well they compress.
+_BYTES_PER_ROW = 16
+_REACHES_PER_SLICE = 20
 _LAST_ID = 2**63 - 1
 _CUT_ARRAYS = ("_start_times", "_start_ids", "_overlap_times", "_overlap_ids")
 
@@ -79,13 +84,13 @@ class Timeline:
         bucketed = pieces.withColumns(
             {"_bucket": floor_div(self.time, rate.bucket_ms), "_count": F.when(F.col("_own"), _weight(rows))}
         )
-        result = compute(bucketed.withColumn(RECENT_ROWS, F.sum("_count").over(earlier)), window)
-        result = result.withColumn(RECENT_ROWS, F.zeroifnull(RECENT_ROWS) - F.zeroifnull(F.sum("_count").over(expired)))
+        result = compute(bucketed.withColumn("_earlier", F.sum("_count").over(earlier)), window)
+        result = result.withColumn(RECENT_ROWS, F.zeroifnull("_earlier") - F.zeroifnull(F.sum("_count").over(expired)))
         if cuts:
             inherited = result.join(cuts.inherited_counts(rows, rate), [*self.keys, "_piece", "_bucket"], "left")
             total = F.col(RECENT_ROWS) + F.zeroifnull("_inherited")
             result = inherited.withColumn(RECENT_ROWS, total).select(result.columns)
-        return _own_rows(result).drop("_bucket", "_count")
+        return _own_rows(result).drop("_bucket", "_count", "_earlier")
 
     def look_back_in_time(self, rows: DataFrame, span_ms: int, compute: Compute) -> DataFrame:
         """Like ``look_back``, for values that depend on every row up to ``span_ms`` older."""
@@ -95,6 +100,24 @@ class Timeline:
         window = Window.partitionBy(*self.keys, "_piece").orderBy(self.time, self.tiebreak)
         return _own_rows(compute(cuts.overlapping(rows, span_ms), window))
 
+    def count_recent(self, rows: DataFrame, span_ms: int) -> DataFrame:
+        """Add ``recent_rows``: how many earlier rows are at most ``span_ms`` older. Reads ``rows`` twice.
+
+        Earlier milliseconds are summed from one row each, over overlapping slices of time, so the
+        work stays linear even if all of a key's rows fall within one span.
+        """
+        moment = [*self.keys, self.time]
+        by_time = Window.partitionBy(*self.keys, SLICE).orderBy(self.time)
+        before, expired = (
+            F.zeroifnull(F.sum("count").over(by_time.rangeBetween(Window.unboundedPreceding, -age)))
+            for age in (1, span_ms + 1)
+        )
+        moments = in_time_slices(rows.groupBy(moment).count(), self.time, span_ms)
+        totals = moments.withColumn("_older", before - expired).where(OWN_SLICE).select(*moment, "_older")
+        tied = self.look_back(rows, 0, lambda pieces, _: pieces, Rate(bucket_ms=1, earlier_buckets=0))
+        total = F.col(RECENT_ROWS) + F.col("_older")
+        return skew_join(tied, totals, moment).select(*rows.columns, total.alias(RECENT_ROWS))
+
     def latest(self, rows: DataFrame, count: int) -> DataFrame:
         """Each key's last ``count`` rows. Spark applies the limit before the shuffle as well."""
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(self.time), F.desc(self.tiebreak))
@@ -127,6 +150,17 @@ class Timeline:
         return census.long_keys if census else None
 
 
+def in_time_slices(moments: DataFrame, time: str, reach_ms: int) -> DataFrame:
+    """Each row in the ``slice`` of time that holds it, marked ``own_slice``, and in any within reach.
+
+    With at most one row per key and millisecond, a window per key and slice has a fixed bound on
+    its size, and sees everything within ``reach_ms`` of its own rows.
+    """
+    slice_ms, now = _REACHES_PER_SLICE * max(reach_ms, 1), F.col(time)
+    slices = F.sequence(floor_div(now - reach_ms, slice_ms), floor_div(now + reach_ms, slice_ms))
+    return moments.withColumn(SLICE, F.explode(slices)).withColumn(OWN_SLICE, F.col(SLICE) == floor_div(now, slice_ms))
+
+
 def _own_rows(pieces: DataFrame) -> DataFrame:
     return pieces.where("_own").drop("_piece", "_own")
 

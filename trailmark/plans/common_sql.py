@@ -115,7 +115,8 @@ def same_points(history: str) -> str:
 def json_value(document: str, path: str, kind: str) -> str:
     """A JSON member as VARCHAR, BIGINT or DOUBLE; null unless it has the matching JSON type."""
     types = {"VARCHAR": "'VARCHAR'", "BIGINT": "'BIGINT', 'UBIGINT'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}[kind]
-    return f"(CASE WHEN json_type({document}, '{path}') IN ({types}) THEN try_cast({document} ->> '{path}' AS {kind}) END)"
+    value = f"try_cast({document} ->> '{path}' AS {kind})"
+    return f"(CASE WHEN json_type({document}, '{path}') IN ({types}) THEN {value} END)"
 
 
 def json_object(text: str) -> str:

@@ -28,7 +28,8 @@ _USERS = "count(DISTINCT user_id)"
 OVERVIEW_METRICS = f"""
 FROM (SELECT {_USERS} AS daily_active_users, count(*) AS total_events FROM ({LOCATIONS}) WHERE {_LAST_DAY})
 POSITIONAL JOIN (
-    SELECT count(*) AS fraud_alerts, coalesce(sum(risk_score), 0) AS total_risk, coalesce(avg(risk_score), 0) AS avg_risk_score
+    SELECT count(*) AS fraud_alerts, coalesce(sum(risk_score), 0) AS total_risk,
+        coalesce(avg(risk_score), 0) AS avg_risk_score
     FROM ({REPORTS}) WHERE {_LAST_DAY})"""
 
 PLATFORM_DISTRIBUTION = _top(
@@ -55,7 +56,8 @@ SELECT bucket_ms, count(event_id) AS alerts, {_USERS} AS flagged_users, max(risk
 FROM {_HOURS} LEFT JOIN ({REPORTS}) ON {_IN_HOUR} GROUP BY 1"""
 
 TOP_SUSPICIOUS_TYPES = _top(
-    f"SELECT suspicious_type, count(*) AS alerts, {_USERS} AS unique_users FROM ({REPORTS}) WHERE {_LAST_DAY} GROUP BY 1",
+    f"""
+SELECT suspicious_type, count(*) AS alerts, {_USERS} AS unique_users FROM ({REPORTS}) WHERE {_LAST_DAY} GROUP BY 1""",
     "alerts DESC, suspicious_type NULLS LAST",
     10,
 )
@@ -72,13 +74,15 @@ SELECT metadata['test_name'] AS test_name, {date_text("timestamp")} AS date, met
     count(*) AS events, {_USERS} AS unique_users,
     count(*) FILTER (metadata['action_type'] = 'ab_test_conversion') AS conversions
 FROM game_events
-WHERE event_type = 'user_action' AND test_name IS NOT NULL AND {_during("2024-02-25 12:00:00", _AS_OF)} GROUP BY 1, 2, 3"""
+WHERE event_type = 'user_action' AND test_name IS NOT NULL AND {_during("2024-02-25 12:00:00", _AS_OF)}
+GROUP BY 1, 2, 3"""
 
 HEATMAP_POINTS = f"""
 SELECT event_id, latitude AS lat, longitude AS lng, 1 AS weight, platform
 FROM ({LOCATIONS}) WHERE {_LAST_DAY} ORDER BY timestamp, event_id LIMIT 1000"""
 
-_POSITIONS = f"SELECT platform, latitude, longitude FROM ({LOCATIONS}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+_POSITIONS = f"""
+SELECT platform, latitude, longitude FROM ({LOCATIONS}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
 
 HEATMAP_CELLS = f"SELECT tile_x, tile_y, platform, count(*) AS weight FROM ({tiled(_POSITIONS)}) GROUP BY ALL"
 
@@ -95,7 +99,8 @@ UNION ALL SELECT 'heatmap_points', platform, count(*) FROM ({HEATMAP_POINTS}) GR
 
 _EXPLORED = f"FROM game_events WHERE event_type = 'location_exploration' AND {_FORTNIGHT}"
 
-FILTER_EVENTS = f"SELECT event_id, timestamp, user_id, device_info.platform, location.speed {_EXPLORED} AND location.speed >= 1"
+FILTER_EVENTS = f"""
+SELECT event_id, timestamp, user_id, device_info.platform, location.speed {_EXPLORED} AND location.speed >= 1"""
 
 TOP_N_BY_DIMENSION = f"""
 WITH counted AS (
@@ -117,7 +122,8 @@ WITH taken AS (
     {_EXPLORED}
 ), calendar AS (
     SELECT hour_start, unnest(['hour', 'day', 'week', 'month', 'all']) AS granularity,
-        unnest([hour_start, date_trunc('day', hour_start), date_trunc('week', hour_start), date_trunc('month', hour_start),
+        unnest([hour_start, date_trunc('day', hour_start), date_trunc('week', hour_start),
+            date_trunc('month', hour_start),
             TIMESTAMP '{_FORTNIGHT_START}']) AS bucket
     FROM range(TIMESTAMP '{_FORTNIGHT_START}', TIMESTAMP '{_FORTNIGHT_END}', INTERVAL 1 HOUR) hours(hour_start)
 ), cells AS (

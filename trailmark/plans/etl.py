@@ -143,13 +143,17 @@ def daily_etl(spark: SparkSession, data_dir: str, rerun: date = date(2024, 3, 2)
     run(raw.days())
     run(raw.folders([rerun]).values())
     feeds = [
-        FeedFiles(spark, feed_path, feed).read().selectExpr(f"'{feed.name}' AS dataset", "date", "user_id", f"{TIME} AS ms")
+        FeedFiles(spark, feed_path, feed).read().selectExpr(
+            f"'{feed.name}' AS dataset", "date", "user_id", f"{TIME} AS ms"
+        )
         for feed in FEEDS
     ]
     return (
         stack([_stored_rows(warehouse), *feeds])
         .groupBy("dataset", "date")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"), F.max("ms").alias("latest_ms"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"), F.max("ms").alias("latest_ms")
+        )
     )
 
 

@@ -43,7 +43,9 @@ def bucket_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every player falls in every test's traffic and variants."""
     players, definitions = read_inputs(spark, data_dir, "players", "experiments")
     buckets = experiments.bucket_users(players.select("user_id"), experiments.latest_definitions(definitions))
-    return buckets.select("user_id", "test_name", "user_hash", "in_traffic", "variant.variant_id", "variant.variant_name")
+    return buckets.select(
+        "user_id", "test_name", "user_hash", "in_traffic", "variant.variant_id", "variant.variant_name"
+    )
 
 
 def sticky_assignments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -25,11 +25,13 @@ ACTIVE_EXPERIMENTS = f"SELECT test_name, test_id, traffic_allocation, start_date
 
 TARGET_USERS = f"""
 WITH pairs AS (
-    SELECT *, unnest((SELECT list({{test_name: test_name, test_id: test_id, rules: targeting_rules}}) {_LIVE}), max_depth := 2)
+    SELECT *, unnest((SELECT list({{test_name: test_name, test_id: test_id, rules: targeting_rules}}) {_LIVE}),
+        max_depth := 2)
     FROM ({USER_ATTRIBUTES})
 ), operands AS (
     SELECT user_id, test_name, rule.operator AS operator, rule.value.s AS wanted_text,
-        if(rule.value.s IS NULL, rule.value.n, NULL) AS wanted_number, if(rule.attribute = 'level', level, NULL) AS number,
+        if(rule.value.s IS NULL, rule.value.n, NULL) AS wanted_number,
+            if(rule.attribute = 'level', level, NULL) AS number,
         CASE rule.attribute
             WHEN 'user_id' THEN user_id WHEN 'registration_date' THEN registration_date WHEN 'platform' THEN platform
             WHEN 'app_version' THEN app_version WHEN 'device_id' THEN device_id WHEN 'device_model' THEN device_model
@@ -74,7 +76,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, placed.test_name ORDER BY turn)
 BUCKET_USERS = f"SELECT * EXCLUDE (config) FROM ({_BUCKETS})"
 
 _ASSIGNMENTS = f"""
-SELECT user_id, test_name, variant_id, variant_name, assignment_timestamp, false AS is_new, config FROM ({FIRST_ASSIGNMENTS})
+SELECT user_id, test_name, variant_id, variant_name, assignment_timestamp, false AS is_new, config
+FROM ({FIRST_ASSIGNMENTS})
 UNION ALL
 SELECT user_id, test_name, variant_id, variant_name, {_AS_OF_MS}, true, config
 FROM ({_BUCKETS}) SEMI JOIN ({TARGET_USERS}) USING (user_id, test_name)
@@ -98,7 +101,8 @@ FROM conversion_calls JOIN ({FIRST_ASSIGNMENTS}) USING (user_id, test_name) WHER
 
 EXPERIMENT_LIFT = f"""
 WITH rates AS (
-    SELECT test_name, variant_name, count(*) AS users, count(*) FILTER (converted) AS converters, converters / users AS rate
+    SELECT test_name, variant_name, count(*) AS users, count(*) FILTER (converted) AS converters,
+        converters / users AS rate
     FROM (
         SELECT test_name, variant_name, EXISTS (
             FROM conversion_calls calls
@@ -129,7 +133,8 @@ WITH listed AS (
     WHERE test_name IN (SELECT test_name FROM assigned) WINDOW test AS (PARTITION BY test_name)
 )
 SELECT * REPLACE (round(expected, 6) AS expected),
-    round(sum(if(expected > 0, pow(observed - expected, 2) / expected, 0)) OVER (PARTITION BY test_name), 6) AS chi_square
+    round(sum(if(expected > 0, pow(observed - expected, 2) / expected, 0)) OVER (PARTITION BY test_name),
+        6) AS chi_square
 FROM compared WHERE variant_id IS NOT NULL"""
 
 EXPERIMENT_GUARDRAILS = f"""
@@ -137,7 +142,8 @@ WITH members AS (
     SELECT test_name, variant_name, held.user_id, count(event_id) AS events,
         count(*) FILTER (event_type = 'location_exploration') AS explored,
         count(*) FILTER (event_type = 'suspicious_activity') AS reports
-    FROM ({_SIGNED_IN}) held LEFT JOIN game_events ON game_events.user_id = held.user_id AND timestamp >= assignment_timestamp
+    FROM ({_SIGNED_IN}) held LEFT JOIN game_events
+        ON game_events.user_id = held.user_id AND timestamp >= assignment_timestamp
     GROUP BY 1, 2, 3
 )
 SELECT test_name, variant_name, count(*) AS users, count(*) FILTER (events > 0) AS active_users,

@@ -35,7 +35,8 @@ SELECT * FROM (
     FROM (
         SELECT * EXCLUDE (history), {same_points("history")} AS identical_count FROM (
             SELECT *, lag(event_id) OVER track AS previous_event_id,
-                list({{lat: latitude, lng: longitude}}) OVER (track ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS history,
+                list({{lat: latitude, lng: longitude}})
+                    OVER (track ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS history,
                 avg(gap) OVER gaps AS average_interval_ms, {exact_variance("gaps")} AS timing_variance,
                 count(*) OVER (PARTITION BY user_id ORDER BY bucket RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING)
                 + row_number() OVER (PARTITION BY user_id, bucket ORDER BY position) - 1 AS updates_per_minute
@@ -70,7 +71,8 @@ def verdicts_of(fixes: str) -> str:
 SELECT * EXCLUDE (checks),
     coalesce(array_to_string(list_transform(checks, lambda failed: failed.name), ','), '') AS failed_checks,
     coalesce(list_max(list_transform(checks, lambda failed: failed.score)), 0) AS risk_score,
-    coalesce(list_min(list_transform(checks, lambda failed, turn: {{rank: -failed.score, turn: turn, name: failed.name}})).name,
+    coalesce(list_min(list_transform(checks, lambda failed,
+        turn: {{rank: -failed.score, turn: turn, name: failed.name}})).name,
         'location_valid') AS reason,
     least(position, 100)::INTEGER AS history_count
 FROM (
@@ -90,7 +92,8 @@ _ALERTS = alerts_of(PINGS)
 
 
 def _flagged(alert_type: str, evidence: str) -> str:
-    return f"SELECT event_id, user_id, timestamp, {evidence}, risk_score FROM ({_ALERTS}) WHERE alert_type = '{alert_type}'"
+    return f"""
+SELECT event_id, user_id, timestamp, {evidence}, risk_score FROM ({_ALERTS}) WHERE alert_type = '{alert_type}'"""
 
 
 MOVEMENT_STEPS = f"""
@@ -112,7 +115,8 @@ ROBOTIC_TIMING = _flagged("robotic_timing", "average_interval_ms, timing_varianc
 FRAUD_ALERTS = f"SELECT event_id, alert_type, user_id, timestamp, risk_score FROM ({_ALERTS})"
 
 # The rows of ``alert_cooldown`` without their subject and message.
-PUBLISHED_ALERTS = f"SELECT event_id, alert_type, user_id, timestamp, risk_score, severity FROM ({published(FRAUD_ALERTS)})"
+PUBLISHED_ALERTS = f"""
+SELECT event_id, alert_type, user_id, timestamp, risk_score, severity FROM ({published(FRAUD_ALERTS)})"""
 
 INCREMENTAL_FRAUD_SCAN = f"""
 SELECT event_id, alert_type, user_id, risk_score,
@@ -124,7 +128,8 @@ SELECT {floored("timestamp", 300000)} * 300000 AS period_start_ms, count(*) AS h
     count(DISTINCT user_id) AS users
 FROM ({FRAUD_ALERTS}) WHERE risk_score >= 90 GROUP BY 1 HAVING count(*) > 10"""
 
-LOCATION_VERDICT = f"SELECT fix_id, user_id, failed_checks, risk_score, reason, history_count FROM ({verdicts_of(FIXES)})"
+LOCATION_VERDICT = f"""
+SELECT fix_id, user_id, failed_checks, risk_score, reason, history_count FROM ({verdicts_of(FIXES)})"""
 
 AUTOMATION_VERDICT = f"""
 WITH recent AS (
@@ -138,7 +143,8 @@ WITH recent AS (
     SELECT fix_id, mean AS average_interval_ms, variance AS interval_variance, variance < 100 AS perfect_timing,
         creeping AS unnatural_precision,
         list_bool_and(list_transform([1, 2, 3], lambda n:
-            abs(path[n].lat - path[n + 3].lat) < 1e-4 AND abs(path[n].lng - path[n + 3].lng) < 1e-4)) AS repetitive_movement
+            abs(path[n].lat - path[n + 3].lat) < 1e-4 AND abs(path[n].lng - path[n + 3].lng) < 1e-4))
+                AS repetitive_movement
     FROM recent WHERE position >= 10
 )
 SELECT fix_id, user_id,
@@ -155,11 +161,13 @@ SELECT event_id, user_id, metadata['suspicious_type'] AS suspicious_type,
         WHEN 'rapid_exploration' THEN if({json_value("details", "$.tiles_per_minute", "DOUBLE")} > 10, 90, 70)
         WHEN 'automation_detected' THEN 95 ELSE 50 END)::DOUBLE AS risk_score,
     {number("metadata['risk_score']")} AS sent_score, sent_score IS DISTINCT FROM risk_score AS changed
-FROM (SELECT *, {json_object("metadata['details']")} AS details FROM game_events WHERE event_type = 'suspicious_activity')"""
+FROM (SELECT *, {json_object("metadata['details']")} AS details FROM game_events
+    WHERE event_type = 'suspicious_activity')"""
 
 USER_RISK_PROFILE = f"""
 WITH findings AS (
-    SELECT user_id, event_id, alert_type, timestamp, risk_score, count(*) OVER (PARTITION BY user_id, alert_type) AS times
+    SELECT user_id, event_id, alert_type, timestamp, risk_score, count(*)
+        OVER (PARTITION BY user_id, alert_type) AS times
     FROM ({FRAUD_ALERTS})
     UNION ALL BY NAME SELECT user_id, risk_score FROM ({REPORTS}) WHERE user_id IS NOT NULL
 )
@@ -204,11 +212,13 @@ WITH tiles AS (
     SELECT user_id, tile_x, tile_y, tile_z, bool_or(fair) AS fair FROM (
         SELECT user_id, tile_x, tile_y, tile_z, true AS fair FROM saved_tiles
         UNION ALL
-        SELECT user_id, tile_x, tile_y, tile_z, event_id NOT IN (SELECT event_id FROM ({FRAUD_ALERTS}) WHERE risk_score >= 80)
+        SELECT user_id, tile_x, tile_y, tile_z,
+            event_id NOT IN (SELECT event_id FROM ({FRAUD_ALERTS}) WHERE risk_score >= 80)
         FROM ({PINGS}) WHERE {HAS_TILE}
     ) WHERE user_id <> 'anonymous' GROUP BY ALL
 ), users AS (
-    SELECT user_id, count(*) FILTER (fair) AS fair_tiles, count(*) FILTER (NOT fair) AS voided_tiles FROM tiles GROUP BY 1
+    SELECT user_id, count(*) FILTER (fair) AS fair_tiles, count(*) FILTER (NOT fair) AS voided_tiles FROM tiles
+    GROUP BY 1
 )
 SELECT row_number() OVER (ORDER BY fair_tiles DESC, user_id)::INTEGER AS rank, * FROM users
 WHERE fair_tiles > 0 QUALIFY rank <= 100"""

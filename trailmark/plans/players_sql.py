@@ -37,7 +37,8 @@ WITH tagged AS (
 )
 SELECT kinds.*, release_sessions, sessions / nullif(release_sessions, 0) AS session_share
 FROM kinds JOIN releases
-    ON kinds.platform IS NOT DISTINCT FROM releases.platform AND kinds.app_version IS NOT DISTINCT FROM releases.app_version"""
+    ON kinds.platform IS NOT DISTINCT FROM releases.platform AND kinds.app_version IS NOT DISTINCT
+    FROM releases.app_version"""
 
 # The values, in order, from which ``movement_quantiles`` picks its percentiles.
 SORTED_MOVEMENT_VALUES = f"""

@@ -87,7 +87,9 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the live detector raises when it waits to judge pings in order of their own time."""
     records, detector = _records(spark, data_dir), EventTimeDetector(spark, new_folder(spark, "detector"))
     detector.run_to_end(_as_arrived(records), _closing_time(records))
-    return detector.alerts.read().selectExpr("event_id AS record_id", "alert_type", "user_id", "timestamp", "risk_score")
+    return detector.alerts.read().selectExpr(
+        "event_id AS record_id", "alert_type", "user_id", "timestamp", "risk_score"
+    )
 
 
 def stream_high_risk_alarm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from trailmark.plans.fraud_sql import alerts_of, published
 from trailmark.plans.tiles_sql import EXPLORE_TILES, HELD_TILES, tiled
 
 _DOCUMENTS = f"""
-SELECT record_id, shard_id, epoch_ms(arrived_at) AS arrived_ms, {json_object("payload")} AS document FROM stream_records"""
+SELECT record_id, shard_id, epoch_ms(arrived_at) AS arrived_ms, {json_object("payload")} AS document
+FROM stream_records"""
 
 _DECODED = f"""
 SELECT *, CASE WHEN document IS NULL THEN 'malformed'
@@ -60,7 +61,8 @@ FROM ({_DOCUMENTS})"""
 _ON_ARRIVAL = alerts_of(_PINGS, "arrived_ms")
 
 REALTIME_FRAUD_DETECTOR = f"""
-SELECT event_id AS record_id, alert_type, user_id, if(about_rate, arrived_ms, timestamp) AS timestamp, risk_score, severity,
+SELECT event_id AS record_id, alert_type, user_id, if(about_rate, arrived_ms, timestamp) AS timestamp, risk_score,
+    severity,
     if(about_rate, NULL, latitude) AS latitude, if(about_rate, NULL, longitude) AS longitude
 FROM (SELECT *, alert_type = 'rapid_location_updates' AS about_rate FROM ({published(_ON_ARRIVAL, "arrived_ms")}))"""
 
@@ -75,7 +77,8 @@ FROM ({_ON_ARRIVAL}) WHERE risk_score >= 90 GROUP BY 1 HAVING count(*) > 10"""
 
 STREAM_VOLUME_ALARM = f"""
 WITH periods AS (
-    SELECT {floored("epoch_ms(arrived_at)", 300000)} * 300000 AS start_ms, count(*) AS records FROM stream_records GROUP BY 1
+    SELECT {floored("epoch_ms(arrived_at)", 300000)} * 300000 AS start_ms, count(*) AS records FROM stream_records
+    GROUP BY 1
 )
 FROM (
     SELECT unnest([10000, 1000, 100, 10]) AS threshold, later.start_ms AS period_start_ms, later.records,
@@ -88,7 +91,8 @@ INGEST_VOLUME_ALARM = STREAM_VOLUME_ALARM
 STREAM_DEDUPE_RETRIES = f"""
 SELECT event_id, event_type, timestamp, user_id, coalesce({RETRIES}, 0) AS retry_count FROM game_events
 QUALIFY coalesce(
-    epoch_ms(received_at) - lag(epoch_ms(received_at)) OVER (PARTITION BY {EVENT_CONTENT} ORDER BY received_at, event_id)
+    epoch_ms(received_at) - lag(epoch_ms(received_at))
+        OVER (PARTITION BY {EVENT_CONTENT} ORDER BY received_at, event_id)
     > 86400000, true)"""
 
 STREAM_LIVE_ACTIVITY = f"""

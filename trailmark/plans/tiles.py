@@ -40,7 +40,9 @@ def _explore(spark: SparkSession, data_dir: str) -> tuple[PlayerMaps, RawEvents]
 
 def exclude_blocked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes that lie outside every blocked region."""
-    return admission.exclude_blocked_regions(read_fixes(spark, data_dir), read_input(spark, data_dir, "blocked_regions"))
+    return admission.exclude_blocked_regions(
+        read_fixes(spark, data_dir), read_input(spark, data_dir, "blocked_regions")
+    )
 
 
 def admit_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

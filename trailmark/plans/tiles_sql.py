@@ -148,7 +148,8 @@ FROM (
 _SAVED = "SELECT DISTINCT user_id, tile_z, tile_x, tile_y FROM saved_tiles"
 
 EXPLORED_TERRITORIES = f"""
-SELECT user_id, tile_z, root_x, root_y, count(*) AS tiles, max(tile_x) AS max_x, min(tile_y) AS min_y, max(tile_y) AS max_y
+SELECT user_id, tile_z, root_x, root_y, count(*) AS tiles, max(tile_x) AS max_x, min(tile_y) AS min_y,
+    max(tile_y) AS max_y
 FROM ({_with_roots(_SAVED, "user_id, tile_z", "abs(east) + abs(south) = 1")}) GROUP BY ALL"""
 
 _PLACED = tiled(f"""

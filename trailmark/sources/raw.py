@@ -51,7 +51,7 @@ class RawEvents(DatedTable):
     def append_lines(self, lines: DataFrame) -> None:
         """Land events that are JSON already: a ``line`` each, with its ``received_at``."""
         dated = lines.withColumns(_folder_parts()).select("line", *DAY_PARTS)
-        self._append(writer_of(self._clustered(dated), "text"))
+        self._append(writer_of(dated, "text"))
 
     def append_arrays(self, events: DataFrame, events_per_file: int = 10_000) -> None:
         """Land the events as arrays. Such a file is built and read whole, so busy days get more files."""
@@ -64,6 +64,10 @@ class RawEvents(DatedTable):
         )
         self._append(writer_of(arrays.drop("file"), "text").option("maxRecordsPerFile", 1))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Events land soon after they arrive, so a task meets few days and a shuffle would gain nothing."""
+        return rows
+
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         return super()._partitions_of(rows.withColumns(_folder_parts()))
 

@@ -16,7 +16,7 @@ from trailmark.schemas import INT, record
 from trailmark.session import estimated_bytes
 from trailmark.sources.files import Location, OwnFolder, writer_of
 
-_SMALL_WRITE_BYTES = 32 << 20
+_SMALL_WRITE_BYTES = 16 << 20
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -58,14 +58,14 @@ class Table:
         self.location = Location(spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._reader().load(self.path) if self.location.exists() else no_rows(self.spark, self.schema)
+        return no_rows(self.spark, self.schema) if self._is_new() else self._reader().load(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._append(writer_of(self._clustered(rows), self.format))
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys, none of them null, the table doesn't hold."""
-        if not self.location.exists():
+        if self._is_new():
             return rows
         return rows.join(self._partitions_of(rows).select(*keys), list(keys), "left_anti").select(rows.columns)
 
@@ -73,6 +73,9 @@ class Table:
         """Append what is missing. After a run that was interrupted anywhere, this adds exactly the rest."""
         self.append(self.missing(rows, keys))
 
+    def _is_new(self) -> bool:
+        return not any(self.location.glob("[^._]*"))
+
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, or at least those of the partitions that ``rows`` would go to."""
         return self.read()
@@ -171,7 +174,7 @@ class UserTable(Table):
 
     def rewrite(self, users: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that hold the ``users`` by ``change(their rows)``."""
-        if not self.location.exists():
+        if self._is_new():
             self.append(change(self.read()))
             return
         buckets = [row["bucket"] for row in self._with_bucket(users).select("bucket").distinct().collect()]

@@ -62,8 +62,12 @@ class StreamJob(ABC):
         return Location(self.spark, f"{self.path}/checkpoint/attempts/{batch}").claim()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark).lower()}
-        with _STARTING, _defaults(self.spark, _STATE_SETTINGS | idle_batches):
+        settings = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark)}
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every partition is a state store, and Spark's default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _STARTING, _defaults(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
 

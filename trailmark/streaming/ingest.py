@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailmark.functions.clock import HOUR_MS
+from trailmark.functions.columns import named
 from trailmark.functions.parsing import json_object
 from trailmark.operators.decoding import json_line
 from trailmark.operators.retries import fingerprint
@@ -35,7 +36,9 @@ class StreamArchive(StreamJob):
 
     def _process(self, records: DataFrame, batch: int) -> None:
         with staged(records, self.spark) as checked:
-            events = checked.where("readable").withColumnsRenamed({"record_id": "event_id", "arrived_at": "received_at"})
+            events = checked.where("readable").withColumnsRenamed(
+                {"record_id": "event_id", "arrived_at": "received_at"}
+            )
             if not self.is_first_attempt(batch):
                 events = self.raw.missing(events, ["event_id", "shard_id"])
             lines = events.withColumn("line", json_line("payload", ["event_id", "received_at", "shard_id"]))
@@ -92,11 +95,12 @@ class RetryFilter(StreamJob):
         two_periods = F.window("received_at", f"{2 * self.memory_hours} hours", f"{self.memory_hours} hours")
         received_ms = F.unix_millis("received_at").alias("ms")
         in_later = received_ms >= F.unix_millis("periods.start") + memory_ms
+        identity = fingerprint()
         passes = (
-            stream.select("event_id", "received_at", fingerprint().alias("fingerprint"))
+            stream.select("event_id", "received_at", *named(identity))
             .withWatermark("received_at", self.disorder)
             .withColumn("periods", two_periods)
-            .groupBy("fingerprint", "periods")
+            .groupBy(*identity, "periods")
             .agg(
                 F.min(F.when(in_later, F.struct(received_ms, "event_id"))).alias("first"),
                 F.max(F.when(~in_later, received_ms)).alias("last_before"),

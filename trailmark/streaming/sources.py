@@ -63,7 +63,8 @@ def replay(rows: DataFrame, order: Sequence[str], batches: int = 2, rows_per_fil
     path = f"{new_folder(spark, 'replay')}/files"
     count = rows.count()
     ranges = max(batches, min(batches * cores, count // _MIN_ROWS_PER_FILE), math.ceil(count / rows_per_file))
-    writer_of(rows.repartitionByRange(ranges, *order)).save(path)
+    # Rows that tie may come in any order, so a flood of them is divided by where it was read.
+    writer_of(rows.repartitionByRange(ranges, *order, F.spark_partition_id())).save(path)
     # The file source goes by modification time, which is made to follow the files' numbers.
     files = sorted(Location(spark, path).glob("part-*"), key=lambda name: int(name.split("-")[1]))
     for position, name in enumerate(files, start=1):
