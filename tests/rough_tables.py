@@ -179,6 +179,7 @@ def _experiments() -> list[dict]:
         "end_date": "",
         "status": "active",
         "primary_metric": "bought",
+        "secondary_metrics": ["seen", None, "seen", "never"],
     }
     return [usual | change | {"list_position": at, "test_id": f"t{at}"} for at, change in enumerate(changes)]
 

@@ -1,13 +1,13 @@
 """Reading an experiment: did it work, was it split as planned, and did it do harm?
 
-Signed-out play is many people under one id, so it is left out of all three.
+Signed-out play is many people under one id, so it is left out throughout.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.events import is_type
-from trailmark.operators.experiments import USER_TEST, latest_definitions
+from trailmark.operators.experiments import USER_TEST, bucket_users, latest_definitions
 from trailmark.operators.joins import skew_join
 from trailmark.schemas import ANONYMOUS, EXPLORATION, SUSPICIOUS
 
@@ -19,25 +19,34 @@ def _signed_in(rows: DataFrame) -> DataFrame:
 
 
 def experiment_lift(
-    assignments: DataFrame, experiments: DataFrame, calls: DataFrame, control: str = "control"
+    assignments: DataFrame,
+    experiments: DataFrame,
+    calls: DataFrame,
+    control: str = "control",
+    secondary: bool = False,
 ) -> DataFrame:
-    """Per variant: conversion rate on the primary metric, its lift over the control, and a pooled z-test."""
-    primary = latest_definitions(experiments).selectExpr("test_name", "primary_metric AS metric_name")
+    """Per variant and ``metric_name``: conversion rate, its lift over the control, and a pooled z-test.
+
+    The metric is the test's primary one or, with ``secondary``, each of its secondary ones.
+    """
+    names = F.array_distinct(F.array_compact("secondary_metrics")) if secondary else F.array("primary_metric")
+    metrics = latest_definitions(experiments).select("test_name", F.explode(names).alias("metric_name"))
     last_calls = calls.groupBy(*USER_TEST, "metric_name").agg(F.max("timestamp").alias("last_call_ms"))
     variants = (
-        skew_join(_signed_in(assignments), primary, ["test_name"])
+        skew_join(_signed_in(assignments), metrics, ["test_name"])
         .join(last_calls, [*USER_TEST, "metric_name"], "left")
-        .groupBy(_VARIANT)
+        .groupBy("test_name", "metric_name", "variant_name")
         .agg(
             F.count("*").alias("users"),
             F.count_if(F.col("last_call_ms") >= F.col("assignment_timestamp")).alias("converters"),
         )
         .withColumn("rate", F.col("converters") / F.col("users"))
     )
+    comparison = Window.partitionBy("test_name", "metric_name")
     is_control = F.col("variant_name") == control
 
     def of_control(name: str) -> Column:
-        return F.when(~is_control, F.max(F.when(is_control, F.col(name))).over(Window.partitionBy("test_name")))
+        return F.when(~is_control, F.max(F.when(is_control, F.col(name))).over(comparison))
 
     compared = variants.withColumns({f"control_{name}": of_control(name) for name in ("users", "converters", "rate")})
     pooled = F.expr("(converters + control_converters) / (users + control_users)")
@@ -82,6 +91,32 @@ def sample_ratio_check(assignments: DataFrame, experiments: DataFrame) -> DataFr
     )
 
 
+def assignment_conflicts(stored: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Per defined test, how many users blur its results by not staying in one variant.
+
+    ``split_users`` have phones that disagree. ``drifted_users`` hold a variant that the current
+    definition would not give them, so a new phone would put them elsewhere.
+    """
+    users = (
+        _signed_in(stored)
+        .groupBy(USER_TEST)
+        .agg(
+            F.min_by("variant_id", F.struct("assignment_timestamp", "device_id")).alias("held"),
+            (F.min("variant_id") != F.max("variant_id")).alias("split"),
+        )
+    )
+    today = bucket_users(users.select("user_id").distinct(), latest_definitions(experiments))
+    return (
+        users.join(today.select(*USER_TEST, "variant.variant_id"), USER_TEST)
+        .groupBy("test_name")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("split").alias("split_users"),
+            F.count_if(~F.col("held").eqNullSafe(F.col("variant_id"))).alias("drifted_users"),
+        )
+    )
+
+
 def experiment_guardrails(assignments: DataFrame, events: DataFrame) -> DataFrame:
     """Per variant: how much its users explored after being assigned, and how many were reported."""
     members = _signed_in(assignments).select(*USER_TEST, "variant_name", "assignment_timestamp")

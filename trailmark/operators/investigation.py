@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import MINUTE_MS
-from trailmark.functions.columns import all_present
+from trailmark.functions.columns import all_present, floor_div
 from trailmark.functions.geo import MAX_ZOOM, TILE, Point, tile_of
 from trailmark.operators.alerts import HIGH_SEVERITY
 from trailmark.operators.joins import skew_join
@@ -50,6 +50,36 @@ def user_risk_profiles(scored_pings: DataFrame, reports: DataFrame) -> DataFrame
     )
 
 
+def alert_incidents(alerts: DataFrame, quiet_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """Each user's alerts merged into incidents, which end when none follows for ``quiet_ms``.
+
+    Alerts within one period of that length always belong together, so they are combined first.
+    What is then put in order per user is one row per period, however many alerts there are.
+    """
+    periods = alerts.groupBy("user_id", floor_div("timestamp", quiet_ms)).agg(
+        F.min("timestamp").alias("start_ms"),
+        F.max("timestamp").alias("end_ms"),
+        F.count("*").alias("alerts"),
+        F.max("risk_score").alias("max_risk_score"),
+        *[F.bool_or(F.col("alert_type") == name).alias(name) for name in ALERT_TYPES],
+    )
+    in_order = Window.partitionBy("user_id").orderBy("start_ms")
+    after_quiet = F.col("start_ms") - F.lag("end_ms").over(in_order) >= quiet_ms
+    kinds = [F.when(F.bool_or(name), name) for name in sorted(ALERT_TYPES)]
+    return (
+        periods.withColumn("after_quiet", after_quiet)
+        .withColumn("incident", F.count_if("after_quiet").over(in_order) + 1)
+        .groupBy("user_id", "incident")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("alerts").alias("alerts"),
+            F.max("max_risk_score").alias("max_risk_score"),
+            F.concat_ws(",", *kinds).alias("alert_types"),
+        )
+    )
+
+
 def phone_server_agreement(reports: DataFrame, alerts: DataFrame, within_ms: int = MINUTE_MS) -> DataFrame:
     """For each phone report: how many of the user's server alerts are near it, and the nearest.
 

@@ -13,12 +13,14 @@ from trailmark.operators import dashboard, reporting, sketches
 from trailmark.operators.events import is_type
 from trailmark.operators.reporting import DEFAULT_MEASURES, Measure
 from trailmark.operators.retries import retry_count
+from trailmark.operators.server_rules import fraud_alerts
 from trailmark.plans.common import (
     AS_OF,
     new_warehouse,
     read_actions,
     read_events,
     read_locations,
+    read_pings,
     read_reports,
     stack,
 )
@@ -68,6 +70,11 @@ def fraud_timeline(spark: SparkSession, data_dir: str, interval: Interval = LAST
     return dashboard.fraud_timeline(read_reports(spark, data_dir), interval)
 
 
+def server_alert_timeline(spark: SparkSession, data_dir: str, interval: Interval = LAST_DAY) -> DataFrame:
+    """The fraud timeline from the server's own alerts, which a tampered app cannot withhold."""
+    return dashboard.fraud_timeline(fraud_alerts(read_pings(spark, data_dir)), interval)
+
+
 def top_suspicious_types(spark: SparkSession, data_dir: str, interval: Interval = LAST_DAY) -> DataFrame:
     """The ten most reported kinds of suspicious activity."""
     return dashboard.top_suspicious_types(read_reports(spark, data_dir), interval)

@@ -1,7 +1,7 @@
 """What the plans in ``dashboard`` return, in DuckDB SQL."""
 
 from trailmark.plans.common_sql import ACTIONS, HAS_TILE, LOCATIONS, REPORTS, RETRIES, date_text, floored
-from trailmark.plans.fraud_sql import MOVEMENT_STEPS
+from trailmark.plans.fraud_sql import FRAUD_ALERTS, MOVEMENT_STEPS
 from trailmark.plans.tiles_sql import tiled
 
 
@@ -25,6 +25,14 @@ _HOURS = f"range({_ms(_DAY_START)}, {_ms(_AS_OF)}, 3600000) hours(bucket_ms)"
 _IN_HOUR = f"bucket_ms = {floored('timestamp', 3600000)} * 3600000"
 _USERS = "count(DISTINCT user_id)"
 
+
+def _risk_per_hour(findings: str) -> str:
+    return f"""
+SELECT bucket_ms, count(event_id) AS alerts, {_USERS} AS flagged_users, max(risk_score) AS max_risk_score,
+    coalesce(sum(risk_score), 0) AS total_risk
+FROM {_HOURS} LEFT JOIN ({findings}) ON {_IN_HOUR} GROUP BY 1"""
+
+
 OVERVIEW_METRICS = f"""
 FROM (SELECT {_USERS} AS daily_active_users, count(*) AS total_events FROM ({LOCATIONS}) WHERE {_LAST_DAY})
 POSITIONAL JOIN (
@@ -50,10 +58,8 @@ FEATURE_USAGE = _top(
     20,
 )
 
-FRAUD_TIMELINE = f"""
-SELECT bucket_ms, count(event_id) AS alerts, {_USERS} AS flagged_users, max(risk_score) AS max_risk_score,
-    coalesce(sum(risk_score), 0) AS total_risk
-FROM {_HOURS} LEFT JOIN ({REPORTS}) ON {_IN_HOUR} GROUP BY 1"""
+FRAUD_TIMELINE = _risk_per_hour(REPORTS)
+SERVER_ALERT_TIMELINE = _risk_per_hour(FRAUD_ALERTS)
 
 TOP_SUSPICIOUS_TYPES = _top(
     f"""

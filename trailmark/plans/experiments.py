@@ -79,7 +79,18 @@ def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate per variant, with lift and significance against the control."""
     definitions, calls = read_inputs(spark, data_dir, "experiments", "conversion_calls")
-    return experiment_stats.experiment_lift(_held(spark, data_dir), definitions, calls)
+    return experiment_stats.experiment_lift(_held(spark, data_dir), definitions, calls).drop("metric_name")
+
+
+def secondary_metric_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate, lift and significance per variant on each of a test's secondary metrics."""
+    definitions, calls = read_inputs(spark, data_dir, "experiments", "conversion_calls")
+    return experiment_stats.experiment_lift(_held(spark, data_dir), definitions, calls, secondary=True)
+
+
+def assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per test whose phones disagree, or whose variant the current definition would not give."""
+    return experiment_stats.assignment_conflicts(*read_inputs(spark, data_dir, "stored_assignments", "experiments"))
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:

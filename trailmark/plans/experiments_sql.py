@@ -48,9 +48,11 @@ WITH pairs AS (
 )
 SELECT user_id, test_name, test_id FROM pairs ANTI JOIN broken USING (user_id, test_name)"""
 
-_BUCKETS = f"""
+
+def _buckets(users: str) -> str:
+    return f"""
 WITH texts AS (
-    SELECT user_id, unnest((SELECT list(DISTINCT test_name) FROM experiments)) AS test_name FROM players
+    SELECT user_id, unnest((SELECT list(DISTINCT test_name) FROM experiments)) AS test_name FROM {users}
 ), hashed AS (
     SELECT *, list_reduce(
         flatten(list_transform(
@@ -73,6 +75,9 @@ SELECT placed.*, variant.variant_id, variant.variant_name, variant.config
 FROM placed LEFT JOIN limits ON limits.test_name = placed.test_name AND in_traffic AND upper > user_hash % 1000
 QUALIFY row_number() OVER (PARTITION BY user_id, placed.test_name ORDER BY turn) = 1"""
 
+
+_BUCKETS = _buckets("players")
+
 BUCKET_USERS = f"SELECT * EXCLUDE (config) FROM ({_BUCKETS})"
 
 _ASSIGNMENTS = f"""
@@ -99,17 +104,21 @@ SELECT DISTINCT conversion_id, user_id, test_name, variant_id, variant_name, met
     coalesce(value, 1) AS value, timestamp
 FROM conversion_calls JOIN ({FIRST_ASSIGNMENTS}) USING (user_id, test_name) WHERE assignment_timestamp <= timestamp"""
 
-EXPERIMENT_LIFT = f"""
+
+def _lift(metrics: str) -> str:
+    return f"""
 WITH rates AS (
-    SELECT test_name, variant_name, count(*) AS users, count(*) FILTER (converted) AS converters,
+    SELECT test_name, metric_name, variant_name, count(*) AS users, count(*) FILTER (converted) AS converters,
         converters / users AS rate
     FROM (
-        SELECT test_name, variant_name, EXISTS (
+        SELECT test_name, metric_name, variant_name, EXISTS (
             FROM conversion_calls calls
             WHERE calls.user_id = held.user_id AND calls.test_name = held.test_name
-                AND metric_name = primary_metric AND timestamp >= assignment_timestamp) AS converted
-        FROM ({_SIGNED_IN}) held JOIN ({_LATEST}) USING (test_name)
-    ) GROUP BY 1, 2
+                AND calls.metric_name = judged.metric_name AND timestamp >= assignment_timestamp) AS converted
+        FROM ({_SIGNED_IN}) held
+        JOIN (SELECT test_name, unnest(list_distinct({metrics})) AS metric_name FROM ({_LATEST})) judged
+            USING (test_name)
+    ) GROUP BY 1, 2, 3
 )
 SELECT * EXCLUDE (difference, pooled, sizes), difference / nullif(sqrt(pooled * (1 - pooled) * sizes), 0) AS z_score
 FROM (
@@ -117,7 +126,22 @@ FROM (
         (own.converters + control.converters) / (own.users + control.users) AS pooled,
         1 / own.users + 1 / control.users AS sizes
     FROM rates own LEFT JOIN rates control
-        ON control.test_name = own.test_name AND control.variant_name = 'control' AND own.variant_name <> 'control')"""
+        ON control.test_name = own.test_name AND control.metric_name = own.metric_name
+            AND control.variant_name = 'control' AND own.variant_name <> 'control')"""
+
+
+EXPERIMENT_LIFT = f"SELECT * EXCLUDE (metric_name) FROM ({_lift('[primary_metric]')})"
+SECONDARY_METRIC_LIFT = _lift("secondary_metrics")
+
+ASSIGNMENT_CONFLICTS = f"""
+WITH variety AS (
+    SELECT user_id, test_name, count(DISTINCT variant_id) AS variants FROM stored_assignments GROUP BY 1, 2
+)
+SELECT test_name, count(*) AS users, count(*) FILTER (variants > 1) AS split_users,
+    count(*) FILTER (held.variant_id IS DISTINCT FROM today.variant_id) AS drifted_users
+FROM ({_SIGNED_IN}) held JOIN variety USING (user_id, test_name)
+JOIN ({_buckets("(SELECT DISTINCT user_id FROM stored_assignments)")}) today USING (user_id, test_name)
+GROUP BY 1"""
 
 SAMPLE_RATIO_CHECK = f"""
 WITH listed AS (

@@ -120,6 +120,11 @@ def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.user_risk_profiles(scored, read_reports(spark, data_dir))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's server alerts merged into incidents, so that a moderator opens one case per episode."""
+    return investigation.alert_incidents(fraud_alerts(spark, data_dir))
+
+
 def phone_server_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each phone report, the server alerts within a minute of it."""
     return investigation.phone_server_agreement(read_reports(spark, data_dir), fraud_alerts(spark, data_dir))

@@ -176,6 +176,16 @@ SELECT user_id, count(alert_type) AS server_alerts, count(DISTINCT event_id) AS
     count(*) - count(alert_type) AS phone_reports, max(risk_score) AS max_risk_score
 FROM findings GROUP BY user_id"""
 
+ALERT_INCIDENTS = f"""
+SELECT user_id, incident, min(timestamp) AS start_ms, max(timestamp) AS end_ms, count(*) AS alerts,
+    max(risk_score) AS max_risk_score, string_agg(DISTINCT alert_type, ',' ORDER BY alert_type) AS alert_types
+FROM (
+    SELECT *, 1 + count(*) FILTER (pause >= 600000) OVER (PARTITION BY user_id ORDER BY timestamp) AS incident
+    FROM (
+        SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS pause
+        FROM ({FRAUD_ALERTS}))
+) GROUP BY 1, 2"""
+
 PHONE_SERVER_AGREEMENT = f"""
 SELECT report.event_id, report.user_id, suspicious_type,
     count(alert_type) OVER (PARTITION BY report.event_id) AS near_alerts,
