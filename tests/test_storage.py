@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date
 from types import SimpleNamespace
@@ -39,6 +40,18 @@ def test_a_busy_day_gets_several_array_files_and_can_be_read_alone(spark, tmp_pa
     assert column(raw.read_days([date(2024, 3, 3)]), "event_id") == [100]
 
 
+def test_files_of_other_producers_may_mix_layouts_be_compressed_and_lack_ids(spark, tmp_path):
+    raw = RawEvents(spark, str(tmp_path / "raw events"))
+    raw.append(frame(spark, GAME_EVENTS, [event(1, user_id="landed")]))
+    folder = tmp_path / "raw events" / "year=2024" / "month=03" / "day=02"
+    (folder / "a.json").write_text(json.dumps([{"user_id": "array 1"}, {"user_id": "array 2"}], indent=2), "utf-8-sig")
+    (folder / "b.json").write_text('{"user_id": "line 1"}\n{"user_id": "line 2"}\n')
+    (folder / "c.json.gz").write_bytes(gzip.compress(json.dumps([{"user_id": "zipped"}], indent=2).encode()))
+    (folder / "empty.json").touch()
+    assert column(raw.read(), "user_id") == ["array 1", "array 2", "landed", "line 1", "line 2", "zipped"]
+    assert len(set(column(raw.read(), "event_id")) - {None}) == 6
+
+
 def test_an_interval_reads_only_its_days(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table(LOCATIONS)
     assert table.read().isEmpty()

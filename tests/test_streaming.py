@@ -227,11 +227,10 @@ def test_the_risk_alarm_counts_high_risk_alerts_across_restarts(spark, state, tm
 
 def test_a_replay_delivers_consecutive_ranges_of_bounded_size(spark):
     batches = []
-    stream = replay(
-        spark.range(5000).repartition(3), ["id"], batches=2, rows_per_file=1000 // spark.sparkContext.defaultParallelism
-    )
-    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(column(rows, "id")))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    per_file = 1000 // spark.sparkContext.defaultParallelism
+    with replay(spark.range(5000).repartition(3), ["id"], rows_per_file=per_file) as stream:
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(column(rows, "id")))
+        writer.trigger(availableNow=True).start().awaitTermination()
     assert sum(batches, []) == list(range(5000)) and max(map(len, batches)) < 1500
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmark.operators.decoding import ACCEPTED, unpack_event_batches
 from trailmark.schemas import INT, LONG, STRING, UPLOAD_BATCHES, record
-from trailmark.session import run_together
+from trailmark.session import across_cores, run_together
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import Table
@@ -26,7 +26,7 @@ class UploadIngest:
 
     def run(self, uploads: DataFrame) -> None:
         """Ingest the uploads. One that was ingested before, wholly or in part, adds only what is missing."""
-        with staged(unpack_event_batches(uploads)) as unpacked:
+        with staged(unpack_event_batches(across_cores(uploads))) as unpacked:
             accepted = F.col("status") == ACCEPTED
             # Ids rise within an upload, so events with equal timestamps keep the phone's order.
             event_id = F.shiftright(F.xxhash64("upload_id"), 1) + F.col("position")

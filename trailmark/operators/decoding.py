@@ -109,11 +109,10 @@ def unpack_event_batches(uploads: DataFrame) -> DataFrame:
     An upload whose ``events`` array is empty, or that has no such array, gives a single row at
     position -1, so every upload is accounted for. ``body`` is kept only where it is malformed.
     """
-    elements = F.try_variant_get(json_object("body"), "$.events", "array<variant>")
+    # Only an object casts to a struct, so this tells objects from the other elements.
+    elements = F.try_variant_get(json_object("body"), "$.events", "array<struct<timestamp: bigint>>")
     envelope = F.from_json("body", "batch_id string, app_version string, events array<string>", STRICT_JSON)
-    checked = with_column_once(
-        uploads, "is_object", F.transform(elements, lambda element: F.to_json(element).startswith("{"))
-    )
+    checked = with_column_once(uploads, "is_object", F.transform(elements, lambda element: element.isNotNull()))
     opened = with_column_once(checked, "envelope", F.when(F.isnotnull("is_object"), envelope))
     status = F.when(F.isnull("is_object"), MALFORMED).when(F.size("is_object") == 0, EMPTY).otherwise(ACCEPTED)
     unpacked = opened.select(

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -14,7 +16,6 @@ from trailmark.jobs.uploads import UploadIngest
 from trailmark.operators import decoding, quality, retries, sessions
 from trailmark.operators.events import meta
 from trailmark.plans.common import (
-    new_raw_folders,
     new_warehouse,
     read_actions,
     read_events,
@@ -22,10 +23,11 @@ from trailmark.plans.common import (
     read_reports,
     stack,
 )
-from trailmark.session import run_together
+from trailmark.session import across_cores, run_together
 from trailmark.sources.feeds import DAILY_FEED, EVENT_FEEDS, FEEDS, TIME, FeedFiles
 from trailmark.sources.inputs import read_input
-from trailmark.sources.scratch import materialize, new_folder
+from trailmark.sources.raw import RawEvents
+from trailmark.sources.scratch import materialize, new_folder, temporary_folder
 from trailmark.sources.warehouse import DAYS, EVENT_TABLES, LOCATIONS, SESSIONS, TABLE_NAMES, Warehouse
 from trailmark.streaming.ingest import IncrementalLoad
 
@@ -88,7 +90,7 @@ def _upload_outcomes(rows: DataFrame) -> DataFrame:
 
 def unpack_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingesting the uploads would give, without writing anything."""
-    return _upload_outcomes(decoding.unpack_event_batches(read_input(spark, data_dir, "upload_batches")))
+    return _upload_outcomes(decoding.unpack_event_batches(across_cores(read_input(spark, data_dir, "upload_batches"))))
 
 
 def ingest_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,23 +102,31 @@ def ingest_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upload_outcomes(stack([landed, ingest.quarantine.read()]))
 
 
+@contextmanager
+def _landed(events: DataFrame) -> Iterator[RawEvents]:
+    """The events in raw JSON folders, which last until the block ends."""
+    with temporary_folder(events.sparkSession, "raw") as path:
+        raw = RawEvents(events.sparkSession, path)
+        raw.append(events)
+        yield raw
+
+
 def read_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events as raw JSON, by line on even days and in arrays on odd ones, and read them back."""
-    events, raw = read_events(spark, data_dir), new_raw_folders(spark)
+    events = read_events(spark, data_dir)
     on_odd_day = F.dayofmonth(server_date("received_at")).isin(*range(1, 32, 2))
-    raw.append(events.where(~on_odd_day))
-    raw.append_arrays(events.where(on_odd_day))
-    loaded = materialize(
-        raw.read().select(
-            "event_id",
-            date_from_parts().cast("string").alias("folder_date"),
-            *("event_type", "timestamp", "user_id", "session_id"),
-            *("device_info.device_id", "device_info.platform"),
-            *("location.latitude", "location.longitude", "location.accuracy"),
-            F.zeroifnull(F.array_size(F.array_compact(F.map_values("metadata")))).alias("metadata_keys"),
-            meta("message"),
-        )
-    )
+    columns = [
+        "event_id",
+        date_from_parts().cast("string").alias("folder_date"),
+        *("event_type", "timestamp", "user_id", "session_id"),
+        *("device_info.device_id", "device_info.platform"),
+        *("location.latitude", "location.longitude", "location.accuracy"),
+        F.zeroifnull(F.array_size(F.array_compact(F.map_values("metadata")))).alias("metadata_keys"),
+        meta("message"),
+    ]
+    with _landed(events.where(~on_odd_day)) as raw:
+        raw.append_arrays(events.where(on_odd_day))
+        loaded = materialize(raw.read().select(columns))
     log.info("loaded %d raw events", loaded.count())
     return loaded
 
@@ -137,15 +147,12 @@ def _stored_rows(warehouse: Warehouse) -> DataFrame:
 
 def daily_etl(spark: SparkSession, data_dir: str, rerun: date = date(2024, 3, 2)) -> DataFrame:
     """Run the daily job for every date, and for one a second time; sum up its nine outputs per date."""
-    raw, warehouse, feed_path = new_raw_folders(spark), new_warehouse(spark), new_folder(spark, "feeds")
-    raw.append(read_events(spark, data_dir))
-    run = partial(daily.run_daily_etl, spark, "daily", raw.path, warehouse.root, feed_path)
-    run(raw.days())
-    run(raw.folders([rerun]).values())
+    warehouse, feed_path = new_warehouse(spark), new_folder(spark, "feeds")
+    with _landed(read_events(spark, data_dir)) as raw:
+        for days in (raw.days(), raw.folders([rerun]).values()):
+            daily.run_daily_etl(spark, "daily", raw.path, warehouse.root, feed_path, days)
     feeds = [
-        FeedFiles(spark, feed_path, feed).read().selectExpr(
-            f"'{feed.name}' AS dataset", "date", "user_id", f"{TIME} AS ms"
-        )
+        FeedFiles(spark, feed_path, feed).read().withColumns({"dataset": F.lit(feed.name), "ms": F.col(TIME)})
         for feed in FEEDS
     ]
     return (
@@ -159,15 +166,15 @@ def daily_etl(spark: SparkSession, data_dir: str, rerun: date = date(2024, 3, 2)
 
 def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables from on-time events, absorb the others, and count each date before and after."""
-    raw, warehouse = new_raw_folders(spark), new_warehouse(spark)
-    raw.append(read_events(spark, data_dir))
-    daily.run_daily_etl(spark, "on-time", raw.path, warehouse.root, None, raw.days())
+    warehouse = new_warehouse(spark)
 
     def row_counts(name: str) -> DataFrame:
         return _stored_rows(warehouse).groupBy("dataset", "date").agg(F.count("*").alias(name))
 
-    before = materialize(row_counts("rows_before"))
-    rebuilt = [str(day) for day in daily.backfill_late_events(spark, raw.path, warehouse.root)]
+    with _landed(read_events(spark, data_dir)) as raw:
+        daily.run_daily_etl(spark, "on-time", raw.path, warehouse.root, None, raw.days())
+        before = materialize(row_counts("rows_before"))
+        rebuilt = [str(day) for day in daily.backfill_late_events(spark, raw.path, warehouse.root)]
     return row_counts("rows_after").join(before, ["dataset", "date"], "left").select(
         "dataset",
         "date",
@@ -181,13 +188,14 @@ def incremental_etl(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 2, 26, tzinfo=timezone.utc)
 ) -> DataFrame:
     """Load raw files as they arrive, in two runs and a third with nothing new; count each stored hour."""
-    events, raw, warehouse = read_events(spark, data_dir), new_raw_folders(spark), new_warehouse(spark)
+    events, warehouse = read_events(spark, data_dir), new_warehouse(spark)
     load = IncrementalLoad(spark, new_folder(spark, "load"), warehouse)
     early = F.unix_millis("received_at") < epoch_ms(first_run)
-    for arrivals in (events.where(early), events.where(~early)):
-        raw.append(arrivals)
+    with _landed(events.where(early)) as raw:
+        load.catch_up(raw.stream())
+        raw.append(events.where(~early))
+        load.catch_up(raw.stream())
         load.catch_up(raw.stream())
-    load.catch_up(raw.stream())
     stored = stack(warehouse.table(name).read().withColumn("dataset", F.lit(name)) for name in EVENT_TABLES)
     return stored.groupBy("dataset", *HOUR_PARTS).agg(
         F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")

@@ -9,6 +9,7 @@ from trailmark.operators.events import meta
 from trailmark.operators.experiments import first_assignments
 from trailmark.operators.retries import retry_count
 from trailmark.plans.common import read_events, stack
+from trailmark.session import across_cores
 from trailmark.sources.inputs import read_input, read_inputs
 from trailmark.sources.scratch import materialize, new_folder
 from trailmark.streaming.alarms import HighRiskAlarm, VolumeAlarm
@@ -21,19 +22,14 @@ from trailmark.streaming.tiles import LiveExploration, LiveTileVisits
 # Records per period: the production threshold, and three for smaller deployments.
 VOLUME_THRESHOLDS = (alarms.MAX_RECORDS, 1000, 100, 10)
 
+_AS_ARRIVED = ["arrived_at", "record_id"]
+_AS_RECEIVED = ["received_at", "event_id"]
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stream_records")
 
 
-def _as_arrived(records: DataFrame) -> DataFrame:
-    return replay(records, ["arrived_at", "record_id"])
-
-
-def _as_received(events: DataFrame) -> DataFrame:
-    return replay(events, ["received_at", "event_id"])
-
-
 def _closing_time(records: DataFrame) -> int:
     """A time by which every period and every wait that the records began is over."""
     return records.agg(F.zeroifnull(F.unix_millis(F.max("arrived_at")))).first()[0] + HOUR_MS
@@ -41,7 +37,8 @@ def _closing_time(records: DataFrame) -> int:
 
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stream record, put the bad ones into quarantine, and list each one's outcome."""
-    decoded = materialize(decoding.without_good_payloads(decoding.decode_pings(_records(spark, data_dir))))
+    records = across_cores(_records(spark, data_dir))
+    decoded = materialize(decoding.without_good_payloads(decoding.decode_pings(records)))
     decoding.undecodable(decoded).write.parquet(f"{new_folder(spark, 'decoding')}/quarantine")
     return decoded.select("record_id", "status", "reason", *decoding.PING_FIELDS)
 
@@ -50,7 +47,8 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stream into raw folders, and list what became of each record."""
     folder = new_folder(spark, "archive")
     archive = StreamArchive(spark, folder, f"{folder}/raw")
-    archive.catch_up(_as_arrived(_records(spark, data_dir)))
+    with replay(_records(spark, data_dir), _AS_ARRIVED) as stream:
+        archive.catch_up(stream)
     archived = archive.raw.read().select(
         F.col("event_id").alias("record_id"),
         "shard_id",
@@ -71,7 +69,8 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _detect_on_arrival(records: DataFrame) -> ArrivalOrderDetector:
     spark = records.sparkSession
     detector = ArrivalOrderDetector(spark, new_folder(spark, "detector"))
-    detector.catch_up(_as_arrived(records))
+    with replay(records, _AS_ARRIVED) as stream:
+        detector.catch_up(stream)
     return detector
 
 
@@ -86,7 +85,8 @@ def realtime_fraud_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the live detector raises when it waits to judge pings in order of their own time."""
     records, detector = _records(spark, data_dir), EventTimeDetector(spark, new_folder(spark, "detector"))
-    detector.run_to_end(_as_arrived(records), _closing_time(records))
+    with replay(records, _AS_ARRIVED) as stream:
+        detector.run_to_end(stream, _closing_time(records))
     return detector.alerts.read().selectExpr(
         "event_id AS record_id", "alert_type", "user_id", "timestamp", "risk_score"
     )
@@ -103,7 +103,8 @@ def stream_volume_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute periods that were the second in a row with too many records, raised live."""
     records = _records(spark, data_dir).select("record_id", "arrived_at")
     alarm = VolumeAlarm(spark, new_folder(spark, "alarm"), VOLUME_THRESHOLDS)
-    alarm.run_to_end(_as_arrived(records), _closing_time(records))
+    with replay(records, _AS_ARRIVED) as stream:
+        alarm.run_to_end(stream, _closing_time(records))
     return alarm.read()
 
 
@@ -115,7 +116,8 @@ def ingest_volume_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that remain when copies received within a day of each other are dropped live."""
     job = RetryFilter(spark, new_folder(spark, "retries"))
-    job.catch_up(_as_received(read_events(spark, data_dir)))
+    with replay(read_events(spark, data_dir), _AS_RECEIVED) as stream:
+        job.catch_up(stream)
     resent = F.zeroifnull(retry_count()).alias("retry_count")
     return job.passed.read().select("event_id", "event_type", "timestamp", "user_id", resent)
 
@@ -123,14 +125,16 @@ def stream_dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of hourly activity per platform."""
     job = LiveActivity(spark, new_folder(spark, "activity"))
-    job.catch_up(_as_received(read_events(spark, data_dir).drop("session_id", "location", "metadata")))
+    with replay(read_events(spark, data_dir).drop("session_id", "location", "metadata"), _AS_RECEIVED) as stream:
+        job.catch_up(stream)
     return job.table.read()
 
 
 def stream_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of session metrics."""
     job = LiveSessions(spark, new_folder(spark, "sessions"))
-    job.catch_up(_as_received(read_events(spark, data_dir).drop("location")))
+    with replay(read_events(spark, data_dir).drop("location"), _AS_RECEIVED) as stream:
+        job.catch_up(stream)
     return job.table.read()
 
 
@@ -138,7 +142,8 @@ def stream_tile_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each user's first and last visit per tile."""
     fixes, saved = read_inputs(spark, data_dir, "gps_fixes", "saved_tiles")
     job = LiveTileVisits(spark, new_folder(spark, "visits"), saved)
-    job.catch_up(replay(fixes, ["fix_id"]))
+    with replay(fixes, ["fix_id"]) as stream:
+        job.catch_up(stream)
     return job.table.read()
 
 
@@ -146,7 +151,8 @@ def stream_explore_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles that the exploration job awards when it runs live."""
     fixes, *static = read_inputs(spark, data_dir, "gps_fixes", "players", "blocked_regions", "saved_tiles")
     job = LiveExploration(spark, new_folder(spark, "exploration"), *static)
-    job.catch_up(replay(fixes, ["timestamp", "fix_id"]))
+    with replay(fixes, ["timestamp", "fix_id"]) as stream:
+        job.catch_up(stream)
     return job.tiles.read().drop("device_id", "timestamp")
 
 
@@ -154,5 +160,6 @@ def stream_experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of conversion totals per test, variant and metric."""
     calls, stored = read_inputs(spark, data_dir, "conversion_calls", "stored_assignments")
     job = LiveExperimentTotals(spark, new_folder(spark, "totals"), materialize(first_assignments(stored)))
-    job.catch_up(replay(calls, ["conversion_id"]))
+    with replay(calls, ["conversion_id"]) as stream:
+        job.catch_up(stream)
     return job.table.read()

@@ -1,4 +1,4 @@
-"""Starting Spark, judging the size of a frame, and running independent actions side by side."""
+"""Starting Spark, and keeping its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +18,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def build_session(
@@ -33,6 +34,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small table, which would be read by a task or two, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -20,9 +20,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._to_path = self._hadoop.fs.Path
         self._path = self._to_path(path)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -38,11 +40,13 @@ class Location:
             yield "/".join(status.getPath().toString().split("/")[-depth:])
 
     def first_character(self) -> str:
-        """The file's first character that is not white space; empty if it has none."""
+        """The file's first visible ASCII character, once decompressed; empty if it has none."""
         stream = self._system.open(self._path)
+        if codec := self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(self._path):
+            stream = codec.createInputStream(stream)
         try:
             while (byte := stream.read()) >= 0:
-                if not chr(byte).isspace():
+                if "!" <= chr(byte) <= "~":
                     return chr(byte)
             return ""
         finally:

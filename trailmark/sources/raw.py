@@ -1,7 +1,10 @@
 """The raw event folders: JSON files under ``year=YYYY/month=MM/day=DD`` by the UTC day of arrival."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +13,18 @@ from pyspark.sql.types import StructType
 from trailmark.functions.clock import DAY_PARTS, day_parts, server_date
 from trailmark.functions.columns import lane
 from trailmark.functions.parsing import STRICT_JSON
-from trailmark.operators.joins import skew_join
-from trailmark.schemas import GAME_EVENTS, INT, record
+from trailmark.schemas import ENVELOPE, GAME_EVENTS, INT, record
 from trailmark.sources.files import Location, writer_of
 from trailmark.sources.tables import DatedTable, no_rows
 
+# What differs between the names of the files of one Spark write.
+_TASK_NUMBERS = re.compile(r"(?<=/part-)\d+|[-.]c\d{3}(?=\.)")
+
+
+def _with_ids(events: DataFrame) -> DataFrame:
+    """An event that was landed without an id, as phones send it, gets one from its content."""
+    return events.withColumn("event_id", F.coalesce("event_id", F.xxhash64(F.to_json(F.struct(*ENVELOPE.names)))))
+
 
 def _folder_parts() -> dict[str, Column]:
     parts = day_parts(server_date("received_at"))
@@ -24,25 +34,27 @@ def _folder_parts() -> dict[str, Column]:
 class RawEvents(DatedTable):
     """Events as they landed. Rows that are read carry their folder's ``year``, ``month`` and ``day``.
 
-    A folder's files hold either one event per line, or one array of events each; the reader tells
-    by looking. A field of the wrong type reads as null and doesn't spoil the others. ``extra``
-    declares members to read beyond the event schema, such as those that the ingest jobs add.
+    A file holds either one event per line, or one array of events. The reader tells by opening one
+    file of each write; if ``arrays`` is true or false it takes that layout for granted instead. A
+    field of the wrong type reads as null and doesn't spoil the others. ``extra`` declares members
+    to read beyond the event schema, such as those that the ingest jobs add.
     """
 
     format = "json"
 
-    def __init__(self, spark: SparkSession, path: str, extra: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, extra: StructType | None = None, arrays: bool | None = None):
         self.members = record(GAME_EVENTS, extra or record())
+        self.arrays = arrays
         super().__init__(spark, path, record(self.members, year=INT, month=INT, day=INT), DAY_PARTS)
 
     def read(self) -> DataFrame:
         return self._read_folders(list(self.folders()))
 
-    def stream(self, max_files: int | None = None, arrays: bool = False) -> DataFrame:
-        """The events of files that the query's checkpoint hasn't seen. All must have the one layout."""
-        options = {**STRICT_JSON, "multiLine": arrays, "recursiveFileLookup": True}
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The events of files that the query's checkpoint hasn't seen; by line, unless ``arrays`` is true."""
+        options = {**STRICT_JSON, "multiLine": bool(self.arrays), "recursiveFileLookup": True}
         options |= {"maxFilesPerTrigger": max_files} if max_files else {}
-        return self.spark.readStream.schema(self.members).options(**options).json(self.path)
+        return _with_ids(self.spark.readStream.schema(self.members).options(**options).json(self.path))
 
     def append(self, events: DataFrame) -> None:
         """Land the events, one per line."""
@@ -56,9 +68,10 @@ class RawEvents(DatedTable):
     def append_arrays(self, events: DataFrame, events_per_file: int = 10_000) -> None:
         """Land the events as arrays. Such a file is built and read whole, so busy days get more files."""
         dated = events.withColumns({"line": F.to_json(F.struct(*events.columns)), **_folder_parts()})
+        # One row per day of the server's clock, so it is small whatever the number of events.
         files = dated.groupBy(*DAY_PARTS).agg(F.ceil(F.count("*") / events_per_file).alias("files"))
         arrays = (
-            skew_join(dated, files, DAY_PARTS)
+            dated.join(F.broadcast(files), list(DAY_PARTS))
             .groupBy(*DAY_PARTS, lane(F.col("files"), "event_id").alias("file"))
             .agg(F.concat(F.lit("[\n"), F.array_join(F.collect_list("line"), ",\n"), F.lit("\n]")).alias("text"))
         )
@@ -75,14 +88,18 @@ class RawEvents(DatedTable):
         return super()._reader().options(**STRICT_JSON)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        by_layout: dict[bool, list[str]] = {}
-        for folder in folders:
-            by_layout.setdefault(self._holds_arrays(folder), []).append(f"{self.path}/{folder}")
+        by_layout = self._paths_by_layout([f"{self.path}/{folder}" for folder in folders]) if folders else {}
         frames = [self._reader().option("multiLine", arrays).load(paths) for arrays, paths in by_layout.items()]
-        return reduce(DataFrame.unionByName, frames) if frames else no_rows(self.spark, self.schema)
-
-    def _holds_arrays(self, folder: str) -> bool:
-        for file in self.location.glob(f"{folder}/[^._]*"):
-            if opening := Location(self.spark, f"{self.path}/{file}").first_character():
-                return opening == "["
-        return False
+        return _with_ids(reduce(DataFrame.unionByName, frames)) if frames else no_rows(self.spark, self.schema)
+
+    def _paths_by_layout(self, folders: list[str]) -> dict[bool, list[str]]:
+        if self.arrays is not None:
+            return {self.arrays: folders}
+        writes: dict[str, list[str]] = defaultdict(list)
+        for file in map(unquote, self._reader().load(folders).inputFiles()):
+            writes[_TASK_NUMBERS.sub("", file)].append(file)
+        by_layout: dict[bool, list[str]] = defaultdict(list)
+        for files in writes.values():
+            openings = filter(None, (Location(self.spark, file).first_character() for file in files))
+            by_layout[next(openings, "") == "["] += files
+        return dict.fromkeys(by_layout, folders) if len(by_layout) == 1 else by_layout

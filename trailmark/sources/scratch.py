@@ -33,6 +33,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder. Whatever is written there is removed when the block ends."""
+    folder = OwnFolder(spark, _shared_root(spark), f"trailmark-{label}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _write_and_reopen(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     writer_of(rows).save(path)
     return reader.read.schema(rows.schema).parquet(path)
@@ -51,8 +61,5 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     ``reader`` is the session that reads the copy back; by default the one the rows came from.
     """
     spark = reader or rows.sparkSession
-    folder = OwnFolder(spark, _shared_root(spark), "trailmark-staged")
-    try:
-        yield _write_and_reopen(rows, folder.path, spark)
-    finally:
-        folder.remove()
+    with temporary_folder(spark, "staged") as path:
+        yield _write_and_reopen(rows, path, spark)

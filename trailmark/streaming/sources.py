@@ -1,7 +1,8 @@
 """Streams to read from: a folder that files are added to, a Kafka topic, or a stored table replayed."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql.types import StructType
 from trailmark.functions.clock import SECOND_MS
 from trailmark.schemas import STREAM_RECORDS
 from trailmark.sources.files import Location, writer_of
-from trailmark.sources.scratch import new_folder
+from trailmark.sources.scratch import temporary_folder
 
 # A record's id is its offset followed by this many bits of shard number.
 _SHARD_BITS = 16
-_MIN_ROWS_PER_FILE = 5_000
+_MIN_ROWS_PER_FILE = 2_500
 
 
 def folder_stream(
@@ -52,21 +53,23 @@ def record_stream(spark: SparkSession, source: str, max_records: int = 1_000_000
     return as_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 2, rows_per_file: int = 1_000_000) -> DataFrame:
+@contextmanager
+def replay(
+    rows: DataFrame, order: Sequence[str], batches: int = 2, rows_per_file: int = 1_000_000
+) -> Iterator[DataFrame]:
     """A stored table as a stream in the given order, to back-test a job or to rebuild its state.
 
-    The table is cut into consecutive ranges, one file each. A batch takes at most one file per core,
-    so a large table gives more than ``batches`` batches rather than larger ones.
+    The table is cut into consecutive ranges, one file each, which last until the block ends. A batch
+    takes at most one file per core, so a large table gives more than ``batches`` rather than larger ones.
     """
-    spark = rows.sparkSession
+    spark, count = rows.sparkSession, rows.count()
     cores = spark.sparkContext.defaultParallelism
-    path = f"{new_folder(spark, 'replay')}/files"
-    count = rows.count()
     ranges = max(batches, min(batches * cores, count // _MIN_ROWS_PER_FILE), math.ceil(count / rows_per_file))
-    # Rows that tie may come in any order, so a flood of them is divided by where it was read.
-    writer_of(rows.repartitionByRange(ranges, *order, F.spark_partition_id())).save(path)
-    # The file source goes by modification time, which is made to follow the files' numbers.
-    files = sorted(Location(spark, path).glob("part-*"), key=lambda name: int(name.split("-")[1]))
-    for position, name in enumerate(files, start=1):
-        Location(spark, f"{path}/{name}").set_modified(position * SECOND_MS)
-    return folder_stream(spark, path, rows.schema, max_files=min(cores, max(math.ceil(len(files) / batches), 1)))
+    with temporary_folder(spark, "replay") as path:
+        # Rows that tie may come in any order, so a flood of them is divided by where it was read.
+        writer_of(rows.repartitionByRange(ranges, *order, F.spark_partition_id())).save(path)
+        # The file source goes by modification time, which is made to follow the files' numbers.
+        files = sorted(Location(spark, path).glob("part-*"), key=lambda name: int(name.split("-")[1]))
+        for position, name in enumerate(files, start=1):
+            Location(spark, f"{path}/{name}").set_modified(position * SECOND_MS)
+        yield folder_stream(spark, path, rows.schema, max_files=min(cores, math.ceil(len(files) / batches)))
