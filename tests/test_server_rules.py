@@ -6,6 +6,7 @@ from tests.builders import column, track
 from trailmark.operators.alerts import format_alerts, severity
 from trailmark.operators.movement import recent_locations
 from trailmark.operators.server_rules import ServerRules, fraud_alerts, rule_alerts
+from trailmark.operators.timeline import Timeline
 
 
 def alerts(spark, points, rules=ServerRules()) -> list[tuple]:
@@ -65,6 +66,12 @@ def test_gaps_of_years_do_not_overflow(spark):
     assert alerts(spark, walk([10**13, 7_000, 10**13, 9_000, 10**12])) == []
 
 
+def test_a_finer_timeline_keeps_signed_out_players_apart(spark):
+    pings = track(spark, [(0, 0.0), (1, 50.0)]).selectExpr("*", "string(event_id) AS session_id")
+    assert fraud_alerts(pings).count() == 1
+    assert fraud_alerts(pings, timeline=Timeline(("user_id", "session_id"))).isEmpty()
+
+
 def test_rules_refuse_a_history_that_can_never_fill():
     with pytest.raises(ValueError):
         ServerRules(history=3)

@@ -1,4 +1,4 @@
-"""Reports that help moderators judge suspects and tune the fraud rules."""
+"""Reports that help moderators assess suspects and tune the fraud rules."""
 
 import operator
 from collections.abc import Sequence

@@ -13,7 +13,7 @@ piece looks back on: the sample decides where the work is done, never what comes
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import draw, floor_div, named, with_column_once
@@ -32,7 +32,7 @@ OWN_SLICE = "own_slice"
 
 _PIECES_PER_PARTITION = 8
 _MAX_PIECES = 16_384
-# Sampled rows per piece: enough to judge its size, and so many per row of depth that a tenth overlaps.
+# Sampled rows per piece: enough to even out its size, and so many per row of depth that a tenth overlaps.
 _MIN_SAMPLES = 32
 _SAMPLES_PER_DEPTH = 10
 # Files of fewer bytes than this per row of a piece hold a few pieces at most, however well they compress.
@@ -171,7 +171,7 @@ def _weight(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class _Census:
-    """The keys that fill two pieces or more, how long their pieces should be, and about how many there are."""
+    """The keys with more rows than an average shuffle partition, and the size and number of their pieces."""
 
     long_keys: DataFrame
     piece_rows: int
@@ -179,21 +179,26 @@ class _Census:
 
     @classmethod
     def take(cls, timeline: Timeline, rows: DataFrame) -> "_Census | None":
-        """Count a small sample. Only the longest keys are listed; any other is shorter than their pieces."""
+        """Count a small sample. There can't be more long keys than partitions, which bounds what is fetched."""
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
         if estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
             return None
-        max_pieces = min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
-        fraction = min(1.0, _MIN_SAMPLES / min_rows)
-        counts = rows.where(draw(timeline.tiebreak) < fraction).groupBy(*timeline.keys).count()
-        longest = counts.where(F.col("count") >= 2 * min_rows * fraction).orderBy(F.desc("count")).limit(max_pieces)
-        found = longest.toArrow()
-        if not found:
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+        fraction, everything = min(1.0, _MIN_SAMPLES / min_rows), Observation()
+        size = (F.count("*") / fraction).alias("size")
+        sample = rows.where(draw(timeline.tiebreak) < fraction).select(*timeline.keys).observe(everything, size)
+        sizes = sample.groupBy(*timeline.keys).agg(size).where(F.col("size") >= 2 * min_rows)
+        longest = sizes.orderBy(F.desc("size")).limit(partitions).toArrow()
+        if not longest:
             return None
-        long_rows = int(sum(found["count"].to_pylist()) / fraction)
-        piece_rows = max(min_rows, long_rows // max_pieces)
-        return cls(F.broadcast(spark.createDataFrame(found).drop("count")), piece_rows, long_rows // piece_rows)
+        average = everything.get["size"] / partitions
+        long_sizes = [size for size in longest["size"].to_pylist() if size > average]
+        if not long_sizes:
+            return None
+        piece_rows = int(max(min_rows, average / _PIECES_PER_PARTITION, sum(long_sizes) / _MAX_PIECES))
+        long_keys = spark.createDataFrame(longest.slice(0, len(long_sizes))).drop("size")
+        return cls(F.broadcast(long_keys), piece_rows, int(sum(long_sizes) / piece_rows))
 
 
 @dataclass(frozen=True)
