@@ -227,12 +227,13 @@ def register_location_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, name = new_warehouse(spark), f"{LOCATIONS}_{uuid.uuid4().hex}"
     warehouse.table(LOCATIONS).append(read_locations(spark, data_dir).dropna(subset=list(DAY_PARTS)))
     warehouse.register_location_table(name)
-    return (
-        spark.table(name)
-        .groupBy(*HOUR_PARTS)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.max("accuracy").alias("worst_accuracy"),
-        )
+    hours = spark.table(name).groupBy(*HOUR_PARTS).agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("accuracy").alias("worst_accuracy"),
     )
+    try:
+        return materialize(hours)
+    finally:
+        # The files are scratch, so the entry must not outlive them in a lasting catalog.
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})

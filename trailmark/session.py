@@ -18,6 +18,12 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# For one JVM that runs many short tasks.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
@@ -25,7 +31,8 @@ def build_session(
     name: str = "trailmark", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session suited to the library. No result depends on these settings; any session will do."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
