@@ -42,7 +42,7 @@ from trailmark.streaming.base import StreamJob
 from trailmark.streaming.detectors import ArrivalOrderDetector, EventTimeDetector
 from trailmark.streaming.ingest import IncrementalLoad, RetryFilter, StreamArchive
 from trailmark.streaming.serving import LiveActivity, LiveExperimentTotals, LiveSessions
-from trailmark.streaming.sources import folder_stream, record_stream
+from trailmark.streaming.sources import MAX_FILES, folder_stream, record_stream
 from trailmark.streaming.tiles import LiveExploration, LiveTileVisits
 
 _COMMANDS: dict[str, Callable] = {}
@@ -117,9 +117,9 @@ def backfill(
 
 
 @_command
-def incremental(spark: SparkSession, raw: str, tables: str, state: str) -> None:
+def incremental(spark: SparkSession, raw: str, tables: str, state: str, max_files: int = MAX_FILES) -> None:
     """Add the raw files that no earlier run has seen to the event tables."""
-    IncrementalLoad(spark, state, Warehouse(spark, tables)).catch_up(RawEvents(spark, raw).stream())
+    IncrementalLoad(spark, state, Warehouse(spark, tables)).catch_up(RawEvents(spark, raw).stream(max_files))
 
 
 @_command
@@ -194,24 +194,32 @@ def reset(
 
 
 @_command
-def archive(spark: SparkSession, source: str, state: str, raw: str) -> Run:
+def archive(spark: SparkSession, source: str, state: str, raw: str, max_files: int = MAX_FILES) -> Run:
     """Copy the event stream into the raw folders."""
-    return StreamArchive(spark, state, raw), record_stream(spark, source)
+    return StreamArchive(spark, state, raw), record_stream(spark, source, max_files)
 
 
 @_command
 def detect(
-    spark: SparkSession, source: str, state: str, alerts: str, rules: Sequence[str] = (), cooldown: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    state: str,
+    alerts: str,
+    rules: Sequence[str] = (),
+    cooldown: Sequence[str] = (),
+    max_files: int = MAX_FILES,
 ) -> Run:
     """Judge the event stream's pings as they arrive, and publish alerts."""
     thresholds = _configured(ServerRules, rules), _configured(Cooldown, cooldown)
-    return ArrivalOrderDetector(spark, state, alerts, *thresholds), record_stream(spark, source)
+    return ArrivalOrderDetector(spark, state, alerts, *thresholds), record_stream(spark, source, max_files)
 
 
 @_command
-def detect_in_order(spark: SparkSession, source: str, state: str, rules: Sequence[str] = ()) -> Run:
+def detect_in_order(
+    spark: SparkSession, source: str, state: str, rules: Sequence[str] = (), max_files: int = MAX_FILES
+) -> Run:
     """Judge the event stream's pings in the order in which they happened."""
-    return EventTimeDetector(spark, state, _configured(ServerRules, rules)), record_stream(spark, source)
+    return EventTimeDetector(spark, state, _configured(ServerRules, rules)), record_stream(spark, source, max_files)
 
 
 @_command
@@ -221,49 +229,54 @@ def risk_alarm(spark: SparkSession, alerts: str, state: str, threshold: int = MA
 
 
 @_command
-def volume_alarm(spark: SparkSession, source: str, state: str, thresholds: Sequence[int] = (MAX_RECORDS,)) -> Run:
+def volume_alarm(
+    spark: SparkSession, source: str, state: str, thresholds: Sequence[int] = (MAX_RECORDS,), max_files: int = MAX_FILES
+) -> Run:
     """Raise an alarm when the event stream is too busy for two periods in a row."""
-    return VolumeAlarm(spark, state, thresholds), record_stream(spark, source)
+    return VolumeAlarm(spark, state, thresholds), record_stream(spark, source, max_files)
 
 
 @_command
-def drop_retries(spark: SparkSession, raw: str, state: str) -> Run:
+def drop_retries(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
     """Follow the raw folders, and write their events without the resent copies."""
-    return RetryFilter(spark, state), RawEvents(spark, raw).stream()
+    return RetryFilter(spark, state), RawEvents(spark, raw).stream(max_files)
 
 
 @_command
-def live_activity(spark: SparkSession, raw: str, state: str) -> Run:
+def live_activity(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
     """Follow the raw folders, and keep the hourly activity figures current."""
-    return LiveActivity(spark, state), RawEvents(spark, raw).stream()
+    return LiveActivity(spark, state), RawEvents(spark, raw).stream(max_files)
 
 
 @_command
-def live_sessions(spark: SparkSession, raw: str, state: str) -> Run:
+def live_sessions(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
     """Follow the raw folders, and keep the session metrics current."""
-    return LiveSessions(spark, state), RawEvents(spark, raw).stream()
+    return LiveSessions(spark, state), RawEvents(spark, raw).stream(max_files)
 
 
 @_command
-def live_totals(spark: SparkSession, source: str, state: str, data: str) -> Run:
+def live_totals(spark: SparkSession, source: str, state: str, data: str, max_files: int = MAX_FILES) -> Run:
     """Follow a folder of conversion calls, and keep the experiments' totals current."""
     assignments = materialize(first_assignments(read_input(spark, data, "stored_assignments")))
-    return LiveExperimentTotals(spark, state, assignments), folder_stream(spark, source, schemas.CONVERSION_CALLS)
+    job = LiveExperimentTotals(spark, state, assignments)
+    return job, folder_stream(spark, source, schemas.CONVERSION_CALLS, max_files)
 
 
 @_command
-def live_visits(spark: SparkSession, source: str, state: str, data: str) -> Run:
+def live_visits(spark: SparkSession, source: str, state: str, data: str, max_files: int = MAX_FILES) -> Run:
     """Follow a folder of GPS fixes, and keep each tile's first and last visit current."""
     job = LiveTileVisits(spark, state, read_input(spark, data, "saved_tiles"))
-    return job, folder_stream(spark, source, schemas.GPS_FIXES)
+    return job, folder_stream(spark, source, schemas.GPS_FIXES, max_files)
 
 
 @_command
-def live_explore(spark: SparkSession, source: str, state: str, data: str, rules: Sequence[str] = ()) -> Run:
+def live_explore(
+    spark: SparkSession, source: str, state: str, data: str, rules: Sequence[str] = (), max_files: int = MAX_FILES
+) -> Run:
     """Follow a folder of GPS fixes, and award tiles as they come."""
     static = read_inputs(spark, data, "players", "blocked_regions", "saved_tiles")
     job = LiveExploration(spark, state, *static, _configured(PhoneRules, rules))
-    return job, folder_stream(spark, source, schemas.GPS_FIXES)
+    return job, folder_stream(spark, source, schemas.GPS_FIXES, max_files)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -14,13 +14,16 @@ from trailmark.schemas import STREAM_RECORDS
 from trailmark.sources.files import Location, writer_of
 from trailmark.sources.scratch import temporary_folder
 
+# The most files that a micro-batch takes by default.
+MAX_FILES = 1000
+
 # A record's id is its offset followed by this many bits of shard number.
 _SHARD_BITS = 16
 _MIN_ROWS_PER_FILE = 2_500
 
 
 def folder_stream(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", max_files: int = 1000
+    spark: SparkSession, path: str, schema: StructType, max_files: int = MAX_FILES, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows of files as they appear under ``path``, oldest first, at most ``max_files`` per batch."""
     reader = spark.readStream.format(file_format).schema(schema)
@@ -37,14 +40,16 @@ def as_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def record_stream(spark: SparkSession, source: str, max_records: int = 1_000_000) -> DataFrame:
+def record_stream(
+    spark: SparkSession, source: str, max_files: int = MAX_FILES, max_records: int = 1_000_000
+) -> DataFrame:
     """Every shard of the event stream, from a folder of Parquet files or from ``kafka://servers/topic``.
 
     Kafka needs Spark's connector on the class path, and is read ``max_records`` at a time.
     """
     address = urlsplit(source)
     if address.scheme != "kafka":
-        return folder_stream(spark, source, STREAM_RECORDS)
+        return folder_stream(spark, source, STREAM_RECORDS, max_files)
     options = {
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": address.path.lstrip("/"),
