@@ -116,6 +116,15 @@ def test_retry_filter_follows_a_chain_of_copies_and_then_forgets(spark, state, t
     assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_retry_filter_passes_what_it_can_no_longer_check(spark, state, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, schemas.GAME_EVENTS), RetryFilter(spark, state)
+    long_ago, never_received = event(3, DAY_START - 9 * DAY_MS), event(4) | {"received_at": None}
+    for batch in ([event(1, None, DAY_START)], [event(2, None, DAY_START)], [long_ago, never_received]):
+        inbox.deliver(batch)
+        job.catch_up(inbox.stream)
+    assert column(job.passed.read(), "event_id") == [1, 3, 4]
+
+
 def test_live_activity(spark, state, rough_dir, run_roughly):
     job, _ = run_roughly(lambda: LiveActivity(spark, state), "game_events", ["received_at"], "hours", after=True)
     assert_matches_sql(job.table.read(), streams_sql.STREAM_LIVE_ACTIVITY, rough_dir)

@@ -155,7 +155,7 @@ class UserTable(Table):
 
     A change rewrites only the buckets concerned. Their new content is saved in full before the
     first is replaced, so whoever opens the table next can complete a change that was interrupted.
-    There must be one writer at a time, and ``buckets`` must stay the same for the table's life.
+    So one job at a time may have it open, and ``buckets`` must stay the same for the table's life.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = 16):

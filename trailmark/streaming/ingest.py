@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailmark.functions.clock import HOUR_MS
+from trailmark.functions.clock import HOUR_MS, period_start
 from trailmark.functions.columns import named
 from trailmark.functions.parsing import json_object
 from trailmark.operators.decoding import json_line
@@ -82,37 +82,44 @@ class RetryFilter(StreamJob):
     Time is cut into periods of that length. Within a period only a fingerprint's first event can
     pass, and only if the last copy of the period before is old enough. Both are aggregates, so
     copies are combined before the shuffle, and the watermark discards a period once the next ends.
+    An event that turns up over ``disorder`` after its period has ended can't be checked, and passes.
     """
 
     def __init__(self, spark: SparkSession, path: str, memory_hours: int = 24, disorder: str = "10 minutes"):
         super().__init__(spark, path)
-        self.memory_hours = memory_hours
+        self.memory_ms = memory_hours * HOUR_MS
         self.disorder = disorder
         self.passed = BatchLog(spark, f"{self.path}/events", GAME_EVENTS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        memory_ms = self.memory_hours * HOUR_MS
-        two_periods = F.window("received_at", f"{2 * self.memory_hours} hours", f"{self.memory_hours} hours")
-        received_ms = F.unix_millis("received_at").alias("ms")
-        in_later = received_ms >= F.unix_millis("periods.start") + memory_ms
-        identity = fingerprint()
-        passes = (
+        two_periods = F.window("received_at", f"{2 * self.memory_ms} milliseconds", f"{self.memory_ms} milliseconds")
+        later_start = F.unix_millis("periods.start") + self.memory_ms
+        received_ms, identity = F.unix_millis("received_at").alias("ms"), fingerprint()
+        passes = F.isnull("last_before") | (F.col("first.ms") - F.col("last_before") > self.memory_ms)
+        verdicts = (
             stream.select("event_id", "received_at", *named(identity))
             .withWatermark("received_at", self.disorder)
             .withColumn("periods", two_periods)
             .groupBy(*identity, "periods")
             .agg(
-                F.min(F.when(in_later, F.struct(received_ms, "event_id"))).alias("first"),
-                F.max(F.when(~in_later, received_ms)).alias("last_before"),
+                F.min(F.when(received_ms >= later_start, F.struct(received_ms, "event_id"))).alias("first"),
+                F.max(F.when(received_ms < later_start, received_ms)).alias("last_before"),
             )
-            .where(f"first IS NOT NULL AND (last_before IS NULL OR first.ms - last_before > {memory_ms})")
-            .selectExpr("first.event_id AS passing_id")
+            .where(F.isnotnull("first"))
+            .select(*identity, later_start.alias("period"), F.when(passes, F.col("first.event_id")).alias("passing_id"))
         )
         # The events themselves bypass the state, and meet the verdicts in the sink.
-        both = stream.unionByName(passes, allowMissingColumns=True)
+        both = stream.unionByName(verdicts, allowMissingColumns=True)
         return both.writeStream.outputMode("update").foreachBatch(self._process)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         with staged(rows, self.spark) as both:
-            passing = both.selectExpr("passing_id AS event_id")
-            self.passed.write(both.join(passing, "event_id", "left_semi"), batch)
+            events, verdicts = both.where(F.isnull("period")).select(GAME_EVENTS.names), both.dropna(subset="period")
+            passing = verdicts.selectExpr("passing_id AS event_id")
+            case = fingerprint() | {"period": period_start(F.unix_millis("received_at"), self.memory_ms)}
+            unchecked = (
+                events.join(passing, "event_id", "left_anti")
+                .withColumn("case", F.struct(*named(case)))
+                .join(verdicts.select(F.struct(*case).alias("case")), "case", "left_anti")
+            )
+            self.passed.write(events.join(passing, "event_id", "left_semi").unionByName(unchecked.drop("case")), batch)

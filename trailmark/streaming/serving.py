@@ -60,7 +60,8 @@ class LiveActivity(_LiveAggregate):
     """The dashboard's hourly figures per platform. A late event corrects the hour in which it happened.
 
     An event counts unless its clock is over ``max_late_hours`` behind its arrival, or over
-    ``max_early_hours`` ahead. Hours that no such event can reach any more leave the state.
+    ``max_early_hours`` ahead. Hours that no such event can reach any more leave the state, so
+    events must come in order of arrival, give or take an hour.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_late_hours: int = 7 * 24, max_early_hours: int = 1):
