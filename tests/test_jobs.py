@@ -131,11 +131,11 @@ class Explorer:
             spark, str(folder / "maps"), buckets=2
         ), RawEvents(spark, str(folder / "raw"))
 
-    def run(self, *fixes):
+    def run(self, *fixes, number=None):
         nothing = [
             frame(self.spark, schema) for schema in (schemas.PLAYERS, schemas.BLOCKED_REGIONS, schemas.SAVED_TILES)
         ]
-        self.maps.explore(frame(self.spark, schemas.GPS_FIXES, fixes), *nothing, self.events)
+        self.maps.explore(frame(self.spark, schemas.GPS_FIXES, fixes), *nothing, self.events, run=number)
 
     def outcomes(self):
         return self.events.read().selectExpr(
@@ -168,6 +168,18 @@ def test_exploration_resumes_without_repeats_and_remembers_earlier_tiles(spark,
     assert json.loads(written["suspicious_activity"]["metadata"]["details"])["failed_checks"] == ["teleportation"]
 
 
+def test_exploring_in_numbered_slices_equals_one_run(spark, tmp_path):
+    sprint = [fix(step, DAY_START + step * 4000, 10 + step * 0.003) for step in range(14)]
+    fixes = [*sprint, fix(14, sprint[-1]["timestamp"] + 1, 50.0)]
+    at_once, in_slices = Explorer(spark, tmp_path / "once"), Explorer(spark, tmp_path / "slices")
+    at_once.run(*fixes)
+    for number, part in ((1, fixes[:6]), (2, fixes[6:14]), (2, fixes[6:14]), (3, fixes[14:])):
+        in_slices.run(*part, number=number)
+    assert column(at_once.maps.tiles.read().where("exploration_suspicious"), "fix_id") == list(range(8, 14))
+    assert_same_rows(in_slices.maps.tiles.read(), at_once.maps.tiles.read())
+    assert_same_rows(in_slices.events.read(), at_once.events.read())
+
+
 def test_a_reset_keeps_the_coverage_of_what_was_explored_later(spark, tmp_path):
     explorer = Explorer(spark, tmp_path)
     explorer.run(fix(1, DAY_START), fix(2, DAY_START + HOUR_MS, 10.01))

@@ -153,10 +153,12 @@ def scan(
 
 
 @_command
-def explore(spark: SparkSession, data: str, maps: str, raw: str, rules: Sequence[str] = ()) -> None:
-    """Turn GPS fixes into new tiles on the players' maps, and into game events."""
+def explore(
+    spark: SparkSession, data: str, maps: str, raw: str, rules: Sequence[str] = (), run: int | None = None
+) -> None:
+    """Turn GPS fixes into new tiles and game events. Numbered runs carry each phone's history over."""
     inputs = read_inputs(spark, data, "gps_fixes", "players", "blocked_regions", "saved_tiles")
-    PlayerMaps(spark, maps).explore(*inputs, RawEvents(spark, raw), _configured(PhoneRules, rules))
+    PlayerMaps(spark, maps).explore(*inputs, RawEvents(spark, raw), _configured(PhoneRules, rules), run)
 
 
 @_command

@@ -1,9 +1,9 @@
 """The jobs that extend the players' maps: from GPS fixes, and from the tiles that the server holds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.functions.clock import SECOND_MS
+from trailmark.functions.clock import MINUTE_MS, SECOND_MS
 from trailmark.functions.geo import GAME_ZOOM
 from trailmark.jobs.resets import reset_users
 from trailmark.operators.admission import admit_fixes
@@ -26,18 +26,28 @@ from trailmark.operators.exploration import (
     held_tiles,
     judge_fixes,
 )
+from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import PhoneRules
+from trailmark.schemas import DOUBLE, LONG, record
 from trailmark.session import run_together
+from trailmark.sources.history import RECALLED, History
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import UserTable
 
 
+def phone_history(spark: SparkSession, path: str, rules: PhoneRules) -> History:
+    """The store of each phone's last fixes, as many as its checks look back on."""
+    point = record(timestamp=LONG, fix_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
+    return History(spark, path, BY_PHONE, point, rules.history - 1)
+
+
 class PlayerMaps:
     """Every user's explored ``tiles`` and their ``coverage`` keys, stored under one folder."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
+        self.path = path
         self.tiles = UserTable(spark, f"{path}/tiles", EXPLORED_TILE, buckets)
         self.coverage = UserTable(spark, f"{path}/coverage", COVERAGE_KEY, buckets)
 
@@ -49,25 +59,23 @@ class PlayerMaps:
         saved: DataFrame,
         events: RawEvents,
         rules: PhoneRules = PhoneRules(),
+        run: int | None = None,
     ) -> None:
         """Admit and judge the fixes, award the new tiles, and record every outcome as a game event.
 
         A tile that is ``saved``, or that another fix won in an earlier run, is a revisit. A fix that
         won its tile in an earlier run wins it again, so a rerun completes the output and adds nothing.
+        For fixes that come in consecutive slices of time, give each a higher ``run`` number: every
+        phone's history is then carried over, and the result is that of one run over them all.
         """
-        with staged(judge_fixes(admit_fixes(fixes, players, regions), rules)) as judged:
-            stored = self.tiles.read().where(F.col("tile_z") == GAME_ZOOM)
-            winners = stored.select(*USER_TILE, F.struct("fix_id").alias("winner"))
-            candidates = discoveries(judged, held_tiles(saved)).join(winners, USER_TILE, "left")
-            with staged(candidates.where("winner IS NULL OR winner.fix_id = fix_id").drop("winner")) as discovered:
-                tiles = discovered_tiles(flag_rapid_exploration(discovered, rules))
-                outcomes = fix_outcomes(judged, discovered)
-                run_together(
-                    self.spark,
-                    lambda: self.tiles.insert_missing(tiles, TILE_KEY),
-                    lambda: self._uncover(tile_pyramid(tiles)),
-                    lambda: events.insert_missing(exploration_events(outcomes, rules), EVENT_KEY),
-                )
+        admitted = admit_fixes(fixes, players, regions)
+        if run is None:
+            self._award(judge_fixes(admitted, rules), saved, events, rules)
+            return
+        history = phone_history(self.spark, f"{self.path}/history", rules)
+        with staged(history.extend(history.recall(fixes, run), admitted)) as extended:
+            self._award(judge_fixes(extended, rules).where(~F.col(RECALLED)), saved, events, rules)
+            history.remember(extended, run)
 
     def upsert(self, tiles: DataFrame) -> None:
         """Merge explored tiles into the table, keeping one row per key."""
@@ -86,5 +94,28 @@ class PlayerMaps:
         # A cleared key at a coarse zoom may also lie above a tile that stays.
         self._uncover(tile_pyramid(self.tiles.read().join(requests, "user_id", "left_semi")))
 
+    def _award(self, verdicts: DataFrame, saved: DataFrame, events: RawEvents, rules: PhoneRules) -> None:
+        earliest = Observation()
+        with staged(verdicts.observe(earliest, F.min("timestamp").alias("ms"))) as judged:
+            with staged(self._recent_discoveries(judged, saved, earliest.get["ms"])) as discovered:
+                tiles = discovered_tiles(flag_rapid_exploration(discovered, rules))
+                outcomes = fix_outcomes(judged, discovered)
+                run_together(
+                    self.spark,
+                    lambda: self.tiles.insert_missing(tiles, TILE_KEY),
+                    lambda: self._uncover(tile_pyramid(tiles)),
+                    lambda: events.insert_missing(exploration_events(outcomes, rules), EVENT_KEY),
+                )
+
+    def _recent_discoveries(self, judged: DataFrame, saved: DataFrame, start_ms: int | None) -> DataFrame:
+        """The fixes' discoveries, and the stored ones of the minute before, which count towards their pace."""
+        stored = self.tiles.read().where(F.col("tile_z") == GAME_ZOOM).withColumnRenamed("first_ms", "timestamp")
+        winners = stored.select(*USER_TILE, F.struct("fix_id").alias("winner"))
+        candidates = discoveries(judged, held_tiles(saved)).join(winners, USER_TILE, "left")
+        found = candidates.where("winner IS NULL OR winner.fix_id = fix_id").drop("winner")
+        start = F.lit(start_ms).cast("long")
+        just_before = F.isnotnull("fix_id") & F.col("timestamp").between(start - MINUTE_MS, start - 1)
+        return found.unionByName(stored.where(just_before).select(found.columns))
+
     def _uncover(self, keys: DataFrame) -> None:
         self.coverage.insert_missing(keys, ["user_id", "level_xy"])

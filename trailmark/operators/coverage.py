@@ -17,7 +17,7 @@ SAVED = "saved"
 BOTH = "both"
 
 # ``center_ms`` is when the server saved the point in ``lat`` and ``lng``; it is null where they are
-# the tile's own anchor. The last three columns describe the fix that discovered the tile, if known.
+# the tile's own anchor. The last four columns describe the fix that discovered the tile, if known.
 EXPLORED_TILE = record(
     user_id=STRING,
     tile_x=INT,
@@ -29,6 +29,7 @@ EXPLORED_TILE = record(
     lng=DOUBLE,
     center_ms=LONG,
     fix_id=LONG,
+    device_id=STRING,
     fraud_score=DOUBLE,
     exploration_suspicious=BOOLEAN,
 )
@@ -73,7 +74,7 @@ def merge_tiles(tiles: DataFrame) -> DataFrame:
     The result doesn't depend on order or on repeats, so a snapshot can be merged any number of times.
     """
     point = F.when(F.isnotnull("lat"), F.struct(F.isnull("center_ms"), "center_ms", "lat", "lng"))
-    discovery = F.when(F.isnotnull("fix_id"), F.struct("fix_id", "fraud_score", "exploration_suspicious"))
+    discovery = F.when(F.isnotnull("fix_id"), F.struct("fix_id", "device_id", "fraud_score", "exploration_suspicious"))
     merged = tiles.groupBy(TILE_KEY).agg(
         F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise(BOTH).alias("origin"),
         F.min("first_ms").alias("first_ms"),

@@ -15,6 +15,8 @@ from trailmark.sources.warehouse import Warehouse
 
 # The moment that the plans report on unless they are given another. No plan reads the wall clock.
 AS_OF = datetime(2024, 3, 3, 12, tzinfo=timezone.utc)
+# Where the plans for incremental jobs end the first of their two runs.
+RUN_BOUNDARY = datetime(2024, 3, 2, 18, 5, tzinfo=timezone.utc)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

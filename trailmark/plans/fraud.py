@@ -1,6 +1,6 @@
 """Cheat detection: the server's rules, the phone's checks, and reports for moderators."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from trailmark.functions.geo import TILE
 from trailmark.jobs.fraud_scan import FraudScan
 from trailmark.operators import alarms, alerts, collusion, investigation, movement, phone_rules, server_rules
 from trailmark.operators.cooldown import Cooldown, apply_cooldown
-from trailmark.plans.common import read_events, read_fixes, read_locations, read_pings, read_reports
+from trailmark.plans.common import RUN_BOUNDARY, read_events, read_fixes, read_locations, read_pings, read_reports
 from trailmark.sources.inputs import read_input
 from trailmark.sources.scratch import materialize, new_folder
 
@@ -76,9 +76,7 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.format_alerts(apply_cooldown(raised)).select(*_ALERT, "severity", "subject", "message")
 
 
-def incremental_fraud_scan(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 3, 2, 18, 5, tzinfo=timezone.utc)
-) -> DataFrame:
+def incremental_fraud_scan(spark: SparkSession, data_dir: str, cut: datetime = RUN_BOUNDARY) -> DataFrame:
     """Scan the history in two runs, the second knowing only what the first saved."""
     pings, path = read_pings(spark, data_dir), new_folder(spark, "scan")
     early = F.col("timestamp") < epoch_ms(cut)

@@ -1,18 +1,19 @@
 """Exploration: from GPS fixes to each player's map, and the shapes on that map."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.functions.clock import SECOND_MS
+from trailmark.functions.clock import SECOND_MS, epoch_ms
 from trailmark.functions.columns import floor_div
 from trailmark.functions.parsing import as_int, as_number
 from trailmark.jobs import resets
 from trailmark.jobs.maps import PlayerMaps
 from trailmark.operators import admission, areas, coverage, exploration
 from trailmark.operators.events import meta
-from trailmark.plans.common import read_fixes, read_locations, stack
+from trailmark.plans.common import RUN_BOUNDARY, new_raw_folders, read_fixes, read_locations, stack
 from trailmark.session import run_together
 from trailmark.sources.inputs import read_input, read_inputs
 from trailmark.sources.raw import RawEvents
@@ -32,12 +33,20 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explore(spark: SparkSession, data_dir: str) -> tuple[PlayerMaps, RawEvents]:
-    folder = new_folder(spark, "maps")
-    maps, events = PlayerMaps(spark, folder), RawEvents(spark, f"{folder}/events")
+    maps, events = PlayerMaps(spark, new_folder(spark, "maps")), new_raw_folders(spark)
     maps.explore(*read_inputs(spark, data_dir, "gps_fixes", "players", "blocked_regions", "saved_tiles"), events)
     return maps, events
 
 
+def _awarded_tiles(maps: PlayerMaps) -> DataFrame:
+    return maps.tiles.read().select(
+        *exploration.USER_TILE,
+        "fix_id",
+        floor_div("first_ms", SECOND_MS).alias("date"),
+        *("lat", "lng", "fraud_score", "exploration_suspicious"),
+    )
+
+
 def exclude_blocked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes that lie outside every blocked region."""
     return admission.exclude_blocked_regions(
@@ -81,12 +90,17 @@ def rapid_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job, and list the tiles that it awarded."""
     maps, _ = _explore(spark, data_dir)
-    return maps.tiles.read().select(
-        *exploration.USER_TILE,
-        "fix_id",
-        floor_div("first_ms", SECOND_MS).alias("date"),
-        *("lat", "lng", "fraud_score", "exploration_suspicious"),
-    )
+    return _awarded_tiles(maps)
+
+
+def incremental_explore_tiles(spark: SparkSession, data_dir: str, cut: datetime = RUN_BOUNDARY) -> DataFrame:
+    """Run the exploration job on the fixes before the cut and then on the rest, and list the tiles awarded."""
+    fixes, *static = read_inputs(spark, data_dir, "gps_fixes", "players", "blocked_regions", "saved_tiles")
+    maps, events = PlayerMaps(spark, new_folder(spark, "maps")), new_raw_folders(spark)
+    early = F.col("timestamp") < epoch_ms(cut)
+    for number, part in enumerate((early, ~early), start=1):
+        maps.explore(fixes.where(part), *static, events, run=number)
+    return _awarded_tiles(maps)
 
 
 def build_events(spark: SparkSession, data_dir: str) -> DataFrame:

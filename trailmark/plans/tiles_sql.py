@@ -86,6 +86,8 @@ SELECT user_id, tile_x, tile_y, fix_id, {floored("timestamp", 1000)} AS date, {A
     risk_score AS fraud_score, tiles_per_minute > 8 AS exploration_suspicious
 FROM ({_DISCOVERIES})"""
 
+INCREMENTAL_EXPLORE_TILES = EXPLORE_TILES
+
 BUILD_EVENTS = f"""
 WITH fixes AS MATERIALIZED (
     FROM ({tiled(_JUDGED)}) LEFT JOIN (SELECT fix_id, tiles_per_minute FROM ({_DISCOVERIES})) USING (fix_id)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trailmark.functions.clock import MINUTE_MS
 from trailmark.functions.columns import all_present
+from trailmark.jobs.maps import phone_history
 from trailmark.operators.admission import admit_fixes
 from trailmark.operators.exploration import (
     USER_TILE,
@@ -21,7 +22,7 @@ from trailmark.operators.phone_rules import PhoneRules
 from trailmark.schemas import BOOLEAN, DOUBLE, GPS_FIXES, INT, LONG, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog, KeyedTable
-from trailmark.sources.history import RECALLED, History
+from trailmark.sources.history import RECALLED
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import no_rows
 from trailmark.streaming.base import StreamJob
@@ -32,7 +33,6 @@ _DISCOVERY = record(
     _USER_TILE, fix_id=LONG, fraud_score=DOUBLE, exploration_suspicious=BOOLEAN, device_id=STRING, timestamp=LONG
 )
 _REJECTED = record(GPS_FIXES, reason=STRING, risk_score=DOUBLE)
-_FIX_POINT = record(timestamp=LONG, fix_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -93,7 +93,7 @@ class LiveExploration(StreamJob):
         self.tiles = KeyedTable(spark, f"{self.path}/tiles", _DISCOVERY, USER_TILE, merge=lambda rows: rows)
         self.rejected = BatchLog(spark, f"{self.path}/rejected", _REJECTED)
         self.out_of_order = BatchLog(spark, f"{self.path}/out_of_order", GPS_FIXES)
-        self.history = History(spark, f"{self.path}/history", BY_PHONE, _FIX_POINT, rules.history - 1)
+        self.history = phone_history(spark, f"{self.path}/history", rules)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._process)
