@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trailmark.operators.joins import skew_join
+from trailmark.operators.joins import for_each_definition, skew_join
 from trailmark.plans import all_plans
 
 PLANS = all_plans()
@@ -58,6 +58,14 @@ def test_limits_per_group_apply_before_the_shuffle(physical_plan, name):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(name))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_definitions_are_broadcast_only_while_they_are_small(spark, capsys, limit, join):
+    pairs = for_each_definition(spark.range(100), spark.range(7).toDF("test"), "id", limit)
+    assert len(set(pairs.collect())) == pairs.count() == 700
+    pairs.explain()
+    assert set(re.findall(r"\w+Join|Cartesian", capsys.readouterr().out)) == {join}
+
+
 def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.builders import column, fix, frame
 from tests.compare import assert_same_rows
 from trailmark.operators import coverage, exploration
-from trailmark.operators.admission import admit_fixes
+from trailmark.operators.admission import admit_fixes, exclude_blocked_regions
 from trailmark.plans import tiles
 from trailmark.schemas import BLOCKED_REGIONS, GPS_FIXES, PLAYERS, SAVED_TILES
 
@@ -29,6 +29,14 @@ def test_admission_checks_consent_and_box_edges_and_fills_accuracy(spark):
     assert_same_rows(admitted.select("fix_id", "accuracy"), [(0, 50.0), (1, 50.0), (2, -1.0)])
 
 
+def test_any_number_of_regions_can_be_blocked(spark):
+    strips = spark.range(18_000).selectExpr(
+        "-90D AS min_lat", "90D AS max_lat", "id / 50 - 180 AS min_lng", "id / 50 - 179.99 AS max_lng"
+    )
+    points = frame(spark, GPS_FIXES, [fix(0, 0, longitude=20.005), fix(1, 0, longitude=20.015)])
+    assert column(exclude_blocked_regions(points, strips), "fix_id") == [1]
+
+
 @pytest.mark.parametrize(("span_ms", "flagged"), [(0, [8]), (59_999, [8]), (60_000, [])])
 def test_the_ninth_tile_within_a_minute_is_too_fast(spark, span_ms, flagged):
     fixes = [fix(step, span_ms if step else 0, longitude=step * 0.01) for step in range(9)]

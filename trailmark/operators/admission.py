@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.operators.joins import MAX_BROADCAST_BYTES
 from trailmark.operators.movement import located_fixes
+from trailmark.session import estimated_bytes
+from trailmark.sources.scratch import materialize
 
 # The accuracy that the app assumes when the phone reports none, or zero.
 DEFAULT_ACCURACY_METERS = 50.0
 
 _CELL_DEGREES = 10
+_MAX_CELLS = (360 // _CELL_DEGREES + 1) ** 2
 
 
 def _cell(degrees: str) -> Column:
@@ -27,6 +31,9 @@ def exclude_blocked_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
         .withColumn("lat_cell", F.explode(F.sequence(_cell("min_lat"), _cell("max_lat"))))
         .withColumn("lng_cell", F.explode(F.sequence(_cell("min_lng"), _cell("max_lng"))))
     )
+    if estimated_bytes(regions) * _MAX_CELLS > MAX_BROADCAST_BYTES:
+        # Spark's estimate ignores the explode. Stored, the list has a true size to choose the join by.
+        boxes = materialize(boxes)
     same_cell = (_cell("latitude") == F.col("lat_cell")) & (_cell("longitude") == F.col("lng_cell"))
     inside = F.expr("latitude >= min_lat AND latitude <= max_lat AND longitude >= min_lng AND longitude <= max_lng")
     return points.join(boxes, same_cell & inside, "left_anti")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced at any size. None forces a broadcast: Spark picks one by size."""
+"""Joins that stay balanced at any size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import lane
+from trailmark.session import estimated_bytes
+
+# The largest input table that the library broadcasts by hint.
+MAX_BROADCAST_BYTES = 10 << 20
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,13 +26,16 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
-def for_each_definition(rows: DataFrame, definitions: DataFrame, spread_by: str) -> DataFrame:
+def for_each_definition(
+    rows: DataFrame, definitions: DataFrame, spread_by: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Each row once per entry of a configuration table, such as each player once per experiment.
 
-    Rows are dealt into one lane per shuffle partition and every lane gets the definitions. That is
-    a broadcast join while the definitions are small, and an evenly spread shuffle join beyond.
+    Small definitions are broadcast. Beyond that, the rows are dealt into one lane per shuffle
+    partition and every lane gets its copy of the definitions, which makes an even shuffle join.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = estimated_bytes(definitions) <= max_broadcast_bytes
+    lanes = 1 if small else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_lane", lane(lanes, spread_by))
     copied = definitions.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied, "_lane").drop("_lane")
+    return dealt.join(copied.hint("broadcast" if small else "merge"), "_lane").drop("_lane")
