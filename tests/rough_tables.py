@@ -192,6 +192,25 @@ def _saved_tiles(rng: random.Random) -> list[tuple]:
     return [(*cell, rng.choice(centres), rng.choice([5, 6, _EVENING])) for cell in cells + road + edge]
 
 
+def _bodies(rng: random.Random, events: list[dict]) -> list[dict]:
+    bodies = []
+    for at in range(90):
+        batch = [_rarely(rng, _sent(rng, event), None, 7, "{}") for event in events[at : at + at % 7]]
+        batch_id = rng.choice(["1", None])
+        bodies.append({"batch_id": batch_id, "events": _rarely(rng, batch, None, "none"), "app_version": "3.4.0"})
+    return bodies
+
+
+def _record(rng: random.Random, number: int, event: dict) -> tuple:
+    payload = json.dumps(_sent(rng, event), indent=_rarely(rng, None, 1), ensure_ascii=number % 2 == 0)
+    return number, f"shard-{number % 3}", event["received_at"], _damaged(rng, payload)
+
+
+def _call(rng: random.Random, number: int, users: list[str]) -> tuple:
+    names = rng.choice(users), rng.choice([*_TESTS, "gone"]), rng.choice(["bought", "seen"])
+    return number, *names, rng.choice([None, 0.0, -2.5]), _EVENING + rng.randint(-2, 2)
+
+
 def write_rough_tables(folder: Path, seed: int) -> None:
     rng = random.Random(seed)
     events = _events(rng)
@@ -199,28 +218,11 @@ def write_rough_tables(folder: Path, seed: int) -> None:
     rng.shuffle(points)
     fixes = [point | {"fix_id": number} for number, point in enumerate(points)]
     everyone = [*_USERS, "anonymous"]
-    calls = [
-        (number, rng.choice(everyone), rng.choice([*_TESTS, "gone"]), rng.choice(["bought", "seen"]))
-        + (rng.choice([None, 0.0, -2.5]), _EVENING + rng.randint(-2, 2))
-        for number in range(300)
-    ]
-    bodies = [
-        {"batch_id": rng.choice(["1", None]), "events": _rarely(rng, batch, None, "none"), "app_version": "3.4.0"}
-        for batch in (
-            [_rarely(rng, _sent(rng, event), None, 7, "{}") for event in events[at : at + at % 7]] for at in range(90)
-        )
-    ]
+    calls = [_call(rng, number, everyone) for number in range(300)]
+    bodies = _bodies(rng, events)
     tables = {
         "game_events": events,
-        "stream_records": [
-            (number, f"shard-{number % 3}", event["received_at"])
-            + (
-                _damaged(
-                    rng, json.dumps(_sent(rng, event), indent=_rarely(rng, None, 1), ensure_ascii=number % 2 == 0)
-                ),
-            )
-            for number, event in enumerate(events)
-        ],
+        "stream_records": [_record(rng, number, event) for number, event in enumerate(events)],
         "upload_batches": [
             (at, moment(_EVENING + at * HOUR_MS), _damaged(rng, json.dumps(body))) for at, body in enumerate(bodies)
         ],

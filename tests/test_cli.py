@@ -3,6 +3,7 @@
 import pytest
 
 from tests.builders import column
+from tests.faults import data_files
 from trailmark.cli import main
 from trailmark.plans import all_plans
 from trailmark.sources.inputs import read_input
@@ -46,6 +47,20 @@ def test_the_jobs_feed_each_other(spark, run, tmp_path):
     assert {"tile_revisited", "ab_test_assignment", "ab_test_conversion"} <= set(features)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "output"),
+    [
+        ("archive --raw @state/raw", "stream_records", "raw"),
+        ("live-totals --data DATA", "conversion_calls", "totals"),
+        ("live-visits --data DATA", "gps_fixes", "tiles/batch=0"),
+    ],
+)
+def test_a_streaming_command_catches_up_and_stops(spark, run, data_root, tmp_path, command, table, output):
+    read_input(spark, f"{data_root}/sf0.001", table).write.parquet(str(tmp_path / "stream"))
+    run(f"{command} --source @stream --state @state --max-files 1")
+    assert data_files(tmp_path / "state" / output)
+
+
 def test_the_detector_takes_thresholds(spark, run, data_root, tmp_path):
     read_input(spark, f"{data_root}/sf0.001", "stream_records").write.parquet(str(tmp_path / "stream"))
     run("detect --source @stream --state @state --alerts @alerts --rules max_accuracy_meters=0.5 --cooldown seconds=1")

@@ -66,18 +66,12 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([archived, quarantined])
 
 
-def _detect_on_arrival(records: DataFrame) -> ArrivalOrderDetector:
-    spark = records.sparkSession
-    detector = ArrivalOrderDetector(spark, new_folder(spark, "detector"))
-    with replay(records, _AS_ARRIVED) as stream:
-        detector.catch_up(stream)
-    return detector
-
-
 def realtime_fraud_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the live detector publishes when it judges pings in order of arrival."""
-    published = _detect_on_arrival(_records(spark, data_dir)).alerts.read()
-    return published.selectExpr(
+    detector = ArrivalOrderDetector(spark, new_folder(spark, "detector"))
+    with replay(_records(spark, data_dir), _AS_ARRIVED) as stream:
+        detector.catch_up(stream)
+    return detector.alerts.read().selectExpr(
         "event_id AS record_id", "alert_type", "user_id", "timestamp", "risk_score", "severity", "latitude", "longitude"
     )
 
@@ -95,7 +89,9 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_risk_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute periods in which the live detector published more than ten high-risk alerts."""
     records, alarm = _records(spark, data_dir), HighRiskAlarm(spark, new_folder(spark, "alarm"))
-    alarm.run_to_end(_detect_on_arrival(records).alerts.stream(), _closing_time(records))
+    detector = ArrivalOrderDetector(spark, new_folder(spark, "detector"))
+    with replay(records, _AS_ARRIVED) as stream:
+        alarm.run_to_end(detector.alerts.stream(), _closing_time(records), lambda: detector.catch_up(stream))
     return alarm.read()
 
 

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +86,14 @@ class ClockedJob(StreamJob):
             Location(self.spark, f"{tick.path}/tick.txt").write_text(str(now_ms))
             tick.publish_as(name)
 
-    def run_to_end(self, stream: DataFrame, end_ms: int) -> None:
-        """Process a stream that has ended, then advance the clock so that nothing is left waiting."""
-        query = self.start(stream, every="0 seconds")
+    def run_to_end(self, stream: DataFrame, end_ms: int, upstream: Callable[[], None] = lambda: None) -> None:
+        """Process a stream that ends, then advance the clock so that nothing is left waiting.
+
+        ``upstream`` is called while the job runs, and the stream has ended when it returns.
+        """
+        query = self.start(stream, every="100 milliseconds")
         try:
+            upstream()
             query.processAllAvailable()
             self.advance_clock(end_ms)
             # The first wait can be ended by a look at the sources that began before the tick.
