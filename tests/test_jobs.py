@@ -178,6 +178,8 @@ def test_exploring_in_numbered_slices_equals_one_run(spark, tmp_path):
     assert column(at_once.maps.tiles.read().where("exploration_suspicious"), "fix_id") == list(range(8, 14))
     assert_same_rows(in_slices.maps.tiles.read(), at_once.maps.tiles.read())
     assert_same_rows(in_slices.events.read(), at_once.events.read())
+    with pytest.raises(ValueError, match="higher number"):
+        in_slices.run(*fixes, number=0)
 
 
 def test_a_reset_keeps_the_coverage_of_what_was_explored_later(spark, tmp_path):

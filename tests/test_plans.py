@@ -3,10 +3,13 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import arrow_table
 from tests.compare import assert_matches_sql, sql_of
 from trailmark.plans import all_plans
+from trailmark.sources.inputs import INPUT_TABLES
 
 PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
@@ -31,3 +34,10 @@ def comparisons(request, spark, cramped, data_dir, rough_dir) -> Iterator[dict[t
 def test_plan_matches_its_sql(comparisons, name, tables):
     rows = comparisons[name, tables].result()
     assert rows > 0, "an empty result proves nothing"
+
+
+@pytest.mark.parametrize("name", ["daily_etl", "explore_tiles", "account_rings", "stream_dedupe_retries"])
+def test_a_job_accepts_empty_tables(spark, tmp_path, name):
+    for table, schema in INPUT_TABLES.items():
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
+    assert assert_matches_sql(PLANS[name](spark, str(tmp_path)), sql_of(PLANS[name]), str(tmp_path)) == 0

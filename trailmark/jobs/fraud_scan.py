@@ -33,8 +33,6 @@ class FraudScan:
 
         A run that is repeated under its number completes its output and adds nothing twice.
         """
-        if max(self.history.table.log.batches(), default=number) > number and not self.alerts.has(number):
-            raise ValueError(f"run {number} would come after a run with a higher number")
         with staged(self.history.extend(self.history.recall(pings, number), pings)) as extended:
             run_together(
                 self.spark,

@@ -36,6 +36,9 @@ class History:
 
     def recall(self, rows: DataFrame, batch: int) -> DataFrame:
         """The points that were remembered, before this batch, for the keys of its rows."""
+        stored = self.table.log.batches()
+        if stored and batch < stored[-1] and batch not in stored:
+            raise ValueError(f"run {batch} would come after run {stored[-1]}, which has a higher number")
         return self.table.read(batch, matching=rows).select(*self.timeline.keys, F.inline("points"))
 
     def extend(self, recalled: DataFrame, rows: DataFrame) -> DataFrame:
