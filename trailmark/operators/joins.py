@@ -26,6 +26,16 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join that leaves ``facts`` where they are if the stored table ``lookup`` is small.
+
+    Its files give its size. Beyond ``MAX_BROADCAST_BYTES`` this is a ``skew_join``.
+    """
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(facts, lookup, keys, how)
+
+
 def for_each_definition(
     rows: DataFrame, definitions: DataFrame, spread_by: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
