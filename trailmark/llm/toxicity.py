@@ -26,12 +26,17 @@ from trailmark.llm.subsequences import (
     word_kernel,
 )
 from trailmark.llm.training import balanced_sample, class_sizes, matrix_of, with_texts
+from trailmark.session import across_cores
 from trailmark.sources.scratch import materialize, staged
 
 # What a document's score is computed from. The last is always 1.
-EVIDENCE = ("worst_sentence", "second_worst_sentence", "toxic_share", "length", "constant")
+EVIDENCE = ("worst_sentence", "second_worst_sentence", "margin_per_hundred_words", "constant")
 
-_MAX_SUSPECTS = 4000
+# A word marks toxic text if it is this many times as frequent there, with this log-likelihood ratio against chance.
+_MIN_LIFT = 12
+_MIN_SURPRISE = 9
+_MIN_STEM_CHARS = 3
+_MAX_CULPRITS = 4000
 _MAX_REMEMBERED_WORDS = 400_000
 _SENTENCE_SLICE_BYTES = 128 << 10
 
@@ -46,7 +51,7 @@ class ToxicityModel:
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
-    calibration: tuple[float, ...] = (4.0, 0.0, 0.0, 0.0, 0.0)
+    calibration: tuple[float, ...] = (4.0, 0.0, 0.0, 0.0)
 
 
 class _Judge:
@@ -79,11 +84,11 @@ class _Judge:
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ``EVIDENCE`` and its number of toxic sentences."""
         vocabulary, words, word_bounds, bounds = split_sentences(texts)
-        margins = np.clip(self._model.bias + sums(self._word_margins(vocabulary)[words], word_bounds), -1, 1)
+        margins = np.clip(self._model.bias + sums(self._word_margins(vocabulary)[words], word_bounds), -1, 3)
         worst = [np.sort(np.append(margins[start:stop], (-1, -1)))[:-3:-1] for start, stop in pairwise(bounds)]
-        toxic, count = sums(margins > 0, bounds), np.diff(bounds)
-        evidence = np.column_stack([worst, np.sqrt(toxic / np.maximum(count, 1)), np.log1p(count), np.ones(len(texts))])
-        return evidence, toxic
+        length = np.diff(word_bounds[bounds])
+        density = np.sqrt(sums(np.maximum(margins, 0), bounds) / (1 + length / 100))
+        return np.column_stack([worst, density, np.ones(len(texts))]), sums(margins > 0, bounds)
 
     def scores(self, texts: pa.Array) -> list:
         evidence, toxic = self.evidence(texts)
@@ -110,61 +115,70 @@ def _distinct_words(texts: pa.Array) -> list:
     return [lists(pa.array(vocabulary, pa.string()).take(words), bounds)]
 
 
-def _culprits(bags: DataFrame) -> list[str]:
-    """The words that best explain which of a bounded set of ``bag``s of ``words`` have ``label`` 1, likeliest first.
+def _tallies(bags: DataFrame) -> DataFrame:
+    """For each ``word``, how many of the ``bag``s of ``words`` that hold it are ``toxic`` and ``clean``."""
+    seen = bags.select("bag", "label", F.explode("words").alias("word")).distinct()
+    toxic = F.sum("label")
+    return materialize(seen.groupBy("word").agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean")))
+
 
-    Each word is taken to make a bag toxic with some chance of its own. Expectation-maximization
-    finds the chances, and clears the words that merely keep bad company.
+def _culprits(tallies: DataFrame, most: int) -> list[str]:
+    """The words that are beyond doubt far commoner in toxic bags than in clean ones, commonest first.
+
+    A rare form of an insult is convicted by its stem, which pools the tallies of all longer words that begin so.
     """
-    seen = bags.select("bag", "label", F.explode("words").alias("word")).distinct()
-    tallies = seen.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.when(F.col("label") == 1, F.col("bag")))).alias("toxic"), F.count("*").alias("n")
+    all_toxic, all_clean = tallies.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not all_toxic or not all_clean:
+        return []
+    lengths = F.sequence(F.least(F.length("word"), F.lit(_MIN_STEM_CHARS)), F.length("word"))
+    forms = tallies.withColumn("length", F.explode(lengths)).withColumn(
+        "form", F.expr("if(length < length(word), concat(left(word, length), '-'), word)")
     )
-    suspicion = F.size("toxic") / (F.col("n") + 2)
-    suspects = tallies.where("size(toxic) > 0").orderBy(suspicion.desc(), "word").limit(_MAX_SUSPECTS).toArrow()
-    toxic = suspects["toxic"].combine_chunks()
-    word, bag = toxic.value_parent_indices().to_numpy(), toxic.flatten().dictionary_encode().indices.to_numpy()
-    trials = suspects["n"].to_numpy() + 2
-    chances = np.bincount(word, minlength=len(trials)) / trials / 2
-    for _ in range(50):
-        spoiled = -np.expm1(np.bincount(bag, np.log1p(-chances[word])) - 1e-3)
-        chances = np.bincount(word, chances[word] / spoiled[bag], len(trials)) / trials
-    guilty = np.argsort(-chances, kind="stable")[: np.count_nonzero(chances > 0.1)]
-    return suspects["word"].take(guilty).to_pylist()
+    toxic, clean, usual = F.sum("toxic"), F.sum("clean"), all_toxic / (all_toxic + all_clean)
+    surprise = sum(
+        F.zeroifnull(count * F.log(count / (toxic + clean) / share))
+        for count, share in ((toxic, usual), (clean, 1 - usual))
+    )
+    guilty = (surprise >= _MIN_SURPRISE) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean)
+    convicted = forms.groupBy("form").agg(guilty.alias("guilty")).where("guilty")
+    words = forms.where("toxic > 0").join(convicted, "form").select("word", "toxic").distinct()
+    return [row.word for row in words.orderBy(F.desc("toxic"), "word").limit(most).collect()]
 
 
 def label_sentences(examples: DataFrame) -> DataFrame:
-    """Sentences with ``text`` and ``label`` from a bounded set of documents with ``doc_id``, ``text`` and ``label``.
+    """Sentences with ``text`` and ``label`` from documents with ``doc_id``, ``text`` and ``label``.
 
     All sentences of a clean document are clean. Of a toxic one, those are toxic that hold a word
     which tells toxic documents from clean ones; nothing is known of its others, so they are left out.
+    A sentence counts once per label, so that copies of a document are no further evidence.
     """
     split = with_text_fields(examples, _sentences, "sentences array<array<string>>")
-    sentences = materialize(split.select(F.col("doc_id").alias("bag"), "label", F.explode("sentences").alias("words")))
-    culprits = _culprits(sentences)
-    telling = sentences.where((F.col("label") == 0) | F.exists("words", lambda word: word.isin(culprits)))
-    return telling.select(F.array_join(F.sort_array("words"), " ").alias("text"), "label")
-
-
-def _landmarks(sample: DataFrame, count: int) -> list[str]:
-    """Words that mark toxic sentences, the clean words most like them, and the commonest words."""
-    bags = with_text_fields(sample, _distinct_words, "words array<string>").withColumn("bag", F.xxhash64("text"))
-    with staged(bags.drop("text")) as stored:
-        culprits = _culprits(stored)[: count // 2]
-        if not culprits:
-            return []
-        clean = stored.where("label = 0").select(F.explode("words").alias("text")).groupBy("text").count()
-        kernel = partial(sentence_kernel, landmarks=culprits)
-        compared = with_text_fields(clean, lambda texts: [kernel(texts).max(axis=1)], "likeness float")
-        worth = F.pow("likeness", 4) * F.sqrt("count")
-        others = compared.orderBy(worth.desc(), "text").limit(count - len(culprits)).collect()
-    return list(dict.fromkeys([*culprits, *(row.text for row in others)]))
-
-
-def _fit_machine(sample: DataFrame, landmark_count: int, penalty: float) -> ToxicityModel:
-    landmarks = _landmarks(sample, landmark_count)
-    if not landmarks:
-        return ToxicityModel()
+    bags = split.withColumn("words", F.explode("sentences")).groupBy("label", F.sort_array("words").alias("words"))
+    sentences = materialize(bags.agg(F.min("doc_id").alias("bag")))
+    culprits = F.split(F.lit(" ".join(_culprits(_tallies(sentences), _MAX_CULPRITS))), " ")
+    telling = sentences.where((F.col("label") == 0) | F.arrays_overlap("words", culprits))
+    return telling.select(F.array_join("words", " ").alias("text"), "label")
+
+
+def _landmarks(sentences: DataFrame, count: int) -> list[str]:
+    """Words that mark toxic sentences, and the clean words that are most like them and most common."""
+    bags = with_text_fields(sentences, _distinct_words, "words array<string>")
+    tallies = _tallies(bags.withColumn("bag", F.xxhash64("text")))
+    culprits = _culprits(tallies, count // 2)
+    if not culprits:
+        return []
+    kernel = partial(word_kernel, landmarks=culprits)
+    compared = with_text_fields(
+        across_cores(tallies.where("clean > toxic")),
+        lambda words: [kernel(words.to_pylist()).max(axis=1)],
+        "likeness float",
+        "word",
+    )
+    others = compared.orderBy((F.pow("likeness", 4) * F.sqrt("clean")).desc(), "word").limit(count - len(culprits))
+    return list(dict.fromkeys([*culprits, *(row.word for row in others.collect())]))
+
+
+def _fit_machine(sample: DataFrame, landmarks: list[str], penalty: float) -> ToxicityModel:
     basis = nystrom_basis(word_kernel(landmarks, landmarks)).astype(np.float32)
 
     def embed(texts: pa.Array) -> list:
@@ -183,19 +197,22 @@ def fit_sentence_model(
     """Train on at most ``max_sentences`` sentences with ``text`` and ``label``, 1 for toxic.
 
     Three quarters are a balanced sample. The rest are the clean sentences that a first machine finds
-    most toxic, since a long document offers many chances for a false alarm. Without a toxic
-    sentence, the model finds nothing toxic.
+    most toxic, since a long document offers many chances for a false alarm. Unless some word
+    marks the toxic sentences, the model finds nothing toxic.
     """
     cores = sentences.sparkSession.sparkContext.defaultParallelism
     with staged(sentences.select("text", "label").where("text IS NOT NULL AND label IN (0, 1)")) as known:
+        words = _landmarks(known, landmarks)
+        if not words:
+            return ToxicityModel()
         balanced = balanced_sample(known, max_sentences * 3 // 4, "text").drop("priority")
         with staged(balanced.repartition(cores)) as sample:
-            judge = _Judge(_fit_machine(sample, landmarks, penalty))
+            judge = _Judge(_fit_machine(sample, words, penalty))
             clean = with_text_fields(known.where("label = 0"), judge.sentence_margins, "margin double")
             close = clean.where("margin > -1").withColumn("margin", F.round("margin", 6)).distinct()
             hardest = close.orderBy(F.desc("margin"), "text").limit(max_sentences // 4).drop("margin")
             with staged(sample.union(hardest).repartition(cores)) as widened:
-                return _fit_machine(widened, landmarks, penalty)
+                return _fit_machine(widened, words, penalty)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel:
