@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-Two base rules are fixed. The others are tuned on a quarter of the labels and then loosened or
-tightened together, per stratum, by a slack that the remaining labels certify: an exact binomial
+Two base rules are fixed. The others are tuned per stratum on a quarter of the labels, and then loosened or
+tightened together by a slack that the remaining labels certify: an exact binomial
 test must show that its rate of false rejections is within the allowed risk. Slacks are nested, so
 testing them in order costs nothing; across strata the error is divided as Bonferroni does.
 
@@ -9,7 +9,7 @@ Everything here is built from Spark's own functions. No Python runs on the execu
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.columns import lane, named
 from trailmark.llm.frames import WORD, group_key, text_or_empty, with_fields, with_lookup
-from trailmark.operators.joins import skew_join
+from trailmark.operators.joins import lookup_join, skew_join
 from trailmark.sources.scratch import materialize, staged
 
 MIN_WORDS = 50
@@ -116,21 +116,26 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), successes), start, add_term, lambda state: F.exp(state["total"]))
 
 
-def _tuned_rungs(tuning: DataFrame) -> dict[str, int]:
-    """For each rule, the rung that 99 in 100 good documents pass, but none below its starting limit."""
-    highest = tuning.where("label = 1").agg(*[F.percentile(rule, 0.99).alias(rule) for rule in RULES]).first()
-    return {rule: max(math.ceil(highest[rule] or 0), 0) for rule in RULES}
+def _tuned_rungs(tuning: DataFrame) -> DataFrame:
+    """Per stratum ``key`` and rule, the rung that 99 in 100 good documents pass."""
+    usual = F.struct(*[F.ceil(F.percentile(rule, 0.99)).alias(rule) for rule in RULES])
+    return tuning.where("label = 1").groupBy("key").agg(usual.alias("tuned"))
 
 
-def _rejections(holdout: DataFrame, tuned: Mapping[str, int]) -> DataFrame:
+def _tuned(rule: str) -> Column:
+    """Tuning only loosens a limit, and leaves it alone in a stratum that it hasn't seen."""
+    return F.greatest(F.col("tuned")[rule], F.lit(0))
+
+
+def _rejections(holdout: DataFrame) -> DataFrame:
     """Per stratum ``key`` and ``slack``, how many good and poor documents that slack would reject."""
-    needed = F.greatest(*[F.col(rule) - rung for rule, rung in tuned.items()], F.lit(-_MAX_SLACK))
-    tallies = holdout.groupBy("key", F.least(needed, F.lit(_MAX_SLACK + 1)).alias("needed"), "label").count()
+    needed = F.greatest(*[F.col(rule) - _tuned(rule) for rule in RULES], F.lit(-_MAX_SLACK))
+    tallies = holdout.groupBy("key", "tuned", F.least(needed, F.lit(_MAX_SLACK + 1)).alias("needed"), "label").count()
     slacks = tallies.withColumn("slack", F.explode(F.sequence(F.lit(-_MAX_SLACK), F.lit(_MAX_SLACK))))
     good, rejected = F.col("label") == 1, F.col("needed") > F.col("slack")
     cases = {"n_good": good, "good_rejected": good & rejected, "poor_rejected": ~good & rejected}
     totals = {name: F.sum(F.when(case, F.col("count")).otherwise(0)) for name, case in cases.items()}
-    return slacks.groupBy("key", "slack").agg(*named(totals))
+    return slacks.groupBy("key", "tuned", "slack").agg(*named(totals))
 
 
 def certify_cutoffs(
@@ -146,17 +151,18 @@ def certify_cutoffs(
     graded = passing.select("doc_id", group_key(stratum).alias("key"), *[_rung(rule).alias(rule) for rule in RULES])
     with staged(skew_join(graded, labels.select("doc_id", "label"), ["doc_id"]).distinct()) as labelled:
         tuning = lane(4, "doc_id") == 0
-        tuned, holdout = _tuned_rungs(labelled.where(tuning)), labelled.where(~tuning)
+        tuned = materialize(_tuned_rungs(labelled.where(tuning)))
+        holdout = lookup_join(labelled.where(~tuning), tuned, ["key"], "left")
         strata = holdout.where("label = 1").select("key").distinct().count()
 
         hopeful = F.col("good_rejected") < guarantee.risk * F.col("n_good")
         p_value = F.when(hopeful, binomial_cdf(F.col("good_rejected"), F.col("n_good"), guarantee.risk))
-        tested = _rejections(holdout, tuned).withColumn("p_value", p_value)
+        tested = _rejections(holdout).withColumn("p_value", p_value)
         certified = tested.where(F.col("p_value") * strata <= guarantee.error)
 
         merit = Window.partitionBy("key").orderBy(F.expr("good_rejected - poor_rejected"), F.abs("slack"), "slack")
         best = certified.withColumn("place", F.row_number().over(merit)).where("place = 1").drop("place")
-        rungs = {rule: F.col("slack") + rung for rule, rung in tuned.items()}
+        rungs = {rule: F.col("slack") + _tuned(rule) for rule in RULES}
         cutoffs = {rule: RULES[rule][2] * F.pow(2.0, rung / _RUNGS_PER_DOUBLING) for rule, rung in rungs.items()}
         return materialize(best.withColumns({"rungs": F.struct(*named(rungs)), "cutoffs": F.struct(*named(cutoffs))}))
 
