@@ -101,6 +101,8 @@ def test_cheaters_have_the_unusual_sessions(spark, large_dir):
     assert area_under_roc(labelled["score"], labelled["review_label"]) > 0.75
 
     ranked = sessions.toPandas()
+    located = "FROM gps_fixes WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND session_id IS NOT NULL"
+    assert len(ranked) == len(connect(large_dir).sql(f"SELECT DISTINCT user_id, device_id, session_id {located}"))
     assert (ranked["rank"] == ranked["anomaly_score"].rank(method="min", ascending=False)).all()
 
 
@@ -116,10 +118,18 @@ def test_a_metronome_stands_out_among_walkers(spark):
         for walker in range(30)
         for step in range(12)
     ]
-    odd = [rows[0], fix(9001, 0, None), fix(9002, 0, session_id=None), fix(9003, 0, session_id="too short")]
+    odd = [rows[0], fix(9001, 0, None), fix(9002, 0, session_id=None), fix(9003, 0, session_id="one fix")]
     scored = anomalies.session_anomaly_scores(located_fixes(frame(spark, GPS_FIXES, rows + odd), "session_id"))
     assert_same_rows(scored.where("rank = 1").select("session_id", "most_unusual"), [("s0", "timing_jitter")])
-    assert scored.where("anomaly_score IS NOT NULL").count() == 30
+    assert scored.where("anomaly_score IS NOT NULL").count() == 31
+
+    frozen = [fix(5000 + step, 0, 10.0 + step % 2, session_id="frozen clock") for step in range(50)]
+    brief = [fix(6000 + step, 1000 * step, 10.0 * step, session_id="five jumps") for step in range(5)]
+    fixes = located_fixes(frame(spark, GPS_FIXES, rows + frozen + brief), "session_id")
+    assert column(anomalies.session_anomaly_scores(fixes).where("rank <= 2"), "session_id") == [
+        "five jumps",
+        "frozen clock",
+    ]
 
 
 @pytest.mark.parametrize("plan", [plans.cheater_classifier, plans.return_prediction, plans.player_segments])

@@ -14,12 +14,11 @@ BY_PHONE_SESSION = Timeline(("user_id", "device_id", "session_id"), tiebreak="fi
 # The percentiles that bound ordinary behaviour, about one standard deviation each way, and the median.
 _USUAL = [0.16, 0.5, 0.84]
 _MIN_SPREAD = 0.05
-_MAX_DEVIATION = 10.0
 _SCORE_DECIMALS = 3
 
 
-def session_traits(fixes: DataFrame, min_steps: int = 5) -> DataFrame:
-    """How each session with at least ``min_steps`` timed steps moves and keeps time, on log scales."""
+def session_traits(fixes: DataFrame) -> DataFrame:
+    """How each session moves and keeps time, on log scales. A trait that it has too few fixes to show is null."""
 
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
         here = Point.of()
@@ -39,20 +38,21 @@ def session_traits(fixes: DataFrame, min_steps: int = 5) -> DataFrame:
         "interval": F.avg(F.log1p("time_diff_seconds")),
         "timing_jitter": F.avg(F.log1p("gap_change_ms")),
         "straightness": F.avg("straightness"),
+        "untimed_distance": F.log1p(F.zeroifnull(F.sum(F.when(F.col("gap_ms") == 0, F.col("distance_km"))))),
     }
-    steps = BY_PHONE_SESSION.look_back(fixes.where(F.isnotnull("session_id")), 3, measure).where("gap_ms > 0")
-    sessions = steps.groupBy(*BY_PHONE_SESSION.keys).agg(F.count("*").alias("steps"), *named(traits))
-    return sessions.where(F.col("steps") >= min_steps)
+    steps = BY_PHONE_SESSION.look_back(fixes.where(F.isnotnull("session_id")), 3, measure)
+    return steps.groupBy(*BY_PHONE_SESSION.keys).agg(F.count("gap_ms").alias("steps"), *named(traits))
 
 
-def session_anomaly_scores(fixes: DataFrame, min_steps: int = 5) -> DataFrame:
-    """Each session's traits, its ``anomaly_score`` and ``rank``, and the trait that is ``most_unusual``.
+def session_anomaly_scores(fixes: DataFrame) -> DataFrame:
+    """Every session's traits, its ``anomaly_score`` and ``rank``, and the trait that is ``most_unusual``.
 
     What is normal is learned from percentiles, which the cheats themselves barely move; a cluster
     model would give a common cheat a cluster of its own and call it normal. The score is the root
-    mean square of the traits' deviations from the median, each in units of its spread on that side.
+    mean square of the traits' deviations from the median, each in units of its spread on that side and
+    compressed by a logarithm, so that one wild trait counts for less than several. A null trait is no deviation.
     """
-    sessions = materialize(session_traits(fixes, min_steps))
+    sessions = materialize(session_traits(fixes))
     traits = [name for name in sessions.columns if name not in (*BY_PHONE_SESSION.keys, "steps")]
     usual = sessions.agg(*[F.percentile_approx(name, _USUAL) for name in traits]).first()
     deviations = []
@@ -60,7 +60,7 @@ def session_anomaly_scores(fixes: DataFrame, min_steps: int = 5) -> DataFrame:
         low, median, high = percentiles or (0.0, 0.0, 0.0)
         above = (F.col(name) - median) / max(high - median, _MIN_SPREAD)
         below = (median - F.col(name)) / max(median - low, _MIN_SPREAD)
-        deviations.append(F.least(F.greatest(above, below, F.lit(0.0)), F.lit(_MAX_DEVIATION)))
+        deviations.append(F.log1p(F.greatest(above, below, F.lit(0.0))))
 
     mean_square = sum(deviation * deviation for deviation in deviations) / len(deviations)
     worst = F.array_position(F.array(*deviations), F.greatest(*deviations)).cast("int")
@@ -70,7 +70,7 @@ def session_anomaly_scores(fixes: DataFrame, min_steps: int = 5) -> DataFrame:
             "most_unusual": F.element_at(F.lit(traits), worst),
         }
     )
-    # The score has at most 10,001 values, so ranking them takes one small task and a broadcast.
+    # No trait exceeds 50, so there are under 7,000 scores, and ranking them takes one small task and a broadcast.
     ahead = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
     ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", (ahead + 1).alias("rank"))
     return scored.join(F.broadcast(ranks), "anomaly_score").select("rank", *scored.columns)
