@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.events import is_type
-from trailmark.operators.experiments import USER_TEST, bucket_users, latest_definitions
+from trailmark.operators.experiments import USER_TEST, bucket_pairs, latest_definitions
 from trailmark.operators.joins import skew_join
 from trailmark.schemas import ANONYMOUS, EXPLORATION, SUSPICIOUS
 
@@ -94,8 +94,9 @@ def sample_ratio_check(assignments: DataFrame, experiments: DataFrame) -> DataFr
 def assignment_conflicts(stored: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per defined test, how many users blur its results by not staying in one variant.
 
-    ``split_users`` have phones that disagree. ``drifted_users`` hold a variant that the current
-    definition would not give them, so a new phone would put them elsewhere.
+    ``split_users`` have phones that disagree. ``drifted_users`` hold a variant other than the one
+    that their hash falls into under the current traffic share and weights, or fall into none. Targeting,
+    status and dates decide who may enter a test, not where they land, and play no part.
     """
     users = (
         _signed_in(stored)
@@ -105,14 +106,13 @@ def assignment_conflicts(stored: DataFrame, experiments: DataFrame) -> DataFrame
             (F.min("variant_id") != F.max("variant_id")).alias("split"),
         )
     )
-    today = bucket_users(users.select("user_id").distinct(), latest_definitions(experiments))
     return (
-        users.join(today.select(*USER_TEST, "variant.variant_id"), USER_TEST)
+        bucket_pairs(users, latest_definitions(experiments))
         .groupBy("test_name")
         .agg(
             F.count("*").alias("users"),
             F.count_if("split").alias("split_users"),
-            F.count_if(~F.col("held").eqNullSafe(F.col("variant_id"))).alias("drifted_users"),
+            F.count_if(~F.col("held").eqNullSafe(F.col("variant.variant_id"))).alias("drifted_users"),
         )
     )
 

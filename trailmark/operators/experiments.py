@@ -3,8 +3,9 @@
 Players are bucketed exactly as the app does it, so the job and the phones agree on every variant.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,11 +122,20 @@ def pick_variant(user_hash: Column, limits: Column) -> Column:
 
 def bucket_users(users: DataFrame, tests: DataFrame) -> DataFrame:
     """Each user with each test: ``user_hash``, ``in_traffic``, and the ``variant`` they would get, if any."""
+    return _bucketed(users, tests, partial(for_each_definition, spread_by="user_id"))
+
+
+def bucket_pairs(pairs: DataFrame, tests: DataFrame) -> DataFrame:
+    """Like ``bucket_users``, for just the given pairs of ``user_id`` and ``test_name``."""
+    return _bucketed(pairs, tests, partial(skew_join, keys=["test_name"]))
+
+
+def _bucketed(users: DataFrame, tests: DataFrame, pair_up: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     head = F.concat(or_default(F.nullif("user_id", F.lit("")), ANONYMOUS), F.lit("_"))
     prepared = tests.withColumns(
         {"_tail": text_hash("test_name"), "_shift": text_shift("test_name"), "_limits": variant_limits()}
     )
-    pairs = for_each_definition(users.withColumn("_head", text_hash(head)), prepared, "user_id")
+    pairs = pair_up(users.withColumn("_head", text_hash(head)), prepared)
     return (
         pairs.withColumn("user_hash", F.abs(joined_hash("_head", "_tail", "_shift")))
         .withColumn("in_traffic", F.col("user_hash") % TRAFFIC_BUCKETS < F.col("traffic_allocation") * TRAFFIC_BUCKETS)
