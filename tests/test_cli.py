@@ -1,12 +1,20 @@
 """The command line, from uploads to a dashboard."""
 
+import json
+
 import pytest
 
-from tests.builders import column
+from tests.builders import DAY_START, column, event, frame, moment
+from tests.compare import assert_matches_sql
 from tests.faults import data_files
 from trailmark.cli import main
-from trailmark.plans import all_plans
+from trailmark.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from trailmark.plans import all_plans, streams_sql
+from trailmark.schemas import STREAM_RECORDS
 from trailmark.sources.inputs import read_input
+from trailmark.sources.raw import RawEvents
+from trailmark.streaming.ingest import RetryFilter
+from trailmark.streaming.serving import LiveActivity
 
 
 @pytest.fixture
@@ -26,8 +34,9 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 
 
 def test_a_plan_is_written_as_parquet(spark, run, tmp_path):
-    run("query --name fraud_timeline --data DATA --output @result")
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 24
+    run("query --name fraud_timeline --data DATA --output @result --as-of 2024-03-03")
+    hours = column(spark.read.parquet(str(tmp_path / "result")), "bucket_ms")
+    assert hours == list(range(DAY_START, DAY_START + DAY_MS, HOUR_MS))
     with pytest.raises(ValueError, match="no plan"):
         run("query --name nonsense --data DATA")
 
@@ -41,10 +50,15 @@ def test_the_jobs_feed_each_other(spark, run, tmp_path):
     run("daily --raw @raw --tables @tables --feeds @feeds --dates 2024-03-02 --any-file-count")
     run("scan --tables @tables --state @scan --number 1 --start 2024-03-02 --end 2024-03-03")
     run("active-users --tables @tables --summaries @summaries --dates 2024-03-02")
-    run("dashboard --tables @tables --panels @panels --as-of 2024-03-03")
+    run("dashboard --tables @tables --panels @panels --as-of 2024-03-03 --granularity day")
+    run("roll-up --raw @raw --summaries @hours --dates 2024-03-02 --lines")
+    run("rolled-up-panels --summaries @hours --panels @rolled --as-of 2024-03-03 --granularity all")
     run("reset --data DATA --maps @maps --ledger @ledger")
     features = column(spark.read.json(str(tmp_path / "panels" / "feature_usage")), "action_type")
     assert {"tile_revisited", "ab_test_assignment", "ab_test_conversion"} <= set(features)
+    outputs = ("panels/user_activity", "rolled/all/activity", "panels/ab_test_results", "rolled/all/ab_test")
+    events = [column(spark.read.json(str(tmp_path / output)), "events") for output in outputs]
+    assert events[0] == events[1] and events[2] == events[3] and len(events[2]) > len(events[0]) == 1
 
 
 @pytest.mark.parametrize(
@@ -68,3 +82,34 @@ def test_the_detector_takes_thresholds(spark, run, data_root, tmp_path):
     assert alerts.where("""contains(message, '"threshold_meters":0.5')""").count() > 100
     with pytest.raises(ValueError, match="unknown settings"):
         run("detect --source @stream --state @state --alerts @alerts --rules speed=1")
+
+
+def test_a_backlog_of_files_in_no_order_gives_exact_results(spark, run, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    RawEvents(spark, str(tmp_path / "raw")).append(read_input(spark, data, "game_events").repartition(4))
+    run("live-activity --raw @raw --state @activity --max-files 15")
+    run("drop-retries --raw @raw --state @retries")
+    activity = LiveActivity(spark, f"{tmp_path}/activity").table
+    passed = RetryFilter(spark, f"{tmp_path}/retries").passed
+    assert len(activity.log.batches()) > 2
+    assert_matches_sql(activity.read(), streams_sql.STREAM_LIVE_ACTIVITY, data)
+    first_deliveries = f"SELECT event_id FROM ({streams_sql.STREAM_DEDUPE_RETRIES})"
+    assert_matches_sql(passed.read().select("event_id"), first_deliveries, data)
+
+
+def test_the_clock_finishes_the_last_period_and_the_last_wait(spark, run, tmp_path):
+    records = []
+    for number, offset in enumerate([0, 1, 5 * MINUTE_MS, 5 * MINUTE_MS + 1]):
+        place = {"latitude": 10.0 * (number % 2), "longitude": 0.0, "accuracy": 5.0}
+        sent = event(number, DAY_START + offset, user_id=f"user{number // 2}", location=place) | {"received_at": None}
+        records.append((number, "a", moment(DAY_START + offset), json.dumps(sent)))
+    frame(spark, STREAM_RECORDS, records).write.parquet(str(tmp_path / "stream"))
+
+    run("volume-alarm --source @stream --state @volume --thresholds 1 --until 2024-03-03")
+    run("detect-in-order --source @stream --state @ordered --until 2024-03-03")
+    run("detect --source @stream --state @detector --alerts @alerts")
+    run("tick --state @risk --now 2024-03-03")
+    run("risk-alarm --alerts @alerts --state @risk --threshold 0")
+    periods = [column(spark.read.json(f"{tmp_path}/{job}/alarms"), "period_start_ms") for job in ("volume", "risk")]
+    assert periods == [[DAY_START + 5 * MINUTE_MS], [DAY_START, DAY_START + 5 * MINUTE_MS]]
+    assert column(spark.read.parquet(f"{tmp_path}/ordered/alerts"), "event_id") == [1, 3]

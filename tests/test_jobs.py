@@ -12,7 +12,7 @@ from tests.faults import crash_at, data_files
 from trailmark import schemas
 from trailmark.functions.clock import DAY_MS, HOUR_MS
 from trailmark.jobs.daily import LoadReport, backfill_late_events, run_daily_etl
-from trailmark.jobs.dashboard import refresh_dashboard
+from trailmark.jobs.dashboard import DashboardRollups, refresh_dashboard
 from trailmark.jobs.experiments import AttributionReport, ExperimentLedger
 from trailmark.jobs.fraud_scan import ALERT, FraudScan
 from trailmark.jobs.maps import PlayerMaps
@@ -104,12 +104,28 @@ def test_each_dashboard_refresh_adds_a_complete_set_of_panels(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "tables"))
     rows = [event(0, DAY_START - 90 * DAY_MS), event(1, location={"latitude": 11.0, "longitude": 20.0})]
     warehouse.table(LOCATIONS).append(location_events(frame(spark, schemas.GAME_EVENTS, rows)))
+    # The old day is made unreadable on purpose: its last pings must be enough.
+    for path in data_files(tmp_path / "tables" / LOCATIONS / "year=2023"):
+        path.write_bytes(b"unreadable")
     for hours in (1, 2):
         panels = refresh_dashboard(warehouse, str(tmp_path / "panels"), moment(DAY_START + HOUR_MS), hours)
     assert column(panels["user_activity"], "distance_covered", order="bucket_ms") == [0, pytest.approx(111.194927)]
     assert len(list((tmp_path / "panels").glob("*/batch=1"))) == len(panels) == 8
 
 
+def test_rollups_merge_late_events_and_count_no_load_and_no_user_twice(spark, tmp_path):
+    store, noon = DashboardRollups(spark, str(tmp_path / "summaries")), moment(DAY_START + 12 * HOUR_MS)
+    tested = [event(0, event_type=schemas.ACTION, metadata={"test_name": name}) for name in ("t", "other")]
+    later = [event(2), event(3, DAY_START + HOUR_MS), event(4, user_id="bob"), event(5, DAY_START + 12 * HOUR_MS)]
+    for number, rows in ((1, [event(1), *tested]), (2, later), (2, later)):
+        store.load(frame(spark, schemas.GAME_EVENTS, rows), number)
+    panels = store.refresh(str(tmp_path / "panels"), noon, 24, "day", "t")
+    assert_same_rows(panels["activity"], [(DAY_START, 4, 2)])
+    assert_same_rows(panels["ab_test"], [(DAY_START, 1, 1, "t", None, 0)])
+    with pytest.raises(ValueError, match="whole hours"):
+        store.refresh(str(tmp_path / "panels"), moment(DAY_START + 1), 24, "day")
+
+
 def test_uploads_land_once_however_often_they_are_ingested(spark, rough_dir, tmp_path):
     uploads = read_input(spark, rough_dir, "upload_batches")
     ingest = UploadIngest(spark, str(tmp_path / "raw"), str(tmp_path / "quarantine"))
@@ -178,6 +194,9 @@ def test_exploring_in_numbered_slices_equals_one_run(spark, tmp_path):
     assert column(at_once.maps.tiles.read().where("exploration_suspicious"), "fix_id") == list(range(8, 14))
     assert_same_rows(in_slices.maps.tiles.read(), at_once.maps.tiles.read())
     assert_same_rows(in_slices.events.read(), at_once.events.read())
+    ninth = in_slices.events.read().where("metadata.fix_id = 8 AND metadata.suspicious_type = 'rapid_exploration'")
+    evidence = json.loads(ninth.first()["metadata"]["details"])
+    assert (evidence["tiles_per_minute"], evidence["threshold"], len(set(evidence["recent_tiles"]))) == (9, 8, 9)
     with pytest.raises(ValueError, match="higher number"):
         in_slices.run(*fixes, number=0)
 
@@ -190,6 +209,18 @@ def test_a_reset_keeps_the_coverage_of_what_was_explored_later(spark, tmp_path):
     assert column(explorer.maps.coverage.read(), "date") == [(DAY_START + HOUR_MS) // 1000] * 20
 
 
+def test_loading_old_data_again_undoes_no_reset(spark, tmp_path):
+    explorer, fixes = Explorer(spark, tmp_path), [fix(1, DAY_START, 50.0), fix(2, DAY_START + 1)]
+    saved = frame(spark, schemas.SAVED_TILES, [("ann", 1, 1, 17, {"lat": 1.0, "lng": 1.0}, DAY_START)])
+    explorer.run(fixes[0], number=1)
+    explorer.maps.reset(frame(spark, schemas.RESET_REQUESTS, [("ann", DAY_START)]))
+    assert explorer.maps.history().points().isEmpty()
+    explorer.maps.merge_snapshot(saved)
+    explorer.run(*fixes, number=2)
+    assert_same_rows(explorer.maps.tiles.read().select("fix_id", "history_count"), [(2, 1)])
+    assert column(explorer.maps.coverage.read(), "fix_id") == [2] * 20
+
+
 def test_snapshots_merge_the_same_in_parts_and_repeated(spark, rough_dir, tmp_path):
     saved = read_input(spark, rough_dir, "saved_tiles")
     at_once, in_parts = (PlayerMaps(spark, str(tmp_path / name), buckets=2) for name in ("once", "parts"))

@@ -44,6 +44,11 @@ def test_a_panel_reads_only_its_interval_and_its_columns(physical_plan):
     assert "struct<event_type:string,timestamp:bigint,user_id:string,device_info:struct<platform:string>>" in plan
 
 
+def test_the_alert_timeline_judges_only_its_interval(physical_plan):
+    (scan,) = [line for line in physical_plan("server_alert_timeline").splitlines() if "EqualTo(event_type" in line]
+    assert "GreaterThanOrEqual(timestamp,1709380740000), LessThanOrEqual(timestamp,1709467199999)" in scan
+
+
 def test_all_six_rules_share_one_scan_one_shuffle_and_one_sort(physical_plan):
     steps = re.findall(r"^\(\d+\) (\w+)", physical_plan("fraud_alerts"), re.MULTILINE)
     assert [steps.count(step) for step in ("Scan", "Exchange", "Sort")] == [1, 1, 1]

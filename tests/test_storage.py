@@ -11,13 +11,15 @@ from tests.compare import assert_same_rows
 from tests.faults import crash_at, data_files
 from trailmark.functions.clock import DAY_MS, HOUR_MS, Interval
 from trailmark.operators.events import location_events
+from trailmark.operators.movement import BY_USER
 from trailmark.schemas import GAME_EVENTS, LONG, STRING, record
 from trailmark.sources.batches import BatchLog, KeyedTable
 from trailmark.sources.feeds import LOCATION_FEED, FeedFiles
+from trailmark.sources.history import History
 from trailmark.sources.inputs import read_input
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder, staged
-from trailmark.sources.tables import Table, UserTable
+from trailmark.sources.tables import BUCKET_BYTES_SETTING, Table, UserTable
 from trailmark.sources.warehouse import LOCATIONS, Warehouse
 
 ROW = record(user_id=STRING, value=LONG)
@@ -114,6 +116,28 @@ def test_an_interrupted_rewrite_is_completed_once_by_the_next_to_open_the_table(
     assert_same_rows(UserTable(spark, str(tmp_path), ROW, buckets=1).read(), [("bob", 2), ("cat", 3)])
 
 
+def test_buckets_follow_the_size_of_the_table_and_a_user_is_read_from_one(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path)
+    session.conf.set(BUCKET_BYTES_SETTING, 4000)
+    rows = session.range(20_000).selectExpr("string(id) AS user_id", "id AS value")
+    UserTable(session, path, ROW, buckets=1).append(session.range(1000).selectExpr("'first' AS user_id", "id AS value"))
+    table = UserTable(session, path, ROW, buckets=1)
+    assert table.buckets == 2
+    table.append(rows)
+    table.regroup()
+    own = UserTable(session, path, ROW).read_users(frame(session, ROW, [("77", 0)]))
+    assert table.buckets > 20 and table.read().count() == 21_000
+    assert own.collect() == [("77", 77)] and len(own.inputFiles()) == 1
+
+
+def test_a_history_drops_superseded_rows_and_can_still_repeat_its_last_run(spark, tmp_path):
+    history = History(spark, str(tmp_path), BY_USER, record(timestamp=LONG, event_id=LONG), depth=2)
+    shape = record(user_id=STRING, run=LONG, points=history.table.schema["points"].dataType)
+    history.table.append(frame(spark, shape, [("ann", run, [(run, run)]) for run in range(9)]))
+    assert_same_rows(history.recall(frame(spark, ROW, [("ann", 0)]), 8), [("ann", 7, 7)])
+    assert column(history.table.read(), "run") == [7, 8]
+
+
 def test_a_batch_is_written_whole_and_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), ROW)
     with pytest.raises(Exception, match="broken"):

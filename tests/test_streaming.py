@@ -1,6 +1,7 @@
 """The streaming jobs give the same result whatever their batches, restarts and crashes."""
 
 import json
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from trailmark import schemas
 from trailmark.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from trailmark.operators.alerts import PUBLISHED_ALERT
 from trailmark.operators.experiments import first_assignments
-from trailmark.plans import streams_sql
+from trailmark.operators.exploration import USER_TILE
+from trailmark.plans import streams_sql, tiles_sql
 from trailmark.sources.batches import BatchLog
 from trailmark.sources.inputs import INPUT_TABLES, read_input, read_inputs
 from trailmark.sources.raw import RawEvents
@@ -80,6 +82,22 @@ def test_arrival_order_detector(spark, state, rough_dir, run_roughly, crash_in):
     assert_matches_sql(job.quarantine.read().select("record_id", "payload", "status", "reason"), undecodable, rough_dir)
 
 
+def test_a_micro_batch_touches_only_the_state_of_its_own_users(spark, state, tmp_path):
+    def records(users: range) -> list[tuple]:
+        payloads = {user: event(user, user_id=f"user{user}") | {"received_at": None} for user in users}
+        return [(user, "a", moment(DAY_START), json.dumps(payload)) for user, payload in payloads.items()]
+
+    inbox = Inbox(spark, tmp_path, schemas.STREAM_RECORDS)
+    inbox.deliver(records(range(300)))
+    ArrivalOrderDetector(spark, state).catch_up(inbox.stream)
+    inbox.deliver(records(range(3)))
+    query = ArrivalOrderDetector(spark, state).start(inbox.stream, every="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    stored = query.recentProgress[0]["stateOperators"][0]
+    assert (stored["numRowsTotal"], stored["numRowsUpdated"]) == (300, 3)
+
+
 def test_event_time_detector(spark, state, rough_dir, run_roughly):
     job, inbox = run_roughly(
         lambda: EventTimeDetector(spark, state), "stream_records", ["arrived_at", "record_id"], "waiting"
@@ -142,6 +160,15 @@ def test_the_latest_event_that_counts_still_corrects_its_hour(spark, state, tmp_
     assert_same_rows(job.table.read().where(f"bucket_ms = {DAY_START}").select("events", "active_users"), [(2, 1)])
 
 
+def test_events_behind_the_watermark_or_without_an_arrival_time_count_exactly(spark, state, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, schemas.GAME_EVENTS), LiveActivity(spark, state)
+    much_later, unstamped = event(1, DAY_START + 30 * DAY_MS), event(3, user_id="bob") | {"received_at": None}
+    for batch in ([event(0), much_later], [much_later], [event(2), unstamped, unstamped]):
+        inbox.deliver(batch)
+        job.catch_up(inbox.stream)
+    assert_same_rows(job.table.read().where(f"bucket_ms = {DAY_START}").select("events", "active_users"), [(4, 2)])
+
+
 def test_live_sessions(spark, state, rough_dir, run_roughly):
     job, _ = run_roughly(lambda: LiveSessions(spark, state), "game_events", ["event_id"], "sessions")
     assert_matches_sql(job.table.read(), streams_sql.STREAM_SESSION_METRICS, rough_dir)
@@ -161,10 +188,16 @@ def test_live_tile_visits(spark, state, rough_dir, run_roughly):
 
 def test_live_exploration(spark, state, rough_dir, run_roughly):
     static = read_inputs(spark, rough_dir, "players", "blocked_regions", "saved_tiles")
-    job, _ = run_roughly(
-        lambda: LiveExploration(spark, state, *static), "gps_fixes", ["timestamp", "fix_id"], "rejected"
-    )
-    assert_matches_sql(job.tiles.read().drop("device_id", "timestamp"), streams_sql.STREAM_EXPLORE_TILES, rough_dir)
+    tables = Warehouse(spark, f"{state}/tables")
+    make_job = partial(LiveExploration, spark, state, *static, warehouse=tables)
+    job, _ = run_roughly(make_job, "gps_fixes", ["timestamp", "fix_id"], "rejected")
+    awarded = job.discoveries().select(*USER_TILE, "fix_id", "fraud_score", "exploration_suspicious")
+    assert_matches_sql(awarded, streams_sql.STREAM_EXPLORE_TILES, rough_dir)
+    uncovered = f"SELECT fix_id, new_keys::BIGINT AS count FROM ({streams_sql.LIVE_MAP_PUBLISHING}) WHERE new_keys > 0"
+    assert_matches_sql(job.maps.coverage.read().groupBy("fix_id").count().dropna(), uncovered, rough_dir)
+    built = f"SELECT event_type, count(*) AS count FROM ({tiles_sql.BUILD_EVENTS}) GROUP BY 1"
+    assert_matches_sql(job.events.read().groupBy("event_type").count(), built, rough_dir)
+    assert tables.table(LOCATIONS).read().count() == awarded.count()
     assert job.rejected.read().agg(F.min("risk_score")).first()[0] > 80 and job.out_of_order.read().isEmpty()
 
 
@@ -175,8 +208,8 @@ def test_live_exploration_ignores_a_repeat_and_sets_a_late_fix_aside(spark, stat
     for batch in ([fix(1, 1000), jump], [jump, fix(3, 0, 30.0)]):
         inbox.deliver(batch)
         job.catch_up(inbox.stream)
-    outcomes = job.tiles, job.rejected, job.out_of_order
-    assert [column(table.read(), "fix_id") for table in outcomes] == [[1], [2], [3]]
+    outcomes = job.discoveries(), job.rejected.read(), job.out_of_order.read()
+    assert [column(rows, "fix_id") for rows in outcomes] == [[1], [2], [3]]
 
 
 def test_the_archive_keeps_numbers_as_written_and_lands_each_record_once(spark, state, tmp_path):
@@ -221,6 +254,9 @@ def test_a_volume_alarm_needs_two_adjacent_periods_and_waits_for_the_second_to_e
     assert_same_rows(alarm.read(), [(1, DAY_START + period, 3, 2)])
     alarm.run_to_end(inbox.stream, FAR_FUTURE)
     assert_same_rows(alarm.read(), [(1, DAY_START + period, 3, 2), (1, DAY_START + 4 * period, 2, 2)])
+    assert alarm.late.read().isEmpty()
+    deliver(2)
+    assert column(alarm.late.read(), "earliest") == ["2024-03-02T00:10:00.000Z"]
 
 
 def test_the_risk_alarm_counts_high_risk_alerts_across_restarts(spark, state, tmp_path):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,18 @@ def test_the_ninth_tile_within_a_minute_is_too_fast(spark, span_ms, flagged):
     assert column(exploration.flag_rapid_exploration(visits).where("exploration_suspicious"), "fix_id") == flagged
 
 
+def test_a_burst_is_spread_over_tasks_and_keeps_its_whole_lists(spark):
+    burst = spark.range(4000).selectExpr(
+        "'ann' AS user_id", "'d1' AS device_id", "id * 20 AS timestamp", "id AS fix_id", "id AS tile_x", "0 AS tile_y"
+    )
+    reports = exploration.rapid_exploration(burst).selectExpr(
+        "fix_id", "tiles_per_minute", "recent_tiles[0]", "element_at(recent_tiles, -1)", "spark_partition_id()"
+    ).collect()
+    expected = [(at, min(at + 1, 3000), f"{max(at - 2999, 0)}-0-17", f"{at}-0-17") for at in range(8, 4000)]
+    assert_same_rows([row[:4] for row in reports], expected)
+    assert max(Counter(row[4] for row in reports).values()) < 1200
+
+
 def test_only_a_tile_saved_at_the_games_zoom_prevents_a_first_visit(spark):
     fixes = [fix(2, 5, 0.0, 0.0), fix(1, 5, 0.0, 0.0, device_id="d2"), fix(3, 0, 0.0, 0.0, user_id="bob")]
     saved = frame(spark, SAVED_TILES, [("ann", 65536, 65536, 15), ("bob", 65536, 65536, 17)])

@@ -55,24 +55,25 @@ def test_looking_back_is_exact_wherever_keys_are_cut(spark, piece_rows, depth):
     assert_same_rows(result.select("event_id", "earlier", "recent_rows"), expected_look_back(rows, rows, depth))
 
 
-def test_looking_back_in_time_reaches_across_several_pieces(cramped):
-    def count_recent(pieces, window):
-        seen = F.collect_list(F.struct("timestamp", "event_id")).over(window.orderBy("timestamp").rangeBetween(-300, 0))
-        return pieces.withColumn("seen", seen).selectExpr(
-            "*", "size(filter(seen, s -> s < (timestamp, event_id))) AS n"
-        )
+def test_a_running_maximum_reaches_across_any_number_of_pieces(cramped):
+    rows, rare = skewed_rows(), F.when(F.col("event_id") % 97 == 0, F.struct("timestamp", "event_id"))
+    marked = [row for row in rows if row[2] % 97 == 0]
+    latest = [max((other for other in marked if other[0] == row[0] and other <= row), default=None) for row in rows]
+    result = TIMELINE.running_max(frame(cramped, ROW, rows), "last", rare).select("event_id", "last.event_id")
+    assert_same_rows(result, [(row[2], last and last[2]) for row, last in zip(rows, latest)])
 
-    rows = skewed_rows()
-    expected = [(row[2], sum(other[1] >= row[1] - 300 for other in earlier_rows(rows, row))) for row in rows]
-    result = TIMELINE.look_back_in_time(frame(cramped, ROW, rows), 300, count_recent)
-    assert_same_rows(result.select("event_id", "n"), expected)
 
+def test_cutting_a_long_key_reads_the_rows_once_and_stores_nothing(cramped):
+    reads = cramped.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
 
-@pytest.mark.parametrize("span_ms", [0, 7, 5000])
-def test_counting_recent_rows_includes_earlier_ties(cramped, span_ms):
     rows = skewed_rows()
-    expected = [(*row, sum(other[1] >= row[1] - span_ms for other in earlier_rows(rows, row))) for row in rows]
-    assert_same_rows(TIMELINE.count_recent(frame(cramped, ROW, rows), span_ms), expected)
+    cut = TIMELINE.look_back(frame(cramped, ROW, rows).mapInArrow(counting, ROW), 3, lambda pieces, _: pieces)
+    assert reads.value == len(rows) and cut.inputFiles() == [] and cut.count() == len(rows)
 
 
 def test_context_stands_in_for_the_whole_past(cramped):

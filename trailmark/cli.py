@@ -12,10 +12,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmark import schemas
-from trailmark.functions.clock import Interval
+from trailmark.functions.clock import Interval, epoch_ms
 from trailmark.jobs.active_users import ActiveUsers
 from trailmark.jobs.daily import backfill_late_events, run_daily_etl
-from trailmark.jobs.dashboard import refresh_dashboard
+from trailmark.jobs.dashboard import DashboardRollups, refresh_dashboard
 from trailmark.jobs.experiments import ExperimentLedger
 from trailmark.jobs.fraud_scan import FraudScan
 from trailmark.jobs.maps import PlayerMaps
@@ -28,7 +28,7 @@ from trailmark.operators.experiments import first_assignments, user_attributes
 from trailmark.operators.movement import pings_of
 from trailmark.operators.phone_rules import PhoneRules
 from trailmark.operators.server_rules import ServerRules
-from trailmark.plans import all_plans
+from trailmark.plans import Plan, all_plans
 from trailmark.session import build_session
 from trailmark.sources.batches import BatchLog
 from trailmark.sources.feeds import FEEDS, Feed
@@ -38,9 +38,9 @@ from trailmark.sources.scratch import materialize
 from trailmark.sources.tables import UserTable
 from trailmark.sources.warehouse import LOCATIONS, Warehouse
 from trailmark.streaming.alarms import HighRiskAlarm, VolumeAlarm
-from trailmark.streaming.base import StreamJob
+from trailmark.streaming.base import ClockedJob, StreamJob, advance_clock
 from trailmark.streaming.detectors import ArrivalOrderDetector, EventTimeDetector
-from trailmark.streaming.ingest import IncrementalLoad, RetryFilter, StreamArchive
+from trailmark.streaming.ingest import AuditedIntake, IncrementalLoad, RetryFilter, StreamArchive
 from trailmark.streaming.serving import LiveActivity, LiveExperimentTotals, LiveSessions
 from trailmark.streaming.sources import MAX_FILES, folder_stream, record_stream
 from trailmark.streaming.tiles import LiveExploration, LiveTileVisits
@@ -50,6 +50,7 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 # What a streaming command returns: the job, and the stream to run it on.
 Run = tuple[StreamJob, DataFrame]
+ClockedRun = tuple[ClockedJob, DataFrame]
 
 
 def _command(function: Callable) -> Callable:
@@ -70,13 +71,24 @@ def _feeds(any_file_count: bool) -> Sequence[Feed]:
     return [dataclasses.replace(feed, max_files=None) for feed in FEEDS] if any_file_count else FEEDS
 
 
+def _moved_to(plan: Plan, as_of: datetime) -> dict:
+    """The arguments that make a plan report on another moment, looking back as far as it does by default."""
+    parameters = inspect.signature(plan).parameters
+    if "as_of" in parameters:
+        return {"as_of": as_of}
+    if "interval" not in parameters:
+        raise ValueError(f"the plan {plan.__name__!r} doesn't report on a moment")
+    usual, end_ms = parameters["interval"].default, epoch_ms(as_of)
+    return {"interval": Interval(end_ms - (usual.end_ms - usual.start_ms), end_ms)}
+
+
 @_command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, as_of: datetime | None = None) -> None:
     """Run a ready-made plan over a folder of input tables; write it as Parquet, or show its first rows."""
     plans = all_plans()
     if name not in plans:
         raise ValueError(f"there is no plan {name!r}; the command 'list' shows them all")
-    result = plans[name](spark, data)
+    result = plans[name](spark, data, **(_moved_to(plans[name], as_of) if as_of else {}))
     if output:
         result.write.parquet(output)
     else:
@@ -98,9 +110,10 @@ def daily(
     dates: Sequence[date],
     job_name: str = "daily",
     any_file_count: bool = False,
+    lines: bool = False,
 ) -> None:
     """Build the dates' part of the five tables and four feeds from their raw folders."""
-    run_daily_etl(spark, job_name, raw, tables, feeds, dates, _feeds(any_file_count))
+    run_daily_etl(spark, job_name, raw, tables, feeds, dates, _feeds(any_file_count), lines)
 
 
 @_command
@@ -111,15 +124,25 @@ def backfill(
     feeds: str | None = None,
     arrivals: Sequence[date] = (),
     any_file_count: bool = False,
+    lines: bool = False,
 ) -> None:
     """Rebuild the days whose events arrived on another day: on one of the arrivals, or on any."""
-    backfill_late_events(spark, raw, tables, feeds, arrivals or None, _feeds(any_file_count))
+    backfill_late_events(spark, raw, tables, feeds, arrivals or None, _feeds(any_file_count), lines)
 
 
 @_command
-def incremental(spark: SparkSession, raw: str, tables: str, state: str, max_files: int = MAX_FILES) -> None:
+def incremental(
+    spark: SparkSession, raw: str, tables: str, state: str, max_files: int = MAX_FILES, lines: bool = False
+) -> None:
     """Add the raw files that no earlier run has seen to the event tables."""
-    IncrementalLoad(spark, state, Warehouse(spark, tables)).catch_up(RawEvents(spark, raw).stream(max_files))
+    events = RawEvents(spark, raw, lines=lines).stream(max_files)
+    IncrementalLoad(spark, state, Warehouse(spark, tables)).catch_up(events)
+
+
+@_command
+def intake(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> None:
+    """Store the events of all new raw files, set damaged files aside, and account for each in a ledger."""
+    AuditedIntake(spark, state).catch_up(RawEvents(spark, raw).stream_files(max_files))
 
 
 @_command
@@ -129,9 +152,40 @@ def register(spark: SparkSession, tables: str, name: str = LOCATIONS) -> None:
 
 
 @_command
-def dashboard(spark: SparkSession, tables: str, panels: str, as_of: datetime, hours: int = 24) -> None:
-    """Write every dashboard panel as JSON."""
-    refresh_dashboard(Warehouse(spark, tables), panels, as_of, hours)
+def dashboard(
+    spark: SparkSession,
+    tables: str,
+    panels: str,
+    as_of: datetime,
+    hours: int = 24,
+    granularity: str = "hour",
+    test_days: int = 7,
+    test_name: str | None = None,
+) -> None:
+    """Write every dashboard panel as JSON, with the A/B results of all tests or of one."""
+    refresh_dashboard(Warehouse(spark, tables), panels, as_of, hours, granularity, test_days, test_name)
+
+
+@_command
+def roll_up(spark: SparkSession, raw: str, summaries: str, dates: Sequence[date], lines: bool = False) -> None:
+    """Merge the raw folders of the dates, which must be over, into the dashboard's hourly summaries."""
+    store = DashboardRollups(spark, summaries)
+    for day in sorted(dates):
+        store.load(RawEvents(spark, raw, lines=lines).read_days([day]), int(f"{day:%Y%m%d}"))
+
+
+@_command
+def rolled_up_panels(
+    spark: SparkSession,
+    summaries: str,
+    panels: str,
+    as_of: datetime,
+    hours: int = 24,
+    granularity: str = "hour",
+    test_name: str | None = None,
+) -> None:
+    """Write the activity, fraud and A/B panels from the hourly summaries alone."""
+    DashboardRollups(spark, summaries).refresh(panels, as_of, hours, granularity, test_name)
 
 
 @_command
@@ -209,7 +263,7 @@ def detect(
     alerts: str,
     rules: Sequence[str] = (),
     cooldown: Sequence[str] = (),
-    max_files: int = MAX_FILES,
+    max_files: int | None = None,
 ) -> Run:
     """Judge the event stream's pings as they arrive, and publish alerts."""
     thresholds = _configured(ServerRules, rules), _configured(Cooldown, cooldown)
@@ -218,42 +272,51 @@ def detect(
 
 @_command
 def detect_in_order(
-    spark: SparkSession, source: str, state: str, rules: Sequence[str] = (), max_files: int = MAX_FILES
-) -> Run:
+    spark: SparkSession, source: str, state: str, rules: Sequence[str] = (), max_files: int | None = None
+) -> ClockedRun:
     """Judge the event stream's pings in the order in which they happened."""
     return EventTimeDetector(spark, state, _configured(ServerRules, rules)), record_stream(spark, source, max_files)
 
 
 @_command
-def risk_alarm(spark: SparkSession, alerts: str, state: str, threshold: int = MAX_HIGH_RISK_ALERTS) -> Run:
+def risk_alarm(
+    spark: SparkSession, alerts: str, state: str, threshold: int = MAX_HIGH_RISK_ALERTS, disorder: str = "1 minute"
+) -> ClockedRun:
     """Raise an alarm when 'detect' publishes too many high-risk alerts."""
-    return HighRiskAlarm(spark, state, threshold), BatchLog(spark, alerts, PUBLISHED_ALERT, "json").stream()
+    published = BatchLog(spark, alerts, PUBLISHED_ALERT, "json").stream()
+    return HighRiskAlarm(spark, state, threshold, disorder=disorder), published
 
 
 @_command
 def volume_alarm(
-    spark: SparkSession, source: str, state: str, thresholds: Sequence[int] = (MAX_RECORDS,), max_files: int = MAX_FILES
-) -> Run:
-    """Raise an alarm when the event stream is too busy for two periods in a row."""
-    return VolumeAlarm(spark, state, thresholds), record_stream(spark, source, max_files)
+    spark: SparkSession, source: str, state: str, thresholds: Sequence[int] = (MAX_RECORDS,), disorder: str = "1 minute"
+) -> ClockedRun:
+    """Raise an alarm when the event stream is too busy for two periods in a row. A backlog is one batch."""
+    return VolumeAlarm(spark, state, thresholds, disorder), record_stream(spark, source)
 
 
 @_command
-def drop_retries(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
-    """Follow the raw folders, and write their events without the resent copies."""
-    return RetryFilter(spark, state), RawEvents(spark, raw).stream(max_files)
+def tick(spark: SparkSession, state: str, now: datetime) -> None:
+    """Tell an alarm or 'detect-in-order', running or not, that it has all the input that arrived before now."""
+    advance_clock(spark, state, epoch_ms(now))
 
 
 @_command
-def live_activity(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
+def drop_retries(spark: SparkSession, raw: str, state: str, lines: bool = False) -> Run:
+    """Follow the raw folders, and write their events without the resent copies. A backlog is one batch."""
+    return RetryFilter(spark, state), RawEvents(spark, raw, lines=lines).stream()
+
+
+@_command
+def live_activity(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES, lines: bool = False) -> Run:
     """Follow the raw folders, and keep the hourly activity figures current."""
-    return LiveActivity(spark, state), RawEvents(spark, raw).stream(max_files)
+    return LiveActivity(spark, state), RawEvents(spark, raw, lines=lines).stream(max_files)
 
 
 @_command
-def live_sessions(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES) -> Run:
+def live_sessions(spark: SparkSession, raw: str, state: str, max_files: int = MAX_FILES, lines: bool = False) -> Run:
     """Follow the raw folders, and keep the session metrics current."""
-    return LiveSessions(spark, state), RawEvents(spark, raw).stream(max_files)
+    return LiveSessions(spark, state), RawEvents(spark, raw, lines=lines).stream(max_files)
 
 
 @_command
@@ -273,11 +336,20 @@ def live_visits(spark: SparkSession, source: str, state: str, data: str, max_fil
 
 @_command
 def live_explore(
-    spark: SparkSession, source: str, state: str, data: str, rules: Sequence[str] = (), max_files: int = MAX_FILES
+    spark: SparkSession,
+    source: str,
+    state: str,
+    data: str,
+    maps: str | None = None,
+    raw: str | None = None,
+    tables: str | None = None,
+    rules: Sequence[str] = (),
+    max_files: int | None = None,
 ) -> Run:
-    """Follow a folder of GPS fixes, and award tiles as they come."""
+    """Follow a folder of GPS fixes; award tiles, extend the maps and publish the game events as they come."""
     static = read_inputs(spark, data, "players", "blocked_regions", "saved_tiles")
-    job = LiveExploration(spark, state, *static, _configured(PhoneRules, rules))
+    warehouse = Warehouse(spark, tables) if tables else None
+    job = LiveExploration(spark, state, *static, _configured(PhoneRules, rules), maps, raw, warehouse)
     return job, folder_stream(spark, source, schemas.GPS_FIXES, max_files)
 
 
@@ -308,15 +380,18 @@ def _parser() -> argparse.ArgumentParser:
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(options, parameter)
-        if signature.return_annotation == Run:
-            options.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+        if signature.return_annotation in (Run, ClockedRun):
+            ending = options.add_mutually_exclusive_group()
+            ending.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+            if signature.return_annotation == ClockedRun:
+                ending.add_argument("--until", type=_PARSERS[datetime], help="catch up, then advance the clock to this")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Without ``--every``, a streaming command stops once it has caught up."""
     options = vars(_parser().parse_args(arguments))
-    name, every = options.pop("command"), options.pop("every", None)
+    name, every, until = (options.pop(option, None) for option in ("command", "every", "until"))
     if name == "list":
         for plan_name, plan in all_plans().items():
             print(f"{plan_name:28}{plan.__doc__}")
@@ -327,6 +402,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if run := _COMMANDS[name](spark, **options):
         job, stream = run
         if every:
-            job.start(stream, every).awaitTermination()
+            job.follow(stream, every)
+        elif until:
+            job.run_to_end(stream, epoch_ms(until))
         else:
             job.catch_up(stream)

@@ -1,6 +1,6 @@
 """Small general helpers for building expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where any of the conditions holds. They are joined as a balanced tree, so there may be thousands."""
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True where none of the columns is null."""
     return all_of(F.isnotnull(column) for column in columns)

@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.functions.clock import DAY_PARTS, date_from_parts, day_parts, utc_date
-from trailmark.functions.columns import or_default
+from trailmark.functions.clock import DAY_MS, DAY_PARTS, Interval, date_from_parts, day_parts, period_start, utc_date
+from trailmark.functions.columns import any_of, or_default
 from trailmark.operators.sessions import daily_user_metrics, session_metrics
 from trailmark.schemas import ACTION, EXPLORATION, SUSPICIOUS
 from trailmark.session import run_together
 from trailmark.sources.feeds import FEEDS, Feed, FeedFiles
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
-from trailmark.sources.tables import DatedTable, Day, days_in
+from trailmark.sources.tables import DatedTable, Day
 from trailmark.sources.warehouse import ACTIONS, DAYS, EVENT_TABLES, LOCATIONS, SESSIONS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,14 +80,16 @@ def run_daily_etl(
     feed_path: str | None,
     dates: Iterable[date | Day],
     feeds: Sequence[Feed] = FEEDS,
+    lines: bool = False,
 ) -> LoadReport:
     """Turn the raw folders of the dates into their part of five tables and four feeds.
 
     Only events that happened on their folder's day are taken, so a late event can never replace
     an older day; ``backfill_late_events`` picks those up. A rerun replaces these dates and no
-    others. A date without a folder is an error, so that a wrong path can't empty a day.
+    others. A date without a folder is an error, so that a wrong path can't empty a day; so is a damaged
+    file, before anything is replaced. ``lines`` declares the layout, as for ``RawEvents``.
     """
-    raw = RawEvents(spark, raw_path)
+    raw = RawEvents(spark, raw_path, lines=lines)
     days = _existing_days(raw, dates)
     counts = Observation()
     events = raw.read_days(days).withColumn("kept", or_default(_on_time(), False))
@@ -105,22 +107,24 @@ def backfill_late_events(
     feed_path: str | None = None,
     arrivals: Iterable[date | Day] | None = None,
     feeds: Sequence[Feed] = FEEDS,
+    lines: bool = False,
 ) -> list[Day]:
     """Rebuild each day for which the folders of other days hold events, and return those days.
 
     ``arrivals`` are the folders to search, by default all. What is found is kept beside the tables,
     so a nightly run need search only the newest folder and still loses nothing found earlier.
     """
-    raw = RawEvents(spark, raw_path)
+    raw = RawEvents(spark, raw_path, lines=lines)
     searched = raw.days() if arrivals is None else _existing_days(raw, arrivals)
     strays = DatedTable(spark, f"{table_path}/stray_events", raw.schema, DAY_PARTS)
     stored_kinds = F.col("event_type").isin(EXPLORATION, ACTION, SUSPICIOUS)
     strays.replace_days(raw.read_days(searched).where(stored_kinds & ~_on_time()), searched)
 
-    own_day = day_parts(utc_date("timestamp"))
-    days = days_in(strays.read_days(searched).withColumns(own_day))
+    own_day = [period_start("timestamp", DAY_MS), *day_parts(utc_date("timestamp")).values()]
+    found = sorted(strays.read_days(searched).select(own_day).toDF("ms", *DAY_PARTS).distinct().dropna().collect())
+    days = [Day(*row[1:]) for row in found]
     if days:
-        wanted = F.format_string("%04d-%02d-%02d", *own_day.values()).isin([str(day) for day in days])
+        wanted = any_of([Interval(row["ms"], row["ms"] + DAY_MS).holds() for row in found])
         events = raw.read_days(days).where(_on_time()).unionByName(strays.read().where(wanted))
         build_days(events.drop(*DAY_PARTS), days, Warehouse(spark, table_path), feed_path, feeds)
     log.info("rebuilt %d days with late or early events", len(days))

@@ -1,45 +1,90 @@
-"""One refresh of the dashboard: every panel for the same interval, from the stored event tables."""
+"""Refreshing the dashboard: from the stored event tables, or from hourly summaries alone."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.functions.clock import Interval
-from trailmark.operators import dashboard
+from trailmark.operators import dashboard, rollups
 from trailmark.session import run_together
-from trailmark.sources.batches import BatchLog
+from trailmark.sources.batches import BatchLog, KeyedTable
 from trailmark.sources.warehouse import ACTIONS, LOCATIONS, REPORTS, Warehouse
 
 
-def refresh_dashboard(warehouse: Warehouse, panel_path: str, as_of: datetime, hours: int = 24) -> dict[str, DataFrame]:
-    """Write every panel's result as JSON under ``panel_path``, and return the written results by name.
+def _publish(spark: SparkSession, path: str, panels: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Write every panel's result as JSON, and return the written results by name.
 
     Each refresh adds a numbered folder per panel, which appears whole: a page that loads the highest
-    number never sees half a result. Only the interval's days are read, except by the activity
-    panel, which looks further back for where each user's first step began.
+    number never sees half a result.
+    """
+
+    def publish(name: str) -> DataFrame:
+        rows = panels[name]()
+        results = BatchLog(spark, f"{path}/{name}", rows.schema, "json")
+        number = max(results.batches(), default=-1) + 1
+        results.write(rows, number)
+        return results.read([number]).select(rows.columns)
+
+    return dict(zip(panels, run_together(spark, *[partial(publish, name) for name in panels])))
+
+
+def refresh_dashboard(
+    warehouse: Warehouse,
+    panel_path: str,
+    as_of: datetime,
+    hours: int = 24,
+    granularity: str = "hour",
+    test_days: int | None = None,
+    test_name: str | None = None,
+) -> dict[str, DataFrame]:
+    """Write the eight panels for the ``hours`` before ``as_of`` under ``panel_path``, and return them by name.
+
+    The two timelines have buckets of the ``granularity``. With ``test_days`` there is a ninth panel: that
+    many days of A/B results, for all tests or the one named. Only the events of those days are read.
     """
-    spark = warehouse.spark
     interval = Interval.before(as_of, hours=hours)
     locations, actions, reports = (
         warehouse.table(name).read_interval(interval) for name in (LOCATIONS, ACTIONS, REPORTS)
     )
+    earlier = warehouse.table(LOCATIONS).last_pings_before(interval)
+    travelled = locations.unionByName(earlier, allowMissingColumns=True)
     panels = {
-        "overview_metrics": partial(dashboard.overview_metrics, locations, reports),
-        "platform_distribution": partial(dashboard.platform_distribution, locations),
-        "user_activity": partial(dashboard.user_activity, warehouse.table(LOCATIONS).read()),
-        "feature_usage": partial(dashboard.feature_usage, actions),
-        "fraud_timeline": partial(dashboard.fraud_timeline, reports),
-        "top_suspicious_types": partial(dashboard.top_suspicious_types, reports),
-        "high_risk_users": partial(dashboard.high_risk_users, reports),
-        "heatmap_points": partial(dashboard.heatmap_points, locations),
+        "overview_metrics": partial(dashboard.overview_metrics, locations, reports, interval),
+        "platform_distribution": partial(dashboard.platform_distribution, locations, interval),
+        "user_activity": partial(dashboard.user_activity, travelled, interval, granularity),
+        "feature_usage": partial(dashboard.feature_usage, actions, interval),
+        "fraud_timeline": partial(dashboard.fraud_timeline, reports, interval, granularity),
+        "top_suspicious_types": partial(dashboard.top_suspicious_types, reports, interval),
+        "high_risk_users": partial(dashboard.high_risk_users, reports, interval),
+        "heatmap_points": partial(dashboard.heatmap_points, locations, interval),
     }
+    if test_days:
+        days = Interval.before(as_of, days=test_days)
+        tested = warehouse.table(ACTIONS).read_interval(days)
+        panels["ab_test_results"] = partial(dashboard.ab_test_results, tested, days, test_name)
+    return _publish(warehouse.spark, panel_path, panels)
 
-    def publish(name: str) -> DataFrame:
-        rows = panels[name](interval)
-        results = BatchLog(spark, f"{panel_path}/{name}", rows.schema, "json")
-        number = max(results.batches(), default=-1) + 1
-        results.write(rows, number)
-        return results.read([number]).select(rows.columns)
 
-    return dict(zip(panels, run_together(spark, *[partial(publish, name) for name in panels])))
+class DashboardRollups:
+    """One summary of bounded size per panel, hour, test and variant, from which any interval can be served."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.summaries = KeyedTable(spark, path, rollups.SUMMARY, rollups.SUMMARY_KEY, merge=rollups.merge_summaries)
+
+    def load(self, events: DataFrame, number: int) -> None:
+        """Merge game events into the hours in which they happened. A load repeated under its number adds nothing."""
+        loaded = self.summaries.log.batches()
+        if loaded and number < loaded[-1] and number not in loaded:
+            raise ValueError(f"load {number} would come after load {loaded[-1]}, which has a higher number")
+        self.summaries.upsert(rollups.hourly_summaries(events), number)
+
+    def refresh(
+        self, panel_path: str, as_of: datetime, hours: int, granularity: str, test_name: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Write and return the activity, fraud and A/B panels for the ``hours`` before the full hour ``as_of``."""
+        question = Interval.before(as_of, hours=hours), granularity, test_name
+        panels = {name: partial(rollups.serve_panel, self.summaries.read(), name, *question) for name in rollups.PANELS}
+        return _publish(self.spark, f"{panel_path}/{granularity}", panels)

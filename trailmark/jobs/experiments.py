@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import epoch_ms
-from trailmark.jobs.resets import reset_users
+from trailmark.jobs.resets import Cutoffs, reset_users
 from trailmark.operators.envelopes import EVENT_KEY, assignment_events, conversion_events
 from trailmark.operators.experiments import (
     ASSIGNMENT,
@@ -21,7 +21,7 @@ from trailmark.operators.experiments import (
 from trailmark.session import run_together
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
-from trailmark.sources.tables import UserTable
+from trailmark.sources.tables import MIN_BUCKETS, UserTable
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,11 @@ class AttributionReport:
 class ExperimentLedger:
     """The stored ``assignments`` and credited ``conversions``, under one folder. A stored row never changes."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = MIN_BUCKETS):
         self.spark = spark
         self.assignments = UserTable(spark, f"{path}/assignments", ASSIGNMENT, buckets)
         self.conversions = UserTable(spark, f"{path}/conversions", CONVERSION, buckets)
+        self.cutoffs = Cutoffs(spark, f"{path}/cutoffs")
 
     def assign(
         self, attributes: DataFrame, experiments: DataFrame, on_phones: DataFrame, as_of: datetime, events: RawEvents
@@ -50,8 +51,11 @@ class ExperimentLedger:
 
         Each new assignment is recorded in ``events``. Those are derived from the table, so repeating a
         run with the same ``as_of`` writes the ones that an interruption held back, and none twice.
+        No assignment is taken over or made that is dated at or before its user's reset.
         """
-        self.assignments.insert_missing(sticky_assignments(attributes, experiments, on_phones, as_of), USER_TEST)
+        on_phones = self.cutoffs.since(on_phones, "assignment_timestamp")
+        assignments = sticky_assignments(attributes, experiments, on_phones, as_of)
+        self.assignments.insert_missing(self.cutoffs.since(assignments, "assignment_timestamp"), USER_TEST)
         made = self.assignments.read().where(F.col("is_new") & (F.col("assignment_timestamp") == epoch_ms(as_of)))
         with_phone = made.join(attributes.select("user_id", "device_id", "platform", "app_version"), "user_id", "left")
         events.insert_missing(assignment_events(with_phone), EVENT_KEY)
@@ -61,7 +65,8 @@ class ExperimentLedger:
 
         ``assignments`` has one row per user and test; by default it is this ledger's.
         """
-        matched = match_conversions(calls.distinct(), self.assignments.read() if assignments is None else assignments)
+        held = self.assignments.read_users(calls) if assignments is None else assignments
+        matched = match_conversions(calls.distinct(), held)
         counts = Observation()
         observed = matched.observe(
             counts,
@@ -81,4 +86,5 @@ class ExperimentLedger:
 
     def reset(self, requests: DataFrame) -> None:
         """Remove the assignments of users who asked for it, so that they can be assigned afresh."""
+        self.cutoffs.add(requests)
         reset_users(self.assignments, requests, "assignment_timestamp")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from trailmark.operators.movement import BY_USER
 from trailmark.operators.server_rules import UPDATE_MINUTE, ServerRules, fraud_alerts
+from trailmark.operators.timeline import RECALLED, behind
 from trailmark.schemas import DOUBLE, LONG, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog
-from trailmark.sources.history import RECALLED, History
+from trailmark.sources.history import History
 from trailmark.sources.scratch import staged
 
 PING_POINT = record(timestamp=LONG, event_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
@@ -33,7 +34,7 @@ class FraudScan:
 
         A run that is repeated under its number completes its output and adds nothing twice.
         """
-        with staged(self.history.extend(self.history.recall(pings, number), pings)) as extended:
+        with staged(behind(self.history.recall(pings, number), pings)) as extended:
             run_together(
                 self.spark,
                 lambda: self.alerts.write(fraud_alerts(extended, self.rules).where(~F.col(RECALLED)), number),

@@ -1,55 +1,61 @@
 """The jobs that extend the players' maps: from GPS fixes, and from the tiles that the server holds."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import MINUTE_MS, SECOND_MS
 from trailmark.functions.geo import GAME_ZOOM
-from trailmark.jobs.resets import reset_users
+from trailmark.jobs.resets import Cutoffs, mark_cleared, reset_users
 from trailmark.operators.admission import admit_fixes
 from trailmark.operators.coverage import (
     COVERAGE_KEY,
     EXPLORED_TILE,
-    TILE_KEY,
+    SAVED,
     center_pyramid,
     discovered_tiles,
+    discovery_pyramid,
     merge_tiles,
     snapshot_tiles,
-    tile_pyramid,
 )
 from trailmark.operators.envelopes import EVENT_KEY, exploration_events
-from trailmark.operators.exploration import (
-    USER_TILE,
-    discoveries,
-    fix_outcomes,
-    flag_rapid_exploration,
-    held_tiles,
-    judge_fixes,
-)
+from trailmark.operators.exploration import discoveries, fix_outcomes, flag_rapid_exploration, held_tiles, judge_fixes
 from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import PhoneRules
+from trailmark.operators.timeline import RECALLED, behind
 from trailmark.schemas import DOUBLE, LONG, record
 from trailmark.session import run_together
-from trailmark.sources.history import RECALLED, History
+from trailmark.sources.history import History
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
-from trailmark.sources.tables import UserTable
+from trailmark.sources.tables import MIN_BUCKETS, UserTable
 
+# The batch job and the live one number their runs each in its own way, so each has a history.
+BATCH_HISTORY = "history"
+LIVE_HISTORY = "live_history"
 
-def phone_history(spark: SparkSession, path: str, rules: PhoneRules) -> History:
-    """The store of each phone's last fixes, as many as its checks look back on."""
-    point = record(timestamp=LONG, fix_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
-    return History(spark, path, BY_PHONE, point, rules.history - 1)
+_COVERAGE_ID = ["user_id", "level_xy"]
 
 
 class PlayerMaps:
-    """Every user's explored ``tiles`` and their ``coverage`` keys, stored under one folder."""
+    """Every user's explored ``tiles`` and their ``coverage`` keys, stored under one folder.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    Whatever is dated at or before a user's reset is left out of every later load.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = MIN_BUCKETS):
         self.spark = spark
         self.path = path
         self.tiles = UserTable(spark, f"{path}/tiles", EXPLORED_TILE, buckets)
         self.coverage = UserTable(spark, f"{path}/coverage", COVERAGE_KEY, buckets)
+        self.cutoffs = Cutoffs(spark, f"{path}/cutoffs")
+
+    def history(self, name: str = BATCH_HISTORY, rules: PhoneRules = PhoneRules()) -> History:
+        """The store of each phone's last fixes, as many as its checks look back on."""
+        point = record(timestamp=LONG, fix_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
+        return History(self.spark, f"{self.path}/{name}", BY_PHONE, point, rules.history - 1)
 
     def explore(
         self,
@@ -68,54 +74,78 @@ class PlayerMaps:
         For fixes that come in consecutive slices of time, give each a higher ``run`` number: every
         phone's history is then carried over, and the result is that of one run over them all.
         """
-        admitted = admit_fixes(fixes, players, regions)
+        admitted = admit_fixes(self.cutoffs.since(fixes, "timestamp"), players, regions)
+        held = held_tiles(self.cutoffs.since(saved, "saved_ms"))
+
+        def award(verdicts: DataFrame) -> None:
+            with staged(verdicts) as judged:
+                self.award(judged, partial(events.insert_missing, keys=EVENT_KEY), rules, held)
+
         if run is None:
-            self._award(judge_fixes(admitted, rules), saved, events, rules)
+            award(judge_fixes(admitted, rules))
             return
-        history = phone_history(self.spark, f"{self.path}/history", rules)
-        with staged(history.extend(history.recall(fixes, run), admitted)) as extended:
-            self._award(judge_fixes(extended, rules).where(~F.col(RECALLED)), saved, events, rules)
+        history = self.history(BATCH_HISTORY, rules)
+        with staged(behind(history.recall(fixes, run).join(fixes, "fix_id", "left_anti"), admitted)) as extended:
+            award(judge_fixes(extended, rules).where(~F.col(RECALLED)))
             history.remember(extended, run)
 
+    def award(
+        self, judged: DataFrame, publish: Callable[[DataFrame], None], rules: PhoneRules, held: DataFrame | None = None
+    ) -> None:
+        """Store the tiles and coverage keys that judged fixes win, and ``publish`` the game events of them all.
+
+        Only the stored tiles of these fixes' users are read. ``held`` are further tiles that can't be won.
+        """
+        stored = self.tiles.read_users(judged).where(F.col("tile_z") == GAME_ZOOM)
+        new = discoveries(judged, held_tiles(stored) if held is None else held_tiles(stored).unionByName(held))
+        # Stored discoveries from a minute before these fixes on count towards their pace.
+        start_ms = None if self.tiles.is_new() else judged.agg(F.min("timestamp")).first()[0]
+        recent = stored.where(F.isnotnull("fix_id") & (F.col("first_ms") + MINUTE_MS > F.lit(start_ms)))
+        earlier = recent.withColumnRenamed("first_ms", "timestamp").select(new.columns)
+        with staged(behind(earlier, new)) as discovered:
+            awarded = flag_rapid_exploration(discovered, rules).where(~F.col(RECALLED))
+            run_together(
+                self.spark,
+                lambda: self.tiles.append(discovered_tiles(awarded)),
+                lambda: self.coverage.insert_missing(discovery_pyramid(discovered_tiles(discovered)), _COVERAGE_ID),
+                lambda: publish(exploration_events(fix_outcomes(judged, discovered, rules), rules)),
+            )
+        run_together(self.spark, self.tiles.regroup, self.coverage.regroup)
+
     def upsert(self, tiles: DataFrame) -> None:
-        """Merge explored tiles into the table, keeping one row per key."""
-        self.tiles.rewrite(tiles, lambda stored: merge_tiles(stored.unionByName(tiles)))
+        """Merge explored tiles into the table, keeping one row per key. Buckets that don't change aren't rewritten."""
+        if self.tiles.is_new():
+            self.tiles.append(merge_tiles(tiles))
+            return
+        stored = self.tiles.read_users(tiles)
+        with staged(merge_tiles(stored.unionByName(tiles)).subtract(stored)) as changed:
+            self.tiles.rewrite(changed, lambda rows: merge_tiles(rows.unionByName(changed)))
 
     def merge_snapshot(self, saved: DataFrame) -> None:
         """Add the tiles that the server holds, and uncover the map around their centre points."""
+        saved = self.cutoffs.since(saved, "saved_ms")
         run_together(
-            self.spark, lambda: self.upsert(snapshot_tiles(saved)), lambda: self._uncover(center_pyramid(saved))
+            self.spark,
+            lambda: self.upsert(snapshot_tiles(saved)),
+            lambda: self.coverage.insert_missing(center_pyramid(saved), _COVERAGE_ID),
         )
 
     def reset(self, requests: DataFrame) -> None:
-        """Clear the maps of users who asked for it, keeping what they explored after asking."""
-        reset_users(self.tiles, requests, "first_ms")
-        reset_users(self.coverage, requests, F.col("date") * SECOND_MS)
+        """Clear the tiles, coverage and remembered positions of users who asked for it, up to when they asked."""
+        self.cutoffs.add(requests)
+
+        def forget_positions(history: History) -> None:
+            users = mark_cleared(history.points(), requests, "timestamp").where("cleared")
+            history.forget(users, partial(self.cutoffs.since, time_ms="timestamp"))
+
+        run_together(
+            self.spark,
+            lambda: reset_users(self.tiles, requests, "first_ms"),
+            lambda: reset_users(self.coverage, requests, F.col("date") * SECOND_MS),
+            *[partial(forget_positions, self.history(name)) for name in (BATCH_HISTORY, LIVE_HISTORY)],
+        )
         # A cleared key at a coarse zoom may also lie above a tile that stays.
-        self._uncover(tile_pyramid(self.tiles.read().join(requests, "user_id", "left_semi")))
-
-    def _award(self, verdicts: DataFrame, saved: DataFrame, events: RawEvents, rules: PhoneRules) -> None:
-        earliest = Observation()
-        with staged(verdicts.observe(earliest, F.min("timestamp").alias("ms"))) as judged:
-            with staged(self._recent_discoveries(judged, saved, earliest.get["ms"])) as discovered:
-                tiles = discovered_tiles(flag_rapid_exploration(discovered, rules))
-                outcomes = fix_outcomes(judged, discovered)
-                run_together(
-                    self.spark,
-                    lambda: self.tiles.insert_missing(tiles, TILE_KEY),
-                    lambda: self._uncover(tile_pyramid(tiles)),
-                    lambda: events.insert_missing(exploration_events(outcomes, rules), EVENT_KEY),
-                )
-
-    def _recent_discoveries(self, judged: DataFrame, saved: DataFrame, start_ms: int | None) -> DataFrame:
-        """The fixes' discoveries, and the stored ones of the minute before, which count towards their pace."""
-        stored = self.tiles.read().where(F.col("tile_z") == GAME_ZOOM).withColumnRenamed("first_ms", "timestamp")
-        winners = stored.select(*USER_TILE, F.struct("fix_id").alias("winner"))
-        candidates = discoveries(judged, held_tiles(saved)).join(winners, USER_TILE, "left")
-        found = candidates.where("winner IS NULL OR winner.fix_id = fix_id").drop("winner")
-        start = F.lit(start_ms).cast("long")
-        just_before = F.isnotnull("fix_id") & F.col("timestamp").between(start - MINUTE_MS, start - 1)
-        return found.unionByName(stored.where(just_before).select(found.columns))
-
-    def _uncover(self, keys: DataFrame) -> None:
-        self.coverage.insert_missing(keys, ["user_id", "level_xy"])
+        left = self.tiles.read_users(requests)
+        centres = left.selectExpr("user_id", "struct(lat, lng) AS center_point", "center_ms AS saved_ms").dropna()
+        for keys in (center_pyramid(centres), discovery_pyramid(left.where(F.col("origin") != SAVED))):
+            self.coverage.insert_missing(keys, _COVERAGE_ID)

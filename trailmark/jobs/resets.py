@@ -1,12 +1,13 @@
 """Carrying out players' requests to clear their progress."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import ColumnOrName, as_column, or_default
 from trailmark.operators.joins import skew_join
+from trailmark.schemas import RESET_REQUESTS
 from trailmark.sources.scratch import materialize
-from trailmark.sources.tables import UserTable
+from trailmark.sources.tables import Table, UserTable
 
 
 def mark_cleared(rows: DataFrame, requests: DataFrame, time_ms: ColumnOrName) -> DataFrame:
@@ -16,12 +17,31 @@ def mark_cleared(rows: DataFrame, requests: DataFrame, time_ms: ColumnOrName) ->
     return skew_join(rows, cutoffs, ["user_id"], "left").select(*rows.columns, cleared.alias("cleared"))
 
 
+def _uncleared(rows: DataFrame, requests: DataFrame, time_ms: ColumnOrName) -> DataFrame:
+    return mark_cleared(rows, requests, time_ms).where("NOT cleared").drop("cleared")
+
+
 def reset_users(table: UserTable, requests: DataFrame, time_ms: ColumnOrName) -> DataFrame:
     """Remove the cleared rows from a stored table, and return ``rows_removed`` per user who lost any.
 
     What a user did after asking stays. Applying the same requests again rewrites nothing.
     """
-    cleared = mark_cleared(table.read(), requests, time_ms).where("cleared")
+    cleared = mark_cleared(table.read_users(requests), requests, time_ms).where("cleared")
     removed = materialize(cleared.groupBy("user_id").agg(F.count("*").alias("rows_removed")))
-    table.rewrite(removed, lambda rows: mark_cleared(rows, requests, time_ms).where("NOT cleared").drop("cleared"))
+    table.rewrite(removed, lambda rows: _uncleared(rows, requests, time_ms))
     return removed
+
+
+class Cutoffs:
+    """The resets that were carried out, kept so that loading old data again brings nothing back."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, RESET_REQUESTS)
+
+    def add(self, requests: DataFrame) -> None:
+        latest = requests.groupBy("user_id").agg(F.max("requested_ms").alias("requested_ms"))
+        self.table.insert_missing(latest, RESET_REQUESTS.names)
+
+    def since(self, rows: DataFrame, time_ms: ColumnOrName) -> DataFrame:
+        """The rows that are dated after their user's last reset."""
+        return rows if self.table.is_new() else _uncleared(rows, self.table.read(), time_ms)

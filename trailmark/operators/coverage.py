@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import SECOND_MS
-from trailmark.functions.columns import all_present, floor_div, named
+from trailmark.functions.columns import all_present, floor_div
 from trailmark.functions.geo import GAME_ZOOM, MAX_ZOOM, MIN_ZOOM, TILE, Point, coverage_key, tile_of
 from trailmark.operators.exploration import with_tile_anchors
 from trailmark.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
@@ -17,7 +17,7 @@ SAVED = "saved"
 BOTH = "both"
 
 # ``center_ms`` is when the server saved the point in ``lat`` and ``lng``; it is null where they are
-# the tile's own anchor. The last four columns describe the fix that discovered the tile, if known.
+# the tile's own anchor. The last five columns describe the fix that discovered the tile, if known.
 EXPLORED_TILE = record(
     user_id=STRING,
     tile_x=INT,
@@ -31,9 +31,11 @@ EXPLORED_TILE = record(
     fix_id=LONG,
     device_id=STRING,
     fraud_score=DOUBLE,
+    history_count=INT,
     exploration_suspicious=BOOLEAN,
 )
-COVERAGE_KEY = record(user_id=STRING, level_xy=STRING, zoom=INT, date=LONG)
+# ``fix_id`` is the discovery that uncovered the key, if one did.
+COVERAGE_KEY = record(user_id=STRING, level_xy=STRING, zoom=INT, date=LONG, fix_id=LONG)
 
 
 def _as_explored(rows: DataFrame, **values: Column) -> DataFrame:
@@ -74,7 +76,7 @@ def merge_tiles(tiles: DataFrame) -> DataFrame:
     The result doesn't depend on order or on repeats, so a snapshot can be merged any number of times.
     """
     point = F.when(F.isnotnull("lat"), F.struct(F.isnull("center_ms"), "center_ms", "lat", "lng"))
-    discovery = F.when(F.isnotnull("fix_id"), F.struct("fix_id", "device_id", "fraud_score", "exploration_suspicious"))
+    discovery = F.when(F.isnotnull("fix_id"), F.struct(*EXPLORED_TILE.names[-5:]))
     merged = tiles.groupBy(TILE_KEY).agg(
         F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise(BOTH).alias("origin"),
         F.min("first_ms").alias("first_ms"),
@@ -85,7 +87,7 @@ def merge_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def _coverage_keys(points: DataFrame) -> DataFrame:
-    """The keys at every zoom above points given as ``x`` and ``y`` at the deepest, seen at ``ms``.
+    """The keys at every zoom above points given as ``x`` and ``y`` at the deepest, with the least of their ``first``.
 
     Points are first combined per game tile, so that only those are multiplied by the coarser zooms.
     """
@@ -93,36 +95,46 @@ def _coverage_keys(points: DataFrame) -> DataFrame:
     def zoom_out(cells: DataFrame, start: int, zooms: range) -> DataFrame:
         return (
             cells.withColumn("zoom", F.explode(F.lit(list(zooms))))
-            .selectExpr("user_id", "zoom", f"x >> ({start} - zoom) AS x", f"y >> ({start} - zoom) AS y", "ms")
+            .selectExpr("user_id", "zoom", f"x >> ({start} - zoom) AS x", f"y >> ({start} - zoom) AS y", "first")
             .groupBy("user_id", "zoom", "x", "y")
-            .agg(F.min("ms").alias("ms"))
+            .agg(F.min("first").alias("first"))
         )
 
     fine = zoom_out(points, MAX_ZOOM, range(GAME_ZOOM, MAX_ZOOM + 1))
     coarse = zoom_out(fine.where(F.col("zoom") == GAME_ZOOM), GAME_ZOOM, range(MIN_ZOOM, GAME_ZOOM))
-    return fine.unionByName(coarse).select(
-        "user_id", coverage_key("zoom", "x", "y").alias("level_xy"), "zoom", floor_div("ms", SECOND_MS).alias("date")
-    )
+    return fine.unionByName(coarse).select("user_id", coverage_key("zoom", "x", "y").alias("level_xy"), "zoom", "first")
 
 
-def tile_pyramid(tiles: DataFrame) -> DataFrame:
-    """The coverage keys of the anchors of explored tiles on the game's grid, dated in epoch seconds.
+def _dated(keys: DataFrame, ms: str = "first") -> DataFrame:
+    return keys.withColumn("date", floor_div(ms, SECOND_MS)).drop("first")
 
-    At deeper zooms an anchor lies exactly on a tile border, so it is placed with integers: floating
-    point would pick a side at random.
-    """
+
+def _anchor_keys(tiles: DataFrame, first: str) -> DataFrame:
+    """At deeper zooms an anchor lies exactly on a tile border, so it is placed with integers: floating
+    point would pick a side at random."""
     factor = 1 << (MAX_ZOOM - GAME_ZOOM)
     anchors = tiles.where(F.col("tile_z") == GAME_ZOOM).selectExpr(
-        "user_id", f"tile_x * {factor}L AS x", f"tile_y * {factor}L + {factor // 2} AS y", "first_ms AS ms"
+        "user_id", f"tile_x * {factor}L AS x", f"tile_y * {factor}L + {factor // 2} AS y", f"{first} AS first"
     )
     return _coverage_keys(anchors)
 
 
+def tile_pyramid(tiles: DataFrame) -> DataFrame:
+    """The coverage keys of the anchors of explored tiles on the game's grid, dated in epoch seconds."""
+    return _dated(_anchor_keys(tiles, "first_ms"))
+
+
+def discovery_pyramid(tiles: DataFrame) -> DataFrame:
+    """``tile_pyramid`` with the ``fix_id`` of the earliest discovery under each key."""
+    keys = _anchor_keys(tiles, "struct(first_ms, fix_id)")
+    return _dated(keys.withColumn("fix_id", F.col("first.fix_id")), "first.first_ms")
+
+
 def center_pyramid(saved: DataFrame) -> DataFrame:
     """The coverage keys of the centre points that the server supplies with its saved tiles."""
     deepest = tile_of(Point.of("center_point.lat", "center_point.lng"), MAX_ZOOM)
-    centres = saved.select("user_id", *named({"x": deepest["tile_x"], "y": deepest["tile_y"], "ms": F.col("saved_ms")}))
-    return _coverage_keys(centres.where(all_present("x", "y")))
+    centres = saved.withColumns({"x": deepest["tile_x"], "y": deepest["tile_y"], "first": F.col("saved_ms")})
+    return _dated(_coverage_keys(centres.where(all_present("x", "y"))))
 
 
 def explored_tile_counts(locations: DataFrame, saved: DataFrame, players: DataFrame) -> DataFrame:

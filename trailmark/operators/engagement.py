@@ -1,13 +1,18 @@
 """How players use the app: whether they come back, what they do next, and how each release behaves."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmark.functions.clock import server_date
-from trailmark.functions.columns import all_present
+from trailmark.functions.clock import DAY_MS, SECOND_MS, server_date
+from trailmark.functions.columns import all_present, named
 from trailmark.operators.events import is_type, meta
+from trailmark.operators.joins import skew_join
 from trailmark.operators.timeline import Timeline
-from trailmark.schemas import ANONYMOUS, LIFECYCLE
+from trailmark.schemas import ACTION, ANONYMOUS, EXPLORATION, LIFECYCLE
+from trailmark.sources.scratch import materialize, staged
 
 BY_SESSION = Timeline(("user_id", "session_id"))
 
@@ -70,3 +75,44 @@ def lifecycle_by_version(events: DataFrame) -> DataFrame:
         .drop("is_total")
         .withColumn("session_share", F.try_divide("sessions", "release_sessions"))
     )
+
+
+def purchase_steps() -> list[Column]:
+    """The steps from opening the app to buying: launch, explore, claim a reward, buy an offer."""
+    launch = is_type(LIFECYCLE) & (meta("lifecycle_event") == "launch")
+    actions = [is_type(ACTION) & (meta("action_type") == name) for name in ("reward_claimed", "offer_bought")]
+    return [launch, is_type(EXPLORATION), *actions]
+
+
+def funnel(events: DataFrame, steps: Sequence[Column], within_ms: int = DAY_MS) -> DataFrame:
+    """Per platform and ``step``: the signed-in ``users`` who took the steps up to it in order and in time.
+
+    A chain belongs to the platform of its first event, and an event takes the first step that it fits.
+    ``step_rate`` is the share of the previous step's users, and ``mean_seconds`` the mean of each user's
+    quickest chain. An event need only know the latest start of a chain that reached the step before, so
+    chains are never listed.
+    """
+    step = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(steps, 1)])
+    known = events.where((F.col("user_id") != ANONYMOUS) & F.isnotnull("timestamp") & step.isNotNull())
+    numbers, elapsed = range(1, len(steps) + 1), F.col("timestamp") - F.col("start_ms")
+
+    def figures(number: int) -> Column:
+        users, before = F.count(f"ms_{number}"), F.count(f"ms_{number - 1}") if number > 1 else F.lit(0)
+        counts = {"step": F.lit(number), "users": users, "step_rate": F.try_divide(users, before)}
+        return F.struct(*named(counts), (F.avg(f"ms_{number}") / SECOND_MS).alias("mean_seconds"))
+
+    with staged(known.select("user_id", "timestamp", "event_id", "device_info.platform", step.alias("step"))) as rows:
+        # As JSON the platform is a key that is never null.
+        begun = rows.where("step = 1").withColumn("origin", F.to_json(F.array("platform")))
+        origins = begun.select("user_id", "platform", "origin").distinct()
+        reached = [begun.withColumn("start_ms", F.col("timestamp"))]
+        for number in numbers[1:]:
+            candidates = skew_join(rows.where(F.col("step") == number).drop("platform"), origins, ["user_id"])
+            both = reached[-1].unionByName(candidates, allowMissingColumns=True)
+            linked = Timeline(("user_id", "origin")).running_max(both, "start_ms", F.col("start_ms"))
+            reached.append(materialize(linked.where((F.col("step") == number) & (elapsed <= within_ms))))
+
+        quickest = {f"ms_{number}": F.min(F.when(F.col("step") == number, elapsed)) for number in numbers}
+        users = reduce(DataFrame.unionByName, reached).groupBy("platform", "user_id").agg(*named(quickest))
+        platforms = users.groupBy("platform").agg(F.array(*map(figures, numbers)).alias("steps"))
+        return materialize(platforms.select("platform", F.inline("steps")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import ColumnOrName, as_column, named, or_default
-from trailmark.functions.geo import GAME_ZOOM, tile_id
+from trailmark.functions.geo import GAME_ZOOM
 from trailmark.operators.exploration import FIRST_VISIT, REJECTION, REVISIT
 from trailmark.operators.phone_rules import LOCATION_SPOOFING, RAPID_EXPLORATION, PhoneRules, report_score
 from trailmark.schemas import (
@@ -111,11 +111,7 @@ def build_events(rows: DataFrame, key: list[str], *contents: Column) -> DataFram
 
 
 def exploration_events(outcomes: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
-    """For each of ``fix_outcomes``, the event that tells its outcome, and a report for each finding.
-
-    A report of rapid exploration names its own tile only. Repeating the whole minute's tiles in each
-    would grow with the square of a burst; ``rapid_exploration`` lists them on demand.
-    """
+    """For each of ``fix_outcomes``, the event that tells its outcome, and a report for each finding."""
     source = _own("fix_id")
     position = _own("latitude", "longitude")
     revisit = {**_own("tile_x", "tile_y"), "tile_z": F.lit(GAME_ZOOM), **position, **source}
@@ -125,14 +121,13 @@ def exploration_events(outcomes: DataFrame, rules: PhoneRules = PhoneRules()) ->
         .otherwise(action_event(REJECTION, {**_own("reason", "risk_score"), **position, **source}))
     )
     spoofing = {"failed_checks": "failed_checks", "location_history_count": "history_count", "primary_reason": "reason"}
-    farming = {**_own("tiles_per_minute"), "threshold": F.lit(rules.max_tiles_per_minute), "tile_id": tile_id()}
-    too_fast = F.col("tiles_per_minute") > rules.max_tiles_per_minute
+    pace = {"tiles_per_minute": F.size("recent_tiles"), "threshold": F.lit(rules.max_tiles_per_minute)}
     return build_events(
         outcomes,
         ["fix_id"],
         outcome,
         F.when(F.size("failed_checks") > 0, suspicious_event(LOCATION_SPOOFING, spoofing, source)),
-        F.when(too_fast, suspicious_event(RAPID_EXPLORATION, farming, source)),
+        F.when(F.isnotnull("recent_tiles"), suspicious_event(RAPID_EXPLORATION, pace | _own("recent_tiles"), source)),
     )
 
 

@@ -1,14 +1,13 @@
 """From GPS fixes to tiles: first visits, revisits, and exploring too fast to be true."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import MINUTE_MS
-from trailmark.functions.columns import or_default
+from trailmark.functions.columns import floor_div, or_default
 from trailmark.functions.geo import GAME_ZOOM, Point, anchor_of, tile_id, tile_of
 from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import RAPID_EXPLORATION_SCORE, PhoneRules, location_verdicts
-from trailmark.operators.timeline import RECENT_ROWS
 
 USER_TILE = ["user_id", "tile_x", "tile_y"]
 
@@ -17,6 +16,8 @@ FIRST_VISIT = "first_visit"
 REVISIT = "tile_revisited"
 REJECTION = "location_rejected"
 
+_TILES_PER_LANE = 500_000
+
 
 def with_tiles(points: DataFrame, zoom: int = GAME_ZOOM) -> DataFrame:
     """Add ``tile_x`` and ``tile_y`` of each row's position."""
@@ -66,22 +67,37 @@ def flag_rapid_exploration(visits: DataFrame, rules: PhoneRules = PhoneRules())
 
 
 def rapid_exploration(visits: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
-    """The first visits that ``flag_rapid_exploration`` marks, with the minute's tiles as evidence."""
-
-    def list_tiles(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        # A frame by time also holds the later fixes of the same millisecond, which don't count yet.
-        minute = window.orderBy("timestamp").rangeBetween(1 - MINUTE_MS, 0)
-        seen = F.collect_list(F.struct("timestamp", "fix_id", "tile_x", "tile_y")).over(minute)
-        so_far = F.expr("filter(seen, visit -> visit.timestamp < timestamp OR visit.fix_id <= fix_id)")
-        return rows.withColumn("seen", seen).withColumn("seen", so_far)
-
-    listed = BY_PHONE.look_back_in_time(visits, MINUTE_MS, list_tiles)
-    evidence = {
-        "tiles_per_minute": F.size("seen"),
-        "recent_tiles": F.transform(F.sort_array("seen"), lambda visit: tile_id(visit["tile_x"], visit["tile_y"])),
-        "risk_score": F.lit(RAPID_EXPLORATION_SCORE),
-    }
-    return listed.where(F.size("seen") > rules.max_tiles_per_minute).withColumns(evidence).drop("seen")
+    """The first visits that ``flag_rapid_exploration`` marks, with the minute's tiles as evidence.
+
+    A phone's visits are sorted into blocks of two clock minutes, and each list is a slice of one block.
+    The lists of a burst grow with its square, so its block is dealt out in lanes of bounded output.
+    """
+    limit, minute = rules.max_tiles_per_minute, floor_div("timestamp", MINUTE_MS)
+    entry = F.struct("timestamp", "fix_id", tile_id().alias("tile"), F.struct(*visits.columns).alias("visit"))
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = (
+        visits.select(*BY_PHONE.keys, F.explode(F.array(minute, minute + 1)).alias("minute"), entry.alias("entry"))
+        .groupBy(*BY_PHONE.keys, "minute")
+        .agg(F.count("*").cast("int").alias("n"), F.sort_array(F.collect_list("entry")).alias("block"))
+        .where(F.col("n") > limit)
+        .withColumn("lanes", F.least("n", F.ceil(F.pow("n", 2) / _TILES_PER_LANE)).cast("int"))
+        .selectExpr(*BY_PHONE.keys, "minute", "n", "lanes", "block.timestamp", "block.tile", "block.visit")
+        .withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        .repartition(partitions, *BY_PHONE.keys, "minute", "lane")
+    )
+    times = F.col("timestamp")
+
+    def too_fast(at: Column) -> Column:
+        return (floor_div(times[at], MINUTE_MS) == F.col("minute")) & (times[at] - F.get(times, at - limit) < MINUTE_MS)
+
+    def report(at: Column) -> Column:
+        expired = F.size(F.filter(times, lambda time: time <= times[at] - MINUTE_MS))
+        tiles = F.slice(F.slice("tile", 1, at + 1), expired + 1, "n")
+        return F.struct(F.col("visit")[at].alias("visit"), tiles.alias("recent_tiles"))
+
+    reports = lanes.select(F.inline(F.transform(F.filter(F.expr("sequence(lane, n - 1, lanes)"), too_fast), report)))
+    evidence = {"tiles_per_minute": F.size("recent_tiles"), "risk_score": F.lit(RAPID_EXPLORATION_SCORE)}
+    return reports.select("visit.*", "recent_tiles").withColumns(evidence)
 
 
 def judge_fixes(admitted: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
@@ -92,13 +108,17 @@ def judge_fixes(admitted: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFr
 
 def discoveries(judged: DataFrame, held: DataFrame) -> DataFrame:
     """The judged fixes that win a tile: the first visits among those that were not rejected."""
-    accepted = judged.where("NOT rejected").select(*USER_TILE, "timestamp", "fix_id", "device_id", "risk_score")
-    return first_visits(accepted, held).withColumnRenamed("risk_score", "fraud_score")
-
-
-def fix_outcomes(judged: DataFrame, discovered: DataFrame) -> DataFrame:
-    """Add each judged fix's ``outcome`` and, for a discovery, the phone's ``tiles_per_minute`` up to it."""
-    counted = BY_PHONE.count_recent(discovered.select(*BY_PHONE.keys, "timestamp", "fix_id"), MINUTE_MS - 1)
-    wins = counted.select("fix_id", (F.col(RECENT_ROWS) + 1).alias("tiles_per_minute"))
-    outcome = F.when(F.col("rejected"), REJECTION).when(F.isnull("tiles_per_minute"), REVISIT).otherwise(FIRST_VISIT)
-    return judged.join(wins, "fix_id", "left").withColumn("outcome", outcome)
+    facts = (*USER_TILE, "timestamp", "fix_id", "device_id", "risk_score AS fraud_score", "history_count")
+    return first_visits(judged.where("NOT rejected").selectExpr(*facts), held)
+
+
+def fix_outcomes(judged: DataFrame, discovered: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
+    """Add each judged fix's ``outcome`` and, for a discovery that came too fast, the minute's ``recent_tiles``."""
+    wins = discovered.select(*USER_TILE, "device_id", "timestamp", "fix_id")
+    outcome = F.when(F.col("rejected"), REJECTION).when(F.col("won"), FIRST_VISIT).otherwise(REVISIT)
+    return (
+        judged.join(wins.select("fix_id", F.lit(True).alias("won")), "fix_id", "left")
+        .join(rapid_exploration(wins, rules).select("fix_id", "recent_tiles").hint("merge"), "fix_id", "left")
+        .withColumn("outcome", outcome)
+        .drop("won")
+    )

@@ -1,16 +1,18 @@
 """The little Python that runs on executors, for steps that Spark's functions can't do or do slowly.
 
 Spark partitions and sorts the work; each function here sees Arrow batches of one partition. The
-module is sent along with the tasks, so executors need only NumPy and PyArrow, not this package.
+module is sent along with the tasks, so executors need only NumPy, pandas and PyArrow.
 """
 
 import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,6 +50,58 @@ def distinct_per_batch(batches: Batches) -> Batches:
         yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+class ContextKeeper:
+    """Keeps each key's last ``depth`` points, and the first of each recent bucket with the bucket's whole weight.
+
+    ``roles`` names the fields with the time, the tie-break and the weight. A key's points travel, and
+    rest in the state store, packed into one binary value.
+    """
+
+    def __init__(self, key: str, fields: list, roles: tuple[str, str, str], depth: int, bucket_ms: int, earlier: int):
+        self.key, self.point, self.roles = key, np.dtype(fields), roles
+        self.depth, self.bucket_ms, self.buckets = depth, bucket_ms, earlier + 1
+
+    def pack(self, batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            keys, points = batch[self.key].dictionary_encode(), np.empty(len(batch), self.point)
+            for name in self.point.names:
+                points[name] = _values(batch, name)
+            owners, points = self._context(keys.indices.to_numpy(), points)
+            packed = [part.tobytes() for part in np.split(points, np.flatnonzero(np.diff(owners)) + 1)]
+            yield pa.record_batch({"key": keys.dictionary, "points": pa.array(packed, pa.binary())})
+
+    def swap(self, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Store the key's new context, and give out the one that it replaces."""
+        earlier = [bytes(state.get[0])] if state.exists else []
+        new = [packed for frame in arrivals for packed in frame["points"].to_numpy()]
+        points = np.frombuffer(b"".join(earlier + new), self.point)
+        state.update((self._context(np.zeros(len(points)), points)[1].tobytes(),))
+        if earlier:
+            yield pd.DataFrame({"key": key, "points": earlier})
+
+    def unpack(self, batches: Batches) -> Batches:
+        for batch in batches:
+            packed = batch["points"].to_pylist()
+            points = np.frombuffer(b"".join(packed), self.point)
+            owners = np.repeat(np.arange(len(packed)), np.fromiter(map(len, packed), int) // self.point.itemsize)
+            fields = {name: np.ascontiguousarray(points[name]) for name in self.point.names}
+            yield pa.record_batch({self.key: batch["key"].take(owners), **fields})
+
+    def _context(self, owners: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def among_last(sorted_owners: np.ndarray, count: int) -> np.ndarray:
+            return np.searchsorted(sorted_owners, sorted_owners, "right") - np.arange(len(sorted_owners)) <= count
+
+        time, tiebreak, weight = self.roles
+        order = np.lexsort((points[tiebreak], points[time], owners))
+        owners, points = owners[order], points[order]
+        opens = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(points[time] // self.bucket_ms) != 0)))
+        totals = np.add.reduceat(points[weight], opens) * among_last(owners[opens], self.buckets)
+        points[weight] = 0
+        points[weight][opens] = totals
+        kept = (points[weight] > 0) | among_last(owners, self.depth)
+        return owners[kept], points[kept]
+
+
 def pass_cooldown(batches: Batches) -> Batches:
     """Keep the alerts that are published. Rows come in series order; ``_opens`` marks each first."""
     expiry = NO_EXPIRY

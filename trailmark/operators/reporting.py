@@ -63,7 +63,8 @@ def filter_events(
     return events.where(all_of(conditions))
 
 
-def _bucket_start(granularity: str, ms: Column, interval: Interval) -> Column:
+def bucket_start(granularity: str, ms: Column, interval: Interval) -> Column:
+    """The start of the UTC bucket that holds ``ms``. Weeks begin on Monday, and "all" with the interval."""
     if granularity in _FIXED_WIDTHS:
         return period_start(ms, _FIXED_WIDTHS[granularity])
     if granularity in ("week", "month"):
@@ -75,7 +76,7 @@ def _bucket_start(granularity: str, ms: Column, interval: Interval) -> Column:
 
 def _all_bucket_starts(granularity: str, interval: Interval) -> Column:
     first, last = (
-        _bucket_start(granularity, F.lit(ms).cast("long"), interval) for ms in (interval.start_ms, interval.end_ms - 1)
+        bucket_start(granularity, F.lit(ms).cast("long"), interval) for ms in (interval.start_ms, interval.end_ms - 1)
     )
     if granularity == "month":
         months = F.sequence(utc_date(first), utc_date(last), F.expr("INTERVAL 1 MONTH"))
@@ -101,7 +102,7 @@ def timeseries(
     rows = filter_events(events, interval).select(*columns)
     keys = {f"_dimension_{index}": F.col(name) for index, name in enumerate(dimensions)}
     labels = F.lit(list(granularities))
-    starts = F.array(*[_bucket_start(name, F.col("timestamp"), interval) for name in granularities])
+    starts = F.array(*[bucket_start(name, F.col("timestamp"), interval) for name in granularities])
     placed = rows.select("*", *named(keys), F.posexplode(starts).alias("_level", "bucket_ms"))
     if fill_gaps:
         groups = rows.select(named(keys)).distinct() if keys else events.sparkSession.range(1).select()

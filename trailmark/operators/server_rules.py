@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from trailmark.functions.clock import Interval
 from trailmark.functions.columns import named
 from trailmark.operators.movement import BY_USER, gap_variance, is_jump, speeding_score, with_step
 from trailmark.operators.timeline import RECENT_ROWS, Rate, Timeline
+from trailmark.sources.scratch import materialize
 
 IMPOSSIBLE_SPEED = "impossible_speed"
 TELEPORTATION = "teleportation"
@@ -159,3 +161,15 @@ def fraud_alerts(pings: DataFrame, rules: ServerRules = ServerRules(), timeline:
     ]
     measured = measure_pings(pings, rules, timeline)
     return measured.select("*", F.inline(F.array(*candidates))).where(F.isnotnull("risk_score"))
+
+
+def fraud_alerts_during(pings: DataFrame, interval: Interval, rules: ServerRules = ServerRules()) -> DataFrame:
+    """The ``fraud_alerts`` of an interval. Later pings aren't read, and earlier ones aren't judged.
+
+    Only those of the minute before it can count towards the update rate. Of the older ones each task
+    passes on just every user's last few.
+    """
+    time, minute_ms = F.col("timestamp"), UPDATE_MINUTE.bucket_ms * (UPDATE_MINUTE.earlier_buckets + 1)
+    recent = Interval(interval.start_ms - minute_ms, interval.end_ms)
+    context = materialize(BY_USER.context(pings.where(time < recent.start_ms), rules.history))
+    return fraud_alerts(context.unionByName(pings.where(recent.holds())), rules).where(time >= interval.start_ms)

@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import draw, floor_div, named, with_column_once
-from trailmark.operators.joins import skew_join
 from trailmark.session import estimated_bytes
-from trailmark.sources.scratch import materialize
 
 # The fewest rows that a piece should have. Pieces grow beyond it so that their number stays bounded.
 PIECE_ROWS_SETTING = "spark.trailmark.timeline.pieceRows"
 DEFAULT_PIECE_ROWS = 20_000
 
 WEIGHT = "row_weight"
+RECALLED = "recalled"
 RECENT_ROWS = "recent_rows"
 SLICE = "slice"
 OWN_SLICE = "own_slice"
@@ -38,7 +37,6 @@ _SAMPLES_PER_DEPTH = 10
 # Files of fewer bytes than this per row of a piece hold a few pieces at most, however well they compress.
 _BYTES_PER_ROW = 16
 _REACHES_PER_SLICE = 20
-_LAST_ID = 2**63 - 1
 _CUT_ARRAYS = ("_start_times", "_start_ids", "_overlap_times", "_overlap_ids")
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -92,31 +90,22 @@ class Timeline:
             result = inherited.withColumn(RECENT_ROWS, total).select(result.columns)
         return _own_rows(result).drop("_bucket", "_count", "_earlier")
 
-    def look_back_in_time(self, rows: DataFrame, span_ms: int, compute: Compute) -> DataFrame:
-        """Like ``look_back``, for values that depend on every row up to ``span_ms`` older."""
-        cuts = _Cuts.choose(self, rows, depth=0)
-        if cuts is None:
-            return compute(rows, Window.partitionBy(*self.keys).orderBy(self.time, self.tiebreak))
-        window = Window.partitionBy(*self.keys, "_piece").orderBy(self.time, self.tiebreak)
-        return _own_rows(compute(cuts.overlapping(rows, span_ms), window))
-
-    def count_recent(self, rows: DataFrame, span_ms: int) -> DataFrame:
-        """Add ``recent_rows``: how many earlier rows are at most ``span_ms`` older. Reads ``rows`` twice.
+    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Set ``name`` to the greatest ``value`` among the key's rows up to each one, however far back.
 
-        Earlier milliseconds are summed from one row each, over overlapping slices of time, so the
-        work stays linear even if all of a key's rows fall within one span.
+        With a value that begins with the row's time, this is an as-of join. Each piece of a long key
+        inherits one value from all pieces before it.
         """
-        moment = [*self.keys, self.time]
-        by_time = Window.partitionBy(*self.keys, SLICE).orderBy(self.time)
-        before, expired = (
-            F.zeroifnull(F.sum("count").over(by_time.rangeBetween(Window.unboundedPreceding, -age)))
-            for age in (1, span_ms + 1)
-        )
-        moments = in_time_slices(rows.groupBy(moment).count(), self.time, span_ms)
-        totals = moments.withColumn("_older", before - expired).where(OWN_SLICE).select(*moment, "_older")
-        tied = self.look_back(rows, 0, lambda pieces, _: pieces, Rate(bucket_ms=1, earlier_buckets=0))
-        total = F.col(RECENT_ROWS) + F.col("_older")
-        return skew_join(tied, totals, moment).select(*rows.columns, total.alias(RECENT_ROWS))
+        cuts = _Cuts.choose(self, rows, depth=0)
+        group = [*self.keys, *(["_home"] if cuts else [])]
+        so_far = Window.partitionBy(group).orderBy(self.time, self.tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+        if cuts is None:
+            return rows.withColumn(name, F.max(value).over(so_far))
+        peaks = cuts.placed(rows, "inner").groupBy(group).agg(F.max(value).alias("_inherited"))
+        earlier = Window.partitionBy(*self.keys).orderBy("_home").rowsBetween(Window.unboundedPreceding, -1)
+        inherited = F.broadcast(peaks.withColumn("_inherited", F.max("_inherited").over(earlier)))
+        pieces = cuts.placed(rows, "left").join(inherited, group, "left").select(*rows.columns, "_home", "_inherited")
+        return pieces.withColumn(name, F.greatest(F.max(value).over(so_far), "_inherited")).drop("_home", "_inherited")
 
     def latest(self, rows: DataFrame, count: int) -> DataFrame:
         """Each key's last ``count`` rows. Spark applies the limit before the shuffle as well."""
@@ -146,10 +135,16 @@ class Timeline:
 
     def long_keys(self, rows: DataFrame) -> DataFrame | None:
         """The keys with too many rows for one task, few enough to broadcast; None if there are none."""
-        census = _Census.take(self, rows)
+        census = None if _are_few(rows) else _Census.take(self, rows)
         return census.long_keys if census else None
 
 
+def behind(context: DataFrame, rows: DataFrame) -> DataFrame:
+    """New rows together with the earlier ones that they look back on; the column ``recalled`` marks the latter."""
+    new = rows.withColumns({RECALLED: F.lit(False)} | ({WEIGHT: F.lit(1)} if WEIGHT in context.columns else {}))
+    return new.unionByName(context.withColumn(RECALLED, F.lit(True)), allowMissingColumns=True)
+
+
 def in_time_slices(moments: DataFrame, time: str, reach_ms: int) -> DataFrame:
     """Each row in the ``slice`` of time that holds it, marked ``own_slice``, and in any within reach.
 
@@ -161,6 +156,14 @@ def in_time_slices(moments: DataFrame, time: str, reach_ms: int) -> DataFrame:
     return moments.withColumn(SLICE, F.explode(slices)).withColumn(OWN_SLICE, F.col(SLICE) == floor_div(now, slice_ms))
 
 
+def _min_piece_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _min_piece_rows(rows) * _BYTES_PER_ROW
+
+
 def _own_rows(pieces: DataFrame) -> DataFrame:
     return pieces.where("_own").drop("_piece", "_own")
 
@@ -180,10 +183,7 @@ class _Census:
     @classmethod
     def take(cls, timeline: Timeline, rows: DataFrame) -> "_Census | None":
         """Count a small sample. There can't be more long keys than partitions, which bounds what is fetched."""
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        if estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
-            return None
+        spark, min_rows = rows.sparkSession, _min_piece_rows(rows)
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
         fraction, everything = min(1.0, _MIN_SAMPLES / min_rows), Observation()
         size = (F.count("*") / fraction).alias("size")
@@ -211,41 +211,42 @@ class _Cuts:
 
     @classmethod
     def choose(cls, timeline: Timeline, rows: DataFrame, depth: int) -> "_Cuts | None":
-        census = _Census.take(timeline, rows)
-        if census is None:
+        """Read the rows once, for a sample that serves both the census and the cuts."""
+        if _are_few(rows):
             return None
-        piece_rows = max(census.piece_rows, depth + 1)
-        samples_per_piece = min(max(_MIN_SAMPLES, _SAMPLES_PER_DEPTH * depth), piece_rows)
-        # Twice the expected number. Losing cuts beyond it would only make some pieces longer.
-        most = 2 * census.pieces
-
+        most_samples = max(_MIN_SAMPLES, _SAMPLES_PER_DEPTH * depth)
         keys, order = list(timeline.keys), [timeline.time, timeline.tiebreak]
-        in_order = Window.partitionBy(keys).orderBy(order)
-        fields = [*map(F.col, order), *[F.lag(name, depth).over(in_order) for name in order]]
-        points = (
-            rows.where(draw(timeline.tiebreak) < samples_per_piece / piece_rows)
-            .join(census.long_keys, keys, "left_semi")
-            .select(*keys, *named(dict(zip(_CUT_ARRAYS, fields))), F.row_number().over(in_order).alias("rank"))
-            .where(F.col("rank") % samples_per_piece == 0)
-            .limit(most)
-            .groupBy(keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*_CUT_ARRAYS))).alias("cuts"))
-            .select(*keys, *[f"cuts.{name}" for name in _CUT_ARRAYS])
-        )
-        return cls(timeline, F.broadcast(materialize(points)), most)
-
-    def overlapping(self, rows: DataFrame, span_ms: int | None = None) -> DataFrame:
-        """Each row in its own ``_piece``, and again, not as ``_own``, in every later piece that needs it.
-
-        Without ``span_ms`` that is the next piece at most, since an overlap is shorter than a piece.
-        """
-        placed = self._placed(rows, "left")
-        if span_ms is None:
-            in_overlap = _at_or_before("_overlap", "_home", self.timeline.time, self.timeline.tiebreak)
-            placed = placed.withColumn("_reach", F.expr(f"_home + if({in_overlap}, 1, 0)"))
-        else:
-            placed = self._search(placed, "_reach", f"{self.timeline.time} + {span_ms}", str(_LAST_ID))
-        copies = placed.select(*rows.columns, "_home", F.explode(F.sequence("_home", "_reach")).alias("_piece"))
+        sample = rows.where(draw(timeline.tiebreak) < most_samples / _min_piece_rows(rows)).select(*keys, *order)
+        try:
+            census = _Census.take(timeline, sample.persist())
+            if census is None:
+                return None
+            piece_rows = max(census.piece_rows, depth + 1)
+            samples_per_piece = min(most_samples, piece_rows)
+            # Twice the expected number. Losing cuts beyond it would only make some pieces longer.
+            most = 2 * census.pieces
+
+            in_order = Window.partitionBy(keys).orderBy(order)
+            fields = [*map(F.col, order), *[F.lag(name, depth).over(in_order) for name in order]]
+            points = (
+                sample.where(draw(timeline.tiebreak) < samples_per_piece / piece_rows)
+                .join(census.long_keys, keys, "left_semi")
+                .select(*keys, *named(dict(zip(_CUT_ARRAYS, fields))), F.row_number().over(in_order).alias("rank"))
+                .where(F.col("rank") % samples_per_piece == 0)
+                .limit(most)
+                .groupBy(keys)
+                .agg(F.sort_array(F.collect_list(F.struct(*_CUT_ARRAYS))).alias("cuts"))
+                .select(*keys, *[f"cuts.{name}" for name in _CUT_ARRAYS])
+            )
+            return cls(timeline, F.broadcast(rows.sparkSession.createDataFrame(points.toArrow())), most)
+        finally:
+            sample.unpersist()
+
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """Each row in its own ``_piece``, and again, not as ``_own``, in the next one if that looks back on it."""
+        in_overlap = _at_or_before("_overlap", "_home", self.timeline.time, self.timeline.tiebreak)
+        pieces = F.explode(F.expr(f"sequence(_home, _home + if({in_overlap}, 1, 0))"))
+        copies = self.placed(rows, "left").select(*rows.columns, "_home", pieces.alias("_piece"))
         return copies.withColumn("_own", F.col("_piece") == F.col("_home")).drop("_home")
 
     def inherited_counts(self, rows: DataFrame, rate: Rate) -> DataFrame:
@@ -258,7 +259,7 @@ class _Cuts:
         near_cut = bucket + rate.earlier_buckets >= floor_div(F.get("_start_times", "_home"), rate.bucket_ms)
         periods = F.sequence(F.col("_bucket"), F.col("_bucket") + rate.earlier_buckets)
         counts = (
-            self._placed(rows, "inner")
+            self.placed(rows, "inner")
             .where(near_cut)
             .groupBy(*keys, "_home", bucket.alias("_bucket"))
             .agg(F.sum(_weight(rows)).alias("rows"))
@@ -268,7 +269,8 @@ class _Cuts:
         inherited = counts.select(*keys, (F.col("_home") + 1).alias("_piece"), "_bucket", so_far.alias("_inherited"))
         return F.broadcast(inherited.distinct())
 
-    def _placed(self, rows: DataFrame, how: str) -> DataFrame:
+    def placed(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows with the number of their piece as ``_home``: all of them, or with "inner" those of long keys."""
         with_cuts = rows.join(self.points, list(self.timeline.keys), how)
         return self._search(with_cuts, "_home", self.timeline.time, self.timeline.tiebreak)
 

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.functions.clock import Interval
+from trailmark.functions.clock import Interval, epoch_ms
 from trailmark.jobs.active_users import ActiveUsers
-from trailmark.jobs.dashboard import refresh_dashboard
+from trailmark.jobs.dashboard import DashboardRollups, refresh_dashboard
 from trailmark.operators import dashboard, reporting, sketches
 from trailmark.operators.events import is_type
 from trailmark.operators.reporting import DEFAULT_MEASURES, Measure
 from trailmark.operators.retries import retry_count
-from trailmark.operators.server_rules import fraud_alerts
+from trailmark.operators.server_rules import fraud_alerts_during
 from trailmark.plans.common import (
     AS_OF,
     new_warehouse,
@@ -72,7 +72,7 @@ def fraud_timeline(spark: SparkSession, data_dir: str, interval: Interval = LAST
 
 def server_alert_timeline(spark: SparkSession, data_dir: str, interval: Interval = LAST_DAY) -> DataFrame:
     """The fraud timeline from the server's own alerts, which a tampered app cannot withhold."""
-    return dashboard.fraud_timeline(fraud_alerts(read_pings(spark, data_dir)), interval)
+    return dashboard.fraud_timeline(fraud_alerts_during(read_pings(spark, data_dir), interval), interval)
 
 
 def top_suspicious_types(spark: SparkSession, data_dir: str, interval: Interval = LAST_DAY) -> DataFrame:
@@ -114,6 +114,29 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return rows.groupBy("panel", "label").agg(F.sum("value").alias("value"))
 
 
+def dashboard_rollups(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    hours: int = 7 * 24,
+    first_load: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Summarise the events by hour in two loads, and serve three panels from that at every granularity."""
+    events, folder = read_events(spark, data_dir), new_folder(spark, "rollups")
+    store, early = DashboardRollups(spark, f"{folder}/summaries"), F.unix_millis("received_at") < epoch_ms(first_load)
+    for number, part in enumerate((early, ~early), start=1):
+        store.load(events.where(part), number)
+
+    def serve(granularity: str) -> DataFrame:
+        panels = store.refresh(f"{folder}/panels", as_of, hours, granularity)
+        rows = stack(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+        return rows.withColumn("granularity", F.lit(granularity))
+
+    served = run_together(spark, *[partial(serve, name) for name in ("hour", "day", "week", "month", "all")])
+    keys = ("panel", "granularity", "bucket_ms", "test_name", "variant_name")
+    return stack(served).select(*keys, "events", "unique_users", "conversions", "total_risk")
+
+
 def _on_the_move(events: DataFrame, interval: Interval) -> DataFrame:
     return reporting.filter_events(events, interval, {"event_type": EXPLORATION}, {"location.speed": 1})
 

@@ -1,6 +1,6 @@
 """What the plans in ``dashboard`` return, in DuckDB SQL."""
 
-from trailmark.plans.common_sql import ACTIONS, HAS_TILE, LOCATIONS, REPORTS, RETRIES, date_text, floored
+from trailmark.plans.common_sql import ACTIONS, HAS_TILE, LOCATIONS, REPORTS, RETRIES, date_text, floored, number
 from trailmark.plans.fraud_sql import FRAUD_ALERTS, MOVEMENT_STEPS
 from trailmark.plans.tiles_sql import tiled
 
@@ -162,3 +162,21 @@ SELECT days.date, events, {_USERS} FILTER (seen.date = days.date) AS daily_users
 FROM (SELECT date, count(*) AS events FROM ({_ACTIVE}) GROUP BY 1) days
 JOIN (SELECT DISTINCT date, user_id FROM ({_ACTIVE})) seen ON days.date::DATE - seen.date::DATE BETWEEN 0 AND 29
 GROUP BY 1, 2"""
+
+# The counts of users are exact here. The plan's are too, up to the size of its sketches.
+DASHBOARD_ROLLUPS = f"""
+WITH placed AS (
+    SELECT *, unnest(['hour', 'day', 'week', 'month', 'all']) AS granularity,
+        CASE event_type WHEN 'location_exploration' THEN 'activity' WHEN 'suspicious_activity' THEN 'fraud'
+            WHEN 'user_action' THEN if(metadata['test_name'] IS NULL, NULL, 'ab_test') END AS panel
+    FROM game_events WHERE {_during("2024-02-25 12:00:00", _AS_OF)}
+)
+SELECT panel, granularity,
+    if(granularity = 'all', {_ms("2024-02-25 12:00:00")},
+        epoch_ms(date_trunc(replace(granularity, 'all', 'year'), epoch_ms(timestamp)))) AS bucket_ms,
+    if(panel = 'ab_test', metadata['test_name'], NULL) AS test_name,
+    if(panel = 'ab_test', metadata['variant_name'], NULL) AS variant_name,
+    count(*) AS events, {_USERS} AS unique_users,
+    if(panel = 'ab_test', count(*) FILTER (metadata['action_type'] = 'ab_test_conversion'), NULL) AS conversions,
+    if(panel = 'fraud', coalesce(sum({number("metadata['risk_score']")}), 0), NULL) AS total_risk
+FROM placed WHERE panel IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""

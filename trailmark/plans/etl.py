@@ -187,13 +187,13 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_etl(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 2, 26, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Load raw files as they arrive, in two runs and a third with nothing new; count each stored hour."""
+    """Load raw files as they arrive, by line, then as arrays, then with nothing new; count each stored hour."""
     events, warehouse = read_events(spark, data_dir), new_warehouse(spark)
     load = IncrementalLoad(spark, new_folder(spark, "load"), warehouse)
     early = F.unix_millis("received_at") < epoch_ms(first_run)
     with _landed(events.where(early)) as raw:
         load.catch_up(raw.stream())
-        raw.append(events.where(~early))
+        raw.append_arrays(events.where(~early))
         load.catch_up(raw.stream())
         load.catch_up(raw.stream())
     stored = stack(warehouse.table(name).read().withColumn("dataset", F.lit(name)) for name in EVENT_TABLES)

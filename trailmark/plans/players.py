@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.models import anomalies, cheaters, returning, segments
-from trailmark.operators import engagement, sketches
+from trailmark.operators import engagement, identity, sketches
 from trailmark.plans.common import read_actions, read_events, read_fixes
 from trailmark.sources.inputs import read_input
 from trailmark.sources.scratch import new_folder
@@ -26,6 +26,16 @@ def lifecycle_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.lifecycle_by_version(read_events(spark, data_dir))
 
 
+def player_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players get from launch through exploring and a reward to a purchase within a day."""
+    return engagement.funnel(read_events(spark, data_dir), engagement.purchase_steps())
+
+
+def attribute_signed_out_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signed-out event, credited to the account that used the same phone."""
+    return identity.attribute_signed_out_play(read_events(spark, data_dir))
+
+
 def movement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of GPS accuracy and travel speed per platform."""
     return sketches.movement_quantiles(read_fixes(spark, data_dir, "platform", "accuracy"))

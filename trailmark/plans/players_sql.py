@@ -40,6 +40,47 @@ FROM kinds JOIN releases
     ON kinds.platform IS NOT DISTINCT FROM releases.platform AND kinds.app_version IS NOT DISTINCT
     FROM releases.app_version"""
 
+PLAYER_FUNNEL = """
+WITH RECURSIVE marked AS MATERIALIZED (
+    SELECT user_id, timestamp, event_id, device_info.platform,
+        CASE WHEN event_type = 'app_lifecycle' AND metadata['lifecycle_event'] = 'launch' THEN 1
+            WHEN event_type = 'location_exploration' THEN 2
+            WHEN event_type = 'user_action' AND metadata['action_type'] = 'reward_claimed' THEN 3
+            WHEN event_type = 'user_action' AND metadata['action_type'] = 'offer_bought' THEN 4 END AS step
+    FROM game_events WHERE user_id <> 'anonymous' AND timestamp IS NOT NULL
+), chains AS (
+    SELECT user_id, platform, timestamp AS start, step, timestamp, event_id FROM marked WHERE step = 1
+    UNION
+    SELECT user_id, chains.platform, start, marked.step, marked.timestamp, marked.event_id
+    FROM chains JOIN marked USING (user_id)
+    WHERE marked.step = chains.step + 1 AND marked.timestamp - start <= 86400000
+        AND (marked.timestamp, marked.event_id) > (chains.timestamp, chains.event_id)
+), quickest AS (
+    SELECT platform, step, min(timestamp - start) / 1000 AS seconds FROM chains GROUP BY platform, step, user_id
+    UNION ALL SELECT DISTINCT platform, unnest([1, 2, 3, 4]), NULL FROM chains
+)
+SELECT platform, step, count(seconds) AS users,
+    users / nullif(lag(users) OVER (PARTITION BY platform ORDER BY step), 0) AS step_rate, avg(seconds) AS mean_seconds
+FROM quickest GROUP BY 1, 2"""
+
+ATTRIBUTE_SIGNED_OUT_PLAY = """
+WITH marked AS (
+    SELECT event_id, event_type, timestamp, device_info.device_id AS device_id, user_id,
+        if(timestamp IS NOT NULL AND user_id NOT IN ('', 'anonymous') AND device_id NOT IN ('', 'unknown'),
+            {user_id: user_id, ms: timestamp}, NULL) AS sighting
+    FROM game_events
+), neighboured AS (
+    SELECT *, count(DISTINCT sighting.user_id) OVER (PARTITION BY device_id) AS device_accounts,
+        if(timestamp IS NULL, NULL, lag(sighting IGNORE NULLS) OVER phone) AS earlier,
+        if(timestamp IS NULL, NULL, lead(sighting IGNORE NULLS) OVER phone) AS later
+    FROM marked WINDOW phone AS (PARTITION BY device_id ORDER BY timestamp, event_id)
+)
+SELECT event_id, event_type, timestamp, device_id, coalesce(earlier.user_id, later.user_id) AS owner_id,
+    CASE WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later' ELSE 'none' END AS basis,
+    abs(timestamp - coalesce(earlier.ms, later.ms)) AS gap_ms, device_accounts
+FROM neighboured WHERE user_id = 'anonymous'
+"""
+
 # The values, in order, from which ``movement_quantiles`` picks its percentiles.
 SORTED_MOVEMENT_VALUES = f"""
 SELECT platform, measure, list(value ORDER BY value) AS sorted_values FROM (

@@ -7,11 +7,14 @@ from trailmark.functions.clock import HOUR_MS, date_from_parts, server_date
 from trailmark.operators import alarms, decoding
 from trailmark.operators.events import meta
 from trailmark.operators.experiments import first_assignments
+from trailmark.operators.exploration import USER_TILE
+from trailmark.operators.phone_rules import RAPID_EXPLORATION
 from trailmark.operators.retries import retry_count
-from trailmark.plans.common import read_events, stack
+from trailmark.plans.common import new_warehouse, read_events, stack
 from trailmark.session import across_cores
 from trailmark.sources.inputs import read_input, read_inputs
 from trailmark.sources.scratch import materialize, new_folder
+from trailmark.sources.warehouse import REPORTS, Warehouse
 from trailmark.streaming.alarms import HighRiskAlarm, VolumeAlarm
 from trailmark.streaming.detectors import ArrivalOrderDetector, EventTimeDetector
 from trailmark.streaming.ingest import RetryFilter, StreamArchive
@@ -143,13 +146,37 @@ def stream_tile_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
-def stream_explore_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tiles that the exploration job awards when it runs live."""
+def _explore_live(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> LiveExploration:
     fixes, *static = read_inputs(spark, data_dir, "gps_fixes", "players", "blocked_regions", "saved_tiles")
-    job = LiveExploration(spark, new_folder(spark, "exploration"), *static)
+    job = LiveExploration(spark, new_folder(spark, "exploration"), *static, warehouse=warehouse)
     with replay(fixes, ["timestamp", "fix_id"]) as stream:
         job.catch_up(stream)
-    return job.tiles.read().drop("device_id", "timestamp")
+    return job
+
+
+def stream_explore_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles that the exploration job awards when it runs live."""
+    awarded = _explore_live(spark, data_dir).discoveries()
+    return awarded.select(*USER_TILE, "fix_id", "fraud_score", "exploration_suspicious")
+
+
+def live_map_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tile awarded live, with the coverage that it added and the evidence that reached the event tables."""
+    job = _explore_live(spark, data_dir, new_warehouse(spark))
+    uncovered = job.maps.coverage.read().where(F.isnotnull("fix_id")).groupBy("fix_id")
+    keys = uncovered.agg(F.count("*").cast("int").alias("new_keys"), F.min("zoom").alias("widest_zoom"))
+    reports = job.warehouse.table(REPORTS).read().where(F.col("suspicious_type") == RAPID_EXPLORATION)
+    details = F.get_json_object("fraud_details", "$.details")
+    evidence = reports.select(
+        F.get_json_object("fraud_details", "$.fix_id").cast("long").alias("fix_id"),
+        "risk_score",
+        F.from_json(details, "tiles_per_minute int, recent_tiles array<string>").alias("details"),
+    )
+    return job.discoveries().join(keys, "fix_id", "left").join(evidence.hint("merge"), "fix_id", "left").selectExpr(
+        *("fix_id", "user_id", "first_ms AS timestamp", "tile_x", "tile_y"),
+        *("zeroifnull(new_keys) AS new_keys", "widest_zoom", "risk_score"),
+        *("details.tiles_per_minute", "array_join(details.recent_tiles, ',') AS recent_tiles"),
+    )
 
 
 def stream_experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

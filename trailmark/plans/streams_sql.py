@@ -8,11 +8,13 @@ from trailmark.plans.common_sql import (
     floored,
     json_object,
     json_value,
+    tile_x,
+    tile_y,
 )
 from trailmark.plans.etl_sql import SESSION_METRICS
 from trailmark.plans.experiments_sql import ATTRIBUTE_CONVERSIONS
 from trailmark.plans.fraud_sql import alerts_of, published
-from trailmark.plans.tiles_sql import EXPLORE_TILES, HELD_TILES, tiled
+from trailmark.plans.tiles_sql import DISCOVERIES, EXPLORE_TILES, HELD_TILES, tiled
 
 _DOCUMENTS = f"""
 SELECT record_id, shard_id, epoch_ms(arrived_at) AS arrived_ms, {json_object("payload")} AS document
@@ -119,6 +121,28 @@ FROM (SELECT *, true AS saved FROM ({HELD_TILES})) FULL JOIN (
 
 STREAM_EXPLORE_TILES = f"SELECT * EXCLUDE (date, lat, lng) FROM ({EXPLORE_TILES})"
 
+LIVE_MAP_PUBLISHING = f"""
+WITH found AS MATERIALIZED ({DISCOVERIES}),
+covered AS (
+    SELECT user_id, zoom, {tile_x("center_point.lng", "zoom")} AS x, {tile_y("center_point.lat", "zoom")} AS y
+    FROM (SELECT *, unnest(range(2, 22)) AS zoom FROM saved_tiles)
+    WHERE center_point.lat IS NOT NULL AND center_point.lng IS NOT NULL
+), pyramids AS (
+    SELECT *, floor(tile_x * pow(2, zoom - 17))::BIGINT AS x, floor((tile_y + 0.5) * pow(2, zoom - 17))::BIGINT AS y
+    FROM (SELECT fix_id, user_id, timestamp, tile_x, tile_y, unnest(range(2, 22)) AS zoom FROM found)
+), added AS (
+    SELECT fix_id, count(*) AS new_keys, min(zoom) AS widest_zoom FROM (
+        FROM pyramids ANTI JOIN covered USING (user_id, zoom, x, y)
+        QUALIFY row_number() OVER (PARTITION BY user_id, zoom, x, y ORDER BY timestamp, fix_id) = 1
+    ) GROUP BY 1
+)
+SELECT fix_id, user_id, timestamp, tile_x, tile_y, coalesce(new_keys, 0)::INTEGER AS new_keys,
+    widest_zoom::INTEGER AS widest_zoom, rapid.* EXCLUDE (fix_id)
+FROM found LEFT JOIN added USING (fix_id) LEFT JOIN (
+    SELECT fix_id, if(tiles_per_minute > 10, 90, 70)::DOUBLE AS risk_score, tiles_per_minute, recent_tiles
+    FROM found WHERE tiles_per_minute > 8
+) rapid USING (fix_id)"""
+
 STREAM_EXPERIMENT_TOTALS = f"""
 SELECT test_name, variant_name, metric_name, count(*) AS conversions, count(DISTINCT user_id) AS converters,
     sum(value) AS total_value, max(timestamp) AS last_ms

@@ -10,14 +10,16 @@ from trailmark.functions.clock import SECOND_MS, epoch_ms
 from trailmark.functions.columns import floor_div
 from trailmark.functions.parsing import as_int, as_number
 from trailmark.jobs import resets
+from trailmark.jobs.experiments import ExperimentLedger
 from trailmark.jobs.maps import PlayerMaps
 from trailmark.operators import admission, areas, coverage, exploration
 from trailmark.operators.events import meta
-from trailmark.plans.common import RUN_BOUNDARY, new_raw_folders, read_fixes, read_locations, stack
+from trailmark.operators.experiments import user_attributes
+from trailmark.plans.common import AS_OF, RUN_BOUNDARY, new_raw_folders, read_fixes, read_locations, stack
 from trailmark.session import run_together
 from trailmark.sources.inputs import read_input, read_inputs
 from trailmark.sources.raw import RawEvents
-from trailmark.sources.scratch import materialize, new_folder
+from trailmark.sources.scratch import new_folder
 from trailmark.sources.tables import UserTable
 
 # The tables that a reset clears, and the column that dates each one's rows.
@@ -81,7 +83,7 @@ def rapid_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """First visits by phones that uncover more than eight tiles in a minute."""
     tiled = exploration.with_tiles(read_fixes(spark, data_dir))
     visits = exploration.first_visits(tiled, exploration.held_tiles(_saved(spark, data_dir)))
-    return exploration.rapid_exploration(materialize(visits)).selectExpr(
+    return exploration.rapid_exploration(visits).selectExpr(
         *("fix_id", "user_id", "timestamp", "latitude", "longitude"),
         *("tiles_per_minute", "array_join(recent_tiles, ',') AS recent_tiles", "risk_score"),
     )
@@ -163,3 +165,33 @@ def reset_users(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dataset", "user_id")
         .agg(F.zeroifnull(F.sum("rows_removed")).alias("rows_removed"), F.count("kept").alias("rows_left"))
     )
+
+
+def progress_after_resets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Explore and assign, carry out the resets, load all the data again, and list what each user then holds."""
+    folder, events = new_folder(spark, "progress"), new_raw_folders(spark)
+    maps, ledger = PlayerMaps(spark, f"{folder}/maps"), ExperimentLedger(spark, f"{folder}/experiments")
+    fixes, players, regions = read_inputs(spark, data_dir, "gps_fixes", "players", "blocked_regions")
+    requests, definitions, stored = read_inputs(spark, data_dir, "reset_requests", "experiments", "stored_assignments")
+    saved, attributes = _saved(spark, data_dir), user_attributes(players, read_input(spark, data_dir, "devices"))
+
+    def load(recorded: DataFrame, run: int) -> None:
+        assign = partial(ledger.assign, attributes, definitions, stored, as_of, events)
+        run_together(spark, partial(maps.merge_snapshot, saved), assign)
+        maps.explore(recorded, players, regions, saved, events, run=run)
+
+    before_asking = resets.mark_cleared(fixes, requests, "timestamp").where("cleared").drop("cleared")
+    load(fixes.join(requests, "user_id", "left_anti").unionByName(before_asking), 1)
+    run_together(spark, partial(maps.reset, requests), partial(ledger.reset, requests))
+    load(fixes, 2)
+
+    tiles = maps.tiles.read().selectExpr(
+        "user_id",
+        "if(fix_id IS NULL, 'saved', 'discovered') AS kind",
+        "concat_ws('-', tile_x, tile_y, tile_z) AS item",
+        *("first_ms AS since_ms", "fraud_score", "history_count"),
+    )
+    assignments = ledger.assignments.read().selectExpr(
+        "user_id", "'assignment' AS kind", "test_name AS item", "assignment_timestamp AS since_ms", "variant_id"
+    )
+    return stack([tiles, assignments])

@@ -1,6 +1,7 @@
 """What the plans in ``tiles`` return, in DuckDB SQL."""
 
 from trailmark.plans.common_sql import ANCHOR, FIXES, HAS_TILE, LOCATIONS, floored, tile_x, tile_y
+from trailmark.plans.experiments_sql import ASSIGN_EXPERIMENTS
 from trailmark.plans.fraud_sql import verdicts_of
 
 
@@ -59,7 +60,7 @@ SELECT * REPLACE (coalesce(nullif(accuracy, 0), 50) AS accuracy) FROM ({_UNBLOCK
 WHERE user_id NOT IN (SELECT user_id FROM players WHERE upload_enabled = false)"""
 
 _JUDGED = verdicts_of(_ADMITTED)
-_DISCOVERIES = _first_visits(f"FROM ({_JUDGED}) WHERE risk_score <= 80")
+DISCOVERIES = _first_visits(f"FROM ({_JUDGED}) WHERE risk_score <= 80")
 
 EXCLUDE_BLOCKED_REGIONS = f"SELECT fix_id, user_id, device_id, timestamp, latitude, longitude FROM ({_UNBLOCKED})"
 
@@ -84,13 +85,13 @@ FROM ({_first_visits(FIXES)}) WHERE tiles_per_minute > 8"""
 EXPLORE_TILES = f"""
 SELECT user_id, tile_x, tile_y, fix_id, {floored("timestamp", 1000)} AS date, {ANCHOR},
     risk_score AS fraud_score, tiles_per_minute > 8 AS exploration_suspicious
-FROM ({_DISCOVERIES})"""
+FROM ({DISCOVERIES})"""
 
 INCREMENTAL_EXPLORE_TILES = EXPLORE_TILES
 
 BUILD_EVENTS = f"""
 WITH fixes AS MATERIALIZED (
-    FROM ({tiled(_JUDGED)}) LEFT JOIN (SELECT fix_id, tiles_per_minute FROM ({_DISCOVERIES})) USING (fix_id)
+    FROM ({tiled(_JUDGED)}) LEFT JOIN (SELECT fix_id, tiles_per_minute FROM ({DISCOVERIES})) USING (fix_id)
 ), built AS (
     SELECT fix_id, 'new_tile' AS subtype, 'location_exploration' AS event_type, tile_x, tile_y,
         coalesce(speed, 0) AS movement_speed
@@ -173,3 +174,24 @@ FROM (
     UNION ALL SELECT 'stored_assignments', user_id, assignment_timestamp FROM stored_assignments
 ) LEFT JOIN (SELECT user_id, max(requested_ms) AS cutoff FROM reset_requests GROUP BY 1) USING (user_id)
 GROUP BY 1, 2"""
+
+
+def _since_reset(rows: str, ms: str) -> str:
+    cleared = f"FROM reset_requests WHERE user_id = kept.user_id AND requested_ms >= {ms}"
+    return f"FROM {rows} kept WHERE NOT EXISTS ({cleared})"
+
+
+# The three tables are shadowed by what is left of them, so that the other queries' SQL sees only that.
+PROGRESS_AFTER_RESETS = f"""
+WITH saved_tiles AS ({_since_reset("main.saved_tiles", "saved_ms")}),
+gps_fixes AS ({_since_reset("main.gps_fixes", "timestamp")}),
+stored_assignments AS ({_since_reset("main.stored_assignments", "assignment_timestamp")})
+SELECT user_id, 'saved' AS kind, tile_x || '-' || tile_y || '-' || tile_z AS item, min(saved_ms) AS since_ms
+FROM saved_tiles GROUP BY ALL
+UNION ALL BY NAME
+SELECT user_id, 'discovered' AS kind, tile_x || '-' || tile_y || '-17' AS item, timestamp AS since_ms,
+    risk_score AS fraud_score, history_count
+FROM ({DISCOVERIES})
+UNION ALL BY NAME
+SELECT user_id, 'assignment' AS kind, test_name AS item, assignment_timestamp AS since_ms, variant_id
+{_since_reset(f"({ASSIGN_EXPERIMENTS})", "assignment_timestamp")}"""

@@ -25,6 +25,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _SMALL_BYTES_PER_CORE = 4 << 20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def build_session(
@@ -41,6 +42,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as it is known. It runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Spread a small table, which would be read by a task or two, before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

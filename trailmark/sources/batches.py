@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmark.schemas import LONG, record
-from trailmark.sources.files import Location, OwnFolder, writer_of
+from trailmark.sources.files import Location, OwnFolder, new_files, writer_of
 from trailmark.sources.tables import no_rows
 
 BATCH = "batch"
@@ -65,8 +65,7 @@ class BatchLog:
     def stream(self) -> DataFrame:
         """The rows as they are written, for a job that follows this one."""
         self.location.make_folder()
-        reader = self.spark.readStream.format(self.format).schema(self.schema)
-        return reader.option("recursiveFileLookup", True).load(self.path)
+        return new_files(self.spark).format(self.format).schema(self.schema).load(self.path)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"

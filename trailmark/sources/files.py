@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # On ``file:`` paths Hadoop puts a checksum file beside every file, which makes a write to many
 # partitions take nearly twice as long. Parquet has checksums of its own. Other schemes are unaffected.
@@ -15,16 +16,23 @@ def writer_of(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     return rows.write.format(file_format).options(**_NO_SIDE_FILES)
 
 
+def new_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of the files under a folder that a query hasn't seen: all at once, or the oldest ``max_files``.
+
+    Left to itself, Spark would skip a file whose modification time is a week behind the newest.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 class Location:
     """A file or folder on a file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._to_path = self._hadoop.fs.Path
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
-        self._system = self._path.getFileSystem(self._settings)
+        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -39,18 +47,9 @@ class Location:
         for status in self._system.globStatus(self._to_path(self._path, pattern)) or []:
             yield "/".join(status.getPath().toString().split("/")[-depth:])
 
-    def first_character(self) -> str:
-        """The file's first visible ASCII character, once decompressed; empty if it has none."""
-        stream = self._system.open(self._path)
-        if codec := self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(self._path):
-            stream = codec.createInputStream(stream)
-        try:
-            while (byte := stream.read()) >= 0:
-                if "!" <= chr(byte) <= "~":
-                    return chr(byte)
-            return ""
-        finally:
-            stream.close()
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -1,21 +1,25 @@
-"""What a job remembers of each trajectory from one batch to the next."""
+"""What a job remembers of each trajectory from one run to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from trailmark.operators.timeline import WEIGHT, Rate, Timeline
 from trailmark.schemas import LONG, STRING, record
-from trailmark.sources.batches import KeyedTable
+from trailmark.sources.tables import UserTable
 
-RECALLED = "recalled"
+# Superseded rows are dropped once the keys of a run have this many rows each, on average.
+_MAX_ROWS_PER_KEY = 8
 
 
 class History:
-    """The last few points of every key, stored as one row per key however long its past is.
+    """The last few points of every key, in one row however long its past is. The keys include ``user_id``.
 
-    A batch is put behind the recalled points of its keys and goes through the ordinary batch
-    operators, which split a key that floods it. Only the keys of the batch are written back.
+    A run is put behind the recalled points of its keys and goes through the ordinary batch
+    operators, which split a key that floods it. Only the buckets of its users are read, and only its
+    keys get a new row.
     """
 
     def __init__(
@@ -28,27 +32,46 @@ class History:
         rate: Rate | None = None,
     ):
         self.timeline = timeline
+        self.keys = list(timeline.keys)
         self.depth = depth
         self.rate = rate
         self.point = record(point, **({WEIGHT: LONG} if rate else {}))
-        schema = record(**dict.fromkeys(timeline.keys, STRING), points=ArrayType(self.point))
-        self.table = KeyedTable(spark, path, schema, timeline.keys)
-
-    def recall(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The points that were remembered, before this batch, for the keys of its rows."""
-        stored = self.table.log.batches()
-        if stored and batch < stored[-1] and batch not in stored:
-            raise ValueError(f"run {batch} would come after run {stored[-1]}, which has a higher number")
-        return self.table.read(batch, matching=rows).select(*self.timeline.keys, F.inline("points"))
-
-    def extend(self, recalled: DataFrame, rows: DataFrame) -> DataFrame:
-        """Recalled points and new rows together; the column ``recalled`` tells them apart."""
-        new = rows.withColumns({RECALLED: F.lit(False)} | ({WEIGHT: F.lit(1)} if self.rate else {}))
-        return new.unionByName(recalled.withColumn(RECALLED, F.lit(True)), allowMissingColumns=True)
-
-    def remember(self, extended: DataFrame, batch: int) -> None:
-        """Store what later batches need to know of the output of ``extend``."""
-        points = extended.select(*self.timeline.keys, *self.point.names)
-        context = self.timeline.context(points, self.depth, self.rate)
-        packed = F.collect_list(F.struct(*self.point.names)).alias("points")
-        self.table.upsert(context.groupBy(*self.timeline.keys).agg(packed), batch)
+        schema = record(**dict.fromkeys(timeline.keys, STRING), run=LONG, points=ArrayType(self.point))
+        self.table = UserTable(spark, path, schema)
+
+    def recall(self, rows: DataFrame, run: int) -> DataFrame:
+        """The points that were remembered, before this run, for the keys of its rows."""
+        stored = self._rows_of(rows)
+        if not self.table.is_new():
+            latest, versions, keys = stored.agg(F.max("run"), F.count("*"), F.count_distinct(*self.keys)).first()
+            if keys and latest > run:
+                raise ValueError(f"run {run} would come after run {latest}, which has a higher number")
+            if versions > _MAX_ROWS_PER_KEY * keys:
+                # The row before the newest stays, so that the latest run can still be repeated.
+                age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("run")))
+                self.table.rewrite(rows, lambda old: old.withColumn("age", age).where("age <= 2").drop("age"))
+                stored = self._rows_of(rows)
+        newest = stored.where(F.col("run") < run).groupBy(self.keys).agg(F.max_by("points", "run").alias("points"))
+        return newest.select(*self.keys, F.inline("points"))
+
+    def remember(self, extended: DataFrame, run: int) -> None:
+        """Store what later runs need to know of a run's rows and the points recalled for them."""
+        context = self.timeline.context(extended.select(*self.keys, *self.point.names), self.depth, self.rate)
+        self.table.insert_missing(self._packed(context.withColumn("run", F.lit(run).cast("long"))), [*self.keys, "run"])
+
+    def points(self) -> DataFrame:
+        """Every stored point, with its keys and the ``run`` that stored it."""
+        return self._unpacked(self.table.read())
+
+    def forget(self, users: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the buckets of the users with only those of their ``points`` that ``keep`` returns."""
+        self.table.rewrite(users, lambda stored: self._packed(keep(self._unpacked(stored))))
+
+    def _rows_of(self, rows: DataFrame) -> DataFrame:
+        return self.table.read_users(rows).join(rows.select(self.keys).distinct(), self.keys, "left_semi")
+
+    def _packed(self, points: DataFrame) -> DataFrame:
+        return points.groupBy(*self.keys, "run").agg(F.collect_list(F.struct(*self.point.names)).alias("points"))
+
+    def _unpacked(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.keys, "run", F.inline("points"))

@@ -1,29 +1,26 @@
 """The raw event folders: JSON files under ``year=YYYY/month=MM/day=DD`` by the UTC day of arrival."""
 
-import re
-from collections import defaultdict
+import json
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from trailmark.functions.clock import DAY_PARTS, day_parts, server_date
-from trailmark.functions.columns import lane
-from trailmark.functions.parsing import STRICT_JSON
-from trailmark.schemas import ENVELOPE, GAME_EVENTS, INT, record
-from trailmark.sources.files import Location, writer_of
-from trailmark.sources.tables import DatedTable, no_rows
+from trailmark.functions.columns import lane, with_column_once
+from trailmark.operators.event_files import READ_OPTIONS, UNREAD, damage_of, parse_event_files, with_event_ids
+from trailmark.schemas import GAME_EVENTS, INT, STRING, record
+from trailmark.sources.files import Location, OwnFolder, new_files, writer_of
+from trailmark.sources.scratch import staged
+from trailmark.sources.tables import DatedTable, Day, days_in, no_rows
 
-# What differs between the names of the files of one Spark write.
-_TASK_NUMBERS = re.compile(r"(?<=/part-)\d+|[-.]c\d{3}(?=\.)")
+_FOLDER = record(**dict.fromkeys(DAY_PARTS, INT))
+# A file is read whole unless its layout is declared, so those that are written here stay moderate.
+_LINES_PER_FILE = 100_000
 
-
-def _with_ids(events: DataFrame) -> DataFrame:
-    """An event that was landed without an id, as phones send it, gets one from its content."""
-    return events.withColumn("event_id", F.coalesce("event_id", F.xxhash64(F.to_json(F.struct(*ENVELOPE.names)))))
+_Reader = DataFrameReader | DataStreamReader
 
 
 def _folder_parts() -> dict[str, Column]:
@@ -31,75 +28,109 @@ def _folder_parts() -> dict[str, Column]:
     return {name: part if name == "year" else F.lpad(part.cast("string"), 2, "0") for name, part in parts.items()}
 
 
+def _whole_files(reader: _Reader, paths: str | list[str], folder: StructType) -> DataFrame:
+    files = reader.format("text").schema(record(record(value=STRING), folder)).option("wholetext", True).load(paths)
+    return files.withColumn("file", F.col("_metadata.file_path"))
+
+
 class RawEvents(DatedTable):
-    """Events as they landed. Rows that are read carry their folder's ``year``, ``month`` and ``day``.
+    """Events as they landed. Rows that are read in batch carry their folder's ``year``, ``month`` and ``day``.
+
+    A file holds one event per line, one array of events, or a single event. The task that reads it
+    tells which, and for that holds it whole. With ``lines``, all files are taken to be by line: they
+    can then be of any size, and unquoted numbers in the metadata keep their spelling.
 
-    A file holds either one event per line, or one array of events. The reader tells by opening one
-    file of each write; if ``arrays`` is true or false it takes that layout for granted instead. A
-    field of the wrong type reads as null and doesn't spoil the others. ``extra`` declares members
-    to read beyond the event schema, such as those that the ingest jobs add.
+    A file that is cut off or otherwise no JSON fails the read, by name; ``AuditedIntake`` sets such
+    files aside instead. A field of the wrong type reads as null. ``extra`` declares members to read
+    beyond the event schema, such as those that the ingest jobs add.
     """
 
     format = "json"
 
-    def __init__(self, spark: SparkSession, path: str, extra: StructType | None = None, arrays: bool | None = None):
+    def __init__(self, spark: SparkSession, path: str, extra: StructType | None = None, lines: bool = False):
         self.members = record(GAME_EVENTS, extra or record())
-        self.arrays = arrays
-        super().__init__(spark, path, record(self.members, year=INT, month=INT, day=INT), DAY_PARTS)
+        self.lines = lines
+        super().__init__(spark, path, record(self.members, _FOLDER), DAY_PARTS)
 
     def read(self) -> DataFrame:
         return self._read_folders(list(self.folders()))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The events of files that the query's checkpoint hasn't seen; by line, unless ``arrays`` is true."""
-        options = {**STRICT_JSON, "multiLine": bool(self.arrays), "recursiveFileLookup": True}
-        options |= {"maxFilesPerTrigger": max_files} if max_files else {}
-        return _with_ids(self.spark.readStream.schema(self.members).options(**options).json(self.path))
+        """The events of all files that the query's checkpoint hasn't seen, however old."""
+        return self._events(new_files(self.spark, max_files), self.path, record())
+
+    def stream_files(self, max_files: int | None = None) -> DataFrame:
+        """Those files themselves: their path as ``file``, and their text as ``value``."""
+        return _whole_files(new_files(self.spark, max_files), self.path, record())
 
     def append(self, events: DataFrame) -> None:
-        """Land the events, one per line."""
-        super().append(events.withColumns(_folder_parts()))
+        """Land the events, one per line. They land soon after they arrive, so a task meets few days."""
+        dated = events.withColumns(_folder_parts())
+        self._append(writer_of(dated, self.format).option("maxRecordsPerFile", _LINES_PER_FILE))
 
-    def append_lines(self, lines: DataFrame) -> None:
+    def append_lines(self, lines: DataFrame, lines_per_file: int = _LINES_PER_FILE) -> None:
         """Land events that are JSON already: a ``line`` each, with its ``received_at``."""
         dated = lines.withColumns(_folder_parts()).select("line", *DAY_PARTS)
-        self._append(writer_of(dated, "text"))
+        self._append(writer_of(dated, "text").option("maxRecordsPerFile", lines_per_file))
 
     def append_arrays(self, events: DataFrame, events_per_file: int = 10_000) -> None:
         """Land the events as arrays. Such a file is built and read whole, so busy days get more files."""
-        dated = events.withColumns({"line": F.to_json(F.struct(*events.columns)), **_folder_parts()})
+        dated = events.withColumns({"line": F.to_json(F.struct(*events.columns)), "date": server_date("received_at")})
         # One row per day of the server's clock, so it is small whatever the number of events.
-        files = dated.groupBy(*DAY_PARTS).agg(F.ceil(F.count("*") / events_per_file).alias("files"))
+        files = dated.groupBy("date").agg(F.ceil(F.count("*") / events_per_file).alias("files"))
+        array = F.concat(F.lit("[\n"), F.array_join(F.collect_list("line"), ",\n"), F.lit("\n]"))
         arrays = (
-            dated.join(F.broadcast(files), list(DAY_PARTS))
-            .groupBy(*DAY_PARTS, lane(F.col("files"), "event_id").alias("file"))
-            .agg(F.concat(F.lit("[\n"), F.array_join(F.collect_list("line"), ",\n"), F.lit("\n]")).alias("text"))
+            dated.join(F.broadcast(files), "date")
+            .groupBy("date", lane(F.col("files"), "event_id"))
+            .agg(F.min("received_at").alias("received_at"), array.alias("line"))
         )
-        self._append(writer_of(arrays.drop("file"), "text").option("maxRecordsPerFile", 1))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Events land soon after they arrive, so a task meets few days and a shuffle would gain nothing."""
-        return rows
+        self.append_lines(arrays, 1)
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Land the events that are missing, by a narrow table of the keys that were landed this way.
+
+        JSON is parsed only to complete that table: for a day that it doesn't know yet, and for the
+        days that an interrupted call left a note about.
+        """
+        narrow = record(StructType([self.members[key] for key in keys]), _FOLDER)
+        landed = DatedTable(self.spark, f"{self.path}/_keys/{'-'.join(keys)}", narrow, DAY_PARTS)
+        notes = [f"{landed.path}/{note}" for note in landed.location.glob("_writing-*/days")]
+        notes = [note for note in notes if not Location(self.spark, f"{note}-checked").exists()]
+        unsure = {Day(*day) for note in notes for day in json.loads(Location(self.spark, note).read_text() or "[]")}
+
+        with staged(rows.withColumns(day_parts(server_date("received_at")))) as offered:
+            days = set(days_in(offered))
+            writing = OwnFolder(self.spark, landed.path, "_writing")
+            Location(self.spark, f"{writing.path}/days").write_text(json.dumps(sorted(days)))
+            if unsure := (unsure | days.difference(landed.days())).intersection(self.days()):
+                landed.insert_missing(self.read_days(unsure).select(narrow.names).dropna(), keys)
+            for note in notes:
+                Location(self.spark, f"{note}-checked").claim()
+            # The keys go last: the table may lag behind the files, but must never be ahead of them.
+            new = landed.missing(offered, keys)
+            self.append(new)
+            landed.append(new.select(narrow.names))
+            writing.remove()
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         return super()._partitions_of(rows.withColumns(_folder_parts()))
 
-    def _reader(self) -> DataFrameReader:
-        return super()._reader().options(**STRICT_JSON)
-
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        by_layout = self._paths_by_layout([f"{self.path}/{folder}" for folder in folders]) if folders else {}
-        frames = [self._reader().option("multiLine", arrays).load(paths) for arrays, paths in by_layout.items()]
-        return _with_ids(reduce(DataFrame.unionByName, frames)) if frames else no_rows(self.spark, self.schema)
-
-    def _paths_by_layout(self, folders: list[str]) -> dict[bool, list[str]]:
-        if self.arrays is not None:
-            return {self.arrays: folders}
-        writes: dict[str, list[str]] = defaultdict(list)
-        for file in map(unquote, self._reader().load(folders).inputFiles()):
-            writes[_TASK_NUMBERS.sub("", file)].append(file)
-        by_layout: dict[bool, list[str]] = defaultdict(list)
-        for files in writes.values():
-            openings = filter(None, (Location(self.spark, file).first_character() for file in files))
-            by_layout[next(openings, "") == "["] += files
-        return dict.fromkeys(by_layout, folders) if len(by_layout) == 1 else by_layout
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.option("basePath", self.path)
+        return self._events(reader, [f"{self.path}/{folder}" for folder in folders], _FOLDER)
+
+    def _events(self, reader: _Reader, paths: str | list[str], folder: StructType) -> DataFrame:
+        if self.lines:
+            schema = record(self.members, record(**{UNREAD: STRING}), folder)
+            rows = reader.format("json").schema(schema).options(**READ_OPTIONS).load(paths)
+            damage = F.when(F.isnotnull(UNREAD), damage_of(F.col(UNREAD)))
+            parsed = rows.withColumns(
+                {"event": F.struct(*self.members.names), "damage": damage, "file": F.col("_metadata.file_path")}
+            )
+        else:
+            parsed = parse_event_files(_whole_files(reader, paths, folder), self.members)
+        complaint = F.raise_error(F.format_string("the raw file %s is damaged: %s", "file", "damage"))
+        checked = with_column_once(parsed, "event", F.when(F.isnull("damage"), F.col("event")).otherwise(complaint))
+        return with_event_ids(checked.where(F.isnotnull("event")).select("event.*", *folder.names))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import statistics
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -12,11 +13,22 @@ from pyspark.sql.types import StructType
 
 from trailmark.functions.clock import DAY_PARTS, Interval, day_of
 from trailmark.functions.columns import lane
+from trailmark.operators.joins import skew_join
 from trailmark.schemas import INT, record
-from trailmark.session import estimated_bytes
+from trailmark.session import estimated_bytes, input_bytes
 from trailmark.sources.files import Location, OwnFolder, writer_of
+from trailmark.sources.scratch import staged
+
+# The size that the buckets of a ``UserTable`` aim at, and the bounds on their number.
+BUCKET_BYTES_SETTING = "spark.trailmark.tables.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
+MIN_BUCKETS = 16
+MAX_BUCKETS = 65_536
 
 _SMALL_WRITE_BYTES = 16 << 20
+# Up to the first number, the users to read are a filter that Parquet applies; up to the second, a broadcast.
+_MAX_LISTED_USERS = 200
+_MAX_BROADCAST_USERS = 500_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -58,22 +70,26 @@ class Table:
         self.location = Location(spark, self.path)
 
     def read(self) -> DataFrame:
-        return no_rows(self.spark, self.schema) if self._is_new() else self._reader().load(self.path)
+        return no_rows(self.spark, self.schema) if self.is_new() else self._reader().load(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._append(writer_of(self._clustered(rows), self.format))
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys, none of them null, the table doesn't hold."""
-        if self._is_new():
+        if self.is_new():
             return rows
         return rows.join(self._partitions_of(rows).select(*keys), list(keys), "left_anti").select(rows.columns)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append what is missing. After a run that was interrupted anywhere, this adds exactly the rest."""
-        self.append(self.missing(rows, keys))
+        if self.is_new():
+            self.append(rows)
+            return
+        with staged(rows) as offered:
+            self.append(self.missing(offered, keys))
 
-    def _is_new(self) -> bool:
+    def is_new(self) -> bool:
         return not any(self.location.glob("[^._]*"))
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -151,50 +167,96 @@ class DatedTable(Table):
 
 
 class UserTable(Table):
-    """A table partitioned by a hash of ``user_id``, in which rows can be changed and removed.
+    """A table partitioned by a hash of ``user_id`` and sorted by it, in which rows can be changed and removed.
 
-    A change rewrites only the buckets concerned. Their new content is saved in full before the
-    first is replaced, so whoever opens the table next can complete a change that was interrupted.
-    So one job at a time may have it open, and ``buckets`` must stay the same for the table's life.
+    It has at least ``buckets`` partitions. Their number is chosen from the first rows, is stored with
+    the table and rises as it grows, so a change to one user rewrites a bounded amount. The new
+    content is saved in full before the first bucket is replaced, so whoever opens the table next can
+    complete a change that was interrupted. So one job at a time may have it open.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = MIN_BUCKETS):
         super().__init__(spark, path, record(schema, bucket=INT), ["bucket"])
-        self.buckets = buckets
+        self._min_buckets = buckets
         for marker in self.location.glob("_change-*/_READY"):
             change = f"{self.path}/{marker.split('/')[0]}"
             if not Location(spark, f"{change}/_APPLIED").exists():
                 self._apply(change)
 
+    @property
+    def buckets(self) -> int:
+        return max((int(name.split("-")[1]) for name in self.location.glob("_buckets-*")), default=self._min_buckets)
+
     def read(self) -> DataFrame:
         return super().read().drop("bucket")
 
+    def read_users(self, users: DataFrame) -> DataFrame:
+        """The rows of the users that occur in ``users``. The files of other buckets are not even listed."""
+        if self.is_new():
+            return self.read()
+        ids = users.select("user_id").distinct()
+        sizes = dict(self._with_bucket(ids).groupBy("bucket").count().collect())
+        rows, count = self._read_buckets(sizes), sum(sizes.values())
+        if count <= _MAX_LISTED_USERS:
+            return rows.where(F.col("user_id").isin([row["user_id"] for row in ids.collect()]))
+        wanted = F.broadcast(ids) if count <= _MAX_BROADCAST_USERS else ids
+        return skew_join(rows, wanted, ["user_id"], "left_semi").select(rows.columns)
+
     def append(self, rows: DataFrame) -> None:
+        if self.is_new():
+            self._set_buckets(self._buckets_for(input_bytes(rows)))
         super().append(self._with_bucket(rows))
 
     def rewrite(self, users: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that hold the ``users`` by ``change(their rows)``."""
-        if self._is_new():
+        if self.is_new():
             self.append(change(self.read()))
             return
         buckets = [row["bucket"] for row in self._with_bucket(users).select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        saved = OwnFolder(self.spark, self.path, "_change")
-        writer_of(change(self._read_folders(self._folders(buckets)).drop("bucket"))).save(f"{saved.path}/rows")
-        Location(self.spark, f"{saved.path}/buckets.json").write_text(json.dumps(buckets))
-        Location(self.spark, f"{saved.path}/_READY").claim()
-        self._apply(saved.path)
-        saved.remove()
+        if buckets:
+            self._change(buckets, change(self._read_buckets(buckets)), self.buckets)
+            self.regroup()
+
+    def regroup(self) -> None:
+        """Deal the rows into more buckets if the usual one has grown to four times its intended size."""
+        count = self.buckets
+        sizes = [Location(self.spark, f"{self.path}/{folder}").size() for folder in self._folders(range(3))]
+        if sizes and (needed := self._buckets_for(statistics.median_low(sizes) * count)) >= 4 * count:
+            self._change(list(range(count)), self.read(), needed)
+
+    def _buckets_for(self, size: int) -> int:
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return max(self._min_buckets, min(size // bucket_bytes, MAX_BUCKETS))
+
+    def _set_buckets(self, count: int) -> None:
+        Location(self.spark, f"{self.path}/_buckets-{count}").claim()
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", lane(self.buckets, "user_id"))
 
-    def _folders(self, buckets: Sequence[int]) -> list[str]:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return super()._clustered(rows).sortWithinPartitions("bucket", "user_id")
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        return self.read_users(rows)
+
+    def _folders(self, buckets: Iterable[int]) -> list[str]:
         return sorted({f"bucket={bucket}" for bucket in buckets}.intersection(self.location.glob("bucket=*")))
 
+    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        return self._read_folders(self._folders(buckets)).drop("bucket")
+
+    def _change(self, buckets: list[int], rows: DataFrame, count: int) -> None:
+        saved = OwnFolder(self.spark, self.path, "_change")
+        writer_of(rows).save(f"{saved.path}/rows")
+        Location(self.spark, f"{saved.path}/buckets.json").write_text(json.dumps({"replaced": buckets, "count": count}))
+        Location(self.spark, f"{saved.path}/_READY").claim()
+        self._apply(saved.path)
+        saved.remove()
+
     def _apply(self, change: str) -> None:
         buckets = json.loads(Location(self.spark, f"{change}/buckets.json").read_text())
+        self._set_buckets(buckets["count"])
         rows = self.spark.read.schema(self.schema).parquet(f"{change}/rows")
-        self._replace(self._with_bucket(rows), self._folders(buckets))
+        self._replace(self._with_bucket(rows), self._folders(buckets["replaced"]))
         Location(self.spark, f"{change}/_APPLIED").claim()

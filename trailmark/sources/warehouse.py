@@ -1,15 +1,21 @@
 """The five Parquet tables that the daily job maintains, and their entry in the SQL catalog."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmark.functions.clock import DAY_PARTS, HOUR_PARTS
+from trailmark.functions.clock import DAY_PARTS, HOUR_PARTS, Interval, day_of
 from trailmark.operators.events import location_events, suspicious_activities, user_actions
+from trailmark.operators.movement import pings_of
+from trailmark.operators.timeline import Timeline
 from trailmark.schemas import DOUBLE, INT, LONG, STRING, record
+from trailmark.session import run_together
 from trailmark.sources.files import Location
-from trailmark.sources.tables import DatedTable
+from trailmark.sources.tables import DatedTable, Day
 
 LOCATIONS = "location_events"
 ACTIONS = "user_actions"
@@ -105,6 +111,8 @@ _LAYOUTS = {
 }
 TABLE_NAMES = tuple(_LAYOUTS)
 
+_LAST_PING = record(record(event_id=LONG, user_id=STRING, timestamp=LONG, latitude=DOUBLE, longitude=DOUBLE), _BY_DAY)
+
 # What analysts see of the location events through SQL. The partition keys are text there.
 _CATALOG_COLUMNS = """
     timestamp BIGINT, user_id STRING, session_id STRING, platform STRING,
@@ -119,6 +127,36 @@ def table_schema(name: str) -> StructType:
     return record(*_LAYOUTS[name])
 
 
+class LocationTable(DatedTable):
+    """The location events. Every write also keeps each user's last ping of the day, in a narrow table beside them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, table_schema(LOCATIONS), HOUR_PARTS)
+        self.last_pings = DatedTable(spark, f"{self.path}_last_pings", _LAST_PING, DAY_PARTS)
+
+    def append(self, rows: DataFrame) -> None:
+        # These go first: a retry skips the events that are stored, and a repeated last ping does no harm.
+        self.last_pings.append(self._last_of_each_day(rows))
+        super().append(rows)
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date | Day]) -> None:
+        days = list(days)
+        run_together(
+            self.spark,
+            partial(super().replace_days, rows, days),
+            lambda: self.last_pings.replace_days(self._last_of_each_day(rows), days),
+        )
+
+    def last_pings_before(self, interval: Interval) -> DataFrame:
+        """A few pings that include each user's last one before the first day of the interval."""
+        earlier = {day for day in self.days() if day < Day.of(day_of(interval.start_ms))}
+        unsummarised = self.read_days(earlier.difference(self.last_pings.days())).select(_LAST_PING.names)
+        return self.last_pings.read_days(earlier).unionByName(unsummarised)
+
+    def _last_of_each_day(self, rows: DataFrame) -> DataFrame:
+        return Timeline(("user_id", *DAY_PARTS)).latest(pings_of(rows, *DAY_PARTS).select(_LAST_PING.names), 1)
+
+
 class Warehouse:
     """Event tables partitioned to the UTC hour, and metric tables to the day, under one root."""
 
@@ -127,9 +165,20 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def table(self, name: str) -> DatedTable:
+        if name == LOCATIONS:
+            return LocationTable(self.spark, f"{self.root}/{name}")
         _, partitions = _LAYOUTS[name]
         return DatedTable(self.spark, f"{self.root}/{name}", table_schema(name), partitions.names)
 
+    def add_events(self, events: DataFrame, may_repeat: bool) -> None:
+        """Add game events with a timestamp to the three event tables; if they ``may_repeat``, only the missing ones."""
+
+        def add(name: str) -> None:
+            table, rows = self.table(name), EVENT_TABLES[name](events.where(F.isnotnull("timestamp")))
+            table.append(table.missing(rows, ["event_id", "timestamp"]) if may_repeat else rows)
+
+        run_together(self.spark, *[partial(add, name) for name in EVENT_TABLES])
+
     def register_location_table(self, name: str = LOCATIONS) -> None:
         """Expose the location events as an external table; dropping it leaves the files.
 

@@ -1,19 +1,31 @@
 """The operational alarms, live. An alarm is written once, when its period has ended."""
 
+import logging
 from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailmark.operators.alarms import MAX_HIGH_RISK_ALERTS, MAX_RECORDS, high_risk_alarms, volume_alarms
 from trailmark.operators.cooldown import Cooldown
+from trailmark.schemas import LONG, STRING, record
+from trailmark.sources.batches import BatchLog
 from trailmark.streaming.base import ClockedJob
 
+log = logging.getLogger(__name__)
+
+# A batch's records are counted per period before they meet the watermark, so Spark tells how many such
+# counts it left out. ``earliest`` against ``watermark`` shows how much more disorder would have been needed.
+_LATE_INPUT = record(counts_left_out=LONG, earliest=STRING, watermark=STRING)
+
 
 class _Alarm(ClockedJob):
-    """``disorder`` is how far shards may lag behind each other, and so how long an alarm waits."""
+    """``disorder`` is how far shards may lag behind each other, and so how long an alarm waits.
+
+    A batch with input for a period that had closed is logged as a warning, and gets a row in ``late``.
+    """
 
     emits_on_watermark = True
     columns: str
@@ -21,6 +33,7 @@ class _Alarm(ClockedJob):
     def __init__(self, spark: SparkSession, path: str, disorder: str):
         super().__init__(spark, path)
         self.disorder = disorder
+        self.late = BatchLog(spark, f"{self.path}/late", _LATE_INPUT, "json")
 
     @abstractmethod
     def _alarms(self, stream: DataFrame) -> DataFrame:
@@ -33,6 +46,14 @@ class _Alarm(ClockedJob):
         """The alarms raised so far."""
         return self.spark.read.schema(self.columns).json(f"{self.path}/alarms")
 
+    def _review(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and not self.late.has(progress.batchId):
+                report = (dropped, progress.eventTime.get("min"), progress.eventTime.get("watermark"))
+                log.warning("%d counts came too late for their alarm period: from %s on, with the clock at %s", *report)
+                self.late.write(self.spark.createDataFrame([report], _LATE_INPUT), progress.batchId)
+
     def _timed(self, stream: DataFrame, time: str) -> DataFrame:
         return self._with_ticks(stream, time).withWatermark(time, self.disorder)
 

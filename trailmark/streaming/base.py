@@ -4,13 +4,15 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailmark.operators import kernels
-from trailmark.sources.files import Location, OwnFolder
+from trailmark.operators.timeline import WEIGHT, Rate, Timeline
+from trailmark.sources.files import Location, OwnFolder, new_files
 
 # State grows with users and events, so it is kept off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_REVIEW_SECONDS = 10
 
 
 @contextmanager
@@ -44,22 +47,43 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._attempt: OwnFolder | None = None
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query and its sink, still without checkpoint and trigger."""
 
     def start(self, stream: DataFrame, every: str = "10 seconds") -> StreamingQuery:
-        """Run until stopped."""
+        """Start the job, to run until it is stopped."""
         return self._start(self.writer(stream).trigger(processingTime=every))
 
+    def follow(self, stream: DataFrame, every: str = "10 seconds") -> None:
+        """Run the job, and return only when it is stopped."""
+        self._await(self.start(stream, every))
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, in batches of the source's size, and stop."""
-        self._start(self.writer(stream).trigger(availableNow=True)).awaitTermination()
+        self._await(self._start(self.writer(stream).trigger(availableNow=True)))
 
     def is_first_attempt(self, batch: int) -> bool:
         """True only once per batch. If false, an attempt that failed may have written some output."""
-        return Location(self.spark, f"{self.path}/checkpoint/attempts/{batch}").claim()
+        attempts = Location(self.spark, f"{self.path}/checkpoint/attempts")
+        if any(attempts.glob(f"{batch}-*")):
+            return False
+        # Spark has committed the batch before, so its mark can go.
+        if self._attempt:
+            self._attempt.remove()
+        self._attempt = OwnFolder(self.spark, attempts.path, str(batch))
+        self._attempt.make_folder()
+        return True
+
+    def _await(self, query: StreamingQuery) -> None:
+        while not query.awaitTermination(_REVIEW_SECONDS):
+            self._review(query)
+        self._review(query)
+
+    def _review(self, query: StreamingQuery) -> None:
+        """Look at the progress of the latest batches. It is called every few seconds, and at the end."""
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark)}
@@ -71,6 +95,15 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
 
+def advance_clock(spark: SparkSession, job_path: str, now_ms: int) -> None:
+    """Advance the clock of the ``ClockedJob`` under a path. It may be running, also in another application."""
+    clock = f"{job_path.rstrip('/')}/clock"
+    if not Location(spark, f"{clock}/{now_ms}").exists():
+        tick = OwnFolder(spark, clock, "_writing")
+        Location(spark, f"{tick.path}/tick.txt").write_text(str(now_ms))
+        tick.publish_as(f"{clock}/{now_ms}")
+
+
 class ClockedJob(StreamJob):
     """A job that holds output back until time has moved on.
 
@@ -80,11 +113,7 @@ class ClockedJob(StreamJob):
 
     def advance_clock(self, now_ms: int) -> None:
         """Promise the job that it has read every record that arrived before ``now_ms``."""
-        name = f"{self.path}/clock/{now_ms}"
-        if not Location(self.spark, name).exists():
-            tick = OwnFolder(self.spark, f"{self.path}/clock", "_writing")
-            Location(self.spark, f"{tick.path}/tick.txt").write_text(str(now_ms))
-            tick.publish_as(name)
+        advance_clock(self.spark, self.path, now_ms)
 
     def run_to_end(self, stream: DataFrame, end_ms: int, upstream: Callable[[], None] = lambda: None) -> None:
         """Process a stream that ends, then advance the clock so that nothing is left waiting.
@@ -101,11 +130,12 @@ class ClockedJob(StreamJob):
             query.processAllAvailable()
         finally:
             query.stop()
+        self._review(query)
 
     def _with_ticks(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream and the clock's ticks, which are rows with only the timestamp column ``time``."""
         Location(self.spark, f"{self.path}/clock").make_folder()
-        ticks = self.spark.readStream.option("recursiveFileLookup", True).text(f"{self.path}/clock")
+        ticks = new_files(self.spark).text(f"{self.path}/clock")
         moments = ticks.select(F.timestamp_millis(F.col("value").cast("long")).alias(time))
         return stream.unionByName(moments, allowMissingColumns=True)
 
@@ -118,3 +148,18 @@ def first_sightings(stream: DataFrame, watermark: tuple[str, str] | None = None)
     """
     thinned = stream.mapInArrow(kernels.distinct_per_batch, stream.schema)
     return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+
+
+def earlier_context(points: DataFrame, timeline: Timeline, depth: int, rate: Rate) -> DataFrame:
+    """For each key that has points in a micro-batch, the ``Timeline.context`` of its points in all earlier ones.
+
+    The points have the timeline's one key and otherwise only 64-bit numbers, none of them null. Each task
+    reduces its own to their context before the shuffle, so a key costs little however many it has.
+    """
+    (key,), packing = timeline.keys, "key string, points binary"
+    weighted = points.withColumn(WEIGHT, F.lit(1).cast("long"))
+    fields = [(name, "f8" if kind == "double" else "i8") for name, kind in weighted.dtypes if name != key]
+    keeper = kernels.ContextKeeper(key, fields, (timeline.time, timeline.tiebreak, WEIGHT), depth, *astuple(rate))
+    packed = weighted.mapInArrow(keeper.pack, packing).groupBy("key")
+    earlier = packed.applyInPandasWithState(keeper.swap, packing, "points binary", "append", "NoTimeout")
+    return earlier.mapInArrow(keeper.unpack, weighted.select(key, *dict(fields)).schema.toNullable())

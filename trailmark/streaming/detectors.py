@@ -1,51 +1,58 @@
 """Live fraud detection on the event stream, in order of arrival or in order of the phones' clocks.
 
-Both detectors run the batch rules on each micro-batch, behind the remembered history of its users.
-A per-user state function would put all of one user's pings into one task; this way signed-out
-play, or a flood from one account, is spread over the cluster like any other input.
+Both detectors run the batch rules on each micro-batch, behind a few remembered rows per user. Only
+those rows go through Spark's state store, which looks up just the users of the batch. The pings
+themselves bypass it, so signed-out play, or a flood from one account, is spread over the cluster like
+any other input.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailmark.functions.clock import MINUTE_MS
-from trailmark.jobs.fraud_scan import PING_POINT, FraudScan
+from trailmark.jobs.fraud_scan import ALERT, PING_POINT
 from trailmark.operators.alerts import PUBLISHED_ALERT, format_alerts
 from trailmark.operators.cooldown import SERIES, Cooldown, apply_cooldown
 from trailmark.operators.decoding import accepted_pings, decode_pings, undecodable, without_good_payloads
-from trailmark.operators.movement import BY_ARRIVAL
+from trailmark.operators.movement import BY_ARRIVAL, BY_USER
 from trailmark.operators.server_rules import UPDATE_MINUTE, ServerRules, fraud_alerts
-from trailmark.operators.timeline import Timeline
+from trailmark.operators.timeline import RECALLED, WEIGHT, Timeline, behind
 from trailmark.schemas import DOUBLE, LONG, STREAM_RECORDS, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog, KeyedTable
-from trailmark.sources.history import RECALLED, History
 from trailmark.sources.scratch import staged
-from trailmark.streaming.base import ClockedJob, StreamJob
+from trailmark.streaming.base import ClockedJob, StreamJob, earlier_context
 
 _QUARANTINED = record(STREAM_RECORDS, status=STRING, reason=STRING)
-_ARRIVED_POINT = record(PING_POINT, arrived_ms=LONG)
-_PING = record(_ARRIVED_POINT, user_id=STRING, accuracy=DOUBLE)
+_POINT = record(PING_POINT, arrived_ms=LONG, user_id=STRING)
+_PING = record(_POINT, accuracy=DOUBLE)
 _LAST_PUBLISHED = record(user_id=STRING, alert_type=STRING, arrived_ms=LONG, event_id=LONG, risk_score=DOUBLE)
 
 
 class _Detector(StreamJob):
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rules: ServerRules):
         super().__init__(spark, path)
+        self.rules = rules
         self.quarantine = BatchLog(spark, f"{self.path}/quarantine", _QUARANTINED)
 
+    def _with_context(self, records: DataFrame, timeline: Timeline, remembered: Column) -> DataFrame:
+        """The decoded records, and in rows of their own the ``context`` of their users from earlier batches."""
+        decoded = without_good_payloads(decode_pings(records))
+        points = accepted_pings(decoded).where(remembered).select(_POINT.names)
+        context = earlier_context(points, timeline, self.rules.history, UPDATE_MINUTE)
+        return decoded.unionByName(context.select(F.struct("*").alias("context")), allowMissingColumns=True)
+
     @contextmanager
-    def _decoded(self, records: DataFrame) -> Iterator[tuple[DataFrame, int | None]]:
-        """The batch's records, parsed once, and the latest arrival time among them and the clock's ticks."""
+    def _parted(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int | None]]:
+        """A batch's decoded records, its users' context, and the latest arrival time among its records and ticks."""
         latest = Observation()
-        timed = records.observe(latest, F.unix_millis(F.max("arrived_at")).alias("ms"))
-        decoded = without_good_payloads(decode_pings(timed.where(F.isnotnull("record_id"))))
-        with staged(decoded, self.spark) as rows:
-            yield rows, latest.get["ms"]
+        with staged(rows.observe(latest, F.unix_millis(F.max("arrived_at")).alias("ms")), self.spark) as stored:
+            context = stored.where(F.isnotnull("context")).select("context.*")
+            yield stored.where(F.isnotnull("record_id")), context, latest.get["ms"]
 
 
 class ArrivalOrderDetector(_Detector):
@@ -63,33 +70,28 @@ class ArrivalOrderDetector(_Detector):
         rules: ServerRules = ServerRules(),
         cooldown: Cooldown = Cooldown(),
     ):
-        super().__init__(spark, path)
-        self.rules = rules
+        super().__init__(spark, path, rules)
         self.cooldown = cooldown
         self.alerts = BatchLog(spark, alert_path or f"{self.path}/alerts", PUBLISHED_ALERT, "json")
-        self.history = History(spark, f"{self.path}/history", BY_ARRIVAL, _ARRIVED_POINT, rules.history, UPDATE_MINUTE)
         self.cooling = KeyedTable(spark, f"{self.path}/cooldowns", _LAST_PUBLISHED, SERIES)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._process)
+        return self._with_context(stream, BY_ARRIVAL, F.lit(True)).writeStream.foreachBatch(self._process)
 
-    def _process(self, records: DataFrame, batch: int) -> None:
-        with self._decoded(records) as (decoded, now_ms):
-            pings = accepted_pings(decoded)
-            with staged(self.history.extend(self.history.recall(pings, batch), pings)) as extended:
-                run_together(
-                    self.spark,
-                    lambda: self._publish(extended, batch, now_ms),
-                    lambda: self.history.remember(extended, batch),
-                    lambda: self.quarantine.write(undecodable(decoded), batch),
-                )
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        with self._parted(rows) as (decoded, context, now_ms):
+            run_together(
+                self.spark,
+                lambda: self._publish(behind(context, accepted_pings(decoded)), batch, now_ms),
+                lambda: self.quarantine.write(undecodable(decoded), batch),
+            )
 
     def _publish(self, extended: DataFrame, batch: int, now_ms: int | None) -> None:
         # A running cooldown is kept as the alert that started it. Put ahead of the batch's alerts,
         # that one opens its series and so starts the same cooldown again.
         cooling = self.cooling.read(batch)
         raised = fraud_alerts(extended, self.rules, BY_ARRIVAL).where(~F.col(RECALLED))
-        with staged(raised.unionByName(cooling.withColumn(RECALLED, F.lit(True)), allowMissingColumns=True)) as alerts:
+        with staged(behind(cooling, raised)) as alerts:
             passed = apply_cooldown(alerts, self.cooldown, "arrived_ms").where(~F.col(RECALLED))
             self.alerts.write(format_alerts(passed, self.rules, "arrived_ms"), batch)
 
@@ -108,27 +110,37 @@ class EventTimeDetector(_Detector, ClockedJob):
     def __init__(
         self, spark: SparkSession, path: str, rules: ServerRules = ServerRules(), tolerance_ms: int = 2 * MINUTE_MS
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules)
         self.tolerance_ms = tolerance_ms
-        self.scan = FraudScan(spark, self.path, rules)
-        self.alerts = self.scan.alerts
+        self.alerts = BatchLog(spark, f"{self.path}/alerts", ALERT)
         self.set_aside = BatchLog(spark, f"{self.path}/mistimed", _PING)
         self.waiting = KeyedTable(spark, f"{self.path}/waiting", _PING, ["event_id"])
+        # The state store learns of a ping when it arrives. For as long as some of a user's pings
+        # wait, the context of just the judged ones is kept here.
+        self.judged = KeyedTable(spark, f"{self.path}/judged", record(_POINT, **{WEIGHT: LONG}), ["event_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._with_ticks(stream, "arrived_at").writeStream.foreachBatch(self._process)
-
-    def _process(self, records: DataFrame, batch: int) -> None:
-        with self._decoded(records) as (decoded, now_ms):
-            pings = accepted_pings(decoded)
-            arrived = F.col("arrived_ms")
-            timely = F.col("timestamp").between(arrived - self.tolerance_ms, arrived + self.tolerance_ms)
-            queue = self.waiting.read(batch).unionByName(pings.where(timely))
+        rows = self._with_context(stream, BY_USER, self._timely())
+        return self._with_ticks(rows, "arrived_at").writeStream.foreachBatch(self._process)
+
+    def _timely(self) -> Column:
+        arrived = F.col("arrived_ms")
+        return F.col("timestamp").between(arrived - self.tolerance_ms, arrived + self.tolerance_ms)
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        with self._parted(rows) as (decoded, context, now_ms):
+            pings, waited = accepted_pings(decoded), self.waiting.read(batch)
+            queue = waited.unionByName(pings.where(self._timely()))
             ready = F.lit(False) if now_ms is None else F.col("timestamp") < now_ms - self.tolerance_ms
-            run_together(
-                self.spark,
-                lambda: self.scan.run(queue.where(ready), batch),
-                lambda: self.waiting.replace(queue.where(~ready), batch),
-                lambda: self.set_aside.write(pings.where(~timely), batch),
-                lambda: self.quarantine.write(undecodable(decoded), batch),
-            )
+            settled = context.join(waited.select("user_id").distinct(), "user_id", "left_anti")
+            with staged(behind(settled.unionByName(self.judged.read(batch)), queue.where(ready))) as extended:
+                judged = BY_USER.context(extended.select(context.columns), self.rules.history, UPDATE_MINUTE)
+                unsettled = queue.where(~ready).select("user_id").distinct()
+                run_together(
+                    self.spark,
+                    lambda: self.alerts.write(fraud_alerts(extended, self.rules).where(~F.col(RECALLED)), batch),
+                    lambda: self.judged.replace(judged.join(unsettled, "user_id", "left_semi"), batch),
+                    lambda: self.waiting.replace(queue.where(~ready), batch),
+                    lambda: self.set_aside.write(pings.where(~self._timely()), batch),
+                    lambda: self.quarantine.write(undecodable(decoded), batch),
+                )

@@ -6,29 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailmark.functions.clock import HOUR_MS, period_start
+from trailmark.functions.clock import DAY_PARTS, HOUR_MS, period_start
 from trailmark.functions.columns import named
 from trailmark.functions.parsing import json_object
 from trailmark.operators.decoding import json_line
+from trailmark.operators.event_files import parse_event_files, with_event_ids
+from trailmark.operators.joins import lookup_join
 from trailmark.operators.retries import fingerprint
-from trailmark.schemas import GAME_EVENTS, STREAM_RECORDS, STRING, record
+from trailmark.schemas import BINARY, GAME_EVENTS, INT, LONG, STREAM_RECORDS, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog
+from trailmark.sources.files import Location
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
-from trailmark.sources.warehouse import EVENT_TABLES, Warehouse
+from trailmark.sources.warehouse import Warehouse
 from trailmark.streaming.base import StreamJob
 
+# Where and when a raw file was found, and what became of it.
+_DELIVERY = record(file=STRING, folder_date=STRING, layout=STRING, run_number=INT)
+_LEDGER_ENTRY = record(_DELIVERY, status=STRING, events=LONG, reason=STRING)
+
 
 class StreamArchive(StreamJob):
     """Copies stream records into the raw folders, and unreadable ones, unchanged, into quarantine.
 
-    An event is archived as it was sent, with its record's id, shard and arrival time added.
+    An event is archived as it was sent, with its record's id, shard and arrival time added. The
+    folders must hold only files with one event per line.
     """
 
     def __init__(self, spark: SparkSession, path: str, raw_path: str):
         super().__init__(spark, path)
-        self.raw = RawEvents(spark, raw_path, record(shard_id=STRING))
+        self.raw = RawEvents(spark, raw_path, record(shard_id=STRING), lines=True)
         self.quarantine = BatchLog(spark, f"{self.path}/quarantine", STREAM_RECORDS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -66,14 +74,55 @@ class IncrementalLoad(StreamJob):
 
     def _process(self, events: DataFrame, batch: int) -> None:
         with staged(events, self.spark) as parsed:
-            first_attempt = self.is_first_attempt(batch)
+            run_together(
+                self.spark,
+                lambda: self.warehouse.add_events(parsed, may_repeat=not self.is_first_attempt(batch)),
+                lambda: self.undated.write(parsed.where(F.isnull("timestamp")), batch),
+            )
+
 
-            def load(name: str) -> None:
-                table, rows = self.warehouse.table(name), EVENT_TABLES[name](parsed.where(F.isnotnull("timestamp")))
-                table.append(rows if first_attempt else table.missing(rows, ["event_id", "timestamp"]))
+class AuditedIntake(StreamJob):
+    """Takes in raw files of any layout and accounts for each: it is stored whole, or refused whole.
 
-            set_aside = partial(self.undated.write, parsed.where(F.isnull("timestamp")), batch)
-            run_together(self.spark, set_aside, *[partial(load, name) for name in EVENT_TABLES])
+    Run it with ``catch_up(RawEvents(...).stream_files())``. The ``ledger`` has a row per file, with
+    its run, status and number of events. A damaged file goes to ``quarantine`` with its content and a
+    reason, and none of its events is stored, so it can be delivered again under a new name. Runs are
+    numbered from 1; one that is resumed after a failure keeps its number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.events = BatchLog(spark, f"{self.path}/events", record(GAME_EVENTS, _DELIVERY))
+        self.ledger = BatchLog(spark, f"{self.path}/ledger", _LEDGER_ENTRY)
+        self.quarantine = BatchLog(spark, f"{self.path}/quarantine", record(file=STRING, reason=STRING, content=BINARY))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(partial(self._process, run=self._run_number()))
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        Location(self.spark, f"{self.path}/runs/{self._run_number()}").claim()
+
+    def _run_number(self) -> int:
+        return max(map(int, Location(self.spark, f"{self.path}/runs").glob("*")), default=0) + 1
+
+    def _process(self, files: DataFrame, batch: int, run: int) -> None:
+        parts = [F.regexp_extract("file", rf"/{part}=(\d+)/", 1).try_cast("int") for part in DAY_PARTS]
+        delivery = {"folder_date": F.make_date(*parts).cast("string"), "run_number": F.lit(run)}
+        with staged(parse_event_files(files.withColumns(delivery), GAME_EVENTS), self.spark) as parsed:
+            reason = F.max("damage")
+            account = {
+                "status": F.when(reason.isNull(), "stored").otherwise("quarantined"),
+                "events": F.when(reason.isNull(), F.count("event")).otherwise(0),
+                "reason": reason,
+            }
+            self.ledger.write(parsed.groupBy(_DELIVERY.names).agg(*named(account)), batch)
+            refused = self.ledger.read([batch]).where(F.isnotnull("reason")).select("file", "reason")
+            sound = lookup_join(parsed.where(F.isnotnull("event")), refused, ["file"], "left_anti")
+            self.events.write(with_event_ids(sound.select("event.*", *_DELIVERY.names)), batch)
+            if not refused.isEmpty():
+                contents = files.select("file", F.col("value").cast("binary").alias("content"))
+                self.quarantine.write(lookup_join(contents, refused, ["file"]), batch)
 
 
 class RetryFilter(StreamJob):
@@ -83,6 +132,7 @@ class RetryFilter(StreamJob):
     pass, and only if the last copy of the period before is old enough. Both are aggregates, so
     copies are combined before the shuffle, and the watermark discards a period once the next ends.
     An event that turns up over ``disorder`` after its period has ended can't be checked, and passes.
+    Within a batch any order will do, so a backlog of files that overlap in time must come as one batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, memory_hours: int = 24, disorder: str = "10 minutes"):

@@ -1,6 +1,6 @@
 """Serving tables that are kept current as events arrive: hourly activity, sessions, experiment totals."""
 
-from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ from trailmark.functions.geo import TILE
 from trailmark.operators.events import claimed_tile, is_type
 from trailmark.operators.experiments import credited_conversions, match_conversions
 from trailmark.schemas import ACTION, DOUBLE, EXPLORATION, LONG, STRING, SUSPICIOUS, record
-from trailmark.session import run_together
-from trailmark.sources.batches import KeyedTable
+from trailmark.sources.batches import BatchLog, KeyedTable
 from trailmark.sources.scratch import staged
 from trailmark.streaming.base import StreamJob, first_sightings
 
-_HOURLY_ACTIVITY = record(
-    bucket_ms=LONG, platform=STRING, events=LONG, explorations=LONG, actions=LONG, fraud_reports=LONG, active_users=LONG
-)
+_HOUR = record(bucket_ms=LONG, platform=STRING)
+_ACTIVITY_FIGURES = ("events", "explorations", "actions", "fraud_reports", "active_users")
+_HOURLY_ACTIVITY = record(_HOUR, **dict.fromkeys(_ACTIVITY_FIGURES, LONG))
+_EXPLORER = record(_HOUR, user_id=STRING)
 _SESSION_KEYS = ["user_id", "session_id", "platform", "date"]
 _SESSION = record(
     **dict.fromkeys(_SESSION_KEYS, STRING),
@@ -30,83 +30,86 @@ _SESSION = record(
     total_actions=LONG,
 )
 _METRIC_KEYS = ["test_name", "variant_name", "metric_name"]
-_CONVERTER = record(**dict.fromkeys([*_METRIC_KEYS, "user_id"], STRING))
 _TOTALS = record(
     **dict.fromkeys(_METRIC_KEYS, STRING), conversions=LONG, converters=LONG, total_value=DOUBLE, last_ms=LONG
 )
 
 
-class _LiveAggregate(StreamJob):
-    """A streaming aggregation whose changed groups are upserted into ``table`` after each batch."""
-
-    table: KeyedTable
-
-    @abstractmethod
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        """The rows of the table, as an aggregation of the stream."""
+def _upsert(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    if table.log.has(batch):
+        # The output survived a failure, but Spark saves its state only when the batch is computed.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changed, batch)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _upsert(self, changed: DataFrame, batch: int) -> None:
-        if self.table.log.has(batch):
-            # The output survived a failure, but Spark saves its state only when the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(changed, batch)
+def _sum_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_HOUR.names).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _ACTIVITY_FIGURES])
 
 
-class LiveActivity(_LiveAggregate):
+class LiveActivity(StreamJob):
     """The dashboard's hourly figures per platform. A late event corrects the hour in which it happened.
 
     An event counts unless its clock is over ``max_late_hours`` behind its arrival, or over
-    ``max_early_hours`` ahead. Hours that no such event can reach any more leave the state, so
-    events must come in order of arrival, give or take an hour.
+    ``max_early_hours`` ahead; one without an arrival time counts. The figures are exact in any order
+    of input. The state store knows the explorers of the hours that events in order of arrival can still
+    reach. Only for an event behind those is the log of all ``explorers`` consulted.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_late_hours: int = 7 * 24, max_early_hours: int = 1):
         super().__init__(spark, path)
         self.max_late_hours = max_late_hours
         self.max_early_hours = max_early_hours
-        self.table = KeyedTable(spark, f"{self.path}/hours", _HOURLY_ACTIVITY, ["bucket_ms", "platform"])
+        self.table = KeyedTable(spark, f"{self.path}/hours", _HOURLY_ACTIVITY, _HOUR.names, merge=_sum_activity)
+        self.explorers = BatchLog(spark, f"{self.path}/explorers", _EXPLORER)
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        received = F.unix_millis("received_at")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        received = F.coalesce(F.unix_millis("received_at"), "timestamp")
         plausible = F.col("timestamp").between(
             received - self.max_late_hours * HOUR_MS, received + self.max_early_hours * HOUR_MS
         )
         counted = stream.where(plausible).select(
             F.timestamp_millis(period_start("timestamp", HOUR_MS)).alias("hour"),
             "device_info.platform",
-            "user_id",
+            F.when(is_type(EXPLORATION), F.col("user_id")).alias("user_id"),
             "event_type",
         )
         # One hour for truncating to the hour, and one for disorder among the arrival times.
-        watermark = ("hour", f"{self.max_late_hours + self.max_early_hours + 2} hours")
-        explorers = counted.where(is_type(EXPLORATION) & F.isnotnull("user_id")).drop("event_type")
-        newcomers = first_sightings(explorers, watermark).withColumn("newcomer", F.lit(True))
-        return (
-            counted.withWatermark(*watermark)
-            .unionByName(newcomers, allowMissingColumns=True)
-            .groupBy("hour", "platform")
-            .agg(
-                F.count_if(F.isnull("newcomer")).alias("events"),
-                F.count_if(is_type(EXPLORATION)).alias("explorations"),
-                F.count_if(is_type(ACTION)).alias("actions"),
-                F.count_if(is_type(SUSPICIOUS)).alias("fraud_reports"),
-                F.count("newcomer").alias("active_users"),
-            )
-            .withColumn("bucket_ms", F.unix_millis("hour"))
+        remembered = counted.withWatermark("hour", f"{self.max_late_hours + self.max_early_hours + 2} hours")
+        explorers = remembered.dropna(subset="user_id").groupBy("hour", "platform", "user_id")
+        both = counted.unionByName(explorers.agg(F.count("*").alias("so_far")), allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._process)
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        per_user = rows.groupBy(F.unix_millis("hour").alias("bucket_ms"), "platform", "user_id").agg(
+            F.count_if(F.isnull("so_far")).alias("events"),
+            F.count_if(is_type(EXPLORATION)).alias("explorations"),
+            F.count_if(is_type(ACTION)).alias("actions"),
+            F.count_if(is_type(SUSPICIOUS)).alias("fraud_reports"),
+            F.max("so_far").alias("so_far"),
         )
-
-
-class LiveSessions(_LiveAggregate):
+        with staged(per_user, self.spark) as users:
+            newcomers = users.where("so_far = explorations").select(_EXPLORER.names)
+            unchecked = users.where("so_far IS NULL AND user_id IS NOT NULL").select(_EXPLORER.names)
+            first, last = unchecked.agg(F.min("bucket_ms"), F.max("bucket_ms")).first()
+            if first is not None:
+                logged = self.explorers.read(self.explorers.batches(before=batch)).select(_EXPLORER.names)
+                newcomers = newcomers.union(unchecked.subtract(logged.where(F.col("bucket_ms").between(first, last))))
+            self.explorers.write(newcomers, batch)
+            arrived = self.explorers.read([batch]).withColumn("active_users", F.lit(1))
+            self.table.upsert(_sum_activity(users.unionByName(arrived, allowMissingColumns=True)), batch)
+
+
+class LiveSessions(StreamJob):
     """Session metrics without waiting for the daily job. No event is too late, so no session expires."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, f"{self.path}/sessions", _SESSION, _SESSION_KEYS)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(partial(_upsert, self.table))
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         keyed = all_present("user_id", "session_id", "device_info.platform", "timestamp")
         events = stream.where(keyed & F.col("event_type").isin(EXPLORATION, ACTION)).withColumns(
@@ -144,27 +147,12 @@ class LiveExperimentTotals(StreamJob):
         super().__init__(spark, path)
         self.assignments = assignments
         self.table = KeyedTable(spark, f"{self.path}/totals", _TOTALS, _METRIC_KEYS, merge=_sum_totals)
-        self.converters = KeyedTable(spark, f"{self.path}/converters", _CONVERTER, _CONVERTER.names)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return first_sightings(stream).writeStream.foreachBatch(self._process)
-
-    def _process(self, calls: DataFrame, batch: int) -> None:
-        with staged(calls, self.spark) as new_calls:
-            per_user = (
-                credited_conversions(match_conversions(new_calls, self.assignments))
-                .groupBy(_CONVERTER.names)
-                .agg(
-                    F.count("*").alias("conversions"),
-                    F.sum("value").alias("total_value"),
-                    F.max("timestamp").alias("last_ms"),
-                )
-            )
-            known = self.converters.read(batch).withColumn("known", F.lit(True))
-            marked = per_user.join(known, _CONVERTER.names, "left")
-            with staged(marked.withColumn("converters", F.isnull("known").cast("long"))) as changes:
-                run_together(
-                    self.spark,
-                    lambda: self.table.upsert(_sum_totals(changes), batch),
-                    lambda: self.converters.upsert(changes.where("converters = 1"), batch),
-                )
+        credited = credited_conversions(match_conversions(stream, self.assignments))
+        calls = first_sightings(credited).selectExpr(
+            *_METRIC_KEYS, "1 AS conversions", "0 AS converters", "value AS total_value", "timestamp AS last_ms"
+        )
+        converters = first_sightings(credited.select(*_METRIC_KEYS, "user_id")).withColumn("converters", F.lit(1))
+        changes = calls.unionByName(converters, allowMissingColumns=True)
+        return changes.writeStream.foreachBatch(lambda rows, batch: _upsert(self.table, _sum_totals(rows), batch))

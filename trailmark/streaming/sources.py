@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from trailmark.functions.clock import SECOND_MS
 from trailmark.schemas import STREAM_RECORDS
-from trailmark.sources.files import Location, writer_of
+from trailmark.sources.files import Location, new_files, writer_of
 from trailmark.sources.scratch import temporary_folder
 
-# The most files that a micro-batch takes by default.
+# The most files that a micro-batch takes by default, in the jobs to which their order makes no difference.
 MAX_FILES = 1000
 
 # A record's id is its offset followed by this many bits of shard number.
@@ -22,12 +22,13 @@ _SHARD_BITS = 16
 _MIN_ROWS_PER_FILE = 2_500
 
 
-def folder_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files: int = MAX_FILES, file_format: str = "parquet"
-) -> DataFrame:
-    """The rows of files as they appear under ``path``, oldest first, at most ``max_files`` per batch."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True).load(path)
+def folder_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they appear under ``path``.
+
+    A backlog is one batch, which a job can sort. ``max_files`` cuts it by the files' modification
+    times; for a job that depends on order, that is safe only if the files were written in that order.
+    """
+    return new_files(spark, max_files).schema(schema).parquet(path)
 
 
 def as_records(messages: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 
 def record_stream(
-    spark: SparkSession, source: str, max_files: int = MAX_FILES, max_records: int = 1_000_000
+    spark: SparkSession, source: str, max_files: int | None = None, max_records: int = 1_000_000
 ) -> DataFrame:
     """Every shard of the event stream, from a folder of Parquet files or from ``kafka://servers/topic``.
 

@@ -1,37 +1,32 @@
 """Players' maps kept current from a stream of GPS fixes."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailmark.functions.clock import MINUTE_MS
 from trailmark.functions.columns import all_present
-from trailmark.jobs.maps import phone_history
+from trailmark.jobs.maps import LIVE_HISTORY, PlayerMaps
 from trailmark.operators.admission import admit_fixes
-from trailmark.operators.exploration import (
-    USER_TILE,
-    discoveries,
-    flag_rapid_exploration,
-    held_tiles,
-    judge_fixes,
-    with_tiles,
-)
+from trailmark.operators.envelopes import EVENT_KEY
+from trailmark.operators.exploration import USER_TILE, held_tiles, judge_fixes, with_tiles
 from trailmark.operators.joins import skew_join
 from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import PhoneRules
+from trailmark.operators.timeline import RECALLED, behind
 from trailmark.schemas import BOOLEAN, DOUBLE, GPS_FIXES, INT, LONG, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog, KeyedTable
-from trailmark.sources.history import RECALLED
+from trailmark.sources.files import Location
+from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import no_rows
+from trailmark.sources.warehouse import Warehouse
 from trailmark.streaming.base import StreamJob
 
 _USER_TILE = record(user_id=STRING, tile_x=INT, tile_y=INT)
 _VISITS = record(_USER_TILE, is_new=BOOLEAN, first_fix_id=LONG, first_ms=LONG, last_ms=LONG)
-_DISCOVERY = record(
-    _USER_TILE, fix_id=LONG, fraud_score=DOUBLE, exploration_suspicious=BOOLEAN, device_id=STRING, timestamp=LONG
-)
 _REJECTED = record(GPS_FIXES, reason=STRING, risk_score=DOUBLE)
 
 _BEFORE_FIRST_BATCH = -1
@@ -72,6 +67,10 @@ class LiveTileVisits(StreamJob):
 class LiveExploration(StreamJob):
     """The exploration job run live: it awards the tiles that the batch job would, and never takes one back.
 
+    Each batch extends the tiles and coverage in ``maps``, which start with the ``saved`` tiles, and
+    lands its game events in ``events``. With a ``warehouse`` they go straight into the tables that the
+    dashboard reads as well; then no other job should add them to those.
+
     Fixes must come in order of time. One that is older than its phone's latest can no longer be
     judged and goes to ``out_of_order``, unless it is a copy of a remembered fix.
     """
@@ -84,23 +83,37 @@ class LiveExploration(StreamJob):
         regions: DataFrame,
         saved: DataFrame,
         rules: PhoneRules = PhoneRules(),
+        map_path: str | None = None,
+        raw_path: str | None = None,
+        warehouse: Warehouse | None = None,
     ):
         super().__init__(spark, path)
         self.players = players
         self.regions = regions
         self.saved = saved
         self.rules = rules
-        self.tiles = KeyedTable(spark, f"{self.path}/tiles", _DISCOVERY, USER_TILE, merge=lambda rows: rows)
+        self.maps = PlayerMaps(spark, map_path or f"{self.path}/maps")
+        self.events = RawEvents(spark, raw_path or f"{self.path}/raw")
+        self.warehouse = warehouse
         self.rejected = BatchLog(spark, f"{self.path}/rejected", _REJECTED)
         self.out_of_order = BatchLog(spark, f"{self.path}/out_of_order", GPS_FIXES)
-        self.history = phone_history(spark, f"{self.path}/history", rules)
+        self.history = self.maps.history(LIVE_HISTORY, rules)
+
+    def discoveries(self) -> DataFrame:
+        """The tiles of the maps that a fix has won."""
+        return self.maps.tiles.read().where(F.isnotnull("fix_id"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        seeded = Location(self.spark, f"{self.path}/seeded")
+        if not seeded.exists():
+            self.maps.merge_snapshot(self.saved)
+            seeded.claim()
         return stream.writeStream.foreachBatch(self._process)
 
     def _process(self, fixes: DataFrame, batch: int) -> None:
+        current = self.maps.cutoffs.since(fixes, "timestamp")
         with (
-            staged(admit_fixes(fixes, self.players, self.regions), self.spark) as admitted,
+            staged(admit_fixes(current, self.players, self.regions), self.spark) as admitted,
             staged(self.history.recall(admitted, batch)) as recalled,
         ):
             position = F.struct("timestamp", "fix_id")
@@ -108,27 +121,26 @@ class LiveExploration(StreamJob):
             placed = skew_join(admitted, marks, BY_PHONE.keys, "left")
             fresh = placed.where(F.isnull("mark") | (position > F.col("mark"))).drop("mark")
             stale = placed.where(position <= F.col("mark")).join(recalled, "fix_id", "left_anti")
-            extended = self.history.extend(recalled, fresh)
-            run_together(
-                self.spark,
-                lambda: self._judge(extended, batch),
-                lambda: self.history.remember(extended, batch),
-                lambda: self.out_of_order.write(stale, batch),
-            )
+            with staged(behind(recalled, fresh)) as extended:
+                run_together(
+                    self.spark,
+                    lambda: self._judge(extended, batch),
+                    lambda: self.history.remember(extended, batch),
+                    lambda: self.out_of_order.write(stale, batch),
+                )
 
     def _judge(self, extended: DataFrame, batch: int) -> None:
-        earliest = Observation()
-        verdicts = judge_fixes(extended, self.rules).where(~F.col(RECALLED))
-        with staged(verdicts.observe(earliest, F.min("timestamp").alias("ms"))) as judged:
+        with staged(judge_fixes(extended, self.rules).where(~F.col(RECALLED))) as judged:
             run_together(
                 self.spark,
-                lambda: self._award(judged, batch, earliest.get["ms"]),
+                lambda: self.maps.award(judged, partial(self._publish, batch=batch), self.rules),
                 lambda: self.rejected.write(judged.where("rejected"), batch),
             )
 
-    def _award(self, judged: DataFrame, batch: int, start_ms: int | None) -> None:
-        awarded = self.tiles.read(batch)
-        found = discoveries(judged, held_tiles(self.saved).unionByName(awarded.select(USER_TILE)))
-        last_minute = awarded.where(F.col("timestamp") > F.lit(start_ms) - MINUTE_MS).select(found.columns)
-        with staged(self.history.extend(last_minute, found)) as recent:
-            self.tiles.upsert(flag_rapid_exploration(recent, self.rules).where(~F.col(RECALLED)), batch)
+    def _publish(self, built: DataFrame, batch: int) -> None:
+        may_repeat = not self.is_first_attempt(batch)
+        with staged(built) as events:
+            writes = [lambda: self.events.append(self.events.missing(events, EVENT_KEY) if may_repeat else events)]
+            if self.warehouse:
+                writes.append(partial(self.warehouse.add_events, events, may_repeat))
+            run_together(self.spark, *writes)
