@@ -40,7 +40,8 @@ PART_NAMES = {
     "unseen": "hidden svg",
 }
 _PARTS = {name: part for part, names in PART_NAMES.items() for name in names.split()}
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The words of a name. One like "has-sidebar" tells what an element holds, not what it is, and gives none.
+_NAME = re.compile(r"\b(?:has|no|with|without)[-_A-Z]\S*|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _TEXT_HOLDERS = {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dt", "dd", *_HEADINGS}
 _PAGE_TAGS = ("", "html", "body")
@@ -63,7 +64,7 @@ def _parts_named(element: Element) -> set[str]:
 def _inherited(page: Page) -> dict[Element, frozenset[str]]:
     """For each element, what it and its ancestors say about the text inside.
 
-    An element around the whole article, such as one of class "has-sidebar", says nothing against it.
+    An element around the whole article, such as a form that spans the page, says nothing against it.
     """
     chars = Counter()
     for block in page.blocks:
