@@ -22,13 +22,10 @@ PIECE_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{
 _KIND = regex.compile(r"(?P<letter>\p{L})|(?P<digit>\p{N})|(?P<space>\p{White_Space})|(?P<other>.)", regex.DOTALL)
 # A character together with those after it that normalization may fuse with it or reorder.
 _CLUSTER = regex.compile(r".[\P{ccc=0}\P{NFC_QC=Yes}]*", regex.DOTALL)
-_MAX_REMEMBERED_PIECES = 200_000
 
-
-def _byte_symbols() -> list[str]:
-    """The character that a byte-level vocabulary writes for each byte: itself if visible, else one from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+# The character that a byte-level vocabulary writes for each byte: itself if visible, else one from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_SYMBOLS = [chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256)]
 
 
 class _Piece(NamedTuple):
@@ -55,24 +52,29 @@ class PrefixCounter:
         spec = json.loads(definition)
         _check_supported(spec)
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
-        self._word_end = spec["model"]["end_of_word_suffix"] or ""
-        self._symbols = _byte_symbols()
-        self._merges = merges
+        self.word_end = spec["model"]["end_of_word_suffix"]
+        self.merges = merges
         self._ranks = {merge: rank for rank, merge in enumerate(merges)}
-        self._born = {symbol + end: -1 for symbol in self._symbols for end in ("", self._word_end)}
+        self.born = {symbol + end: -1 for symbol in BYTE_SYMBOLS for end in ("", self.word_end)}
         for rank, (left, right) in enumerate(merges):
-            if left in self._born and right in self._born and self._stay_apart(left, right, rank):
-                self._born[left + right] = rank
-        self._reach = max(map(len, self._born))
+            if left in self.born and right in self.born and self._stay_apart(left, right, rank):
+                self.born[left + right] = rank
+        self._reach = max(map(len, self.born))
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._pieces: dict[str, _Piece] = {}
+        self.special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self._characters: dict[str, tuple[str, str]] = {}
 
+    def describe(self, character: str) -> tuple[str, bytes, bool]:
+        """A character's kind and bytes in lower case, and whether it is that whatever stands around it."""
+        lowered = character.lower()
+        kind = _KIND.match(lowered).lastgroup
+        plain = len(lowered) == 1 and character != "'" and not _CLUSTER.fullmatch(f" {character}")
+        return kind, b"" if kind == "space" else lowered.encode(), plain
+
     def counts(self, text: str) -> list[int]:
         """The number of tokens in ``text[:1]``, ``text[:2]`` and so on, each encoded as a text of its own."""
         counts, start = [0], 0
-        for special in self._special.finditer(text):
+        for special in self.special.finditer(text):
             # Until its last character has come, a special token is ordinary text.
             counts += self._ordinary(text[start : special.end() - 1], counts[-1])
             counts.append(counts[special.start()] + 1)
@@ -105,28 +107,22 @@ class PrefixCounter:
             if character == "'":
                 quote = (finished, character)
         for symbol in symbols:
-            piece = self._pieces.get(piece.symbols + symbol) or self._grow(piece, symbol)
+            piece = self._grow(piece, symbol)
         return finished, piece, kind, quote
 
     def _classify(self, character: str) -> tuple[str, str]:
-        kind = _KIND.match(character).lastgroup
-        symbols = "" if kind == "space" else "".join(self._symbols[byte] for byte in character.encode())
-        return self._characters.setdefault(character, (kind, symbols))
+        kind, spelling, _ = self.describe(character)
+        return self._characters.setdefault(character, (kind, "".join(BYTE_SYMBOLS[byte] for byte in spelling)))
 
     def _grow(self, piece: _Piece, symbol: str) -> _Piece:
-        """One step of the dynamic program. Words share their beginnings, so short pieces are remembered."""
-        symbols = piece.symbols + symbol
+        """One step of the dynamic program."""
         table = (*piece.table[-self._reach :], self._last_token(piece, symbol))
-        grown = _Piece(symbols[-self._reach :], table, self._last_token(piece, symbol + self._word_end)[1])
-        if len(symbols) <= self._reach:
-            if len(self._pieces) >= _MAX_REMEMBERED_PIECES:
-                self._pieces.clear()
-            self._pieces[symbols] = grown
-        return grown
+        _, closed = self._last_token(piece, symbol + self.word_end)
+        return _Piece(piece.symbols[-self._reach :] + symbol, table, closed)
 
     def _last_token(self, piece: _Piece, token: str) -> tuple[str, int]:
         for back, (previous, count) in enumerate(reversed(piece.table), 1):
-            if token in self._born and (not previous or self._stay_apart(previous, token)):
+            if token in self.born and (not previous or self._stay_apart(previous, token)):
                 break
             token = piece.symbols[-back] + token
         return token, count + 1
@@ -142,11 +138,11 @@ class PrefixCounter:
             rank = self._ranks.get((left, right), math.inf)
             if rank < left_until and rank <= right_until:
                 return False
-            left_born, right_born = self._born[left], self._born[right]
+            left_born, right_born = self.born[left], self.born[right]
             if left_born > right_born:
-                left_until, left = left_born, self._merges[left_born][1]
+                left_until, left = left_born, self.merges[left_born][1]
             elif right_born >= 0:
-                right_until, right = right_born, self._merges[right_born][0]
+                right_until, right = right_born, self.merges[right_born][0]
             else:
                 return True
 
@@ -156,5 +152,5 @@ def _check_supported(spec: dict) -> None:
     splitters = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
     steps = [(step["type"], step.get("pattern")) for step in splitters]
     expected = [("Split", {"Regex": PIECE_PATTERN}), ("ByteLevel", None)]
-    if spec["model"].get("type") != "BPE" or normalizers != NORMALIZERS or steps != expected:
-        raise ValueError(f"expected a byte-level BPE tokenizer that lower-cases and splits by {PIECE_PATTERN}")
+    if not spec["model"].get("end_of_word_suffix") or normalizers != NORMALIZERS or steps != expected:
+        raise ValueError(f"expected byte-level BPE with word ends that lower-cases and splits by {PIECE_PATTERN}")

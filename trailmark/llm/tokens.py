@@ -5,7 +5,7 @@ a plain Spark expression over it. A longer prefix can have fewer tokens than a s
 its last letter completes a common word.
 """
 
-from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,40 +15,19 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.arrays import bounds_of, lists
 from trailmark.llm.bpe import PrefixCounter
+from trailmark.llm.bpe_batch import BatchCounter
 from trailmark.llm.frames import with_text_fields
 
-_MAX_REMEMBERED_CHARS = 3_000_000
 
-
-class _PrefixTables:
-    """No token crosses a space, so a text's table is put together from those of its distinct words."""
-
-    def __init__(self, counter: PrefixCounter):
-        self._counter = counter
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
-
-    def _steps(self, word: str) -> bytes:
-        """By how much the count changes at the space before the word and at each of its characters."""
-        counts = self._counter.counts(word)
-        steps = array("i", [0, *map(int.__sub__, counts, [0, *counts])]).tobytes()
-        if self._known_chars > _MAX_REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        self._known[word] = steps
-        self._known_chars += len(word) + 1
-        return steps
-
-    def __call__(self, texts: pa.Array) -> list:
-        split = pc.split_pattern(texts, " ")
-        words = split.flatten().dictionary_encode()
-        tables = [self._known.get(word) or self._steps(word) for word in words.dictionary.to_numpy(False)]
-        sizes = np.fromiter(map(len, tables), np.int64) // 4
-        used = words.indices.to_numpy()
-        places = bounds_of(sizes[used])
-        sources = np.repeat(bounds_of(sizes)[used] - places[:-1], sizes[used]) + np.arange(places[-1])
-        counts = np.cumsum(np.frombuffer(b"".join(tables), np.int32)[sources], dtype=np.int32)
-        bounds = places[split.offsets.to_numpy()]
-        return [lists(counts - np.repeat(counts[bounds[:-1]], np.diff(bounds)), bounds)]
+def _prefix_tables(texts: pa.Array, counter: BatchCounter) -> list:
+    """No token crosses a space, so the texts' tables are put together from those of their distinct words."""
+    split = pc.split_pattern(texts, " ")
+    words = split.flatten().dictionary_encode()
+    steps, step_bounds = counter.steps(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    counts = np.cumsum(lists(steps, step_bounds).take(words.indices).flatten().to_numpy(), dtype=np.int32)
+    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+    counts -= np.repeat(counts[bounds[:-1]], np.diff(bounds))
+    return [lists(counts, bounds)]
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -59,8 +38,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``[0]``. Time and memory are linear in a text's length, rows are independent and nothing is shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        counter = PrefixCounter(file.read())
-    return with_text_fields(docs, _PrefixTables(counter), "prefix_tokens array<int>", slice_bytes=2 << 20)
+        kernel = partial(_prefix_tables, counter=BatchCounter(PrefixCounter(file.read())))
+    return with_text_fields(docs, kernel, "prefix_tokens array<int>", slice_bytes=3 << 20)
 
 
 def token_count() -> Column:
