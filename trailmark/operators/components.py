@@ -60,6 +60,7 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    shares = edges.repartitionByRange(tasks, "a", "b")
+    # The last pass is right only if one task sees all of its edges, of which there are then few.
+    shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
     ranked = shares.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     return ranked.mapInArrow(kernels.local_components, "node string, root string")
