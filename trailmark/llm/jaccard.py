@@ -13,7 +13,7 @@ Rows with equal sets, repeated rows included, are one class and are compared onl
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import lane
@@ -81,11 +81,14 @@ def _likeliest_pairs(probes: DataFrame) -> DataFrame:
     return _unordered(skew_join(probes, largest.selectExpr("shingle", "largest.group AS other"), ["shingle"]))
 
 
-def _possible_pairs(probes: DataFrame) -> DataFrame:
-    """All pairs of groups that a probe leads between, unless both of its ends lie in one ``cluster``."""
-    index = probes.where("indexed").selectExpr("shingle", "cluster AS other_cluster", "group AS other")
-    clusters = index.select("shingle", "other_cluster").distinct()
-    apart = skew_join(probes, clusters, ["shingle"]).where("cluster != other_cluster")
+def _possible_pairs(probes: DataFrame, cluster: Column) -> DataFrame:
+    """All pairs of groups that a shingle leads between, unless all its probes in both lie in one ``cluster``."""
+    label = F.when(F.min(cluster) == F.max(cluster), F.min(cluster)).otherwise(F.col("group").cast("string"))
+    cells = materialize(
+        probes.groupBy("shingle", "group").agg(label.alias("cluster"), F.bool_or("indexed").alias("indexed"))
+    )
+    index = cells.where("indexed").selectExpr("shingle", "cluster AS other_cluster", "group AS other")
+    apart = skew_join(cells, index.drop("other").distinct(), ["shingle"]).where("cluster != other_cluster")
     return _unordered(skew_join(apart, index, ["shingle", "other_cluster"]))
 
 
@@ -111,7 +114,7 @@ def _components(groups: DataFrame, probes: DataFrame, rule: Similarity) -> DataF
     within = members.where("member != root").selectExpr("digests[root] AS a", "digests[member] AS b")
     known = connected_components(within.union(_links(groups, first, rule).select("a", "b")))
     placed = lookup_join(probes, known.withColumnRenamed("node", "root"), ["root"], "left")
-    pairs = _possible_pairs(placed.withColumn("cluster", F.coalesce("component", "root")))
+    pairs = _possible_pairs(placed, F.coalesce("component", "root"))
     second = materialize(pairs.join(first, ["group", "other"], "left_anti"))
     if not second.isEmpty():
         edges = known.selectExpr("component AS a", "node AS b")
@@ -129,7 +132,7 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     rows, sets = census(docs, rule.shingle_words, rule.percent)
     groups = _groups(docs, sets, rule)
     within = groups.where("size(content.digests) > 1").selectExpr("group", "group AS other")
-    between = _possible_pairs(_probes(groups, rule).withColumn("cluster", F.col("group")))
+    between = _possible_pairs(_probes(groups, rule), F.col("root"))
     links = _links(groups, materialize(within.union(between)), rule, every_link=True)
 
     classes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
