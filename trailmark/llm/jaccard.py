@@ -93,11 +93,19 @@ def _possible_pairs(probes: DataFrame, cluster: Column) -> DataFrame:
 
 
 def _links(groups: DataFrame, pairs: DataFrame, rule: Similarity, every_link: bool = False) -> DataFrame:
-    """Bring each stored pair of groups together, and open one for the members of the other that qualify."""
-    paired = pairs
-    for side, role in (("group", "queries"), ("other", "target")):
-        contents = groups.selectExpr(f"group AS {side}", f"content AS {role}")
-        paired = skew_join(paired, lookup_join(contents, pairs.select(side), [side], "left_semi"), [side])
+    """Bring each stored pair of groups together, and open one for the members of the other that qualify.
+
+    A group that is in many pairs is copied into lanes, as many as the square root of their number suggests.
+    """
+    ends = pairs.select(F.explode(F.array("group", "other")).alias("group"))
+    lanes = materialize(ends.groupBy("group").agg(F.ceil(F.sqrt(F.count("*")) / 4).cast("int").alias("lanes")))
+    copies = lookup_join(groups, lanes, ["group"]).selectExpr("group", "content", "explode(sequence(0, lanes - 1))")
+    roles, paired = {"group": "queries", "other": "target"}, pairs
+    for side in roles:
+        paired = lookup_join(paired, lanes.toDF(side, f"{side}_lanes"), [side])
+    for side, role in roles.items():
+        dealt = paired.withColumn("lane", lane(F.col(f"{side}_lanes"), *roles))
+        paired = skew_join(dealt, copies.toDF(side, role, "lane").hint("merge"), [side, "lane"])
     kernel = partial(open_groups, percent=rule.percent, every_link=every_link)
     return paired.select("queries", "target").mapInArrow(kernel, LINKS)
 
