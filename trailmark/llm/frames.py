@@ -15,6 +15,10 @@ from trailmark.operators.joins import lookup_join
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark's own limit on a batch for Python is 64 MB, of which each task then holds several copies.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 8 << 20
+
 TextKernel = Callable[[pa.Array], Sequence]
 
 
@@ -53,8 +57,11 @@ def with_text_fields(
     """Add the columns ``fields``, which ``kernel`` computes for an array of texts.
 
     Only the text goes to Python, where the kernel sees about ``slice_bytes`` at a time. A null text
-    reaches it as the empty one, and a byte that isn't UTF-8 as U+FFFD.
+    reaches it as the empty one, and a byte that isn't UTF-8 as U+FFFD. A session that sets no limit on
+    the size of Arrow batches is given ``DEFAULT_BATCH_BYTES``.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, None) or DEFAULT_BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     members = list(to_arrow_type(schema))
 
