@@ -24,7 +24,8 @@ def test_sources_take_their_schedules_by_code_point_with_null_last(spark):
 
 
 def test_words_are_counted_in_whole_texts(spark):
-    sized = with_word_count(with_bystanders(documents(spark, [*WITHOUT_WORDS, "a\u00a0b\vc", "x " * 300_000]), ["size"]))
+    docs = documents(spark, [*WITHOUT_WORDS, "a\u00a0b\vc", "x " * 300_000])
+    sized = with_word_count(with_bystanders(docs, ["size"]))
     assert column(sized, "size", "doc_id") == [0, 0, 0, 2, 300_000]
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailmark.llm.arrays import GOLDEN, bounds_of, distinct_per_run, run_starts, spread, sums
+from trailmark.llm.arrays import GOLDEN, distinct_per_run, run_starts, spread, sums
 
 LENGTHS = (3, 4)
 MAX_SKIPPED = 2
