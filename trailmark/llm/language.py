@@ -46,7 +46,7 @@ def presence(passages: list[np.ndarray]) -> np.ndarray:
     for row, codes in zip(rows, passages):
         grams = codes * _MULTIPLIER
         for length in range(1, MAX_GRAM + 1):
-            row.put(grams >> (32 - SPECTRUM_BITS), 1)
+            row[(grams >> (32 - SPECTRUM_BITS)).astype(np.intp)] = 1
             grams = (grams[:-1] + codes[length:]) * _MULTIPLIER
         row /= np.sqrt(row @ row)
     return rows
