@@ -157,6 +157,26 @@ def test_a_keyed_table_compacts_and_still_shows_the_state_before_the_last_batch(
     assert table.log.batches() == [4, 5, 6]
 
 
+def test_small_batches_are_merged_among_themselves_until_they_rival_the_table(spark, tmp_path):
+    def opened() -> KeyedTable:
+        total = F.sum("value").alias("value")
+        return KeyedTable(spark, str(tmp_path), ROW, ["user_id"], lambda rows: rows.groupBy("user_id").agg(total), 3)
+
+    everyone, table = spark.range(20_000).selectExpr("string(id) AS user_id", "1L AS value"), opened()
+    table.upsert(everyone, 0)
+    for batch in (1, 2, 2, 3, 4, 5, 5, 6, 7, 7):
+        table = opened() if batch == 3 else table
+        table.upsert(frame(spark, ROW, [("77", 1)]), batch)
+    assert table.log.batches(having="_COMPLETE") == [0] and table.log.batches() == [0, 1, 2, 5, 6, 7]
+    for before, value in ((7, 7), (None, 8)):
+        assert_same_rows(table.read(before).where("value > 1"), [("77", value)])
+
+    for batch in (8, 9):
+        table.upsert(everyone, batch)
+    assert table.log.batches(having="_COMPLETE") == [0, 9]
+    assert_same_rows(table.read().groupBy("value").count(), [(3, 19_999), (10, 1)])
+
+
 def test_a_keyed_table_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
     for batch in range(4):
         KeyedTable(spark, str(tmp_path), ROW, ["user_id"]).replace(frame(spark, ROW, [("ann", batch)]), batch)

@@ -17,7 +17,9 @@ from trailmark.sources.tables import no_rows
 
 BATCH = "batch"
 
+# Markers of a batch that holds the whole table, and of one that has absorbed all batches since a numbered one.
 _COMPLETE = "_COMPLETE"
+_SINCE = "_SINCE_"
 
 
 class BatchLog:
@@ -39,6 +41,9 @@ class BatchLog:
     def has(self, batch: int) -> bool:
         return Location(self.spark, self._folder(batch)).exists()
 
+    def size(self, batch: int) -> int:
+        return Location(self.spark, self._folder(batch)).size()
+
     def write(self, rows: DataFrame, batch: int, marker: str | None = None) -> OwnFolder | None:
         """Write the batch's rows unless that was done already. Returns the folder if it made one."""
         if self.has(batch):
@@ -75,8 +80,9 @@ class KeyedTable:
     """A table with one row per key, to which an upsert adds only the batch's own rows.
 
     Reading merges the batches since the last complete copy: by default a key's newest row wins,
-    or ``merge`` combines its rows. Every ``compact_every`` batches a new complete copy is written,
-    so the cost of rewriting the table is spread over that many, and reads stay short.
+    or ``merge`` combines its rows. Once there are ``compact_every`` of them, the next absorbs the latest.
+    A large one is left alone until half as much has been written after it, so the number of times
+    that a row is rewritten grows only with the logarithm of the table's size.
     """
 
     def __init__(
@@ -110,23 +116,34 @@ class KeyedTable:
         elif len(earlier) < self.compact_every:
             self._write(rows, batch)
         else:
+            sizes = [self.log.size(number) for number in earlier]
+            first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 1)
             newest = rows.select(*self.log.schema.names, F.lit(batch).alias(BATCH))
-            self.replace(self._merge(self.log.read(earlier).unionByName(newest)), batch)
+            merged = self._merge(self.log.read(earlier[first:]).unionByName(newest))
+            # The marker reaches back over what the absorbed batches had absorbed, since they may be removed first.
+            self._write(merged, batch, f"{_SINCE}{earlier[first - 1] + 1}" if first else _COMPLETE)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make the rows the whole table. What this run wrote before the previous copy is then removed."""
+        """Make the rows the whole table."""
         self._write(rows, batch, _COMPLETE)
-        still_needed = min(self._live_batches(batch), default=batch)
-        for old in [number for number in self._own if number < still_needed]:
-            self._own.pop(old).remove()
 
     def _write(self, rows: DataFrame, batch: int, marker: str | None = None) -> None:
+        """With a marker, also remove what this run wrote and not even a repeat of the batch would read."""
         if folder := self.log.write(rows, batch, marker):
             self._own[batch] = folder
+        if marker:
+            needed = self._live_batches(batch)
+            for old in [number for number in self._own if number < batch and number not in needed]:
+                self._own.pop(old).remove()
 
     def _live_batches(self, before: int | None) -> list[int]:
         complete = self.log.batches(before, having=_COMPLETE)
-        return [number for number in self.log.batches(before) if number >= complete[-1]] if complete else []
+        if not complete:
+            return []
+        recent = [number for number in self.log.batches(before) if number >= complete[-1]]
+        markers = (name.split("=")[1].split(f"/{_SINCE}") for name in self.log.location.glob(f"{BATCH}=*/{_SINCE}*"))
+        absorbed = [range(int(first), int(last)) for last, first in markers if int(last) in recent]
+        return [number for number in recent if not any(number in span for span in absorbed)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(BATCH)))
