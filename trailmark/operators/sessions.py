@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.clock import DAY_PARTS, MINUTE_MS, date_from_parts
-from trailmark.functions.columns import floor_div
+from trailmark.functions.columns import or_default
 from trailmark.functions.geo import TILE
+from trailmark.operators.timeline import Timeline
 
 SESSION_KEYS = ["user_id", "session_id", "platform", *DAY_PARTS]
 DAY_KEYS = ["user_id", "platform", *DAY_PARTS]
 
-_STRETCH_MS = 5 * MINUTE_MS
+_BY_SESSION = Timeline(("session",), "moment")
+_BEFORE_ALL_TIME = -(2**63)
 
 
 def session_location_metrics(locations: DataFrame) -> DataFrame:
@@ -40,12 +42,14 @@ def session_location_metrics(locations: DataFrame) -> DataFrame:
 def session_action_metrics(actions: DataFrame) -> DataFrame:
     """Per session and day: how many actions, how many kinds, and their order as comma-separated text.
 
-    A bot's session can be very long, so its actions are sorted and joined five minutes at a time,
-    in parallel. Only the finished pieces of text meet in one task.
+    A bot's session can be very long, so its actions are sorted and joined in stretches of similar size,
+    in parallel, even if they all have one timestamp or none. Only the finished pieces of text meet in one task.
     """
+    places = {"session": F.xxhash64(*SESSION_KEYS), "moment": or_default("timestamp", _BEFORE_ALL_TIME)}
     typed = F.when(F.isnotnull("action_type"), F.struct("timestamp", "event_id", "action_type"))
     stretches = (
-        actions.groupBy(*SESSION_KEYS, floor_div("timestamp", _STRETCH_MS).alias("stretch"))
+        _BY_SESSION.with_piece(actions.withColumns(places), "stretch")
+        .groupBy(*SESSION_KEYS, "stretch")
         .agg(
             F.count("*").alias("actions"),
             F.sort_array(F.collect_list(typed))["action_type"].alias("types"),

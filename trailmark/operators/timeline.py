@@ -107,6 +107,13 @@ class Timeline:
         pieces = cuts.placed(rows, "left").join(inherited, group, "left").select(*rows.columns, "_home", "_inherited")
         return pieces.withColumn(name, F.greatest(F.max(value).over(so_far), "_inherited")).drop("_home", "_inherited")
 
+    def with_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that never falls along a key's rows, and parts a long key into pieces of similar size."""
+        cuts = _Cuts.choose(self, rows, depth=0)
+        if cuts is None:
+            return rows.withColumn(name, F.lit(0))
+        return cuts.placed(rows, "left").select(*rows.columns, F.col("_home").alias(name))
+
     def latest(self, rows: DataFrame, count: int) -> DataFrame:
         """Each key's last ``count`` rows. Spark applies the limit before the shuffle as well."""
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(self.time), F.desc(self.tiebreak))
