@@ -1,5 +1,6 @@
 """Starting Spark, and keeping its cores busy."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -18,10 +19,12 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Without its native library Hadoop starts a process for each local file. Linux can do that without a helper.
+_DIRECT_LAUNCH = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 # For one JVM that runs many short tasks.
 _LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC" + _DIRECT_LAUNCH,
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _SMALL_BYTES_PER_CORE = 4 << 20
