@@ -57,6 +57,18 @@ def test_a_budget_keeps_the_longest_prefix_even_beyond_a_costlier_one(spark, pat
     assert_same_rows(counted.select(answers), [(*longest, count(text[:15]), 3), (*[None] * len(budgets), 0, 0)])
 
 
+def test_a_tokenizer_that_keeps_case_and_spaces_is_exact_at_every_prefix_too(spark):
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(1)
+    library = Tokenizer.from_file(path)
+    texts = ["".join(rng.choices([*AWKWARD, "'ll", "\n\n", "\r\n"], k=rng.randrange(14))) for _ in range(1500)]
+    texts += [*WITHOUT_WORDS, "a" * 300, " " * 80 + "b", *(prose(rng, 40, language) for language in ("aa", "bb", "cc"))]
+    expected = [
+        [len(library.encode(text[:length], add_special_tokens=False)) for length in range(len(text) + 1)]
+        for text in (text or "" for text in texts)
+    ]
+    assert column(tokens.with_prefix_counts(documents(spark, texts), path), "prefix_tokens", "doc_id") == expected
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         PrefixCounter('{"model": {"type": "WordPiece"}}')

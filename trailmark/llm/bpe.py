@@ -8,16 +8,22 @@ suffix that stays apart from the shorter prefix's last token. No merge is ever c
 import json
 import math
 import unicodedata
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import regex
 
-# How the supported tokenizers prepare a text: NFC, lower case, and pieces that are a contraction, a
+# How tokenizers with word ends prepare a text: NFC, lower case, and pieces that are a contraction, a
 # run of letters, one digit or a run of other visible characters.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 PIECE_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
+# The pieces of plain byte-level tokenizers: a contraction, a run of one kind after at most one space, or white space.
+_SPACED_PIECE = regex.compile("|".join([*CONTRACTIONS, r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"]))
+_SPACE = regex.compile(r"\s")
+_MAX_REMEMBERED_PIECES = 200_000
+_MAX_REMEMBERED_CHARS = 32
 
 _KIND = regex.compile(r"(?P<letter>\p{L})|(?P<digit>\p{N})|(?P<space>\p{White_Space})|(?P<other>.)", regex.DOTALL)
 # A character together with those after it that normalization may fuse with it or reorder.
@@ -45,14 +51,12 @@ _NO_PIECE = _Piece("", (("", 0),), 0)
 _Place = tuple[int, _Piece, str | None, tuple[int, str] | None]
 
 
-class PrefixCounter:
-    """Counts tokens as the ``tokenizers`` library does for a byte-level BPE file that drops white space."""
+class _Counter(ABC):
+    """The dynamic program over the merges of a tokenizer. How a text is split into pieces is left open."""
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        _check_supported(spec)
+    def __init__(self, spec: dict):
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
-        self.word_end = spec["model"]["end_of_word_suffix"]
+        self.word_end = spec["model"].get("end_of_word_suffix") or ""
         self.merges = merges
         self._ranks = {merge: rank for rank, merge in enumerate(merges)}
         self.born = {symbol + end: -1 for symbol in BYTE_SYMBOLS for end in ("", self.word_end)}
@@ -62,14 +66,6 @@ class PrefixCounter:
         self._reach = max(map(len, self.born))
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._characters: dict[str, tuple[str, str]] = {}
-
-    def describe(self, character: str) -> tuple[str, bytes, bool]:
-        """A character's kind and bytes in lower case, and whether it is that whatever stands around it."""
-        lowered = character.lower()
-        kind = _KIND.match(lowered).lastgroup
-        plain = len(lowered) == 1 and character != "'" and not _CLUSTER.fullmatch(f" {character}")
-        return kind, b"" if kind == "space" else lowered.encode(), plain
 
     def counts(self, text: str) -> list[int]:
         """The number of tokens in ``text[:1]``, ``text[:2]`` and so on, each encoded as a text of its own."""
@@ -82,6 +78,59 @@ class PrefixCounter:
         counts += self._ordinary(text[start:], counts[-1])
         return counts[1:]
 
+    @abstractmethod
+    def _ordinary(self, text: str, before: int) -> Iterator[int]:
+        """``before`` plus the count of each prefix of a text without special tokens."""
+
+    def _grow(self, piece: _Piece, symbol: str) -> _Piece:
+        """One step of the dynamic program."""
+        table = (*piece.table[-self._reach :], self._last_token(piece, symbol))
+        _, closed = self._last_token(piece, symbol + self.word_end) if self.word_end else table[-1]
+        return _Piece(piece.symbols[-self._reach :] + symbol, table, closed)
+
+    def _last_token(self, piece: _Piece, token: str) -> tuple[str, int]:
+        for back, (previous, count) in enumerate(reversed(piece.table), 1):
+            if token in self.born and (not previous or self._stay_apart(previous, token)):
+                break
+            token = piece.symbols[-back] + token
+        return token, count + 1
+
+    def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
+        """Whether no merge ranked before ``until`` would reach across the border of two tokens.
+
+        Their merges are undone, latest first. Each pair that met at the border must have been torn
+        apart before its own rank came up; between equal ranks the pair further left goes first.
+        """
+        left_until = right_until = until
+        while True:
+            rank = self._ranks.get((left, right), math.inf)
+            if rank < left_until and rank <= right_until:
+                return False
+            left_born, right_born = self.born[left], self.born[right]
+            if left_born > right_born:
+                left_until, left = left_born, self.merges[left_born][1]
+            elif right_born >= 0:
+                right_until, right = right_born, self.merges[right_born][0]
+            else:
+                return True
+
+
+class PrefixCounter(_Counter):
+    """Counts tokens as the ``tokenizers`` library does for a byte-level BPE file that drops white space."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        _check_supported(spec)
+        super().__init__(spec)
+        self._characters: dict[str, tuple[str, str]] = {}
+
+    def describe(self, character: str) -> tuple[str, bytes, bool]:
+        """A character's kind and bytes in lower case, and whether it is that whatever stands around it."""
+        lowered = character.lower()
+        kind = _KIND.match(lowered).lastgroup
+        plain = len(lowered) == 1 and character != "'" and not _CLUSTER.fullmatch(f" {character}")
+        return kind, b"" if kind == "space" else lowered.encode(), plain
+
     def _ordinary(self, text: str, before: int) -> Iterator[int]:
         place = (before, _NO_PIECE, None, None)
         for stretch in [text] if unicodedata.is_normalized("NFC", text) else _CLUSTER.findall(text):
@@ -114,37 +163,54 @@ class PrefixCounter:
         kind, spelling, _ = self.describe(character)
         return self._characters.setdefault(character, (kind, "".join(BYTE_SYMBOLS[byte] for byte in spelling)))
 
-    def _grow(self, piece: _Piece, symbol: str) -> _Piece:
-        """One step of the dynamic program."""
-        table = (*piece.table[-self._reach :], self._last_token(piece, symbol))
-        _, closed = self._last_token(piece, symbol + self.word_end)
-        return _Piece(piece.symbols[-self._reach :] + symbol, table, closed)
 
-    def _last_token(self, piece: _Piece, token: str) -> tuple[str, int]:
-        for back, (previous, count) in enumerate(reversed(piece.table), 1):
-            if token in self.born and (not previous or self._stay_apart(previous, token)):
-                break
-            token = piece.symbols[-back] + token
-        return token, count + 1
+class SpacedCounter(_Counter):
+    """Counts tokens for a tokenizer file that ``keeps_spaces``, where a word takes along the space before it."""
 
-    def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
-        """Whether no merge ranked before ``until`` would reach across the border of two tokens.
+    def __init__(self, definition: str):
+        super().__init__(json.loads(definition))
+        self._tables: dict[str, list[int]] = {}
 
-        Their merges are undone, latest first. Each pair that met at the border must have been torn
-        apart before its own rank came up; between equal ranks the pair further left goes first.
-        """
-        left_until = right_until = until
-        while True:
-            rank = self._ranks.get((left, right), math.inf)
-            if rank < left_until and rank <= right_until:
-                return False
-            left_born, right_born = self.born[left], self.born[right]
-            if left_born > right_born:
-                left_until, left = left_born, self.merges[left_born][1]
-            elif right_born >= 0:
-                right_until, right = right_born, self.merges[right_born][0]
-            else:
-                return True
+    def _ordinary(self, text: str, before: int) -> Iterator[int]:
+        """A prefix splits as its text does, unless it ends on the last of several spaces or within a contraction."""
+        blank = ""
+        for piece in _SPACED_PIECE.findall(text):
+            table = self._table(piece)
+            counts = [before + count for count in table]
+            if blank and _SPACE.match(piece):
+                counts[0] = before - self._table(blank)[-1] + self._table(blank + piece[0])[-1]
+            elif len(piece) == 3 and piece in CONTRACTIONS:
+                counts[1] = before + 2
+            yield from counts
+            before, blank = before + table[-1], piece if _SPACE.match(piece[-1]) else ""
+
+    def _table(self, characters: str) -> list[int]:
+        if characters in self._tables:
+            return self._tables[characters]
+        piece, table = _NO_PIECE, []
+        for character in characters:
+            for byte in character.encode():
+                piece = self._grow(piece, BYTE_SYMBOLS[byte])
+            table.append(piece.tokens)
+        if len(self._tables) >= _MAX_REMEMBERED_PIECES:
+            self._tables.clear()
+        if len(characters) <= _MAX_REMEMBERED_CHARS:
+            self._tables[characters] = table
+        return table
+
+
+def keeps_spaces(definition: str) -> bool:
+    """Whether a tokenizer file is plain byte-level BPE, which changes nothing in a text before it splits it."""
+    spec = json.loads(definition)
+    model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    departures = [
+        spec.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *map(model.get, ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges", "dropout")),
+        *(token[option] for token in spec.get("added_tokens", []) for option in ("lstrip", "rstrip", "single_word")),
+    ]
+    return "merges" in model and splitter.get("type") == "ByteLevel" and not any(departures)
 
 
 def _check_supported(spec: dict) -> None:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.arrays import bounds_of, lists
-from trailmark.llm.bpe import PrefixCounter
+from trailmark.llm.bpe import PrefixCounter, SpacedCounter, keeps_spaces
 from trailmark.llm.bpe_batch import BatchCounter
-from trailmark.llm.frames import with_text_fields
+from trailmark.llm.frames import TextKernel, one_by_one, with_text_fields
 
 
 def _prefix_tables(texts: pa.Array, counter: BatchCounter) -> list:
@@ -30,15 +30,23 @@ def _prefix_tables(texts: pa.Array, counter: BatchCounter) -> list:
     return [lists(counts, bounds)]
 
 
+def _kernel_for(definition: str) -> TextKernel:
+    if keeps_spaces(definition):
+        counter = SpacedCounter(definition)
+        return one_by_one(lambda text: np.array([0, *counter.counts(text)], np.int32))
+    return partial(_prefix_tables, counter=BatchCounter(PrefixCounter(definition)))
+
+
 def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``prefix_tokens``, whose entry ``n``, from 0, is the token count of the first ``n`` characters of ``text``.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine. No begin or end token
+    ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine: byte-level BPE, either
+    plain or in lower case with word ends. Any other is refused. No begin or end token
     is added, and a special token's string in a text counts as that token. A null or empty text gives
     ``[0]``. Time and memory are linear in a text's length, rows are independent and nothing is shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        kernel = partial(_prefix_tables, counter=BatchCounter(PrefixCounter(file.read())))
+        kernel = _kernel_for(file.read())
     return with_text_fields(docs, kernel, "prefix_tokens array<int>", slice_bytes=3 << 20)
 
 
