@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENT, WITHOUT_WORDS, documents, with_bystanders, words
 from trailmark.llm import jaccard
-from trailmark.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates, similar_pairs
+from trailmark.llm.jaccard import Similarity, drop_near_duplicates, link_counts, near_duplicates, similar_pairs
 from trailmark.llm.shingle_sets import census
 
 WORKING_NAMES = ["key", "_key", "row", "digest", "group", "shingles", "n_shingles", "stays"]
@@ -52,6 +53,16 @@ def test_the_join_finds_every_link_and_no_other(spark, rule):
     assert_same_rows(members, zip(range(len(sets)), map(len, sets), classes))
 
 
+def test_links_are_counted_per_row_with_copies_and_shared_ids(spark):
+    texts = tangled_texts()
+    texts += texts[:40]
+    sets = [shingles_of(text, 5) for text in texts]
+    ends = Counter(end for link in links_of(dict(enumerate(sets)), 80) for end in link[:2])
+    ids = [number // 2 or None for number in range(len(texts))]
+    counted = link_counts(with_bystanders(frame(spark, DOCUMENT, zip(ids, texts)), WORKING_NAMES))
+    assert_same_rows(counted, [(ids[number], len(own), ends[number]) for number, own in enumerate(sets)])
+
+
 def test_components_are_those_of_all_links_however_the_work_is_cut(cramped):
     texts = tangled_texts()
     sets = [shingles_of(text, 5) for text in texts]

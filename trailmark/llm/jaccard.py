@@ -130,6 +130,15 @@ def _components(groups: DataFrame, probes: DataFrame, rule: Similarity) -> DataF
     return known.withColumnRenamed("node", "digest")
 
 
+def _every_link(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The census of the rows, and each link between the digests of two different sets, once."""
+    rows, sets = census(docs, rule.shingle_words, rule.percent)
+    groups = _groups(docs, sets, rule)
+    within = groups.where("size(content.digests) > 1").selectExpr("group", "group AS other")
+    between = _possible_pairs(_probes(groups, rule), F.col("root"))
+    return rows, _links(groups, materialize(within.union(between)), rule, every_link=True)
+
+
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link between two classes of equal sets, and the class of each row.
 
@@ -137,12 +146,7 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with that set. A crowd of near copies
     has quadratically many links; ``near_duplicates`` does without them.
     """
-    rows, sets = census(docs, rule.shingle_words, rule.percent)
-    groups = _groups(docs, sets, rule)
-    within = groups.where("size(content.digests) > 1").selectExpr("group", "group AS other")
-    between = _possible_pairs(_probes(groups, rule), F.col("root"))
-    links = _links(groups, materialize(within.union(between)), rule, every_link=True)
-
+    rows, links = _every_link(docs, rule)
     classes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
     for end in ("a", "b"):
         links = lookup_join(links, classes.selectExpr(f"digest AS {end}", f"class_id AS {end}_id"), [end])
@@ -154,6 +158,20 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     )
 
 
+def link_counts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows similar to it.
+
+    Copies and repeated rows count, by the sizes of their classes and not pair by pair. A row without
+    words has no link, and other columns are ignored. The work is that of ``similar_pairs``.
+    """
+    rows, links = _every_link(docs, rule)
+    sizes = materialize(rows.where("n_shingles > 0").groupBy(F.col("digest").alias("other")).count())
+    partners = lookup_join(links.selectExpr("stack(2, a, b, b, a) AS (digest, other)"), sizes, ["other"])
+    with_copies = partners.select("digest", "count").union(sizes.selectExpr("other", "count - 1"))
+    counted = skew_join(rows, with_copies.groupBy("digest").agg(F.sum("count").alias("n_links")), ["digest"], "left")
+    return counted.selectExpr("doc_id", "n_shingles", "zeroifnull(n_links) AS n_links")
+
+
 def _rows_by_component(docs: DataFrame, rule: Similarity) -> DataFrame:
     rows, sets = census(docs, rule.shingle_words, rule.percent)
     groups = _groups(docs, sets, rule)
