@@ -80,13 +80,17 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], sieve: _Sieve) -> Iterato
                 yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "count"])
 
 
-def _sightings(texts: pa.Array, sieve: _Sieve, reach: int) -> list:
-    """Each text's word count, and its shingles that pass the sieve, with the words around them."""
+def _sightings(texts: pa.Array, sieve: _Sieve, rule: Overlap) -> list:
+    """Each text's word count, and its shingles that pass the sieve, with the words that a window could reach.
+
+    A narrower shingle than the rule's is a whole item. It may be a very common word, and takes no others along.
+    """
     words = split_words(texts, NOT_ALPHANUMERIC)
     found = [[] for _ in range(len(texts))]
-    for sifted in sieve.sift(words):
+    for width, sifted in zip(sieve.widths, sieve.sift(words)):
+        reach = rule.window_words if width == rule.shingle_words else width
         for shingle, owner, place in zip(*(values.tolist() for values in sifted)):
-            lead, at = min(place, reach - 1), words.bounds[owner] + place
+            lead, at = min(place, reach - width), words.bounds[owner] + place
             context = words.spell(at - lead, min(at + reach, words.bounds[owner + 1]))
             found[owner].append((shingle, place, lead, context))
     return [np.diff(words.bounds), found]
@@ -131,7 +135,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataF
     """The documents' sizes, the verified occurrences of windows in them, and the items of each window."""
     windows = _windows(benchmark, rule)
     prefixes = _prefixes(docs, windows, rule)
-    kernel = partial(_sightings, sieve=_sieve_of(prefixes), reach=rule.window_words)
+    kernel = partial(_sightings, sieve=_sieve_of(prefixes), rule=rule)
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
     sighted = materialize(with_text_fields(keyed, kernel, _SIGHTINGS).drop("text"))
 
