@@ -41,9 +41,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``prefix_tokens``, whose entry ``n``, from 0, is the token count of the first ``n`` characters of ``text``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine: byte-level BPE, either
-    plain or in lower case with word ends. Any other is refused. No begin or end token
-    is added, and a special token's string in a text counts as that token. A null or empty text gives
-    ``[0]``. Time and memory are linear in a text's length, rows are independent and nothing is shuffled.
+    plain or in lower case with word ends. Any other is refused. No begin or end token is added, and a
+    special token's string in a text counts as that token. A null or empty text gives ``[0]``.
+    Time and memory are linear in a text's length, rows are independent and nothing is shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         kernel = _kernel_for(file.read())
