@@ -8,6 +8,7 @@ from tests.builders import column, frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENT, WITHOUT_WORDS, documents, with_bystanders
 from trailmark.llm.mixing import capped_shares, plan_curriculum, schedules_in_turn, training_order, with_word_count
+from trailmark.operators import joins
 from trailmark.schemas import LONG, STRING, record
 
 SIZED = record(doc_id=LONG, source=STRING, size=LONG)
@@ -63,6 +64,18 @@ def test_targets_are_met_with_odd_rows_and_on_any_partitioning(spark):
     assert_same_rows(again, [(row.doc_id, row.draws) for row in planned])
 
 
+def test_a_flood_of_one_row_is_spread_over_the_whole_training_on_any_partitioning(spark, cramped, monkeypatch):
+    rows = [(number, "a", 10) for number in range(2000)] + [(None, "a", 10)] * 1000
+    order = training_order(plan_curriculum(frame(spark, SIZED, rows).repartition(7), {"a": (1, 1)})).collect()
+    assert [row.position for row in order] == pytest.approx(list(range(5, 30_000, 10)))
+    for start in range(0, 3000, 500):
+        assert sum(row.doc_id is None for row in order[start : start + 500]) / 500 == pytest.approx(1 / 3, abs=0.07)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    again = plan_curriculum(frame(cramped, SIZED, rows[::-1]).repartition(2), {"a": (1, 1)})
+    assert training_order(again).collect() == order
+
+
 def test_an_empty_table_gives_an_empty_order_and_bad_schedules_are_refused(spark):
     nothing = frame(spark, SIZED)
     assert training_order(plan_curriculum(nothing, schedules_in_turn(nothing, [(1, 1)]))).isEmpty()

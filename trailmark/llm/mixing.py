@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.columns import draw
 from trailmark.llm.frames import WORD, group_key, text_or_empty, with_lookup
+from trailmark.operators.joins import lookup_join
 from trailmark.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
@@ -90,6 +91,43 @@ def _position(tokens: Column, curve: Column, overall: Column) -> Column:
     return overall["before"][stretch] + (overall["rate"][stretch] + overall["rise"][stretch] * moment / 2) * moment
 
 
+def _with_own_tickets(repeats: DataFrame) -> DataFrame:
+    """Give each row a new ``ticket``, drawn from all its columns and its number among the rows equal to it.
+
+    Equal rows are numbered per task that read them, behind those of the tasks before, so they never
+    meet in one. Which of them gets which number makes no difference to the result.
+    """
+    marks = {"content": F.xxhash64("ticket", F.to_json("doc")), "task": F.spark_partition_id()}
+    stored = materialize(repeats.withColumns(marks))
+    earlier = F.sum("count").over(Window.partitionBy("content").orderBy("task")) - F.col("count")
+    offsets = materialize(stored.groupBy(*marks).count().select(*marks, earlier.alias("earlier")))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*marks).orderBy("ticket"))
+    numbered = lookup_join(stored, offsets, list(marks))
+    return numbered.withColumn("ticket", draw("content", number)).select(repeats.columns)
+
+
+def _queue(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc`` with its ``source``, ``size`` and the ``ticket`` by which it queues; and these three alone.
+
+    Rows of one id and size would hold the same ticket, and come in a solid block. They draw again.
+    """
+    queued = docs.select(
+        F.struct("*").alias("doc"),
+        F.col("source").cast("string").alias("source"),
+        F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
+        draw(F.lit(seed), "doc_id", F.col("size").cast("long")).alias("ticket"),
+    )
+    tickets = materialize(queued.groupBy("source", "size", "ticket").count())
+    if tickets.where("count > 1").isEmpty():
+        return queued, tickets.drop("count")
+    shared = materialize(tickets.where("count > 1").select("ticket").distinct())
+    redrawn = _with_own_tickets(lookup_join(queued, shared, ["ticket"], "left_semi"))
+    return (
+        lookup_join(queued, shared, ["ticket"], "left_anti").unionByName(redrawn),
+        lookup_join(tickets.drop("count"), shared, ["ticket"], "left_anti").unionByName(redrawn.drop("doc")),
+    )
+
+
 def plan_curriculum(
     docs: DataFrame, schedules: Schedules, budget: float = 1.0, max_epochs: float = 3, seed: int = 0
 ) -> DataFrame:
@@ -102,26 +140,22 @@ def plan_curriculum(
 
     Null is a source like any other. A document of null or zero size, or of a source without a
     schedule, is never drawn; the latter has a null ``source_size`` and ``target``. Repeated rows are
-    separate documents. The result depends on the seed but not on the partitioning. A source's queue
-    is summed in many lanes, so a large source never meets in one task.
+    separate documents, each with its own place in the queue. The result depends on the seed but not on
+    the partitioning. A queue is summed in many lanes, so neither a large source nor a much-repeated
+    row meets in one task.
     """
     spark = docs.sparkSession
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    queued = docs.select(
-        F.struct("*").alias("doc"),
-        F.col("source").cast("string").alias("source"),
-        F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        draw(F.lit(seed), "doc_id", F.col("size").cast("long")).alias("ticket"),
-    ).withColumn("lane", F.floor(F.col("ticket") * lanes))
+    queued, tickets = (rows.withColumn("lane", F.floor(F.col("ticket") * lanes)) for rows in _queue(docs, seed))
 
-    lane_sizes = materialize(queued.groupBy("source", "lane").agg(F.sum("size").alias("size")))
+    lane_sizes = materialize(tickets.groupBy("source", "lane").agg(F.sum("size").alias("size")))
     scheduled = spark.createDataFrame(pa.table({"name": pa.array(list(schedules), pa.string())}))
     totals = lane_sizes.join(F.broadcast(scheduled), F.expr("source <=> name")).groupBy("source").sum("size")
     curves, overall = _demand_curves(spark, schedules, dict(totals.collect()), budget, max_epochs)
 
     ahead = F.sum("size").over(Window.partitionBy("source").orderBy("lane")) - F.col("size")
     starts = materialize(lane_sizes.select(group_key("source", "lane").alias("key"), ahead.alias("lane_start")))
-    in_lane = Window.partitionBy("source", "lane").orderBy("ticket", "doc.doc_id", F.xxhash64(F.to_json("doc")))
+    in_lane = Window.partitionBy("source", "lane").orderBy("ticket", "doc.doc_id", "size")
     start = F.col("lane_start") + F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = with_lookup(queued, group_key("source", "lane"), starts).withColumn("start", start)
     placed = placed.join(F.broadcast(curves.withColumnRenamed("source", "name")), F.expr("source <=> name"), "left")
