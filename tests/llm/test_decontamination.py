@@ -57,6 +57,16 @@ def test_lower_containment_finds_a_passage_whichever_word_was_changed(spark):
     assert_same_rows(found, [(number, "7", 1, 14) for number in range(13)])
 
 
+def test_every_copy_is_reported_though_its_text_is_searched_once_per_batch(cramped):
+    quoting = " ".join(["before", *PASSAGE])
+    rows = [*enumerate(["clean words", quoting, None] * 100), (1, quoting), (None, quoting)]
+    docs, items = frame(cramped, DOCUMENT, rows), [(7, " ".join(PASSAGE))]
+    report = contamination_report(docs, frame(cramped, ITEM, items))
+    assert_same_rows(report.drop("key"), [report_of(*row, items) for row in rows])
+    passages = benchmark_passages(docs, frame(cramped, ITEM, items))
+    assert_same_rows(passages, [(doc_id, "7", 1, 14) for doc_id in (*range(1, 300, 3), None)])
+
+
 def test_either_table_may_be_empty(spark):
     report = contamination_report(documents(spark, ["two words"]), frame(spark, ITEM))
     assert_same_rows(report.drop("key"), [(0, 2, 0, [], False)])

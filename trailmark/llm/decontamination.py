@@ -6,7 +6,8 @@ prefix, which for whole containment is the one rarest shingle. Only prefixes are
 where the window would lie; if the document has room for it there, the words themselves are compared.
 
 Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case. Texts
-are never shuffled, and the benchmark may be of any size.
+are never shuffled, and the benchmark may be of any size. What is found is kept per distinct text, so
+a group of copies adds no more to a shuffle than one of them for each task.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.llm.arrays import NOT_ALPHANUMERIC, Words, lists, slices, split_words
-from trailmark.llm.frames import row_key, text_or_empty, with_lookup, with_text_fields
+from trailmark.llm.frames import text_or_empty, with_lookup, with_text_fields
 from trailmark.operators.joins import lookup_join
 from trailmark.sources.scratch import materialize
 
@@ -80,20 +81,29 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], sieve: _Sieve) -> Iterato
                 yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "count"])
 
 
+def _text_key() -> Column:
+    """128 bits that equal texts share, whatever their ids."""
+    return F.md5(text_or_empty())
+
+
 def _sightings(texts: pa.Array, sieve: _Sieve, rule: Overlap) -> list:
     """Each text's word count, and its shingles that pass the sieve, with the words that a window could reach.
 
     A narrower shingle than the rule's is a whole item. It may be a very common word, and takes no others along.
+    Of equal texts only the first reports its shingles.
     """
-    words = split_words(texts, NOT_ALPHANUMERIC)
+    distinct = texts.dictionary_encode()
+    kinds = distinct.indices.to_numpy()
+    firsts = np.unique(kinds, return_index=True)[1].tolist()
+    words = split_words(distinct.dictionary, NOT_ALPHANUMERIC)
     found = [[] for _ in range(len(texts))]
     for width, sifted in zip(sieve.widths, sieve.sift(words)):
         reach = rule.window_words if width == rule.shingle_words else width
         for shingle, owner, place in zip(*(values.tolist() for values in sifted)):
             lead, at = min(place, reach - width), words.bounds[owner] + place
             context = words.spell(at - lead, min(at + reach, words.bounds[owner + 1]))
-            found[owner].append((shingle, place, lead, context))
-    return [np.diff(words.bounds), found]
+            found[firsts[owner]].append((shingle, place, lead, context))
+    return [np.diff(words.bounds)[kinds], found]
 
 
 def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
@@ -132,14 +142,14 @@ def _prefixes(docs: DataFrame, windows: DataFrame, rule: Overlap) -> DataFrame:
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents' sizes, the verified occurrences of windows in them, and the items of each window."""
+    """The documents' sizes, the verified occurrences of windows in each text's ``key``, and the items of each window."""
     windows = _windows(benchmark, rule)
     prefixes = _prefixes(docs, windows, rule)
     kernel = partial(_sightings, sieve=_sieve_of(prefixes), rule=rule)
-    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    keyed = docs.select("doc_id", "text", _text_key().alias("key"))
     sighted = materialize(with_text_fields(keyed, kernel, _SIGHTINGS).drop("text"))
 
-    candidates = lookup_join(sighted.select("doc_id", "key", "n_words", F.inline("sightings")), prefixes, ["shingle"])
+    candidates = lookup_join(sighted.select("key", "n_words", F.inline("sightings")), prefixes, ["shingle"])
     placed = candidates.withColumns({"start": F.expr("place - offset"), "stop": F.expr("place - offset + size(words)")})
     has_room = F.expr("size(words) <= n_words AND start >= 0 AND stop <= n_words")
     in_place = F.filter(
@@ -147,18 +157,19 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataF
         lambda at: F.slice("words", at, "width") == F.slice("context", at + F.expr("lead - offset"), "width"),
     )
     verified = placed.where(F.when(has_room, F.size(in_place) >= F.col("needed")))
-    occurrences = materialize(verified.select("doc_id", "key", "window", "start", "stop").distinct())
+    occurrences = materialize(verified.select("key", "window", "start", "stop").distinct())
     return sighted.drop("sightings"), occurrences, windows.select("window", "item_id")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """Every occurrence of a window: ``doc_id``, ``item_id`` as text, and its words from ``start`` up to ``stop``."""
-    _, occurrences, items = _search(docs, benchmark, rule)
-    return lookup_join(occurrences, items, ["window"]).select("doc_id", "item_id", "start", "stop")
+    sizes, occurrences, items = _search(docs, benchmark, rule)
+    located = lookup_join(sizes.select("doc_id", "key").distinct(), occurrences, ["key"])
+    return lookup_join(located, items, ["window"]).select("doc_id", "item_id", "start", "stop")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, row ``key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
+    """Per row of ``docs``: ``doc_id``, its text's ``key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than a window is one window. ``n_hit``
     counts the words inside any occurrence once, and ``item_ids`` is sorted as text. A null or empty
@@ -186,4 +197,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Overlap =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
     contaminated = contamination_report(docs, benchmark, rule).where("contaminated").select("key").distinct()
-    return with_lookup(docs, row_key(), materialize(contaminated), "left_anti")
+    return with_lookup(docs, _text_key(), materialize(contaminated), "left_anti")
