@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from tests.builders import frame
@@ -54,6 +56,8 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests():
     [
         (b"3\r\n<p>\r\n2;x\r\nhi\r\n0\r\n\r\n", "Transfer-Encoding: chunked", "hi"),
         (gzip.compress(b"<p>hi", mtime=0), "content-encoding: GZIP", "hi"),
+        (gzip.compress(b"<p>h", mtime=0) + gzip.compress(b"i", mtime=0) + b"\r\n", "Content-Encoding: gzip", "hi"),
+        (gzip.compress(zlib.compress(b"<p>hi"), mtime=0), "Content-Encoding: deflate, gzip", "hi"),
         ("süß".encode("latin-1"), "Content-Type: text/html;\r\n charset=ISO-8859-1", "süß"),
         ('<meta charset="koi8-r">да'.encode("koi8-r"), "Server: x", "да"),
         (b"a <b>\n\xff", "Content-Type: text/plain; charset=nonsense", "a <b>\n\ufffd"),
@@ -75,6 +79,18 @@ def test_a_wrong_digest_and_a_cut_off_block_are_reported():
     assert payload["HTTP-Response-Metadata"]["Stated-Digest-Agrees"] is False
 
 
+def test_a_compressed_body_that_is_cut_off_or_unfolds_too_far_says_so(monkeypatch):
+    text = " ".join(map(str, range(20_000))).encode()
+    whole, cut = (response(gzip.compress(text)[:stop], "Content-Encoding: gzip") for stop in (None, -2000))
+    assert list(derivatives_of(*whole))[1][1] == text
+    metadata, (_, part) = derivatives_of(*cut)
+    assert "cut off" in payload_of(metadata)["HTTP-Response-Metadata"]["Problem"] and part and text.startswith(part)
+
+    monkeypatch.setattr("trailmark.llm.warc.MAX_BODY_BYTES", len(text) - 1)
+    (metadata,) = derivatives_of(*whole)
+    assert "unfolds" in payload_of(metadata)["HTTP-Response-Metadata"]["Problem"]
+
+
 def test_odd_rows_give_defined_records(spark):
     schema, long = StructType.fromDDL(RECORD), response(b"<p>word</p>" * 200_000, **{"Record-ID": "<urn:long>"})
     odd = [(None, b"x"), ([], None), response(b"x", Type="request"), ([("warc-type", "Response"), ("a", None)], None)]
@@ -99,3 +115,20 @@ def test_a_crawlers_file_with_one_gzip_member_per_record_is_read(spark, tmp_path
     members = [b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\nabc\r\n\r\n" % n for n in (3, 3, 99)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     assert [row.block for row in read_warc(spark, str(tmp_path)).collect()] == [b"abc", b"abc", b"abc\r\n\r\n"]
+
+
+def test_a_large_plain_file_is_never_cut_inside_a_record_without_notice(spark, tmp_path):
+    nested = b"\r\n\r\nWARC/1.0\r\nContent-Length: 1\r\n\r\nx" * 200
+    archive = b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(nested), nested) * 2
+    (tmp_path / "nested.warc").write_bytes(archive)
+    (tmp_path / "nested.warc.gz").write_bytes(gzip.compress(archive, compresslevel=0))
+    (tmp_path / "flat.warc").write_bytes(b"WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 300)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+
+    def blocks_of(name: str) -> list[bytes]:
+        return [row.block for row in read_warc(splitting, str(tmp_path / name)).collect()]
+
+    assert blocks_of("flat.warc") == [b"abc"] * 300 and blocks_of("nested.warc.gz") == [nested] * 2
+    with pytest.raises(PythonException, match="nested.warc was split inside a record"):
+        blocks_of("nested.warc")

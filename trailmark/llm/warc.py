@@ -41,6 +41,8 @@ _FIELD = re.compile(r"^([^\s:]+):[ \t]*(.*(?:\n[ \t].*)*)", re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
+_INFLATE_BYTES = 8 << 10
+_GZIP_START = b"\x1f\x8b"
 
 Fields = list[tuple[str, str]]
 Record = tuple[Fields, bytes]
@@ -93,30 +95,37 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     """Make records of a file's pieces. A piece that comes before a block has its declared length belongs to it."""
     seam = (_RECORD_END + _RECORD_START).encode()
     source, fields, block, length = None, [], bytearray(), 0
+
+    def finished() -> Record:
+        if len(block) < length and not source["ends_file"]:
+            raise ValueError(f"{source['path']} was split inside a record; compress it, and it is read whole")
+        return fields, bytes(block[:length])
+
     for batch in batches:
-        for file, piece in zip(batch["file"].to_pylist(), map(pa.BinaryScalar.as_py, batch["piece"])):
-            if file == source and len(block) < length:
+        for split, piece in zip(batch["split"].to_pylist(), map(pa.BinaryScalar.as_py, batch["piece"])):
+            if split == source and len(block) < length:
                 block += seam + piece
                 continue
             if source is not None:
-                yield fields, bytes(block[:length])
+                yield finished()
             _, fields, start = _split_message(piece)
-            source, block, length = file, bytearray(piece[start:]), _declared_length(_by_name(fields))
+            source, block, length = split, bytearray(piece[start:]), _declared_length(_by_name(fields))
             length = len(block) if length is None else length
     if source is not None:
-        yield fields, bytes(block[:length])
+        yield finished()
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files that are compressed with gzip, whole or record by record.
+    """The records of WARC files: plain, or compressed with gzip, whole or record by record.
 
     Files are streamed, so memory depends on the largest record and not on the file. A record that
-    its file cuts off keeps its short block. Plain files are read too, but Spark may split a large
-    one, which cuts off a record that holds another archive just there.
+    its file cuts off keeps its short block. Spark may split a large plain file; should that cut a
+    record that holds another archive, the read fails and names the file.
     """
     pieces = spark.read.text(path, lineSep=_RECORD_END + _RECORD_START, recursiveFileLookup=True)
-    file = F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start")
-    located = pieces.select(file.alias("file"), F.col("value").cast("binary").alias("piece"))
+    ends_file = F.expr("_metadata.file_block_start + _metadata.file_block_length >= _metadata.file_size AS ends_file")
+    split = F.struct(F.col("_metadata.file_path").alias("path"), "_metadata.file_block_start", ends_file)
+    located = pieces.select(split.alias("split"), F.col("value").cast("binary").alias("piece"))
     return located.mapInArrow(lambda batches: _in_batches(_reassemble(batches)), RECORD)
 
 
@@ -151,17 +160,23 @@ def _unchunk(body: bytes) -> bytes:
     return b"".join(chunks) if line or chunks else body
 
 
-def _decompress(payload: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
-        return payload
+def _decompress(payload: bytes, coding: str) -> tuple[bytes, bool]:
+    """The body, from all members if it has several, and whether its last one is complete."""
+    if coding in ("", "identity") or not payload:
+        return payload, True
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported content encoding {coding}")
     framed = payload[:1] in (b"\x1f", b"\x78")
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if framed else -zlib.MAX_WBITS)
-    body = stream.decompress(payload, MAX_BODY_BYTES)
-    if stream.unconsumed_tail:
-        raise ValueError(f"the body unfolds to more than {MAX_BODY_BYTES} bytes")
-    return body
+    body, position = bytearray(), 0
+    while True:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if framed else -zlib.MAX_WBITS)
+        while not stream.eof and (piece := payload[position : position + _INFLATE_BYTES]):
+            body += stream.decompress(piece)
+            position += len(piece) - len(stream.unused_data)
+            if len(body) > MAX_BODY_BYTES:
+                raise ValueError(f"the body unfolds to more than {MAX_BODY_BYTES} bytes")
+        if not payload.startswith(_GZIP_START, position):
+            return bytes(body), stream.eof
 
 
 def _decode(body: bytes, content_type: str) -> str:
@@ -207,7 +222,11 @@ def _describe_response(block: bytes, stated_digest: str | None) -> tuple[dict, s
     if media_type not in (*HTML_TYPES, "text/plain"):
         return description, None
     try:
-        text = _decode(_decompress(payload, named.get("content-encoding", "").lower()), content_type)
+        for coding in reversed(named.get("content-encoding", "").lower().split(",")):
+            payload, complete = _decompress(payload, coding.strip())
+            if not complete:
+                description["Problem"] = "the compressed body is cut off"
+        text = _decode(payload, content_type)
     except (ValueError, zlib.error) as error:
         return {**description, "Problem": str(error)}, None
     if media_type == "text/plain":
