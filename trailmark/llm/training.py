@@ -35,9 +35,9 @@ def balanced_sample(labelled: DataFrame, size: int, key: str = "doc_id") -> Data
     """At most ``size`` distinct pairs of key and ``label``, about equally many of each label that has enough.
 
     Any number of the rows of lowest ``priority`` is such a sample too. Rows are thinned before they
-    are ranked, so the ranking sees a number of them that doesn't grow with the input.
+    are ranked, so the ranking sees a number of them that doesn't grow with the input. Repeats change nothing.
     """
-    sizes = class_sizes(labelled)
+    sizes = class_sizes(labelled.select(key, "label").distinct())
     if not sizes:
         return labelled.select(key, "label", F.lit(0.0).alias("priority"))
     class_size = F.create_map(*[F.lit(part) for entry in sizes.items() for part in entry])[F.col("label")]
@@ -46,9 +46,10 @@ def balanced_sample(labelled: DataFrame, size: int, key: str = "doc_id") -> Data
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by their content and spread over the cores."""
+    """At most ``size`` distinct rows, chosen by their content and spread over the cores. Repeats change nothing."""
     keyed = rows.select(F.xxhash64(*rows.columns).alias("key"), F.struct("*").alias("row"))
-    thinned = keyed.where(draw("key") * rows.count() < 2 * size).dropDuplicates(["key"])
+    distinct = keyed.select("key").distinct().count()
+    thinned = keyed.where(draw("key") * distinct < 2 * size).dropDuplicates(["key"])
     chosen = thinned.orderBy("key").limit(size).select("row.*")
     return chosen.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
