@@ -36,7 +36,6 @@ EVIDENCE = ("worst_sentence", "second_worst_sentence", "margin_per_hundred_words
 _MIN_LIFT = 12
 _MIN_SURPRISE = 9
 _MIN_STEM_CHARS = 3
-_MAX_CULPRITS = 4000
 _MAX_REMEMBERED_WORDS = 400_000
 _SENTENCE_SLICE_BYTES = 128 << 10
 
@@ -145,17 +144,17 @@ def _culprits(tallies: DataFrame, most: int) -> list[str]:
     return [row.word for row in words.orderBy(F.desc("toxic"), "word").limit(most).collect()]
 
 
-def label_sentences(examples: DataFrame) -> DataFrame:
+def label_sentences(examples: DataFrame, max_words: int = 4000) -> DataFrame:
     """Sentences with ``text`` and ``label`` from documents with ``doc_id``, ``text`` and ``label``.
 
-    All sentences of a clean document are clean. Of a toxic one, those are toxic that hold a word
-    which tells toxic documents from clean ones; nothing is known of its others, so they are left out.
-    A sentence counts once per label, so that copies of a document are no further evidence.
+    All sentences of a clean document are clean. Of a toxic one, those are toxic that hold one of the
+    ``max_words`` commonest words which tell toxic documents from clean ones; nothing is known of its
+    others, so they are left out. A sentence counts once per label, so that copies are no further evidence.
     """
     split = with_text_fields(examples, _sentences, "sentences array<array<string>>")
     bags = split.withColumn("words", F.explode("sentences")).groupBy("label", F.sort_array("words").alias("words"))
     sentences = materialize(bags.agg(F.min("doc_id").alias("bag")))
-    culprits = F.split(F.lit(" ".join(_culprits(_tallies(sentences), _MAX_CULPRITS))), " ")
+    culprits = F.split(F.lit(" ".join(_culprits(_tallies(sentences), max_words))), " ")
     telling = sentences.where((F.col("label") == 0) | F.arrays_overlap("words", culprits))
     return telling.select(F.array_join("words", " ").alias("text"), "label")
 
