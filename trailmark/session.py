@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job's outputs are written side by side, and one of many short steps mustn't queue behind the long ones.
+    "spark.scheduler.mode": "FAIR",
     # Recording the Python call site of every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs more distinct stages than the default cache of compiled code holds.
