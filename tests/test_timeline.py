@@ -55,6 +55,14 @@ def test_looking_back_is_exact_wherever_keys_are_cut(spark, piece_rows, depth):
     assert_same_rows(result.select("event_id", "earlier", "recent_rows"), expected_look_back(rows, rows, depth))
 
 
+def test_counted_rows_are_sampled_only_if_a_key_could_be_long(cramped):
+    unreadable = cramped.range(10**6).selectExpr("'a' AS key", "id AS timestamp", "id div 0 AS event_id")
+    assert TIMELINE.of_at_most(23).long_keys(unreadable) is None
+    rows = skewed_rows()
+    pieces = TIMELINE.of_at_most(len(rows)).with_piece(frame(cramped, ROW, rows), "piece")
+    assert pieces.where("key = 'long'").select("piece").distinct().count() > 10
+
+
 def test_a_running_maximum_reaches_across_any_number_of_pieces(cramped):
     rows, rare = skewed_rows(), F.when(F.col("event_id") % 97 == 0, F.struct("timestamp", "event_id"))
     marked = [row for row in rows if row[2] % 97 == 0]

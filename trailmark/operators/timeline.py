@@ -11,7 +11,7 @@ piece looks back on: the sample decides where the work is done, never what comes
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ class Timeline:
     keys: tuple[str, ...]
     time: str = "timestamp"
     tiebreak: str = "event_id"
+    most_rows: int | None = None
+
+    def of_at_most(self, rows: int) -> "Timeline":
+        """This timeline for a caller that has counted its rows. Too few to make a key long need no sample."""
+        return replace(self, most_rows=rows)
 
     def look_back(self, rows: DataFrame, depth: int, compute: Compute, rate: Rate | None = None) -> DataFrame:
         """Apply ``compute(rows, window)``, whose values may depend on up to ``depth`` earlier rows.
@@ -142,7 +147,7 @@ class Timeline:
 
     def long_keys(self, rows: DataFrame) -> DataFrame | None:
         """The keys with too many rows for one task, few enough to broadcast; None if there are none."""
-        census = None if _are_few(rows) else _Census.take(self, rows)
+        census = None if _are_few(self, rows) else _Census.take(self, rows)
         return census.long_keys if census else None
 
 
@@ -167,7 +172,9 @@ def _min_piece_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
-def _are_few(rows: DataFrame) -> bool:
+def _are_few(timeline: Timeline, rows: DataFrame) -> bool:
+    if timeline.most_rows is not None:
+        return timeline.most_rows < 2 * _min_piece_rows(rows)
     return estimated_bytes(rows) <= _min_piece_rows(rows) * _BYTES_PER_ROW
 
 
@@ -219,7 +226,7 @@ class _Cuts:
     @classmethod
     def choose(cls, timeline: Timeline, rows: DataFrame, depth: int) -> "_Cuts | None":
         """Read the rows once, for a sample that serves both the census and the cuts."""
-        if _are_few(rows):
+        if _are_few(timeline, rows):
             return None
         most_samples = max(_MIN_SAMPLES, _SAMPLES_PER_DEPTH * depth)
         keys, order = list(timeline.keys), [timeline.time, timeline.tiebreak]

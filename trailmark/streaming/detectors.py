@@ -47,12 +47,13 @@ class _Detector(StreamJob):
         return decoded.unionByName(context.select(F.struct("*").alias("context")), allowMissingColumns=True)
 
     @contextmanager
-    def _parted(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int | None]]:
-        """A batch's decoded records, its users' context, and the latest arrival time among its records and ticks."""
-        latest = Observation()
-        with staged(rows.observe(latest, F.unix_millis(F.max("arrived_at")).alias("ms")), self.spark) as stored:
+    def _parted(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int, int | None]]:
+        """A batch's decoded records, its users' context, its number of rows, and its latest arrival time or tick."""
+        seen = Observation()
+        figures = F.count("*").alias("rows"), F.unix_millis(F.max("arrived_at")).alias("latest_ms")
+        with staged(rows.observe(seen, *figures), self.spark) as stored:
             context = stored.where(F.isnotnull("context")).select("context.*")
-            yield stored.where(F.isnotnull("record_id")), context, latest.get["ms"]
+            yield stored.where(F.isnotnull("record_id")), context, seen.get["rows"], seen.get["latest_ms"]
 
 
 class ArrivalOrderDetector(_Detector):
@@ -79,18 +80,18 @@ class ArrivalOrderDetector(_Detector):
         return self._with_context(stream, BY_ARRIVAL, F.lit(True)).writeStream.foreachBatch(self._process)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        with self._parted(rows) as (decoded, context, now_ms):
+        with self._parted(rows) as (decoded, context, count, now_ms):
             run_together(
                 self.spark,
-                lambda: self._publish(behind(context, accepted_pings(decoded)), batch, now_ms),
+                lambda: self._publish(behind(context, accepted_pings(decoded)), count, batch, now_ms),
                 lambda: self.quarantine.write(undecodable(decoded), batch),
             )
 
-    def _publish(self, extended: DataFrame, batch: int, now_ms: int | None) -> None:
+    def _publish(self, extended: DataFrame, count: int, batch: int, now_ms: int | None) -> None:
         # A running cooldown is kept as the alert that started it. Put ahead of the batch's alerts,
         # that one opens its series and so starts the same cooldown again.
         cooling = self.cooling.read(batch)
-        raised = fraud_alerts(extended, self.rules, BY_ARRIVAL).where(~F.col(RECALLED))
+        raised = fraud_alerts(extended, self.rules, BY_ARRIVAL.of_at_most(count)).where(~F.col(RECALLED))
         with staged(behind(cooling, raised)) as alerts:
             passed = apply_cooldown(alerts, self.cooldown, "arrived_ms").where(~F.col(RECALLED))
             self.alerts.write(format_alerts(passed, self.rules, "arrived_ms"), batch)
@@ -128,7 +129,7 @@ class EventTimeDetector(_Detector, ClockedJob):
         return F.col("timestamp").between(arrived - self.tolerance_ms, arrived + self.tolerance_ms)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        with self._parted(rows) as (decoded, context, now_ms):
+        with self._parted(rows) as (decoded, context, _, now_ms):
             pings, waited = accepted_pings(decoded), self.waiting.read(batch)
             queue = waited.unionByName(pings.where(self._timely()))
             ready = F.lit(False) if now_ms is None else F.col("timestamp") < now_ms - self.tolerance_ms
