@@ -10,8 +10,8 @@ from tests.faults import data_files
 from trailmark.cli import main
 from trailmark.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from trailmark.plans import all_plans, streams_sql
-from trailmark.schemas import STREAM_RECORDS
-from trailmark.sources.inputs import read_input
+from trailmark.schemas import CONVERSION_CALLS, STREAM_RECORDS
+from trailmark.sources.inputs import INPUT_TABLES, read_input
 from trailmark.sources.raw import RawEvents
 from trailmark.streaming.ingest import RetryFilter
 from trailmark.streaming.serving import LiveActivity
@@ -75,6 +75,22 @@ def test_a_streaming_command_catches_up_and_stops(spark, run, data_root, tmp_pat
     assert data_files(tmp_path / "state" / output)
 
 
+def test_live_totals_credit_no_assignment_that_a_reset_cleared(spark, run, tmp_path):
+    held = [("gone", "old", 5), ("again", "old", 5), ("again", "new", 6), ("kept", "old", 5)]
+    tables = {
+        "stored_assignments": [(user, "phone", "test", variant, variant, time) for user, variant, time in held],
+        "reset_requests": [("gone", 5), ("again", 5)],
+    }
+    for name, rows in tables.items():
+        frame(spark, INPUT_TABLES[name], rows).write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+    calls = [(number, user, "test", "buy", 1.0, 9) for number, user in enumerate(["gone", "again", "kept"])]
+    frame(spark, CONVERSION_CALLS, calls).write.parquet(str(tmp_path / "stream"))
+    run("reset --data @tables --ledger @ledger")
+    run("live-totals --data @tables --ledger @ledger --source @stream --state @state")
+    totals = spark.read.parquet(str(tmp_path / "state" / "totals"))
+    assert dict(totals.select("variant_name", "conversions").collect()) == {"old": 1, "new": 1}
+
+
 def test_the_detector_takes_thresholds(spark, run, data_root, tmp_path):
     read_input(spark, f"{data_root}/sf0.001", "stream_records").write.parquet(str(tmp_path / "stream"))
     run("detect --source @stream --state @state --alerts @alerts --rules max_accuracy_meters=0.5 --cooldown seconds=1")

@@ -16,7 +16,7 @@ from trailmark.functions.clock import Interval, epoch_ms
 from trailmark.jobs.active_users import ActiveUsers
 from trailmark.jobs.daily import backfill_late_events, run_daily_etl
 from trailmark.jobs.dashboard import DashboardRollups, refresh_dashboard
-from trailmark.jobs.experiments import ExperimentLedger
+from trailmark.jobs.experiments import ExperimentLedger, ledger_cutoffs
 from trailmark.jobs.fraud_scan import FraudScan
 from trailmark.jobs.maps import PlayerMaps
 from trailmark.jobs.resets import reset_users
@@ -320,10 +320,14 @@ def live_sessions(spark: SparkSession, raw: str, state: str, max_files: int = MA
 
 
 @_command
-def live_totals(spark: SparkSession, source: str, state: str, data: str, max_files: int = MAX_FILES) -> Run:
-    """Follow a folder of conversion calls, and keep the experiments' totals current."""
-    assignments = materialize(first_assignments(read_input(spark, data, "stored_assignments")))
-    job = LiveExperimentTotals(spark, state, assignments)
+def live_totals(
+    spark: SparkSession, source: str, state: str, data: str, ledger: str | None = None, max_files: int = MAX_FILES
+) -> Run:
+    """Follow a folder of conversion calls, and keep the experiments' totals current, heeding a ledger's resets."""
+    stored = read_input(spark, data, "stored_assignments")
+    if ledger:
+        stored = ledger_cutoffs(spark, ledger).since(stored, "assignment_timestamp")
+    job = LiveExperimentTotals(spark, state, materialize(first_assignments(stored)))
     return job, folder_stream(spark, source, schemas.CONVERSION_CALLS, max_files)
 
 
