@@ -4,17 +4,18 @@ import json
 
 import pytest
 
-from tests.builders import DAY_START, column, event, frame, moment
+from tests.builders import DAY_START, column, event, fix, frame, moment
 from tests.compare import assert_matches_sql
 from tests.faults import data_files
 from trailmark.cli import main
 from trailmark.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from trailmark.plans import all_plans, streams_sql
-from trailmark.schemas import CONVERSION_CALLS, STREAM_RECORDS
+from trailmark.schemas import CONVERSION_CALLS, GPS_FIXES, SAVED_TILES, STREAM_RECORDS
 from trailmark.sources.inputs import INPUT_TABLES, read_input
 from trailmark.sources.raw import RawEvents
 from trailmark.streaming.ingest import RetryFilter
 from trailmark.streaming.serving import LiveActivity
+from trailmark.streaming.tiles import LiveTileVisits
 
 
 @pytest.fixture
@@ -91,6 +92,23 @@ def test_live_totals_credit_no_assignment_that_a_reset_cleared(spark, run, tmp_p
     assert dict(totals.select("variant_name", "conversions").collect()) == {"old": 1, "new": 1}
 
 
+def test_live_visits_take_in_no_tile_or_fix_that_a_reset_cleared(spark, run, tmp_path):
+    tables = {
+        "saved_tiles": [(user, 1, 2, 17, None, 5) for user in ("gone", "kept")],
+        "reset_requests": [("gone", 5), ("again", 5)],
+    }
+    for name, rows in tables.items():
+        frame(spark, INPUT_TABLES[name], rows).write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+    seen = [("gone", 5), ("again", 5), ("again", 6), ("kept", 5)]
+    fixes = [fix(number, time, user_id=user) for number, (user, time) in enumerate(seen)]
+    frame(spark, GPS_FIXES, fixes).write.parquet(str(tmp_path / "stream"))
+    run("reset --data @tables --maps @maps")
+    run("live-visits --data @tables --maps @maps --source @stream --state @state")
+    visits = LiveTileVisits(spark, f"{tmp_path}/state", frame(spark, SAVED_TILES)).table.read()
+    firsts = visits.select("user_id", "first_ms").orderBy("user_id", "first_ms").collect()
+    assert firsts == [("again", 6), ("kept", None), ("kept", 5)]
+
+
 def test_the_detector_takes_thresholds(spark, run, data_root, tmp_path):
     read_input(spark, f"{data_root}/sf0.001", "stream_records").write.parquet(str(tmp_path / "stream"))
     run("detect --source @stream --state @state --alerts @alerts --rules max_accuracy_meters=0.5 --cooldown seconds=1")

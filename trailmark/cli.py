@@ -16,10 +16,10 @@ from trailmark.functions.clock import Interval, epoch_ms
 from trailmark.jobs.active_users import ActiveUsers
 from trailmark.jobs.daily import backfill_late_events, run_daily_etl
 from trailmark.jobs.dashboard import DashboardRollups, refresh_dashboard
-from trailmark.jobs.experiments import ExperimentLedger, ledger_cutoffs
+from trailmark.jobs.experiments import ExperimentLedger
 from trailmark.jobs.fraud_scan import FraudScan
 from trailmark.jobs.maps import PlayerMaps
-from trailmark.jobs.resets import reset_users
+from trailmark.jobs.resets import Cutoffs, reset_users
 from trailmark.jobs.uploads import UploadIngest
 from trailmark.operators.alarms import MAX_HIGH_RISK_ALERTS, MAX_RECORDS
 from trailmark.operators.alerts import PUBLISHED_ALERT
@@ -326,16 +326,21 @@ def live_totals(
     """Follow a folder of conversion calls, and keep the experiments' totals current, heeding a ledger's resets."""
     stored = read_input(spark, data, "stored_assignments")
     if ledger:
-        stored = ledger_cutoffs(spark, ledger).since(stored, "assignment_timestamp")
+        stored = Cutoffs.of(spark, ledger).since(stored, "assignment_timestamp")
     job = LiveExperimentTotals(spark, state, materialize(first_assignments(stored)))
     return job, folder_stream(spark, source, schemas.CONVERSION_CALLS, max_files)
 
 
 @_command
-def live_visits(spark: SparkSession, source: str, state: str, data: str, max_files: int = MAX_FILES) -> Run:
-    """Follow a folder of GPS fixes, and keep each tile's first and last visit current."""
-    job = LiveTileVisits(spark, state, read_input(spark, data, "saved_tiles"))
-    return job, folder_stream(spark, source, schemas.GPS_FIXES, max_files)
+def live_visits(
+    spark: SparkSession, source: str, state: str, data: str, maps: str | None = None, max_files: int = MAX_FILES
+) -> Run:
+    """Follow a folder of GPS fixes, and keep each tile's first and last visit current, heeding the maps' resets."""
+    saved, fixes = read_input(spark, data, "saved_tiles"), folder_stream(spark, source, schemas.GPS_FIXES, max_files)
+    if maps:
+        cutoffs = Cutoffs.of(spark, maps)
+        saved, fixes = cutoffs.since(saved, "saved_ms"), cutoffs.since(fixes, "timestamp")
+    return LiveTileVisits(spark, state, saved), fixes
 
 
 @_command

@@ -35,11 +35,6 @@ class AttributionReport:
     too_early: int
 
 
-def ledger_cutoffs(spark: SparkSession, path: str) -> Cutoffs:
-    """The resets of the ledger under a path. They can be read while another job has the ledger open."""
-    return Cutoffs(spark, f"{path}/cutoffs")
-
-
 class ExperimentLedger:
     """The stored ``assignments`` and credited ``conversions``, under one folder. A stored row never changes."""
 
@@ -47,7 +42,7 @@ class ExperimentLedger:
         self.spark = spark
         self.assignments = UserTable(spark, f"{path}/assignments", ASSIGNMENT, buckets)
         self.conversions = UserTable(spark, f"{path}/conversions", CONVERSION, buckets)
-        self.cutoffs = ledger_cutoffs(spark, path)
+        self.cutoffs = Cutoffs.of(spark, path)
 
     def assign(
         self, attributes: DataFrame, experiments: DataFrame, on_phones: DataFrame, as_of: datetime, events: RawEvents

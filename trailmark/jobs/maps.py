@@ -50,7 +50,7 @@ class PlayerMaps:
         self.path = path
         self.tiles = UserTable(spark, f"{path}/tiles", EXPLORED_TILE, buckets)
         self.coverage = UserTable(spark, f"{path}/coverage", COVERAGE_KEY, buckets)
-        self.cutoffs = Cutoffs(spark, f"{path}/cutoffs")
+        self.cutoffs = Cutoffs.of(spark, path)
 
     def history(self, name: str = BATCH_HISTORY, rules: PhoneRules = PhoneRules()) -> History:
         """The store of each phone's last fixes, as many as its checks look back on."""

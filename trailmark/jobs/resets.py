@@ -38,6 +38,11 @@ class Cutoffs:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, RESET_REQUESTS)
 
+    @classmethod
+    def of(cls, spark: SparkSession, store: str) -> "Cutoffs":
+        """The resets of the maps or the ledger under a path. They can be read while another job has it open."""
+        return cls(spark, f"{store}/cutoffs")
+
     def add(self, requests: DataFrame) -> None:
         latest = requests.groupBy("user_id").agg(F.max("requested_ms").alias("requested_ms"))
         self.table.insert_missing(latest, RESET_REQUESTS.names)
