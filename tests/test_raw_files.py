@@ -2,8 +2,11 @@
 
 import json
 import os
+import random
+from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import DAY_START, column, event, frame
@@ -117,3 +120,19 @@ def test_landing_what_is_missing_parses_json_only_after_an_interruption(spark, r
     land(5)
     land(6)
     assert len(parsed) == 1 and column(raw.read(), "event_id") == list(range(6))
+
+
+def test_large_refused_files_can_be_read_back_one_at_a_time(spark, raw, deliver, tmp_path):
+    # Made-up noise, as arrays that are cut off.
+    files = {f"{number}.json": f'["{random.Random(number).randbytes(600_000).hex()}' for number in range(3)}
+    deliver(files)
+    intake = AuditedIntake(spark, str(tmp_path / "state"))
+    intake.catch_up(raw.stream_files().coalesce(1))
+    assert sum(pq.read_metadata(path).num_row_groups for path in data_files(tmp_path / "state" / "quarantine")) == 3
+    assert {row["content"].decode() for row in intake.quarantine.read().collect()} == set(files.values())
+
+
+def test_a_task_builds_only_a_few_array_files(spark, raw, tmp_path):
+    raw.append_arrays(frame(spark, GAME_EVENTS, map(event, range(1200))), events_per_file=10)
+    tasks = Counter(path.name.split("-")[1] for path in data_files(tmp_path))
+    assert max(tasks.values()) <= 12 and column(raw.read(), "event_id") == list(range(1200))

@@ -21,15 +21,25 @@ BATCH = "batch"
 _COMPLETE = "_COMPLETE"
 _SINCE = "_SINCE_"
 
+# Parquet buffers a hundred rows before it looks at their size, and a reader unpacks thousands of a row group at once.
+_ROW_BY_ROW = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 1 << 20,
+}
+
 
 class BatchLog:
-    """An append-only table with one folder ``batch=N`` per batch."""
+    """An append-only table with one folder ``batch=N`` per batch. With ``large_rows``, a row may hold megabytes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", large_rows: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.format = file_format
+        self.options = _ROW_BY_ROW if large_rows else {}
         self.location = Location(spark, path)
 
     def batches(self, before: int | None = None, having: str = "") -> list[int]:
@@ -50,7 +60,7 @@ class BatchLog:
             return None
         folder = OwnFolder(self.spark, self.path, "_writing")
         try:
-            writer_of(rows.select(self.schema.names), self.format).save(folder.path)
+            writer_of(rows.select(self.schema.names), self.format).options(**self.options).save(folder.path)
             if marker:
                 Location(self.spark, f"{folder.path}/{marker}").claim()
         except Exception:

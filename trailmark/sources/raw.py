@@ -1,9 +1,10 @@
 """The raw event folders: JSON files under ``year=YYYY/month=MM/day=DD`` by the UTC day of arrival."""
 
 import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from trailmark.sources.tables import DatedTable, Day, days_in, no_rows
 _FOLDER = record(**dict.fromkeys(DAY_PARTS, INT))
 # A file is read whole unless its layout is declared, so those that are written here stay moderate.
 _LINES_PER_FILE = 100_000
+_FILES_PER_TASK = 4
 
 _Reader = DataFrameReader | DataStreamReader
 
@@ -33,6 +35,15 @@ def _whole_files(reader: _Reader, paths: str | list[str], folder: StructType) ->
     return files.withColumn("file", F.col("_metadata.file_path"))
 
 
+def by_file(events: DataFrame, keys: Sequence[str], full_files: float) -> GroupedData:
+    """Events grouped by the ``keys`` of their file. ``full_files`` is how many files they would fill to the brim.
+
+    A task holds the texts of all its groups at once and can't spill them, so each gets only a few files.
+    """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(full_files / _FILES_PER_TASK))
+    return events.repartition(tasks, *keys).groupBy(*keys)
+
+
 class RawEvents(DatedTable):
     """Events as they landed. Rows that are read in batch carry their folder's ``year``, ``month`` and ``day``.
 
@@ -79,12 +90,9 @@ class RawEvents(DatedTable):
         # One row per day of the server's clock, so it is small whatever the number of events.
         files = dated.groupBy("date").agg(F.ceil(F.count("*") / events_per_file).alias("files"))
         array = F.concat(F.lit("[\n"), F.array_join(F.collect_list("line"), ",\n"), F.lit("\n]"))
-        arrays = (
-            dated.join(F.broadcast(files), "date")
-            .groupBy("date", lane(F.col("files"), "event_id"))
-            .agg(F.min("received_at").alias("received_at"), array.alias("line"))
-        )
-        self.append_lines(arrays, 1)
+        numbered = dated.join(F.broadcast(files), "date").withColumn("file", lane(F.col("files"), "event_id"))
+        arrays = by_file(numbered, ["date", "file"], events.count() / events_per_file)
+        self.append_lines(arrays.agg(F.min("received_at").alias("received_at"), array.alias("line")), 1)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Land the events that are missing, by a narrow table of the keys that were landed this way.

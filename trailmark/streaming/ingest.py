@@ -25,6 +25,7 @@ from trailmark.streaming.base import StreamJob
 # Where and when a raw file was found, and what became of it.
 _DELIVERY = record(file=STRING, folder_date=STRING, layout=STRING, run_number=INT)
 _LEDGER_ENTRY = record(_DELIVERY, status=STRING, events=LONG, reason=STRING)
+_REFUSED_FILE = record(file=STRING, reason=STRING, content=BINARY)
 
 
 class StreamArchive(StreamJob):
@@ -94,7 +95,7 @@ class AuditedIntake(StreamJob):
         super().__init__(spark, path)
         self.events = BatchLog(spark, f"{self.path}/events", record(GAME_EVENTS, _DELIVERY))
         self.ledger = BatchLog(spark, f"{self.path}/ledger", _LEDGER_ENTRY)
-        self.quarantine = BatchLog(spark, f"{self.path}/quarantine", record(file=STRING, reason=STRING, content=BINARY))
+        self.quarantine = BatchLog(spark, f"{self.path}/quarantine", _REFUSED_FILE, large_rows=True)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(partial(self._process, run=self._run_number()))
