@@ -15,6 +15,7 @@ from trailmark.operators.coverage import (
     EXPLORED_TILE,
     SAVED,
     center_pyramid,
+    changed_tiles,
     discovered_tiles,
     discovery_pyramid,
     merge_tiles,
@@ -22,6 +23,7 @@ from trailmark.operators.coverage import (
 )
 from trailmark.operators.envelopes import EVENT_KEY, exploration_events
 from trailmark.operators.exploration import discoveries, fix_outcomes, flag_rapid_exploration, held_tiles, judge_fixes
+from trailmark.operators.joins import skew_join
 from trailmark.operators.movement import BY_PHONE
 from trailmark.operators.phone_rules import PhoneRules
 from trailmark.operators.timeline import RECALLED, behind
@@ -117,18 +119,19 @@ class PlayerMaps:
         if self.tiles.is_new():
             self.tiles.append(merge_tiles(tiles))
             return
-        stored = self.tiles.read_users(tiles)
-        with staged(merge_tiles(stored.unionByName(tiles)).subtract(stored)) as changed:
+        with staged(changed_tiles(self.tiles.read_users(tiles), tiles)) as changed:
             self.tiles.rewrite(changed, lambda rows: merge_tiles(rows.unionByName(changed)))
 
     def merge_snapshot(self, saved: DataFrame) -> None:
-        """Add the tiles that the server holds, and uncover the map around their centre points."""
+        """Add the tiles that the server holds, and uncover the map around their centre points.
+
+        A centre's keys are stored before its tile is, so a centre that the tiles hold needs no second look.
+        """
         saved = self.cutoffs.since(saved, "saved_ms")
-        run_together(
-            self.spark,
-            lambda: self.upsert(snapshot_tiles(saved)),
-            lambda: self.coverage.insert_missing(center_pyramid(saved), _COVERAGE_ID),
-        )
+        centred = self.tiles.read_users(saved).where(F.isnotnull("center_ms"))
+        known = centred.selectExpr("user_id", "struct(lat, lng) AS center_point")
+        self.coverage.insert_missing(center_pyramid(skew_join(saved, known, known.columns, "left_anti")), _COVERAGE_ID)
+        self.upsert(snapshot_tiles(saved))
 
     def reset(self, requests: DataFrame) -> None:
         """Clear the tiles, coverage and remembered positions of users who asked for it, up to when they asked."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.columns import ColumnOrName, as_column, or_default
-from trailmark.operators.joins import skew_join
+from trailmark.operators.joins import lookup_join
 from trailmark.schemas import RESET_REQUESTS
 from trailmark.sources.scratch import materialize
 from trailmark.sources.tables import Table, UserTable
@@ -14,7 +14,7 @@ def mark_cleared(rows: DataFrame, requests: DataFrame, time_ms: ColumnOrName) ->
     """Add ``cleared``: the row's time is at or before its user's latest request."""
     cutoffs = requests.groupBy("user_id").agg(F.max("requested_ms").alias("_cutoff"))
     cleared = or_default(as_column(time_ms) <= F.col("_cutoff"), False)
-    return skew_join(rows, cutoffs, ["user_id"], "left").select(*rows.columns, cleared.alias("cleared"))
+    return lookup_join(rows, cutoffs, ["user_id"], "left").select(*rows.columns, cleared.alias("cleared"))
 
 
 def _uncleared(rows: DataFrame, requests: DataFrame, time_ms: ColumnOrName) -> DataFrame:

@@ -75,6 +75,17 @@ def merge_tiles(tiles: DataFrame) -> DataFrame:
 
     The result doesn't depend on order or on repeats, so a snapshot can be merged any number of times.
     """
+    return _merged(tiles)
+
+
+def changed_tiles(stored: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The rows that merging ``tiles`` into the ``stored`` ones adds or alters, found in the merge's own shuffle."""
+    values = F.struct(*[name for name in EXPLORED_TILE.names if name not in TILE_KEY])
+    both = stored.withColumn("before", values).unionByName(tiles, allowMissingColumns=True)
+    return _merged(both, "before").where(~values.eqNullSafe(F.col("before"))).drop("before")
+
+
+def _merged(tiles: DataFrame, *carried: str) -> DataFrame:
     point = F.when(F.isnotnull("lat"), F.struct(F.isnull("center_ms"), "center_ms", "lat", "lng"))
     discovery = F.when(F.isnotnull("fix_id"), F.struct(*EXPLORED_TILE.names[-5:]))
     merged = tiles.groupBy(TILE_KEY).agg(
@@ -82,8 +93,11 @@ def merge_tiles(tiles: DataFrame) -> DataFrame:
         F.min("first_ms").alias("first_ms"),
         F.min(point).alias("point"),
         F.min(discovery).alias("discovery"),
+        *[F.min(name).alias(name) for name in carried],
+    )
+    return merged.select(
+        *TILE_KEY, "origin", "first_ms", "point.lat", "point.lng", "point.center_ms", "discovery.*", *carried
     )
-    return merged.select(*TILE_KEY, "origin", "first_ms", "point.lat", "point.lng", "point.center_ms", "discovery.*")
 
 
 def _coverage_keys(points: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from trailmark.functions.columns import lane, with_column_once
 from trailmark.operators.event_files import READ_OPTIONS, UNREAD, damage_of, parse_event_files, with_event_ids
 from trailmark.schemas import GAME_EVENTS, INT, STRING, record
 from trailmark.sources.files import Location, OwnFolder, new_files, writer_of
+from trailmark.sources.marks import CHOSEN, marked
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import DatedTable, Day, days_in, no_rows
 
@@ -75,9 +76,9 @@ class RawEvents(DatedTable):
         return _whole_files(new_files(self.spark, max_files), self.path, record())
 
     def append(self, events: DataFrame) -> None:
-        """Land the events, one per line. They land soon after they arrive, so a task meets few days."""
+        """Land the events, one per line and gzipped. They land soon after they arrive, so a task meets few days."""
         dated = events.withColumns(_folder_parts())
-        self._append(writer_of(dated, self.format).option("maxRecordsPerFile", _LINES_PER_FILE))
+        self._append(writer_of(dated, self.format).options(maxRecordsPerFile=_LINES_PER_FILE, compression="gzip"))
 
     def append_lines(self, lines: DataFrame, lines_per_file: int = _LINES_PER_FILE) -> None:
         """Land events that are JSON already: a ``line`` each, with its ``received_at``."""
@@ -106,6 +107,11 @@ class RawEvents(DatedTable):
         notes = [note for note in notes if not Location(self.spark, f"{note}-checked").exists()]
         unsure = {Day(*day) for note in notes for day in json.loads(Location(self.spark, note).read_text() or "[]")}
 
+        def land(new: DataFrame) -> None:
+            # The keys go last: the table may lag behind the files, but must never be ahead of them.
+            self.append(new)
+            landed.append(new.select(narrow.names))
+
         with staged(rows.withColumns(day_parts(server_date("received_at")))) as offered:
             days = set(days_in(offered))
             writing = OwnFolder(self.spark, landed.path, "_writing")
@@ -114,10 +120,11 @@ class RawEvents(DatedTable):
                 landed.insert_missing(self.read_days(unsure).select(narrow.names).dropna(), keys)
             for note in notes:
                 Location(self.spark, f"{note}-checked").claim()
-            # The keys go last: the table may lag behind the files, but must never be ahead of them.
-            new = landed.missing(offered, keys)
-            self.append(new)
-            landed.append(new.select(narrow.names))
+            if days.isdisjoint(landed.days()):
+                land(offered)
+            else:
+                with marked(offered, lambda placed: landed.missing(placed, keys)) as checked:
+                    land(checked.where(CHOSEN).drop(CHOSEN))
             writing.remove()
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ MIN_BUCKETS = 16
 MAX_BUCKETS = 65_536
 
 _SMALL_WRITE_BYTES = 16 << 20
+_FILES_PER_BUCKET = 4
 # Up to the first number, the users to read are a filter that Parquet applies; up to the second, a broadcast.
 _MAX_LISTED_USERS = 200
 _MAX_BROADCAST_USERS = 500_000
@@ -120,10 +121,10 @@ class Table:
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
         writer.partitionBy(*self.partition_by).mode("append").save(self.path)
 
-    def _replace(self, rows: DataFrame, folders: Sequence[str]) -> None:
+    def _replace(self, rows: DataFrame, folders: Sequence[str], clustered: bool = False) -> None:
         """Make ``rows`` the content of their partitions, and of every partition under ``folders``."""
         old_files = set(self._read_folders(folders).inputFiles())
-        writer = writer_of(self._clustered(rows), self.format).partitionBy(*self.partition_by)
+        writer = writer_of(rows if clustered else self._clustered(rows), self.format).partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         if not old_files:
             return
@@ -257,6 +258,12 @@ class UserTable(Table):
     def _apply(self, change: str) -> None:
         buckets = json.loads(Location(self.spark, f"{change}/buckets.json").read_text())
         self._set_buckets(buckets["count"])
-        rows = self.spark.read.schema(self.schema).parquet(f"{change}/rows")
-        self._replace(self._with_bucket(rows), self._folders(buckets["replaced"]))
+        rows = self._with_bucket(self.spark.read.schema(self.schema).parquet(f"{change}/rows"))
+        folders = self._folders(buckets["replaced"])
+        # After a change that only removed rows they still lie together, and give few files without a shuffle.
+        pieces = rows.select(F.spark_partition_id(), "bucket").distinct().count()
+        if pieces <= _FILES_PER_BUCKET * (len(folders) + len(rows.inputFiles())):
+            self._replace(rows.sortWithinPartitions("bucket", "user_id"), folders, True)
+        else:
+            self._replace(rows, folders)
         Location(self.spark, f"{change}/_APPLIED").claim()
