@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY_START, arrow_table, column, event, fix, frame, moment
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.faults import crash_at
+from tests.shuffles import watch_shuffles
 from trailmark import schemas
 from trailmark.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from trailmark.operators.alerts import PUBLISHED_ALERT
@@ -143,6 +144,15 @@ def test_retry_filter_passes_what_it_can_no_longer_check(spark, state, tmp_path)
     assert column(job.passed.read(), "event_id") == [1, 3, 4]
 
 
+def test_retry_filter_shuffles_no_whole_events(cramped, state, tmp_path):
+    inbox, job = Inbox(cramped, tmp_path, schemas.GAME_EVENTS), RetryFilter(cramped, state)
+    inbox.deliver([event(number, DAY_START + number // 3) for number in range(300)])
+    with watch_shuffles() as shuffles:
+        job.catch_up(inbox.stream)
+    assert shuffles and not any("metadata" in columns for columns in shuffles)
+    assert column(job.passed.read(), "event_id") == list(range(0, 300, 3))
+
+
 def test_live_activity(spark, state, rough_dir, run_roughly):
     job, _ = run_roughly(lambda: LiveActivity(spark, state), "game_events", ["received_at"], "hours", after=True)
     assert_matches_sql(job.table.read(), streams_sql.STREAM_LIVE_ACTIVITY, rough_dir)

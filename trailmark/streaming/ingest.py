@@ -11,12 +11,13 @@ from trailmark.functions.columns import named
 from trailmark.functions.parsing import json_object
 from trailmark.operators.decoding import json_line
 from trailmark.operators.event_files import parse_event_files, with_event_ids
-from trailmark.operators.joins import lookup_join
+from trailmark.operators.joins import lookup_join, skew_join
 from trailmark.operators.retries import fingerprint
 from trailmark.schemas import BINARY, GAME_EVENTS, INT, LONG, STREAM_RECORDS, STRING, record
 from trailmark.session import run_together
 from trailmark.sources.batches import BatchLog
 from trailmark.sources.files import Location
+from trailmark.sources.marks import CHOSEN, marked
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
 from trailmark.sources.warehouse import Warehouse
@@ -164,13 +165,12 @@ class RetryFilter(StreamJob):
         return both.writeStream.outputMode("update").foreachBatch(self._process)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        with staged(rows, self.spark) as both:
-            events, verdicts = both.where(F.isnull("period")).select(GAME_EVENTS.names), both.dropna(subset="period")
-            passing = verdicts.selectExpr("passing_id AS event_id")
-            case = fingerprint() | {"period": period_start(F.unix_millis("received_at"), self.memory_ms)}
-            unchecked = (
-                events.join(passing, "event_id", "left_anti")
-                .withColumn("case", F.struct(*named(case)))
-                .join(verdicts.select(F.struct(*case).alias("case")), "case", "left_anti")
-            )
-            self.passed.write(events.join(passing, "event_id", "left_semi").unionByName(unchecked.drop("case")), batch)
+        with staged(rows, self.spark) as both, marked(both, self._copies) as checked:
+            self.passed.write(checked.where(F.isnull("period") & ~F.col(CHOSEN)), batch)
+
+    def _copies(self, both: DataFrame) -> DataFrame:
+        """The events whose fingerprint and period have a verdict that doesn't let them pass."""
+        case = fingerprint() | {"period": period_start(F.unix_millis("received_at"), self.memory_ms)}
+        events = both.where(F.isnull("period")).drop("passing_id").withColumn("case", F.struct(*named(case)))
+        verdicts = both.dropna(subset="period").select(F.struct(*case).alias("case"), "passing_id")
+        return skew_join(events, verdicts, ["case"]).where("(event_id = passing_id) IS NOT TRUE")
