@@ -30,6 +30,7 @@ from trailmark.operators.timeline import RECALLED, behind
 from trailmark.schemas import DOUBLE, LONG, record
 from trailmark.session import run_together
 from trailmark.sources.history import History
+from trailmark.sources.marks import CHOSEN, marked
 from trailmark.sources.raw import RawEvents
 from trailmark.sources.scratch import staged
 from trailmark.sources.tables import MIN_BUCKETS, UserTable
@@ -96,7 +97,8 @@ class PlayerMaps:
     ) -> None:
         """Store the tiles and coverage keys that judged fixes win, and ``publish`` the game events of them all.
 
-        Only the stored tiles of these fixes' users are read. ``held`` are further tiles that can't be won.
+        The fixes must be ``staged``. Only the stored tiles of their users are read. ``held`` are further
+        tiles that can't be won.
         """
         stored = self.tiles.read_users(judged).where(F.col("tile_z") == GAME_ZOOM)
         new = discoveries(judged, held_tiles(stored) if held is None else held_tiles(stored).unionByName(held))
@@ -104,13 +106,16 @@ class PlayerMaps:
         start_ms = None if self.tiles.is_new() else judged.agg(F.min("timestamp")).first()[0]
         recent = stored.where(F.isnotnull("fix_id") & (F.col("first_ms") + MINUTE_MS > F.lit(start_ms)))
         earlier = recent.withColumnRenamed("first_ms", "timestamp").select(new.columns)
-        with staged(behind(earlier, new)) as discovered:
+        with (
+            staged(behind(earlier, new)) as discovered,
+            marked(judged, lambda fixes: fixes.join(discovered, "fix_id", "left_semi")) as ranked,
+        ):
             awarded = flag_rapid_exploration(discovered, rules).where(~F.col(RECALLED))
             run_together(
                 self.spark,
                 lambda: self.tiles.append(discovered_tiles(awarded)),
                 lambda: self.coverage.insert_missing(discovery_pyramid(discovered_tiles(discovered)), _COVERAGE_ID),
-                lambda: publish(exploration_events(fix_outcomes(judged, discovered, rules), rules)),
+                lambda: publish(exploration_events(fix_outcomes(ranked, F.col(CHOSEN), discovered, rules), rules)),
             )
         run_together(self.spark, self.tiles.regroup, self.coverage.regroup)
 

@@ -112,13 +112,13 @@ def discoveries(judged: DataFrame, held: DataFrame) -> DataFrame:
     return first_visits(judged.where("NOT rejected").selectExpr(*facts), held)
 
 
-def fix_outcomes(judged: DataFrame, discovered: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
-    """Add each judged fix's ``outcome`` and, for a discovery that came too fast, the minute's ``recent_tiles``."""
+def fix_outcomes(judged: DataFrame, won: Column, discovered: DataFrame, rules: PhoneRules = PhoneRules()) -> DataFrame:
+    """Add each judged fix's ``outcome`` and, for a discovery that came too fast, the minute's ``recent_tiles``.
+
+    ``won`` is true for the fixes that are among the ``discovered``. Only those are shuffled to meet their evidence.
+    """
     wins = discovered.select(*USER_TILE, "device_id", "timestamp", "fix_id")
-    outcome = F.when(F.col("rejected"), REJECTION).when(F.col("won"), FIRST_VISIT).otherwise(REVISIT)
-    return (
-        judged.join(wins.select("fix_id", F.lit(True).alias("won")), "fix_id", "left")
-        .join(rapid_exploration(wins, rules).select("fix_id", "recent_tiles").hint("merge"), "fix_id", "left")
-        .withColumn("outcome", outcome)
-        .drop("won")
-    )
+    evidence = rapid_exploration(wins, rules).select("fix_id", "recent_tiles").hint("merge")
+    outcome = F.when(F.col("rejected"), REJECTION).when(won, FIRST_VISIT).otherwise(REVISIT)
+    winners = judged.where(won).join(evidence, "fix_id", "left")
+    return winners.unionByName(judged.where(~won), allowMissingColumns=True).withColumn("outcome", outcome)
