@@ -3,6 +3,7 @@ import json
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ def test_an_interval_reads_only_its_days(spark, tmp_path):
     assert column(rows, "event_id") == [-2, -1, 0] and len(rows.inputFiles()) == 3
 
 
+def test_rebuilt_days_are_stored_with_zstandard(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table(LOCATIONS)
+    table.replace_days(location_events(frame(spark, GAME_EVENTS, [event(1)])), [date(2024, 3, 2)])
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(tmp_path)} == {"ZSTD"}
+    assert column(table.read(), "event_id") == [1]
+
+
 def test_an_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     frame(spark, ROW, [("ghost", 0)]).write.parquet(str(tmp_path / "_temporary" / "0" / "task_0_m_000000"))
     table = Table(spark, str(tmp_path), ROW)

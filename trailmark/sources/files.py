@@ -13,7 +13,8 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 
 def writer_of(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     """A writer for the rows, with the options that all of the library's writes share."""
-    return rows.write.format(file_format).options(**_NO_SIDE_FILES)
+    writer = rows.write.format(file_format).options(**_NO_SIDE_FILES)
+    return writer.option("compression", "zstd") if file_format == "parquet" else writer
 
 
 def new_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
