@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.operators.joins import MAX_BROADCAST_BYTES
+from trailmark.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from trailmark.operators.movement import located_fixes
 from trailmark.session import estimated_bytes
 from trailmark.sources.scratch import materialize
@@ -41,7 +41,7 @@ def exclude_blocked_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
 
 def with_consent(points: DataFrame, players: DataFrame) -> DataFrame:
     """The points of users who have not switched uploads off. No profile or no setting means on."""
-    return points.join(players.where("NOT upload_enabled").select("user_id"), "user_id", "left_anti")
+    return lookup_join(points, players.where("NOT upload_enabled").select("user_id"), ["user_id"], "left_anti")
 
 
 def admit_fixes(fixes: DataFrame, players: DataFrame, regions: DataFrame) -> DataFrame:

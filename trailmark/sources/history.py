@@ -57,7 +57,11 @@ class History:
     def remember(self, extended: DataFrame, run: int) -> None:
         """Store what later runs need to know of a run's rows and the points recalled for them."""
         context = self.timeline.context(extended.select(*self.keys, *self.point.names), self.depth, self.rate)
-        self.table.insert_missing(self._packed(context.withColumn("run", F.lit(run).cast("long"))), [*self.keys, "run"])
+        rows = self._packed(context.withColumn("run", F.lit(run).cast("long")))
+        if self.table.read_users(extended).where(F.col("run") == run).isEmpty():
+            self.table.append(rows)
+        else:
+            self.table.insert_missing(rows, [*self.keys, "run"])
 
     def points(self) -> DataFrame:
         """Every stored point, with its keys and the ``run`` that stored it."""

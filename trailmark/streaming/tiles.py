@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailmark.functions.columns import all_present
+from trailmark.functions.columns import all_present, or_default
 from trailmark.jobs.maps import LIVE_HISTORY, PlayerMaps
 from trailmark.operators.admission import admit_fixes
 from trailmark.operators.envelopes import EVENT_KEY
@@ -118,10 +118,12 @@ class LiveExploration(StreamJob):
         ):
             position = F.struct("timestamp", "fix_id")
             marks = recalled.groupBy(*BY_PHONE.keys).agg(F.max(position).alias("mark"))
-            placed = skew_join(admitted, marks, BY_PHONE.keys, "left")
+            # A fix that is later than every remembered one needn't be compared with its own phone's.
+            later = or_default(F.col("timestamp") > F.lit(recalled.agg(F.max("timestamp")).first()[0]), True)
+            placed = skew_join(admitted.where(~later), marks, BY_PHONE.keys, "left")
             fresh = placed.where(F.isnull("mark") | (position > F.col("mark"))).drop("mark")
             stale = placed.where(position <= F.col("mark")).join(recalled, "fix_id", "left_anti")
-            with staged(behind(recalled, fresh)) as extended:
+            with staged(behind(recalled, fresh.unionByName(admitted.where(later)))) as extended:
                 run_together(
                     self.spark,
                     lambda: self._judge(extended, batch),
