@@ -3,7 +3,7 @@
 import json
 import random
 import statistics
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -62,6 +62,7 @@ class Table:
     """A folder of files with a declared schema. It reads as empty until something is written."""
 
     format = "parquet"
+    write_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -119,13 +120,13 @@ class Table:
     def _append(self, writer: DataFrameWriter) -> None:
         # Its own attempt id keeps this write from committing files that a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
-        writer.partitionBy(*self.partition_by).mode("append").save(self.path)
+        writer.options(**self.write_options).partitionBy(*self.partition_by).mode("append").save(self.path)
 
     def _replace(self, rows: DataFrame, folders: Sequence[str], clustered: bool = False) -> None:
         """Make ``rows`` the content of their partitions, and of every partition under ``folders``."""
         old_files = set(self._read_folders(folders).inputFiles())
         writer = writer_of(rows if clustered else self._clustered(rows), self.format).partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **self.write_options).save(self.path)
         if not old_files:
             return
         # Spark leaves a partition alone if no row goes to it, so those are written empty.
@@ -176,6 +177,9 @@ class UserTable(Table):
     complete a change that was interrupted. So one job at a time may have it open.
     """
 
+    # Buckets are sized by their bytes, so a denser codec would put more rows into each rewrite.
+    write_options = {"compression": "snappy"}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = MIN_BUCKETS):
         super().__init__(spark, path, record(schema, bucket=INT), ["bucket"])
         self._min_buckets = buckets
