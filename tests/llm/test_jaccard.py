@@ -97,6 +97,22 @@ def test_a_crowd_of_near_copies_opens_few_pairs_of_groups(spark, monkeypatch):
     assert opened[0][0] > 200 and sum(pairs for _, pairs in opened) < 2 * opened[0][0]
 
 
+def test_a_crowd_that_just_misses_the_threshold_opens_few_pairs_of_groups(spark, monkeypatch):
+    rng, opened, links = random.Random(4), [], jaccard._links
+
+    def counting(groups, pairs, rule):
+        opened.append((groups.count(), pairs.count()))
+        return links(groups, pairs, rule)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    # Two pages of this template are similar if they add at most 24 words between them.
+    template, added = words(rng, 100), [8, 16, 17, 20] * 150
+    texts = [" ".join(template + [f"w{page}x{at}" for at in range(count)]) for page, count in enumerate(added)]
+    result = near_duplicates(documents(spark, texts), Similarity(group_members=4)).drop("n_shingles")
+    assert_same_rows(result, [(page, 0 if count <= 16 else page) for page, count in enumerate(added)])
+    assert opened[0][0] > 100 and sum(pairs for _, pairs in opened) < 4 * opened[0][0]
+
+
 def test_a_shared_passage_alone_takes_no_document_to_the_join(spark):
     rng = random.Random(3)
     passage = words(rng, 30)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trailmark.functions.columns import lane
 from trailmark.llm.frames import row_key, unused_name, with_lookup
 from trailmark.llm.shingle_sets import census, with_shingles
-from trailmark.llm.token_groups import GROUP, LINKS, Group, choose_probes, form_groups, open_groups
+from trailmark.llm.token_groups import GROUP, LINKS, PROBES, Group, choose_probes, form_groups, open_groups
 from trailmark.operators.components import connected_components
 from trailmark.operators.joins import lookup_join, skew_join
 from trailmark.sources.scratch import materialize
@@ -66,8 +66,7 @@ def _probes(groups: DataFrame, rule: Similarity) -> DataFrame:
         F.collect_list(F.struct("shingle", "count")).alias("cells")
     )
     described = groups.join(cells.selectExpr("group", "cells.shingle AS shared", "cells.count AS counts"), "group")
-    fields = "group long, n_members long, root string, shingle long, indexed boolean"
-    return materialize(described.mapInArrow(partial(choose_probes, percent=rule.percent), fields))
+    return materialize(described.mapInArrow(partial(choose_probes, percent=rule.percent), PROBES))
 
 
 def _unordered(meetings: DataFrame) -> DataFrame:
@@ -76,20 +75,33 @@ def _unordered(meetings: DataFrame) -> DataFrame:
 
 
 def _likeliest_pairs(probes: DataFrame) -> DataFrame:
-    """Each group with the largest one that each of its probes finds."""
-    largest = probes.where("indexed").groupBy("shingle").agg(F.max(F.struct("n_members", "group")).alias("largest"))
-    return _unordered(skew_join(probes, largest.selectExpr("shingle", "largest.group AS other"), ["shingle"]))
+    """Each group with two that each of its probes finds: the largest, and the one with the smallest set."""
+    found = probes.where("indexed").groupBy("shingle").agg(
+        F.max(F.struct("n_members", "group")).alias("largest"),
+        F.max(F.struct(-F.col("size"), "reach", "n_members", "group")).alias("smallest"),
+    )
+    met = skew_join(probes, found, ["shingle"])
+    return _unordered(met.selectExpr("group", "explode(array_distinct(array(largest.group, smallest.group))) AS other"))
 
 
 def _possible_pairs(probes: DataFrame, cluster: Column) -> DataFrame:
-    """All pairs of groups that a shingle leads between, unless all its probes in both lie in one ``cluster``."""
+    """All pairs of groups that a shingle leads between, with sets that are within each other's reach.
+
+    A pair is left out if all of the shingle's probes in both lie in one ``cluster``. A group's probes in
+    the shingle's main cluster count apart from its others, so that they don't lend those their reach.
+    """
+    tally = probes.where("indexed").groupBy("shingle", cluster.alias("main")).count()
+    mains = tally.groupBy("shingle").agg(F.max(F.struct("count", "main"))["main"].alias("main"))
+    parts = skew_join(probes, mains, ["shingle"]).groupBy("shingle", "group", (cluster == F.col("main")).alias("part"))
     label = F.when(F.min(cluster) == F.max(cluster), F.min(cluster)).otherwise(F.col("group").cast("string"))
-    cells = materialize(
-        probes.groupBy("shingle", "group").agg(label.alias("cluster"), F.bool_or("indexed").alias("indexed"))
+    bounds = F.bool_or("indexed").alias("indexed"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    cells = materialize(parts.agg(label.alias("cluster"), *bounds))
+    index = cells.where("indexed").selectExpr(
+        "shingle", "cluster AS other_cluster", "size AS other_size", "reach AS other_reach", "group AS other"
     )
-    index = cells.where("indexed").selectExpr("shingle", "cluster AS other_cluster", "group AS other")
-    apart = skew_join(cells, index.drop("other").distinct(), ["shingle"]).where("cluster != other_cluster")
-    return _unordered(skew_join(apart, index, ["shingle", "other_cluster"]))
+    kinds = index.drop("other").distinct()
+    promising = "cluster != other_cluster AND other_size <= reach AND size <= other_reach"
+    return _unordered(skew_join(skew_join(cells, kinds, ["shingle"]).where(promising), index, kinds.columns))
 
 
 def _links(groups: DataFrame, pairs: DataFrame, rule: Similarity, every_link: bool = False) -> DataFrame:

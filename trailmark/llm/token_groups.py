@@ -12,6 +12,7 @@ from trailmark.llm.arrays import bounds_of
 Batches = Iterator[pa.RecordBatch]
 
 GROUP = "digests array<string>, roots array<int>, bounds array<int>, cells array<int>, union array<long>"
+PROBES = "group long, n_members long, root string, shingle long, indexed boolean, size long, reach long"
 LINKS = "a string, b string, n_common long, n_either long"
 
 
@@ -82,22 +83,28 @@ def choose_probes(batches: Batches, percent: int) -> Batches:
     the first few of each: a longer stretch of the larger set and a shorter, ``indexed`` one of the
     smaller. Shingles that no other group holds use up these stretches but lead nowhere, so a passage
     that many documents share is a probe only for those that consist of little else.
+
+    Two sets have nothing in common before their first common shingle, so its rank bounds their overlap.
+    A probe's ``reach`` is the size of the largest set that can still be similar, and ``size`` that of
+    the smallest member that it stands for.
     """
     for batch in batches:
         probes, numbers, groups = [], batch["group"].to_pylist(), _groups(batch["content"])
         for number, group, shared, counts in zip(numbers, groups, _rows(batch["shared"]), _rows(batch["counts"])):
             holders = np.ones(len(group.union), np.int64)
             holders[np.searchsorted(group.union, shared)] = counts
-            indexed = {}
+            found = {}
             for cells, root in zip(group.members(), group.digests[group.roots]):
-                rarest = cells[np.argsort(holders[cells], kind="stable")][: len(cells) * (100 - percent) // 100 + 1]
+                size = len(cells)
+                rarest = cells[np.argsort(holders[cells], kind="stable")][: size * (100 - percent) // 100 + 1]
                 ranks = np.flatnonzero(holders[rarest] > 1)
-                early = ranks <= len(cells) * (100 - percent) // (100 + percent)
-                for shingle, is_early in zip(group.union[rarest[ranks]].tolist(), early.tolist()):
-                    indexed[root, shingle] = is_early or indexed.get((root, shingle), False)
-            probes += [(number, len(group.digests), *probe, is_early) for probe, is_early in indexed.items()]
+                reaches = (size - ranks) * (100 + percent) // percent - size
+                for shingle, reach in zip(group.union[rarest[ranks]].tolist(), reaches.tolist()):
+                    indexed, smallest, furthest = found.get((root, shingle), (False, size, reach))
+                    found[root, shingle] = indexed or reach >= size, min(smallest, size), max(furthest, reach)
+            probes += [(number, len(group.digests), *probe, *bounds) for probe, bounds in found.items()]
         if probes:
-            yield pa.record_batch(list(map(list, zip(*probes))), ["group", "n_members", "root", "shingle", "indexed"])
+            yield pa.record_batch(list(map(list, zip(*probes))), [field.split()[0] for field in PROBES.split(",")])
 
 
 def open_groups(batches: Batches, percent: int, every_link: bool) -> Batches:
